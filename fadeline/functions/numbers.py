@@ -32,6 +32,11 @@ def ratio_if_positive(numerator: Column, denominator: Column) -> Column:
     return numerator / F.when(denominator > 0, denominator)
 
 
+def clip(value: Column, lowest: float, highest: float) -> Column:
+    """Limit a value to a range; unlike with `least` and `greatest`, null stays null."""
+    return F.when(value < lowest, lowest).when(value > highest, highest).otherwise(value)
+
+
 def to_unified_unit(value: Column, unit: str) -> Column:
     """Convert a reading given in one of `UNIT_SCALES` to the unified unit of its quantity."""
     if unit not in UNIT_SCALES:

@@ -130,7 +130,7 @@ def with_neighbours(
     position: str,
     block_size: int,
     before: int,
-    after: int,
+    after: int = 0,
 ) -> DataFrame:
     """Add `neighbours`: the row, up to `before` rows before it and `after` after it, as structs.
 

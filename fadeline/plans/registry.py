@@ -5,9 +5,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from fadeline.plans import ageing, archive, conversion, cycles, raw_audit, streams
+from fadeline.plans import ageing, archive, conversion, cycles, modelling, raw_audit, streams
 
-JOB_MODULES = (conversion, raw_audit, archive, cycles, ageing, streams)
+JOB_MODULES = (conversion, raw_audit, archive, cycles, ageing, modelling, streams)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:

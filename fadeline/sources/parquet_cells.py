@@ -22,7 +22,7 @@ def read_cell_files(
 
     Cell names come from the path and `sample_idx` from the row's position in its file. Files of
     one dataset may differ in their columns, and datasets also in the columns' types. Set
-    `escaped_names` if the names were percent-encoded to make the paths.
+    `escaped_names` if each name was written as `<column>=<percent-encoded name>`.
     """
     schema = {**CELL_NAME_COLUMNS, "sample_idx": "bigint", **columns}
     tables = [
@@ -31,7 +31,8 @@ def read_cell_files(
     ]
     rows = union_all([conform(spark.range(0), schema), *tables])
     if escaped_names:
-        return rows.withColumns({key: paths.percent_decode(rows[key]) for key in CELL_NAME_COLUMNS})
+        values = {key: F.substr(key, F.lit(len(key) + 2)) for key in CELL_NAME_COLUMNS}
+        return rows.withColumns({key: paths.percent_decode(text) for key, text in values.items()})
     return rows
 
 
