@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fadeline import workspace
+from fadeline.analytics.curves import capacity_fade
 
 
 def stitch_chains(samples: DataFrame, catalogue: DataFrame) -> DataFrame:
@@ -31,6 +32,18 @@ def stitch_chains(samples: DataFrame, catalogue: DataFrame) -> DataFrame:
     )
 
 
+def stitched_fade(samples: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """The degradation curve of each physical cell, across all records of its interrupted test.
+
+    `age_cycles` continues the cycle numbering from record to record. Records on a loop have no
+    origin and are left out.
+    """
+    chains = stitch_chains(samples, catalogue).where("root_cell_id IS NOT NULL")
+    age = (F.col("cycle_offset") + F.col("cycle_number")).alias("age_cycles")
+    fade = capacity_fade(samples).join(chains, "cell_id")
+    return fade.select("root_cell_id", "cell_id", "cycle_number", age, "capacity")
+
+
 def _first_links(samples: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Each record with its `root_cell_id` if it is a root, or else its parent as `ancestor`.
 

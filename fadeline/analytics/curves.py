@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fadeline import workspace
 from fadeline.functions import vectors
+from fadeline.functions.numbers import present
 from fadeline.functions.warping import warping_distance
 from fadeline.operators import scans, timebase
 from fadeline.operators.stages import IDLE_CURRENT_A
@@ -51,7 +52,7 @@ def cells_lacking_cycle(
 def discharge_points(samples: DataFrame) -> DataFrame:
     """Complete readings under load, without the rests that some datasets label as discharge."""
     loaded = discharge_samples(samples).where(F.col("current") < -IDLE_CURRENT_A)
-    return loaded.dropna(subset=["voltage", "capacity"])
+    return loaded.where(present("voltage", "capacity"))
 
 
 def discharge_curves(samples: DataFrame) -> DataFrame:
@@ -140,7 +141,7 @@ def resample_cycles(samples: DataFrame, n_points: int = POINTS_PER_CYCLE) -> Dat
     signals = ("time", "voltage", "current")
     spans = (
         timebase.never_falling(samples, CELL)
-        .dropna(subset=list(signals))
+        .where(present(*signals))
         .withColumn("superseded", F.lead(time).over(window).eqNullSafe(time))
         .where(~F.col("superseded"))
         .withColumns(
@@ -175,7 +176,8 @@ def plot_envelope(
 ) -> DataFrame:
     """Reduce each cell's history to equally filled buckets that keep its extremes."""
     one = scans.total(F.lit(1))
-    ranked = scans.scan(samples, CELL, "sample_idx", block_size, {"rank": one}, {"n": one})
+    blocked = scans.in_blocks(samples, "sample_idx", block_size)
+    ranked = scans.scan(blocked, CELL, "sample_idx", running={"rank": one}, overall={"n": one})
     bucket = F.expr(f"int((rank - 1) * {n_buckets:d} div n)")
     return ranked.groupBy(*CELL, bucket.alias("bucket")).agg(
         F.count("*").alias("n_samples"),
@@ -193,14 +195,10 @@ def curve_warping_distance(samples: DataFrame) -> DataFrame:
     """The dynamic time warping distance of each discharge voltage curve from the cell's first."""
     curves = discharge_curves(samples).select(*CYCLE, "voltages")
     first = {"first": scans.earliest(F.struct("cycle_number", "voltages"))}
-    return (
-        scans.scan(curves, CELL, "cycle_number", scans.CYCLES_PER_BLOCK, overall=first)
-        .repartition(workspace.shuffle_width(samples.sparkSession), *CYCLE)
-        .select(
-            *CYCLE,
-            F.col("first.cycle_number").alias("reference_cycle"),
-            warping_distance(F.col("voltages"), F.col("first.voltages")).alias("distance"),
-        )
+    return workspace.spread(scans.along_life(curves, overall=first), *CYCLE).select(
+        *CYCLE,
+        F.col("first.cycle_number").alias("reference_cycle"),
+        warping_distance(F.col("voltages"), F.col("first.voltages")).alias("distance"),
     )
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fadeline import workspace
 from fadeline.analytics.curves import capacity_fade
 from fadeline.functions import vectors
+from fadeline.functions.numbers import present
 from fadeline.operators import scans
 from fadeline.schema import CELL, CYCLE
 
@@ -15,7 +16,7 @@ FLAT_AH = 1e-9
 
 def smoothed_capacity(samples: DataFrame, reach: int = 3, tolerance: float = 0.05) -> DataFrame:
     """Smooth each capacity curve by a moving median and flag the cycles that stray from it."""
-    fade = capacity_fade(samples.dropna(subset="capacity"))
+    fade = capacity_fade(samples.where(present("capacity")))
     smoothed = F.col("smoothed")
     return (
         scans.with_neighbours(fade, CELL, "cycle_number", scans.CYCLES_PER_BLOCK, reach, reach)

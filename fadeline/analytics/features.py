@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fadeline import workspace
 from fadeline.functions.clocks import SECONDS_PER_HOUR
-from fadeline.functions.numbers import ratio_if_positive
+from fadeline.functions.numbers import present, ratio_if_positive
 from fadeline.operators import gates, scans
 from fadeline.operators.stages import IDLE_CURRENT_A
 from fadeline.operators.timebase import time_step
@@ -22,10 +22,10 @@ from fadeline.schema import (
 
 def stage_segments(samples: DataFrame) -> DataFrame:
     """Cut every cycle into its runs of equal stage, with their extent and end values."""
-    window = cycle_order(CELL)
+    runs_so_far = F.count_if("opens_run").over(so_far(cycle_order(CELL)))
     return (
-        samples.withColumn("opens_run", gates.opens_run(window))
-        .withColumn("segment_no", F.count_if("opens_run").over(so_far(window)).cast("int"))
+        gates.with_steps(samples, CELL)
+        .withColumn("segment_no", runs_so_far.cast("int"))
         .groupBy(*CYCLE, "segment_no", "charge_stage")
         .agg(
             F.min("sample_idx").alias("first_idx"),
@@ -86,7 +86,7 @@ def charge_phases(samples: DataFrame, tolerance_v: float = 0.005) -> DataFrame:
     """
     charging = samples.where(
         (F.col("charge_stage") == CHARGE) & (F.col("current") > IDLE_CURRENT_A)
-    ).dropna(subset=["time", "voltage", "capacity"])
+    ).where(present("time", "voltage", "capacity"))
     at_top = F.when(F.col("voltage") >= F.col("top") - tolerance_v, F.col("sample_idx"))
     switch_time, switch_capacity = F.min_by("time", at_top), F.min_by("capacity", at_top)
     return (

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fadeline.analytics.curves import capacity_fade
-from fadeline.functions.numbers import ratio_if_positive
+from fadeline.functions.numbers import present, ratio_if_positive
 from fadeline.operators import scans
 from fadeline.operators.quantiles import exact_quantiles
 from fadeline.operators.windows import so_far
@@ -20,7 +20,7 @@ def original_cells(catalogue: DataFrame) -> DataFrame:
 
 def health_by_cycle(samples: DataFrame, catalogue: DataFrame) -> DataFrame:
     """The cycles whose `soh`, capacity over rated capacity, is known, with the cell's attributes."""
-    return _with_soh(samples, catalogue).dropna(subset="soh")
+    return _with_soh(samples, catalogue).where(present("soh"))
 
 
 def state_of_health(samples: DataFrame, catalogue: DataFrame) -> DataFrame:
@@ -105,7 +105,7 @@ def survival_curve(lives: DataFrame, catalogue: DataFrame) -> DataFrame:
 
 def _with_soh(samples: DataFrame, catalogue: DataFrame) -> DataFrame:
     return (
-        capacity_fade(samples.dropna(subset="capacity"))
+        capacity_fade(samples.where(present("capacity")))
         .join(catalogue, list(CELL), "left")
         .withColumn("soh", ratio_if_positive(F.col("capacity"), F.col("nominal_ah")))
     )

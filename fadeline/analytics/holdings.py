@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fadeline.functions import vectors
+from fadeline.functions.numbers import present
 from fadeline.operators import scans
 from fadeline.operators.inventory import summarize_cells
 from fadeline.schema import CELL, CELL_NAMES, CYCLE, DISCHARGE
@@ -72,7 +73,8 @@ def cycle_inventory(
     blocks = (
         samples.groupBy(*CYCLE)
         .agg(F.count("*").alias("n_samples"))
-        .groupBy(*CELL, scans.block_of("cycle_number", block_size))
+        .transform(scans.in_blocks, "cycle_number", block_size)
+        .groupBy(*CELL, scans.BLOCK)
         .agg(
             F.sum("n_samples").alias("n_samples"),
             F.count("*").alias("n_cycles"),
@@ -156,7 +158,7 @@ def thermal_exposure(samples: DataFrame, catalogue: DataFrame, band_width_c: flo
     band = F.when(F.abs(bands) < 2.0**53, F.floor(bands).cast("double")).otherwise(bands)
     cell, cycle = F.xxhash64(*CELL), F.xxhash64(*CYCLE)
     sketches = (
-        samples.dropna(subset="temperature")
+        samples.where(present("temperature"))
         .groupBy(*CYCLE, (band * band_width_c).alias("band_c"))
         .agg(F.count("*").alias("n_samples"))
         .join(catalogue.select(*CELL, "dataset"), list(CELL))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from fadeline.analytics.curves import discharge_samples
 from fadeline.functions.clocks import SECONDS_PER_HOUR
+from fadeline.functions.numbers import present
 from fadeline.operators import capacity, gates, stages, timebase
 from fadeline.operators.windows import cycle_order
 from fadeline.schema import CELL, CHARGE, CYCLE, DISCHARGE, REST_AFTER_DISCHARGE
@@ -12,8 +13,15 @@ from fadeline.schema import CELL, CHARGE, CYCLE, DISCHARGE, REST_AFTER_DISCHARGE
 
 def cycle_quality_profile(samples: DataFrame) -> DataFrame:
     """Every cycle's measures and its verdict under each structural gate."""
-    stage_list = F.array_join(F.sort_array(F.collect_set("charge_stage")).cast("array<string>"), ",")
-    return gates.measure_cycles(samples, CELL, extra={"stages": stage_list}).select(
+    # Measuring stage by stage first leaves the list of stages only a few rows to collect.
+    by_stage = gates.measure_cycles(gates.with_steps(samples, CELL), [*CELL, "charge_stage"])
+    stages_present = F.sort_array(F.collect_list("charge_stage")).cast("array<string>")
+    cycles = by_stage.groupBy(*CYCLE).agg(
+        F.array_join(stages_present, ",").alias("stages"),
+        *[F.sum(name).alias(name) for name in ("n_samples", "n_runs")],
+        *[F.max(name).alias(name) for name in ("max_gap", "charged", "discharged")],
+    )
+    return cycles.select(
         *CYCLE,
         "n_samples",
         "stages",
@@ -66,7 +74,7 @@ def convention_violations(samples: DataFrame) -> DataFrame:
         samples.withColumns(rules)
         .where(F.greatest(*rules))
         .select(*samples.columns, F.explode(broken).alias("rule"))
-        .dropna(subset="rule")
+        .where(present("rule"))
     )
 
 
@@ -77,7 +85,8 @@ def realign(samples: DataFrame) -> DataFrame:
     the stages under which it was recorded.
     """
     return (
-        samples.transform(capacity.from_zero_in_stage, CELL)
+        samples.repartition(*CYCLE)
+        .transform(capacity.from_zero_in_stage, CELL)
         .transform(stages.from_current_split, CELL)
         .transform(timebase.never_falling, CELL)
     )

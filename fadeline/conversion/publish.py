@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from fadeline import workspace
 from fadeline.datasets import fleet
 from fadeline.datasets.base import Dataset
+from fadeline.operators.sets import union_all
 from fadeline.schema import CELL_NAME_COLUMNS
 from fadeline.sinks.cell_store import CellStore
-from fadeline.sinks.reports import quarantine, write_table
+from fadeline.sinks.reports import quarantine
 from fadeline.sources import uploads as upload_files
 
 UPLOAD_KEY = {"upload_id": "bigint"}
@@ -33,14 +34,17 @@ def publish(
     if (faults := fleet.faulty_records(datasets)) is not None:
         quarantine(faults, output, "records")
     store = store_in(spark, output, key)
-    store.write(fleet.convert(datasets), fleet.cells(datasets))
+    samples = union_all(
+        dataset.convert() if dataset.keeps_cells_together else store.gather(dataset.convert())
+        for dataset in datasets
+    )
+    store.write_gathered(samples, fleet.cells(datasets))
     return store
 
 
 def stage_uploads(uploads: DataFrame, layouts: Collection[str]) -> DataFrame:
     """Decode uploads into a table in shared storage, so that each file is decoded only once."""
-    staging = workspace.output_folder(uploads.sparkSession)
-    return write_table(upload_files.decode(uploads, layouts), staging)
+    return workspace.materialize_table(upload_files.decode(uploads, layouts))
 
 
 def accept_uploads(uploads: DataFrame, layouts: Collection[str], output: str) -> DataFrame:

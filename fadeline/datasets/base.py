@@ -8,6 +8,7 @@ from typing import ClassVar, Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fadeline import workspace
 from fadeline.datasets.profile import Profile
 from fadeline.schema import CELL_NAMES, COMMON_COLUMNS
 
@@ -18,6 +19,10 @@ class Dataset(ABC):
     name: ClassVar[str]
     # Those optional unified columns that this layout fills.
     extra_columns: ClassVar[tuple[str, ...]] = ()
+    # The columns by which `samples` tells cycles of equal number apart.
+    key: ClassVar[Sequence[str]]
+    # Whether `convert` leaves a cell's samples together, so that writing them needs no shuffle.
+    keeps_cells_together: ClassVar[bool] = True
     # The columns that name a cell in the results.
     labels: Sequence[str]
     profile: Profile
@@ -42,14 +47,9 @@ class Dataset(ABC):
         """The records that cannot be flattened; None if the layout admits no such fault."""
         return None
 
-    @property
-    def key(self) -> Sequence[str]:
-        """The columns of `samples` that identify a cell."""
-        return self.labels
-
     def verdicts(self) -> DataFrame:
         """One row per cycle that has samples, with its measures and the gates' verdicts."""
-        return self.profile.verdicts(self.samples(), self.key)
+        return self.profile.verdicts(self.samples(), self.key, self.labels)
 
     def convert(self) -> DataFrame:
         """The unified samples of the kept cycles."""
@@ -66,15 +66,12 @@ class FilePerCellDataset(Dataset):
         files: The files to convert: `file_id`, `file_path` and the `labels` columns.
     """
 
+    key = ("file_id",)
+
     content: DataFrame
     files: DataFrame
     labels: Sequence[str] = CELL_NAMES
 
-    @property
-    def key(self) -> Sequence[str]:
-        # With `file_id` in the key, the cycle windows reuse the shuffle that numbered the samples.
-        return ("file_id", *self.labels)
-
     def cells(self) -> DataFrame:
         return self.files.select(*self.labels)
 
@@ -83,7 +80,13 @@ class FilePerCellDataset(Dataset):
         return replace(self, content=self.content.join(files, "file_id", "semi"), files=files)
 
     def _labelled_content(self) -> DataFrame:
-        return self.content.join(self.files.select("file_id", *self.labels), "file_id")
+        """The covered rows of a layout that holds each file as one row.
+
+        This shuffle of compact rows is the only one: the join, the numbering of samples, the cycle
+        windows and the store all reuse it. A cell came as one row, so it is known to fit a task.
+        """
+        labels = self.files.select("file_id", *self.labels)
+        return workspace.spread(self.content, "file_id").join(labels, "file_id")
 
     def _census_of(self, records: DataFrame) -> DataFrame:
         counts = records.groupBy("file_id", "usable").agg(F.sum("longest").alias("n_raw"))

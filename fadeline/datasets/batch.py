@@ -14,15 +14,15 @@ from typing import NamedTuple, Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fadeline import workspace
 from fadeline.datasets.base import Dataset
 from fadeline.datasets.profile import Profile
-from fadeline.functions.numbers import finite
-from fadeline.operators import capacity, gates, nested, scans, stages
+from fadeline.functions.numbers import finite, present
+from fadeline.operators import capacity, gates, nested, scans, stages, timebase
 from fadeline.schema import CELL_NAMES
 
 VECTORS = ("t_min", "voltage_v", "current_a", "temperature_c", "qc_ah", "qd_ah")
 RAW_CELL = ["batch", "cell_index"]
-RAW_CYCLE = [*RAW_CELL, "cycle_pos"]
 
 
 class Continuation(NamedTuple):
@@ -57,14 +57,16 @@ INTERRUPTION_S = 3600
 PROFILE = Profile(
     columns={
         "time": "t_min",
+        "started": "first_time",
         "voltage": "voltage_v",
         "current": "current_a",
         "temperature": "temperature_c",
         "charge_capacity": "qc_ah",
         "discharge_capacity": "qd_ah",
     },
-    units={"time": "min"},
+    units={"time": "min", "started": "min"},
     stage_rule=stages.from_current_fill,
+    time_rule=timebase.since_record_start,
     gates=(gates.charged_and_discharged(), gates.continuous(INTERRUPTION_S)),
     capacity_rule=capacity.from_stage_counter,
 )
@@ -77,7 +79,7 @@ class BatchCells(Dataset):
     name = "batch"
     extra_columns = ("temperature", "charge_capacity", "discharge_capacity")
     labels = CELL_NAMES
-    key = (*CELL_NAMES, scans.BLOCK)
+    key = (*RAW_CELL, scans.BLOCK)
     profile = PROFILE
 
     content: DataFrame
@@ -86,22 +88,26 @@ class BatchCells(Dataset):
     selection: DataFrame | None = None
 
     def cells(self) -> DataFrame:
-        named = self._with_names(self.content.select(RAW_CELL).distinct())
+        named = self.content.select(RAW_CELL).distinct().withColumns(self._names())
         return self._selected(named).select(*self.labels)
 
     def only(self, cells: DataFrame) -> Self:
         return replace(self, selection=self._selected(cells))
 
     def samples(self) -> DataFrame:
-        records = self._selected(self._stitched().where(F.col("covered") & F.col("usable")))
+        # One shuffle of whole cycles, by cell and block, serves every later step and the store.
+        records = self._selected(self._stitched().where("covered AND usable"))
+        blocked = scans.in_blocks(records, "cycle_number", scans.CYCLES_PER_BLOCK)
+        distinct = workspace.spread(blocked, *self.key).dropDuplicates([*self.key, "cycle_number"])
         running = {"samples_so_far": scans.total(F.col("longest"))}
-        placed = scans.scan(
-            records, self.labels, "cycle_number", scans.CYCLES_PER_BLOCK, running
-        ).withColumn("first_idx", F.col("samples_so_far") - F.col("longest"))
-        return nested.explode_samples(placed, F.arrays_zip(*VECTORS), [*self.key, "cycle_number"])
+        placed = scans.scan(distinct, RAW_CELL, "cycle_number", running)
+        placed = placed.withColumn("first_idx", F.expr("samples_so_far - longest"))
+        carried = [*self.key, "dataset", "cell_name", "cycle_number"]
+        return nested.explode_samples(placed, F.arrays_zip(*VECTORS), F.get("t_min", 0), carried)
 
     def census(self) -> DataFrame:
-        return self._stitched().groupBy("covered", "usable").agg(F.sum("longest").alias("n_raw"))
+        cycles = self._stitched().select(*RAW_CELL, "cycle_number", "covered", "usable", "longest")
+        return cycles.distinct().withColumnRenamed("longest", "n_raw")
 
     def faults(self) -> DataFrame:
         return (
@@ -132,59 +138,56 @@ class BatchCells(Dataset):
         """
         targets = [(link.target_batch, link.target_index) for link in self.continuations]
         donors = [(link.donor_batch, link.donor_index) for link in self.continuations]
-        seam = reduce(
-            F.coalesce,
-            [F.when(_is_one_of(pair), number) for number, pair in enumerate(zip(targets, donors))],
-            F.lit(None).cast("int"),
+        pairs = F.array(*[_is_one_of(pair) for pair in zip(targets, donors)])
+        cycles = self.content.where(_is_one_of(targets + donors)).select(
+            *RAW_CELL,
+            pairs.alias("seam"),
+            F.when(_is_one_of(targets), F.col("cycle_pos")).alias("target_pos"),
+            F.when(_is_one_of(donors), F.col("cycle_pos")).alias("donor_pos"),
+            F.array_max(F.transform("qd_ah", finite)).alias("discharged"),
+        )
+        aggregates = (
+            "max_by(batch, target_pos) AS target_batch",
+            "max_by(cell_index, target_pos) AS target_index",
+            "min_by(batch, donor_pos) AS donor_batch",
+            "min_by(cell_index, donor_pos) AS donor_index",
+            "max(target_pos) + 1 AS cycle_offset",
+            "count(DISTINCT donor_pos) AS donor_cycles",
+            "max_by(discharged, target_pos) AS qd_before",
+            "min_by(discharged, donor_pos) AS qd_after",
         )
-        position = F.col("cycle_pos")
-        in_target = F.when(_is_one_of(targets), position)
-        in_donor = F.when(_is_one_of(donors), position)
-        discharged = F.array_max(F.transform("qd_ah", finite))
         return (
-            self.content.where(_is_one_of(targets + donors))
-            .select(*RAW_CYCLE, discharged.alias("discharged"))
-            .distinct()
-            .groupBy(seam.alias("seam"))
-            .agg(
-                F.max_by("batch", in_target).alias("target_batch"),
-                F.max_by("cell_index", in_target).alias("target_index"),
-                F.min_by("batch", in_donor).alias("donor_batch"),
-                F.min_by("cell_index", in_donor).alias("donor_index"),
-                (F.max(in_target) + 1).alias("cycle_offset"),
-                F.count(in_donor).alias("donor_cycles"),
-                F.max_by("discharged", in_target).alias("qd_before"),
-                F.min_by("discharged", in_donor).alias("qd_after"),
-            )
-            .dropna(subset=["target_index", "donor_index"])
+            cycles.groupBy("seam")
+            .agg(*map(F.expr, aggregates))
+            .where(present("target_index", "donor_index"))
             .drop("seam")
         )
 
     def _stitched(self) -> DataFrame:
-        """The distinct cycles under their final cell and cycle number."""
-        records = nested.with_vector_lengths(self.content, VECTORS).dropDuplicates(RAW_CYCLE)
-        is_donor = (F.col("batch") == F.col("donor_batch")) & (
-            F.col("cell_index") == F.col("donor_index")
-        )
+        """The cycle rows under their final cell and cycle number."""
+        is_donor = F.expr("batch = donor_batch AND cell_index = donor_index")
+        moved = {
+            "batch": F.coalesce("target_batch", "batch"),
+            "cell_index": F.coalesce("target_index", "cell_index"),
+            "cycle_number": F.expr("int(cycle_pos + 1 + coalesce(cycle_offset, 0))"),
+        }
         # There is at most one seam for each configured continuation.
-        moved = records.join(F.broadcast(self.seams()), is_donor, "left").withColumns(
-            {
-                "batch": F.coalesce("target_batch", "batch"),
-                "cell_index": F.coalesce("target_index", "cell_index"),
-                "cycle_number": (F.col("cycle_pos") + F.zeroifnull("cycle_offset") + 1).cast("int"),
-                "usable": F.col("fault").isNull(),
-            }
+        return (
+            nested.with_vector_lengths(self.content, VECTORS)
+            .join(F.broadcast(self.seams()), is_donor, "left")
+            .withColumns(moved)
+            .withColumns(
+                {**self._names(), "covered": ~self._is_excluded(), "usable": F.isnull("fault")}
+            )
         )
-        return self._with_names(moved).withColumn("covered", ~self._is_excluded())
 
     def _is_excluded(self) -> Column:
         return _is_one_of(
             (batch, index) for batch, indices in self.excluded.items() for index in indices
         )
 
-    def _with_names(self, rows: DataFrame) -> DataFrame:
-        cell_name = F.concat(F.lit("#"), (F.col("cell_index") + 1).cast("string"))
-        return rows.withColumns({"dataset": F.lit(self.name), "cell_name": cell_name})
+    def _names(self) -> dict[str, Column]:
+        return {"dataset": F.lit(self.name), "cell_name": F.expr("'#' || string(cell_index + 1)")}
 
     def _selected(self, rows: DataFrame) -> DataFrame:
         if self.selection is None:
@@ -198,7 +201,7 @@ def _is_one_of(cells: Iterable[tuple[str, int]]) -> Column:
     for batch, index in cells:
         by_batch.setdefault(batch, []).append(index)
     tests = [
-        (F.col("batch") == batch) & F.col("cell_index").isin(indices)
+        (F.col("batch") == batch) & F.expr(f"cell_index IN ({', '.join(map(str, indices))})")
         for batch, indices in by_batch.items()
     ]
-    return reduce(or_, tests, F.lit(False))
+    return reduce(or_, tests) if tests else F.lit(False)

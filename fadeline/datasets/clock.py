@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from fadeline.datasets.base import FilePerCellDataset
 from fadeline.datasets.profile import Profile
 from fadeline.functions.clocks import parse_stamp
-from fadeline.operators import nested, stages
+from fadeline.operators import nested, stages, timebase
 
 VECTORS = ("system_time", "voltage_v", "current_a", "temperature_c", "capacity_ah")
 BAD_STAMP = "bad_stamp"
@@ -18,12 +18,14 @@ PROFILE = Profile(
     columns={
         "cycle_number": "record_pos + 1",
         "time": "system_time",
+        "started": "first_time",
         "voltage": "voltage_v",
         "current": "current_a",
         "capacity": "capacity_ah",
         "temperature": "temperature_c",
     },
     stage_rule=stages.from_current_split,
+    time_rule=timebase.since_record_start,
 )
 
 
@@ -53,7 +55,9 @@ class ClockCells(FilePerCellDataset):
     def samples(self) -> DataFrame:
         records = cycle_records(self._labelled_content())
         placed = nested.with_first_sample_idx(records, nested.file_order("record_pos"))
-        return nested.explode_samples(placed, F.arrays_zip(*VECTORS), [*self.key, "record_pos"])
+        carried = ["file_id", *self.labels, "record_pos"]
+        readings = F.arrays_zip(*VECTORS)
+        return nested.explode_samples(placed, readings, F.get("system_time", 0), carried)
 
     def census(self) -> DataFrame:
         return self._census_of(cycle_records(self.content))

@@ -5,13 +5,14 @@ What is plausible depends on the cell type, which the file's folder names.
 """
 
 from dataclasses import replace
-from functools import partial
+from functools import cached_property, partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fadeline.datasets.base import FilePerCellDataset
 from fadeline.datasets.profile import Profile
+from fadeline.functions.numbers import present
 from fadeline.functions.paths import first_contained
 from fadeline.operators import capacity, gates, scans, stages, timebase
 from fadeline.operators.drift import trace_drift
@@ -27,6 +28,7 @@ CAPACITY_RULES = {
     "Dataset_3_NCM_NCA_battery": "drift",
 }
 DEFAULT_RULE = "any"
+_FOLLOWS_DRIFT = "rule = 'drift' AND capacity IS NOT NULL"
 
 # Inclusive limits of the rules `range` (both) and `floor` (the lower one), in Ah.
 LOWEST_CAPACITY_AH = 2.5
@@ -58,34 +60,26 @@ def label_lines(lines: DataFrame) -> DataFrame:
     return distinct.drop(scans.BLOCK)
 
 
-def discharge_capacity() -> Column:
-    """Aggregate lines to the largest counter reading during discharge, null without any."""
-    return F.max(F.when(stages.set_point_activity() == DISCHARGE, capacity.counter_sum()))
-
-
 def cycle_capacities(lines: DataFrame) -> DataFrame:
-    """Each cycle's discharge `capacity`.
+    """Each cycle's `capacity`: its largest counter reading during discharge, null without any.
 
     Whether a line discharges does not depend on other lines, so this needs no sort and is reduced
     before the shuffle.
     """
-    numbered = lines.where(F.col("cycle_number").isNotNull())
-    return numbered.groupBy(FILE_CYCLE).agg(discharge_capacity().alias("capacity"))
+    discharged = F.when(stages.set_point_activity() == DISCHARGE, capacity.counter_sum())
+    numbered = lines.where(present(*FILE_CYCLE))
+    return numbered.groupBy(FILE_CYCLE).agg(F.max(discharged).alias("capacity"))
 
 
 def with_capacity_rule(cycles: DataFrame, files: DataFrame) -> DataFrame:
     """Add the columns of each cycle's file and the capacity `rule` that its path selects."""
-    rule = first_contained(F.col("file_path"), CAPACITY_RULES)
-    return cycles.join(files.withColumn("rule", rule), "file_id", "left").withColumn(
-        "rule", F.coalesce("rule", F.lit(DEFAULT_RULE))
-    )
+    rule = F.coalesce(first_contained(F.col("file_path"), CAPACITY_RULES), F.lit(DEFAULT_RULE))
+    return cycles.join(files, "file_id", "left").withColumn("rule", rule)
 
 
-def drift_trace(capacities: DataFrame, files: DataFrame) -> DataFrame:
+def drift_trace(ruled: DataFrame) -> DataFrame:
     """The drift gate's state and verdict for every discharged cycle under that rule."""
-    ruled = with_capacity_rule(capacities, files)
-    judged = ruled.where((F.col("rule") == "drift") & F.col("capacity").isNotNull())
-    return trace_drift(judged, "file_id")
+    return trace_drift(ruled.where(_FOLLOWS_DRIFT), "file_id")
 
 
 def capacity_gate(capacities: DataFrame, files: DataFrame) -> gates.Gate:
@@ -93,20 +87,16 @@ def capacity_gate(capacities: DataFrame, files: DataFrame) -> gates.Gate:
 
     Its evidence has `capacity`, `rule`, `capacity_ok` and the columns of `files`.
     """
-    value, rule = F.col("capacity"), F.col("rule")
-    plausible = (
-        F.when(rule == "range", value.between(LOWEST_CAPACITY_AH, HIGHEST_CAPACITY_AH))
-        .when(rule == "floor", value >= LOWEST_CAPACITY_AH)
-        .when(rule == "drift", F.col("accepted"))
-        .otherwise(value.isNotNull())
-    )
-    evidence = (
-        with_capacity_rule(capacities, files)
-        .join(drift_trace(capacities, files).select(*FILE_CYCLE, "accepted"), FILE_CYCLE, "left")
-        .withColumn("capacity_ok", F.coalesce(plausible, F.lit(False)))
-        .drop("accepted")
-    )
-    return gates.Gate("capacity", lambda: F.col("capacity_ok"), evidence)
+    within_limits = F.expr(f"""
+        CASE WHEN capacity IS NULL THEN false
+             WHEN rule = 'range' THEN capacity BETWEEN {LOWEST_CAPACITY_AH} AND {HIGHEST_CAPACITY_AH}
+             WHEN rule = 'floor' THEN capacity >= {LOWEST_CAPACITY_AH}
+             ELSE true END
+    """)
+    ruled = with_capacity_rule(capacities, files)
+    by_limits = ruled.where(f"NOT ({_FOLLOWS_DRIFT})").withColumn("capacity_ok", within_limits)
+    by_drift = drift_trace(ruled).withColumnRenamed("accepted", "capacity_ok").drop("anchor", "k")
+    return gates.Gate("capacity", "capacity_ok", by_limits.unionByName(by_drift))
 
 
 def profile_for(capacities: DataFrame, files: DataFrame) -> Profile:
@@ -127,9 +117,9 @@ class ControlLogs(FilePerCellDataset):
     """
 
     name = "control"
-    key = FILE
+    keeps_cells_together = False
 
-    @property
+    @cached_property
     def profile(self) -> Profile:
         return profile_for(cycle_capacities(self.content), self.files)
 
@@ -137,10 +127,10 @@ class ControlLogs(FilePerCellDataset):
         return self.content
 
     def verdicts(self) -> DataFrame:
-        return super().verdicts().dropna(subset=list(self.labels))
+        return self.profile.verdicts(self.content, FILE).where(present(*self.labels))
 
     def convert(self) -> DataFrame:
-        return super().convert().dropna(subset=list(self.labels))
+        return super().convert().where(present(*self.labels))
 
     def census(self) -> DataFrame:
         usable = F.col("cycle_number").isNotNull().alias("usable")

@@ -1,10 +1,12 @@
 """Several datasets at once: loading them, converting them and accounting for the conversion."""
 
 from collections.abc import Iterable, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fadeline import workspace
 from fadeline.datasets.base import Dataset
 from fadeline.datasets.batch import BatchCells
 from fadeline.datasets.clock import ClockCells
@@ -45,17 +47,20 @@ GATE_FLAGS = ("failed_gap", "failed_stages", "failed_capacity")
 
 def from_tables(tables: Tables, names: Iterable[str] = DATASETS) -> list[Dataset]:
     """The named datasets of a data folder, each with the files that the listing selects for it."""
-    datasets = []
-    for name in dict.fromkeys(names):
+
+    @cache
+    def work_list() -> DataFrame:
+        return workspace.materialize(selected_files(tables.read("source_files")))
+
+    def load(name: str) -> Dataset:
         if name not in CONTENT_TABLES:
             raise ValueError(f"unknown dataset {name!r}; choose from {', '.join(DATASETS)}")
         content = tables.read(CONTENT_TABLES[name])
-        if name in FILE_PER_CELL:
-            files = selected_files(tables.read("source_files")).where(F.col("dataset") == name)
-            datasets.append(FILE_PER_CELL[name](content, files))
-        else:
-            datasets.append(BatchCells(content))
-    return datasets
+        if name not in FILE_PER_CELL:
+            return BatchCells(content)
+        return FILE_PER_CELL[name](content, work_list().where(F.col("dataset") == name))
+
+    return [load(name) for name in dict.fromkeys(names)]
 
 
 def from_uploads(decoded: DataFrame, labels: Sequence[str] = ("upload_id",)) -> list[Dataset]:

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fadeline.datasets.base import FilePerCellDataset
-from fadeline.datasets.profile import Profile, as_recorded
+from fadeline.datasets.profile import Profile
 from fadeline.functions import vectors
-from fadeline.operators import capacity, gates, nested, stages
+from fadeline.operators import capacity, gates, nested, stages, timebase
 from fadeline.operators.windows import so_far
 
 VECTORS = ("time_s", "voltage_v", "current_a", "temperature_c")
@@ -21,13 +21,14 @@ CYCLING_TYPES = ("charge", "discharge")
 PROFILE = Profile(
     columns={
         "type": "op_type",
-        "time": "time_s - started_s",
+        "time": "time_s",
+        "started": "first_time",
         "voltage": "voltage_v",
         "current": "current_a",
         "temperature": "temperature_c",
     },
     stage_rule=stages.from_operation_type,
-    time_rule=as_recorded,
+    time_rule=timebase.since_record_start,
     gates=(gates.charged_and_discharged(), gates.continuous()),
     capacity_rule=capacity.from_current_integral,
 )
@@ -78,11 +79,8 @@ class OperationCells(FilePerCellDataset):
     def samples(self) -> DataFrame:
         records = operation_records(self._labelled_content())
         placed = nested.with_first_sample_idx(records, nested.file_order("record_pos"))
-        return nested.explode_samples(
-            placed.withColumn("started_s", F.get("time_s", 0)),
-            F.arrays_zip(*VECTORS),
-            [*self.key, "cycle_number", "op_type", "started_s"],
-        )
+        carried = ["file_id", *self.labels, "cycle_number", "op_type"]
+        return nested.explode_samples(placed, F.arrays_zip(*VECTORS), F.get("time_s", 0), carried)
 
     def census(self) -> DataFrame:
         return self._census_of(operation_records(self.content))

@@ -6,10 +6,9 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fadeline.functions.numbers import finite, to_unified_unit
+from fadeline.functions.numbers import finite, present, to_unified_unit
 from fadeline.operators import timebase
-from fadeline.operators.gates import Gate, judge, keep_passing_cycles, measure_cycles
-from fadeline.operators.windows import drop_repeated_samples
+from fadeline.operators.gates import Gate, judge, keep_passing_cycles, measure_cycles, with_steps
 
 # A rule takes the samples and the columns that identify a cell, and sets one unified column.
 Rule = Callable[[DataFrame, Sequence[str]], DataFrame]
@@ -56,20 +55,22 @@ class Profile:
         return samples.withColumns({name: finite(name) for name in readings if name in values})
 
     def label(self, raw: DataFrame, cell: Sequence[str]) -> DataFrame:
-        """The usable samples with their stage and restarted time, before any gate."""
-        samples = self.stage_rule(self.project(raw), cell)
-        for name in self.required:
-            samples = samples.where(F.col(name).isNotNull())
-        if self.has_repeats:
-            samples = drop_repeated_samples(samples, cell)
-        return self.time_rule(samples, cell)
+        """The usable samples with their stage, restarted time and steps, before any gate."""
+        staged = self.stage_rule(self.project(raw), cell)
+        timed = self.time_rule(staged.where(present(*self.required)), cell)
+        return with_steps(timed, cell, self.gap_clock, drop_repeats=self.has_repeats)
 
-    def verdicts(self, raw: DataFrame, cell: Sequence[str]) -> DataFrame:
-        """One row per cycle with its measures, the gates that it failed, and `keep`."""
-        measured = measure_cycles(self.label(raw, cell), cell, self.gap_clock)
-        return judge(measured, cell, self.gates)
+    def verdicts(
+        self, raw: DataFrame, cell: Sequence[str], carried: Sequence[str] = ()
+    ) -> DataFrame:
+        """One row per cycle with its measures, the gates that it failed, and `keep`.
+
+        `carried` names further columns to keep, which must be constant within a cell.
+        """
+        group = list(dict.fromkeys([*cell, *carried]))
+        return judge(measure_cycles(self.label(raw, cell), group), cell, self.gates)
 
     def convert(self, raw: DataFrame, cell: Sequence[str]) -> DataFrame:
-        """The unified samples of the cycles that pass every gate."""
-        kept = keep_passing_cycles(self.label(raw, cell), cell, self.gates, self.gap_clock)
+        """The samples of the cycles that pass every gate, with the unified columns added."""
+        kept = keep_passing_cycles(self.label(raw, cell), cell, self.gates)
         return self.capacity_rule(kept, cell)

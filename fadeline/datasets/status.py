@@ -9,17 +9,19 @@ from pyspark.sql import functions as F
 from fadeline.datasets.base import FilePerCellDataset
 from fadeline.datasets.profile import Profile
 from fadeline.functions import vectors
-from fadeline.operators import gates, nested, stages
+from fadeline.operators import gates, nested, stages, timebase
 
 PROFILE = Profile(
     columns={
         "time": "time_s",
+        "started": "first_time",
         "voltage": "voltage_v",
         "current": "current_ma",
         "capacity": "capacity_mah",
     },
     units={"current": "mA", "capacity": "mAh"},
     stage_rule=stages.from_status_text,
+    time_rule=timebase.since_record_start,
     gates=(gates.continuous(),),
 )
 
@@ -43,7 +45,9 @@ class StatusCells(FilePerCellDataset):
         records = cycle_records(self._labelled_content())
         order = nested.file_order("cycle_number", "record_pos")
         placed = nested.with_first_sample_idx(records, order)
-        return nested.explode_samples(placed, F.col("readings"), [*self.key, "cycle_number"])
+        carried = ["file_id", *self.labels, "cycle_number"]
+        readings = F.col("readings")
+        return nested.explode_samples(placed, readings, F.get(readings, 0)["time_s"], carried)
 
     def census(self) -> DataFrame:
         return self._census_of(cycle_records(self.content))

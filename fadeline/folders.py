@@ -2,7 +2,11 @@
 
 import re
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from fadeline import session
+
+_LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -17,11 +21,6 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
-def without_wildcards(path: str) -> str:
-    """Escape the characters that Spark's readers would take for a glob pattern."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
-
-
 def subfolders(spark: SparkSession, path: str) -> list[str]:
     """Return the names of the folders directly under `path`, without those that Spark hides."""
     file_system, location = _resolve(spark, path)
@@ -44,6 +43,21 @@ def create(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def read_tree(spark: SparkSession, path: str, file_format: str, **options: str | bool) -> DataFrame:
+    """Load all files below `path`, a tree of many small folders, with the given reader options.
+
+    Spark would start one listing task per folder, which takes longer than the listing itself.
+    """
+    listing_tasks = str(spark.sparkContext.defaultParallelism)
+    with session.defaults(spark, {_LISTING_TASKS_SETTING: listing_tasks}):
+        return spark.read.load(_literal(path), file_format, recursiveFileLookup=True, **options)
+
+
+def _literal(path: str) -> str:
+    """Escape the characters that Spark's readers would take for a glob pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -18,10 +18,16 @@ UNIT_SCALES = {
 
 def finite(value: Column | str) -> Column:
     """Turn NaN and infinities into null. Spark would rank NaN above every real reading."""
-    value = F.col(value) if isinstance(value, str) else value
+    if isinstance(value, str):
+        return F.expr(f"if(abs(`{value}`) < double('inf'), `{value}`, null)")
     return F.when(F.abs(value) < float("inf"), value)
 
 
+def present(*names: str) -> Column:
+    """True where none of the columns is null. Unlike `dropna`, this reaches the Parquet scan."""
+    return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in names) or "true")
+
+
 def zero_if_missing(value: Column | str) -> Column:
     """Read a null or non-finite value as 0, as cyclers mean it for unused set points."""
     return F.coalesce(finite(value), F.lit(0.0))
@@ -42,4 +48,4 @@ def to_unified_unit(value: Column, unit: str) -> Column:
     if unit not in UNIT_SCALES:
         raise ValueError(f"unknown unit {unit!r}; choose from {', '.join(UNIT_SCALES)}")
     multiplier, divisor = UNIT_SCALES[unit]
-    return value.cast("double") * multiplier / divisor
+    return value * float(multiplier) / divisor

@@ -4,9 +4,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def length(vector: Column | str) -> Column:
+def length(vector: str) -> Column:
     """Number of elements, with a null vector counting as empty."""
-    return F.coalesce(F.array_size(vector), F.lit(0))
+    return F.expr(f"coalesce(array_size(`{vector}`), 0)")
 
 
 def middle(ordered: Column) -> Column:

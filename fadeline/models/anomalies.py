@@ -54,7 +54,7 @@ def cycle_indicators(samples: DataFrame) -> DataFrame:
     }
     jump = ratio_if_positive(F.col("capacity"), F.col("smoothed")).alias("capacity_jump")
     return (
-        gates.measure_cycles(samples, CELL, extra=aggregates)
+        gates.measure_cycles(gates.with_steps(samples, CELL), CELL, extra=aggregates)
         .where(gates.charged_and_discharged().passes() & gates.continuous().passes())
         .join(smoothed_capacity(samples).select(*CYCLE, jump), list(CYCLE), "left")
         .select(*CYCLE, *LEAST_SPREADS)
@@ -98,5 +98,6 @@ def _ranks(scored: DataFrame) -> DataFrame:
     scores = scored.groupBy("score").agg(F.count("*").alias("copies"))
     # Scores span orders of magnitude, so the blocks are cut on a logarithmic scale.
     placed = scores.withColumns({"fleet": F.lit(0), "place": -F.log1p("score")})
-    counted = scans.scan(placed, ["fleet"], "place", 0.001, {"up_to": scans.total(F.col("copies"))})
+    running = {"up_to": scans.total(F.col("copies"))}
+    counted = scans.scan(scans.in_blocks(placed, "place", 0.001), ["fleet"], "place", running)
     return counted.select("score", (F.col("up_to") - F.col("copies") + 1).alias("rank"))

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fadeline import workspace
+from fadeline.analytics.cleaning import is_plausible
 from fadeline.analytics.health import health_by_cycle
 from fadeline.functions.clocks import SECONDS_PER_HOUR
 from fadeline.functions.numbers import clip, ratio_if_positive
@@ -14,10 +15,6 @@ from fadeline.operators.windows import cycle_order, whole
 from fadeline.schema import CELL, CHARGE, CYCLE, REST_AFTER_CHARGE
 from fadeline.sources.tables import CONDITIONS
 
-# Readings outside these ranges are sensor glitches.
-PLAUSIBLE_VOLTAGE_V = (1.0, 5.0)
-PLAUSIBLE_TEMPERATURE_C = (-60.0, 150.0)
-
 # A reading this close to the charge's highest voltage belongs to the constant-voltage phase.
 HOLD_TOLERANCE_V = 0.005
 
@@ -26,7 +23,6 @@ def charge_signature(samples: DataFrame) -> DataFrame:
     """Describe each charge and the rest after it by time, voltage and temperature only."""
     window, position, step = cycle_order(CELL), F.col("sample_idx"), F.col("step_s")
     holding = F.when(F.col("voltage") >= F.col("top") - HOLD_TOLERANCE_V, position)
-    temperature = F.col("temperature")
 
     def hours(in_phase: Column) -> Column:
         # Pauses and clock jumps count as an ordinary step of their phase.
@@ -35,7 +31,7 @@ def charge_signature(samples: DataFrame) -> DataFrame:
 
     return (
         samples.where(F.col("charge_stage").isin(CHARGE, REST_AFTER_CHARGE))
-        .where(F.col("voltage").between(*PLAUSIBLE_VOLTAGE_V) & F.col("time").isNotNull())
+        .where(is_plausible("voltage") & F.col("time").isNotNull())
         .withColumns({"step_s": time_step(window), "top": F.max("voltage").over(whole(window))})
         .withColumn("hold_from", F.min(holding).over(whole(window)))
         .withColumn("hold_to", F.max(holding).over(whole(window)))
@@ -45,7 +41,7 @@ def charge_signature(samples: DataFrame) -> DataFrame:
             hours(position.between(F.col("hold_from") + 1, F.col("hold_to"))).alias("hold_h"),
             F.min_by("voltage", position).alias("start_voltage"),
             (F.max("voltage") - F.max_by("voltage", position)).alias("relaxation_v"),
-            F.avg(F.when(temperature.between(*PLAUSIBLE_TEMPERATURE_C), temperature)).alias("heat"),
+            F.avg(F.when(is_plausible("temperature"), F.col("temperature"))).alias("heat"),
         )
     )
 

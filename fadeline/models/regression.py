@@ -9,7 +9,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fadeline.functions.numbers import clip
+from fadeline.functions.numbers import clip, present
 
 # Features are limited to this many standard deviations, so that no glitch is extrapolated.
 FEATURE_LIMIT = 4.0
@@ -68,7 +68,7 @@ def fit(examples: DataFrame, features: Sequence[str], target: Column) -> LinearM
     moves the fit towards least absolute error. Both are solved exactly from sums over the rows, so
     neither row order nor partitioning changes the model. `examples` is read several times.
     """
-    training = examples.withColumn("label", target).where(~F.col("holdout")).dropna(subset="label")
+    training = examples.withColumn("label", target).where(~F.col("holdout")).where(present("label"))
     label, *scales = _measure(training, ["label", *features])
     encoding = Encoding(label.n_known, scales, _common_chemistries(training, label.n_known))
     terms = encoding.terms()
@@ -91,6 +91,6 @@ def _measure(rows: DataFrame, names: Sequence[str]) -> list[Scale]:
 
 
 def _common_chemistries(training: DataFrame, n_rows: int) -> list[str]:
-    counts = training.dropna(subset="chemistry").groupBy("chemistry").count()
+    counts = training.where(present("chemistry")).groupBy("chemistry").count()
     ranked = counts.where(F.col("count") < n_rows).orderBy(F.desc("count"), "chemistry")
     return [row.chemistry for row in ranked.take(CHEMISTRY_TERMS)]

@@ -49,10 +49,6 @@ def trace_drift(capacities: DataFrame, cell: str, limits: DriftLimits = DriftLim
                 .append_column("accepted", pa.array(verdicts, pa.bool_()))
             )
 
-    ordered = (
-        capacities.select(cell, "cycle_number", "capacity")
-        .repartition(cell)
-        .sortWithinPartitions(cell, "cycle_number")
-    )
+    ordered = capacities.repartition(cell).sortWithinPartitions(cell, "cycle_number")
     schema = f"{ordered.schema.toDDL()}, anchor double, k bigint, accepted boolean"
     return ordered.mapInArrow(judge, schema)

@@ -1,22 +1,15 @@
 """Quality gates, which keep or drop whole cycles.
 
-A gate is a condition on a cycle's measures:
-
-    n_samples   its number of samples
-    n_runs      its number of runs of equal stage
-    max_gap     its largest signed time step, null if it has none
-    charged     whether it has a charge
-    discharged  whether it has a discharge
-
-Every gate sees every cycle, a missing verdict is a failure, and survivors keep their numbers.
+A gate is a condition on a cycle's measures. Every gate sees every cycle, a missing verdict is a
+failure, and the surviving cycles keep their numbers.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fadeline.operators.timebase import time_step
@@ -29,96 +22,101 @@ INTERRUPTION_S = 600
 # Charge, rest, discharge, rest.
 RUNS_PER_CYCLE = 4
 
+MEASURES = {
+    "n_samples": "count(*)",
+    "n_runs": "count_if(opens_run)",
+    "max_gap": "max(step_s)",
+    "charged": f"bool_or(charge_stage = {CHARGE})",
+    "discharged": f"bool_or(charge_stage = {DISCHARGE})",
+}
+
 
 @dataclass(frozen=True)
 class Gate:
-    """A named condition that a cycle must meet.
+    """A named SQL condition on `MEASURES` that a cycle must meet.
 
     A gate that needs more than the measures brings `evidence`: a table with at most one row per
     cell and cycle, whose columns the condition can use as well.
     """
 
     name: str
-    condition: Callable[[], Column]
+    condition: str
     evidence: DataFrame | None = None
 
     def passes(self) -> Column:
         """The verdict, which is never null."""
-        return F.coalesce(self.condition(), F.lit(False))
+        return F.expr(f"coalesce({self.condition}, false)")
 
 
 def continuous(limit_s: float = INTERRUPTION_S) -> Gate:
     """The largest time step is strictly below the limit. A cycle without a step fails."""
-    return Gate("gap", lambda: F.col("max_gap") < limit_s)
+    return Gate("gap", f"max_gap < double('{limit_s}')")
 
 
 def charged_and_discharged() -> Gate:
     """The cycle has both a charge and a discharge."""
-    return Gate("stages", lambda: F.col("charged") & F.col("discharged"))
+    return Gate("stages", "charged AND discharged")
 
 
 def stage_runs(expected: int = RUNS_PER_CYCLE) -> Gate:
     """The cycle has exactly so many runs of equal stage, in any order."""
-    return Gate("stages", lambda: F.col("n_runs") == expected)
+    return Gate("stages", f"n_runs = {expected:d}")
+
 
+def with_steps(
+    samples: DataFrame, cell: Sequence[str], clock: str = "time", drop_repeats: bool = False
+) -> DataFrame:
+    """Compare each sample with the one before it in its cycle, as the measures require.
 
-def opens_run(window: WindowSpec) -> Column:
-    """True on the window's first row and wherever the stage changes."""
-    return ~F.col("charge_stage").eqNullSafe(F.lag("charge_stage").over(window))
+    Adds `step_s`, the signed step of `clock`, and `opens_run`, which is true on the cycle's first
+    sample and wherever the stage changes. The same pass can drop samples that were stored twice.
+    """
+    window = cycle_order(cell)
+    steps = {
+        "step_s": time_step(window, clock),
+        "opens_run": ~F.equal_null("charge_stage", F.lag("charge_stage").over(window)),
+    }
+    if not drop_repeats:
+        return samples.withColumns(steps)
+    steps["repeated"] = F.equal_null("sample_idx", F.lag("sample_idx").over(window))
+    return samples.withColumns(steps).where("NOT repeated")
 
 
 def measure_cycles(
-    samples: DataFrame,
-    cell: Sequence[str],
-    clock: str = "time",
-    extra: Mapping[str, Column] | None = None,
+    stepped: DataFrame, cell: Sequence[str], extra: Mapping[str, Column] | None = None
 ) -> DataFrame:
-    """One row per cycle with its measures and any `extra` aggregates."""
-    aggregates = _measures() | dict(extra or {})
-    return (
-        _with_steps(samples, cell, clock)
-        .groupBy(*cell, "cycle_number")
-        .agg(*[aggregate.alias(name) for name, aggregate in aggregates.items()])
-    )
+    """From samples `with_steps`, one row per cycle with its measures and any `extra` aggregates."""
+    measures = [F.expr(f"{aggregate} AS {name}") for name, aggregate in MEASURES.items()]
+    others = [aggregate.alias(name) for name, aggregate in (extra or {}).items()]
+    return stepped.groupBy(*cell, "cycle_number").agg(*measures, *others)
 
 
 def judge(measured: DataFrame, cell: Sequence[str], gates: Sequence[Gate]) -> DataFrame:
     """Add `keep`, and `failed_<name>` for each gate name, to rows that carry cycle measures."""
-    failures: dict[str, Column] = {}
-    for gate in gates:
-        if gate.evidence is not None:
-            measured = measured.join(gate.evidence, [*cell, "cycle_number"], "left")
-        flag = f"failed_{gate.name}"
-        failures[flag] = failures.get(flag, F.lit(False)) | ~gate.passes()
-    keep = reduce(and_, [gate.passes() for gate in gates], F.lit(True))
-    return measured.withColumns({**failures, "keep": keep})
+    flags = {
+        f"failed_{name}": ~_all_pass([gate for gate in gates if gate.name == name])
+        for name in dict.fromkeys(gate.name for gate in gates)
+    }
+    return _with_evidence(measured, cell, gates).withColumns({**flags, "keep": _all_pass(gates)})
 
 
-def keep_passing_cycles(
-    samples: DataFrame, cell: Sequence[str], gates: Sequence[Gate], clock: str = "time"
-) -> DataFrame:
-    """Drop every sample of the cycles that fail a gate.
+def keep_passing_cycles(stepped: DataFrame, cell: Sequence[str], gates: Sequence[Gate]) -> DataFrame:
+    """From samples `with_steps`, drop every sample of the cycles that fail a gate.
 
     The measures are window aggregates here, so the samples are read and shuffled only once.
     """
     cycle = whole(cycle_order(cell))
-    measures = {name: aggregate.over(cycle) for name, aggregate in _measures().items()}
-    judged = judge(_with_steps(samples, cell, clock).withColumns(measures), cell, gates)
-    flags = [f"failed_{gate.name}" for gate in gates]
-    return judged.where("keep").drop("step_s", "opens_run", "keep", *measures, *flags)
+    measures = {name: F.expr(aggregate).over(cycle) for name, aggregate in MEASURES.items()}
+    return _with_evidence(stepped.withColumns(measures), cell, gates).where(_all_pass(gates))
 
 
-def _with_steps(samples: DataFrame, cell: Sequence[str], clock: str) -> DataFrame:
-    window = cycle_order(cell)
-    return samples.withColumns({"step_s": time_step(window, clock), "opens_run": opens_run(window)})
+def _with_evidence(rows: DataFrame, cell: Sequence[str], gates: Sequence[Gate]) -> DataFrame:
+    for gate in gates:
+        if gate.evidence is not None:
+            # The rows are already sorted by cycle, and evidence grows with the data.
+            rows = rows.join(gate.evidence.hint("merge"), [*cell, "cycle_number"], "left")
+    return rows
 
 
-def _measures() -> dict[str, Column]:
-    stage = F.col("charge_stage")
-    return {
-        "n_samples": F.count("*"),
-        "n_runs": F.count_if("opens_run"),
-        "max_gap": F.max("step_s"),
-        "charged": F.bool_or(stage == CHARGE),
-        "discharged": F.bool_or(stage == DISCHARGE),
-    }
+def _all_pass(gates: Sequence[Gate]) -> Column:
+    return reduce(and_, [gate.passes() for gate in gates]) if gates else F.lit(True)

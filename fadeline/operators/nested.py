@@ -31,13 +31,18 @@ def with_first_sample_idx(records: DataFrame, window: WindowSpec) -> DataFrame:
     return records.withColumn("first_idx", F.coalesce(before, F.lit(0)))
 
 
-def explode_samples(records: DataFrame, readings: Column, carried: Sequence[str]) -> DataFrame:
+def explode_samples(
+    records: DataFrame, readings: Column, first_time: Column, carried: Sequence[str]
+) -> DataFrame:
     """One row per element of `readings`, an array of structs, in every `usable` record.
 
-    The result has the `carried` columns of the record, the struct's fields and `sample_idx`.
+    The result has the record's `carried` columns and `first_time`, the struct's fields and
+    `sample_idx`.
     """
+    elements = F.posexplode(readings).alias("offset", "reading")
     return (
         records.where("usable")
-        .select(*carried, "first_idx", F.posexplode(readings).alias("offset", "reading"))
-        .select(*carried, (F.col("first_idx") + F.col("offset")).alias("sample_idx"), "reading.*")
+        .withColumn("first_time", first_time)
+        .select("*", elements)
+        .selectExpr(*carried, "first_time", "first_idx + offset AS sample_idx", "reading.*")
     )

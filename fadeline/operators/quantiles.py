@@ -27,7 +27,8 @@ def exact_quantiles(
         .agg(F.count("*").alias("copies"))
     )
     copies = scans.total(F.col("copies"))
-    ranked = scans.scan(counts, ["group"], value, bin_width, {"up_to": copies}, {"n": copies})
+    binned = scans.in_blocks(counts, value, bin_width)
+    ranked = scans.scan(binned, ["group"], value, running={"up_to": copies}, overall={"n": copies})
 
     def value_at(rank: Column) -> Column:
         return F.min(F.when(F.col("up_to") > rank, F.col(value)))

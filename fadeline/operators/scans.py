@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fadeline import workspace
 from fadeline.functions import vectors
 from fadeline.operators.windows import earlier, so_far, whole
 from fadeline.schema import CELL
@@ -66,30 +67,28 @@ def latest(value: Column) -> Fold:
     )
 
 
-def block_of(position: str, block_size: float) -> Column:
-    """The number of the block that holds a position.
+def in_blocks(rows: DataFrame, position: str, block_size: float) -> DataFrame:
+    """Add `block`, the number of the block that holds each row's position.
 
     It is declared non-null so that joins on it add no filter to one side only, which would stop
     Spark from sharing the work below the two sides.
     """
-    return F.coalesce(F.floor(F.col(position) / block_size), F.lit(0))
+    return rows.withColumn(BLOCK, F.expr(f"coalesce(floor(`{position}` / {block_size}D), 0)"))
 
 
 def scan(
     rows: DataFrame,
     group: Sequence[str],
     position: str,
-    block_size: float,
     running: Mapping[str, Fold] | None = None,
     overall: Mapping[str, Fold] | None = None,
 ) -> DataFrame:
     """Add folds over each row's group: `running` up to and including the row, `overall` over all.
 
-    The group and position columns must not be null. The result keeps its `block` column and is
+    The rows must be `in_blocks`, and neither group nor position may be null. The result is
     partitioned by group and block, which later steps can use to avoid a shuffle.
     """
     running, overall = dict(running or {}), dict(overall or {})
-    rows = rows.withColumn(BLOCK, block_of(position, block_size))
     in_block = so_far(Window.partitionBy(*group, BLOCK).orderBy(position))
     along_group = Window.partitionBy(*group).orderBy(BLOCK)
 
@@ -107,9 +106,10 @@ def scan(
             results[name] = F.col(link)
 
     linked_blocks = rows.groupBy(*group, BLOCK).agg(*summaries).select(*group, BLOCK, *links)
+    # The summaries grow with the data, and a merge join reuses the shuffle that the window needs.
     return (
         rows.withColumns(inside)
-        .join(linked_blocks, [*group, BLOCK])
+        .join(linked_blocks.hint("merge"), [*group, BLOCK])
         .withColumns(results)
         .drop(*[f"{name}_link" for name in results])
     )
@@ -121,7 +121,8 @@ def along_life(
     overall: Mapping[str, Fold] | None = None,
 ) -> DataFrame:
     """`scan` a table with one row per `cell_id` and `cycle_number` over each cell's life."""
-    return scan(cycles, CELL, "cycle_number", CYCLES_PER_BLOCK, running, overall).drop(BLOCK)
+    blocked = in_blocks(cycles, "cycle_number", CYCLES_PER_BLOCK)
+    return scan(blocked, CELL, "cycle_number", running, overall).drop(BLOCK)
 
 
 def with_neighbours(
@@ -139,8 +140,10 @@ def with_neighbours(
     the blocks around it.
     """
     others = [name for name in rows.columns if name not in (*group, position)]
-    blocks = rows.groupBy(*group, block_of(position, block_size).alias(BLOCK)).agg(
-        vectors.collect_ordered(position, *others).alias("own")
+    blocks = (
+        workspace.spread(in_blocks(rows, position, block_size), *group, BLOCK)
+        .groupBy(*group, BLOCK)
+        .agg(vectors.collect_ordered(position, *others).alias("own"))
     )
 
     # Every block has a row, so `n` blocks on one side always hold the `n` nearest rows.
@@ -163,12 +166,12 @@ def with_neighbours(
     )
 
     def around(row: Column, index: Column) -> Column:
-        centre = index + F.size("left") + 1
-        start = F.greatest(centre - before, F.lit(1))
-        return row.withField("neighbours", F.slice("padded", start, centre + after - start + 1))
+        start = F.greatest(index - before, F.lit(0))
+        return row.withField("neighbours", F.slice("padded", start + 1, index + after - start + 1))
 
+    own_rows = F.slice(F.transform("padded", around), F.size("left") + 1, F.size("own"))
     return (
-        blocks.join(borrowed, [*group, BLOCK])
+        blocks.join(borrowed.hint("merge"), [*group, BLOCK])
         .withColumn("padded", F.concat("left", "own", "right"))
-        .select(*group, F.inline(F.transform("own", around)))
+        .select(*group, F.inline(own_rows))
     )

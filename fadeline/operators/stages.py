@@ -49,9 +49,9 @@ def from_activity(
     block_size: int = scans.SAMPLES_PER_BLOCK,
 ) -> DataFrame:
     """Four stages, naming each rest after the cell's last activity, also in an earlier cycle."""
-    running = {"last_activity": scans.latest(activity)}
+    blocked = scans.in_blocks(samples, "sample_idx", block_size)
     return (
-        scans.scan(samples, cell, "sample_idx", block_size, running)
+        scans.scan(blocked, cell, "sample_idx", running={"last_activity": scans.latest(activity)})
         .withColumn("charge_stage", F.coalesce(activity, rest_after(F.col("last_activity"))))
         .drop("last_activity")
     )

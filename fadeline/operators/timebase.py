@@ -23,10 +23,16 @@ def since_cycle_start(
     That row need not be the earliest, so a backward jump gives negative times. If it has no time,
     the whole cycle has none, unless `skip_missing` moves the start to the first row that has one.
     """
-    time = F.col("time")
-    start = F.first(time, ignorenulls=skip_missing).over(so_far(cycle_order(cell)))
-    in_seconds = isinstance(samples.schema["time"].dataType, NumericType)
-    return samples.withColumn("time", time - start if in_seconds else seconds_between(start, time))
+    first = F.first("time", ignorenulls=skip_missing)
+    return _since(samples, first.over(so_far(cycle_order(cell))))
+
+
+def since_record_start(samples: DataFrame, cell: Sequence[str]) -> DataFrame:
+    """Count time from `started`, the first time of the nested record that a sample came from.
+
+    A record is a cycle or an operation. It knows its first time, so this needs no window.
+    """
+    return _since(samples, F.col("started"))
 
 
 def never_falling(samples: DataFrame, cell: Sequence[str]) -> DataFrame:
@@ -38,3 +44,9 @@ def never_falling(samples: DataFrame, cell: Sequence[str]) -> DataFrame:
         .withColumn("time", F.when(time.isNotNull(), F.sum("advance").over(so_far(window))))
         .drop("advance")
     )
+
+
+def _since(samples: DataFrame, start: Column) -> DataFrame:
+    time = F.col("time")
+    in_seconds = isinstance(samples.schema["time"].dataType, NumericType)
+    return samples.withColumn("time", time - start if in_seconds else seconds_between(start, time))

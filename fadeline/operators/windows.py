@@ -2,8 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window, WindowSpec
-from pyspark.sql import functions as F
+from pyspark.sql import Window, WindowSpec
 
 
 def cycle_order(cell: Sequence[str], *within: str) -> WindowSpec:
@@ -24,10 +23,3 @@ def earlier(window: WindowSpec) -> WindowSpec:
 def whole(window: WindowSpec) -> WindowSpec:
     """All rows. Keeping the order lets Spark share one pass with the ordered frames."""
     return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-
-def drop_repeated_samples(samples: DataFrame, cell: Sequence[str]) -> DataFrame:
-    """Keep one copy of samples that were stored twice, reusing the cycle's shuffle and sort."""
-    previous = F.lag("sample_idx").over(cycle_order(cell))
-    marked = samples.withColumn("repeated", previous.eqNullSafe(F.col("sample_idx")))
-    return marked.where(~F.col("repeated")).drop("repeated")

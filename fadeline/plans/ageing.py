@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fadeline.analytics import curves, degradation, health
+from fadeline.analytics import chains, curves, degradation, health
 from fadeline.sources.tables import Tables
 
 
@@ -11,6 +11,12 @@ def capacity_fade(spark: SparkSession, data_dir: str) -> DataFrame:
     return curves.capacity_fade(Tables(spark, data_dir).samples())
 
 
+def stitched_capacity_fade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compute each physical cell's degradation curve across the interruptions of its test."""
+    tables = Tables(spark, data_dir)
+    return chains.stitched_fade(tables.samples(), tables.catalogue())
+
+
 def capacity_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smooth each capacity curve and flag its spikes and dips."""
     return degradation.smoothed_capacity(Tables(spark, data_dir).samples())

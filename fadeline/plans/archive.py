@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fadeline.analytics import chains, holdings, quality
+from fadeline.analytics import chains, cleaning, holdings, quality
 from fadeline.schema import require_columns
 from fadeline.sinks.reports import quarantine
 from fadeline.sources.tables import TABLE_COLUMNS, Tables, unify_archive
@@ -67,6 +67,17 @@ def realign_unified_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repair_sensor_glitches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find impossible voltages and temperatures, and estimate them from the readings around."""
+    return cleaning.sensor_repairs(Tables(spark, data_dir).samples())
+
+
+def suggest_cell_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Derive the list of cells to leave out of lifetime studies from the data, with reasons."""
+    tables = Tables(spark, data_dir)
+    return cleaning.exclusion_candidates(tables.samples(), tables.catalogue())
+
+
 def sample_review_cycles(
     spark: SparkSession, data_dir: str, per_batch: int = 5, seed: int = 0
 ) -> DataFrame:

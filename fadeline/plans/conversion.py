@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fadeline.analytics import curves, holdings
+from fadeline.conversion.ingest import ingest_folder
 from fadeline.conversion.publish import publish, publish_uploads, store_in
 from fadeline.conversion.reexports import ReexportStore
 from fadeline.conversion.resume import ResumableConversion
@@ -29,6 +30,18 @@ def convert_all_datasets(
     return holdings.store_manifest(publish(spark, raw, output_folder(spark, output)).read())
 
 
+def convert_raw_folder(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    datasets: Sequence[str] = fleet.DATASETS,
+) -> DataFrame:
+    """Convert a folder of CSV, pickle and MAT files into one store and return its manifest."""
+    output = output_folder(spark, output)
+    tables = ingest_folder(spark, data_dir, output, datasets)
+    return convert_all_datasets(spark, tables.folder, output, datasets)
+
+
 def convert_control_logs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Convert set-point cycler logs: four stages, abnormal cycles dropped."""
     return _convert_dataset(spark, data_dir, output, "control")

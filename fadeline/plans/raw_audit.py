@@ -49,7 +49,8 @@ def capacity_drift_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace the gate that accepts a cycle only if it stays close to the last accepted one."""
     tables = Tables(spark, data_dir)
     capacities = control.cycle_capacities(tables.read("control_log"))
-    return control.drift_trace(capacities, tables.read("source_files"))
+    ruled = control.with_capacity_rule(capacities, _file_paths(tables)).drop("file_path")
+    return control.drift_trace(ruled).drop("rule")
 
 
 def operation_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,4 +91,8 @@ def gap_limit_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _control_verdicts(tables: Tables) -> DataFrame:
-    return control.cycle_verdicts(tables.read("control_log"), tables.read("source_files"))
+    return control.cycle_verdicts(tables.read("control_log"), _file_paths(tables))
+
+
+def _file_paths(tables: Tables) -> DataFrame:
+    return tables.read("source_files").select("file_id", "file_path")

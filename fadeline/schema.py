@@ -3,7 +3,6 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 # Values of `charge_stage`.
 UNKNOWN_STAGE = 0
@@ -54,15 +53,20 @@ def ddl(columns: Mapping[str, str]) -> str:
 
 def conform(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """Select exactly `columns`, cast to their types, with nulls for those that `rows` lacks."""
-    present = set(rows.columns)
-    return rows.select(
+    sources = {name: f"`{name}`" for name in rows.columns}
+    return rows.selectExpr(
         [
-            (F.col(name) if name in present else F.lit(None)).cast(sql_type).alias(name)
+            f"CAST({sources.get(name, 'NULL')} AS {sql_type}) AS `{name}`"
             for name, sql_type in columns.items()
         ]
     )
 
 
+def with_cell_id(named: DataFrame) -> DataFrame:
+    """Derive `cell_id` from the cell names, so that converted samples can be analysed directly."""
+    return named.selectExpr("*", f"xxhash64({', '.join(CELL_NAMES)}) AS cell_id")
+
+
 def require_columns(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """Return `rows` unchanged, or raise a `SchemaError` naming every absent or mistyped column."""
     found = dict(rows.dtypes)

@@ -1,4 +1,7 @@
-"""A Spark session with the settings that the jobs work best under."""
+"""The Spark settings that the jobs work best under. None of them changes a result."""
+
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -9,12 +12,33 @@ SETTINGS = {
     # One endurance cell can hold a large share of all rows. Split its side of a join even when
     # the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Let Spark remove a checkpoint once no DataFrame needs it.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A conversion alone generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording the Python call site of every expression doubles the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Start or reuse a session; without `master`, the one given to `spark-submit` applies."""
-    builder = SparkSession.builder.appName("fadeline").config(map=SETTINGS | (settings or {}))
+    builder = SparkSession.builder.appName("fadeline").config(map={**SETTINGS, **(settings or {})})
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+@contextmanager
+def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """For the duration of a block, apply those of the settings that the session leaves open."""
+    open_keys = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in open_keys:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in open_keys:
+            spark.conf.unset(key)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fadeline import folders, workspace
+from fadeline.functions.paths import percent_decode
 from fadeline.schema import CELL_NAME_COLUMNS, SAMPLE_COLUMNS, conform, ddl
 
 # Characters, and the length, up to which a name can serve as a folder name on any file system.
@@ -15,61 +16,84 @@ _PLAIN_CHARACTERS = "A-Za-z0-9 ._+()#-"
 _LONGEST_LABEL = 60
 
 
-def folder_label(name: Column) -> Column:
-    """A short ASCII folder name: the name itself if it is plain, else a likeness and a digest."""
-    likeness = F.left(F.regexp_replace(name, f"[^{_PLAIN_CHARACTERS}]", "_"), F.lit(_LONGEST_LABEL))
-    marked = F.concat(likeness, F.lit("~"), F.left(F.sha2(name, 256), F.lit(16)))
-    return F.when((likeness == name) & (name != ""), name).otherwise(marked)
+def folder_label(column: str) -> Column:
+    """A short ASCII folder name: the value itself if it is plain, else a likeness and a digest."""
+    name = f"string(`{column}`)"
+    return F.expr(rf"""
+        CASE WHEN {name} RLIKE r'\A[{_PLAIN_CHARACTERS}]{{1,{_LONGEST_LABEL}}}\z' THEN {name}
+             ELSE left(regexp_replace({name}, '[^{_PLAIN_CHARACTERS}]', '_'), {_LONGEST_LABEL})
+                  || '~' || hex(xxhash64({name})) END
+    """)
 
 
 @dataclass(frozen=True)
 class CellStore:
     """Samples under `<root>/dataset_dir=…/batch_dir=…/cell_name_dir=…`, or by any other `key`.
 
-    The exact names are ordinary columns in the files, so no name is changed by escaping or by
-    type inference on folder names. A cell's files, taken in name order, hold its samples in order.
+    The exact names are ordinary columns in the files, so no name is changed by escaping or by type
+    inference on folder names. A cell is one file in sample order. Only an endurance test is cut
+    into several such files, so that no single task has to write all of it.
     """
 
     spark: SparkSession
     root: str
     key: Mapping[str, str] = field(default_factory=CELL_NAME_COLUMNS.copy)
     columns: Mapping[str, str] = field(default_factory=SAMPLE_COLUMNS.copy)
+    samples_per_file: int = 1 << 19
 
     def write(self, samples: DataFrame, cells: DataFrame | None = None) -> None:
         """Replace the cells that occur in `samples` and leave all others untouched.
 
         `cells` lists the cells that the run covered. Those among them that were stored before and
-        now have no samples are emptied. Spark replaces a folder only when it writes a row to it,
-        so they get a single placeholder row with a null `sample_idx`, which `read` leaves out.
+        now have no samples are emptied.
         """
-        rows = conform(samples, self._schema)
-        replacing = folders.exists(self.spark, self.root)
-        if replacing and cells is not None:
-            rows = rows.unionByName(conform(self._emptied(cells, rows), self._schema))
-
-        # Ranges keep a cell's samples together and in order, and cut a huge cell over many tasks.
-        order = [*self._folder_columns, "sample_idx"]
-        (
-            rows.withColumns(self._labels())
-            .repartitionByRange(workspace.shuffle_width(self.spark), *order)
-            .sortWithinPartitions(*order)
-            .write.partitionBy(*self._folder_columns)
-            .option("partitionOverwriteMode", "dynamic")
-            .parquet(self.root, mode="overwrite" if replacing else "append")
-        )
+        self.write_gathered(self.gather(samples), cells)
+
+    def gather(self, samples: DataFrame) -> DataFrame:
+        """Shuffle the samples of each future file into one partition."""
+        stretch = F.floor(F.col("sample_idx") / self.samples_per_file)
+        return workspace.spread(samples, *self.key, stretch)
+
+    def write_gathered(self, samples: DataFrame, cells: DataFrame | None = None) -> None:
+        """`write` samples whose partitioning already keeps cells together, without a shuffle."""
+        if not folders.exists(self.spark, self.root):
+            self._save(samples, "append")
+        elif cells is None:
+            self._save(samples, "overwrite")
+        else:
+            earlier = workspace.materialize(self._files_of(cells))
+            self._save(samples, "overwrite")
+            # Spark replaces a folder only when it writes a row to it. Cells whose earlier files
+            # are still there get one placeholder with a null `sample_idx`, which `read` leaves out.
+            if not earlier.isEmpty():
+                stale = earlier.join(self._files(), "path", "semi").select(*self.key).distinct()
+                self._save(stale, "overwrite")
 
     def read(self, *names: str | int) -> DataFrame:
         """Read the store, or the part that leading key values select: a dataset, batch or cell.
 
         Only that part's folder is listed and opened.
         """
-        path = self._folder(names)
+        path = self.folder(*names)
         if folders.exists(self.spark, path):
-            reader = self.spark.read.schema(ddl(self._schema))
-            rows = reader.parquet(path, recursiveFileLookup=True)
+            rows = folders.read_tree(self.spark, path, "parquet", schema=ddl(self._schema))
         else:
             rows = conform(self.spark.range(0), self._schema)
-        return rows.where(F.col("sample_idx").isNotNull())
+        return rows.where("sample_idx IS NOT NULL")
+
+    def folder(self, *names: str | int) -> str:
+        """The folder of the dataset, batch or cell that leading key values select."""
+        if len(names) > len(self.key):
+            raise ValueError(f"a cell is named by {', '.join(self.key)}")
+        if not names:
+            return self.root
+        given = dict(zip(self.key, map(F.lit, names)))
+        labels = self.spark.sql("VALUES (0)").withColumns(given).select([*map(folder_label, given)])
+        pieces = [
+            f"{column}={quote(label, safe=' +()')}"
+            for column, label in zip(self._folder_columns, labels.first())
+        ]
+        return "/".join([self.root, *pieces])
 
     @property
     def _schema(self) -> dict[str, str]:
@@ -79,26 +103,27 @@ class CellStore:
     def _folder_columns(self) -> list[str]:
         return [f"{name}_dir" for name in self.key]
 
-    def _labels(self) -> dict[str, Column]:
-        labels = [folder_label(F.col(name).cast("string")) for name in self.key]
-        return dict(zip(self._folder_columns, labels))
+    def _with_labels(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumns(dict(zip(self._folder_columns, map(folder_label, self.key))))
 
-    def _folder(self, names: tuple[str | int, ...]) -> str:
-        if len(names) > len(self.key):
-            raise ValueError(f"a cell is named by {', '.join(self.key)}")
-        if not names:
-            return self.root
-        labels = self.spark.range(1).select([folder_label(F.lit(str(name))) for name in names])
-        pieces = [
-            f"{column}={quote(label, safe=' +()')}"
-            for column, label in zip(self._folder_columns, labels.first())
+    def _save(self, rows: DataFrame, mode: str) -> None:
+        (
+            self._with_labels(conform(rows, self._schema))
+            .sortWithinPartitions(*self._folder_columns, "sample_idx")
+            .write.partitionBy(*self._folder_columns)
+            .option("partitionOverwriteMode", "dynamic")
+            .parquet(self.root, mode=mode)
+        )
+
+    def _files(self) -> DataFrame:
+        """The `path` and folder labels of every stored file, from the listing alone."""
+        listed = folders.read_tree(self.spark, self.root, "binaryFile")
+        labels = [
+            percent_decode(F.regexp_extract("path", f".*/{column}=([^/]*)/", 1)).alias(column)
+            for column in self._folder_columns
         ]
-        return "/".join([self.root, *pieces])
+        return listed.select("path", *labels)
 
-    def _emptied(self, cells: DataFrame, rows: DataFrame) -> DataFrame:
-        key = list(self.key)
-        filled = rows.select(key).distinct()
-        empty = workspace.materialize(cells.select(key).join(filled, key, "anti"))
-        if empty.isEmpty():
-            return empty
-        return workspace.materialize(empty.join(self.read().select(key).distinct(), key, "semi"))
+    def _files_of(self, cells: DataFrame) -> DataFrame:
+        covered = self._with_labels(cells.select(*self.key))
+        return covered.join(self._files(), self._folder_columns).select(*self.key, "path")

@@ -38,8 +38,7 @@ def read_cell_files(
 
 def _read_dataset(spark: SparkSession, root: str, dataset: str) -> DataFrame:
     folder = folders.qualified(spark, f"{root}/{dataset}")
-    reader = spark.read.options(mergeSchema=True, recursiveFileLookup=True)
-    rows = reader.parquet(folders.without_wildcards(folder), pathGlobFilter="*.parquet")
+    rows = folders.read_tree(spark, folder, "parquet", pathGlobFilter="*.parquet", mergeSchema=True)
 
     uri = F.col("_metadata.file_path")
     in_batch_folder = F.substring_index(uri, "/", folder.count("/") + 2) != uri

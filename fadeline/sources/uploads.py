@@ -46,14 +46,15 @@ LAYOUTS = {
 }
 
 
-def read_folder(spark: SparkSession, root: str) -> DataFrame:
-    """Read every file below the top folder of a raw layout as an upload.
+def read_folder(spark: SparkSession, root: str, below: str = "") -> DataFrame:
+    """Read the files of a raw layout as uploads, optionally only those `below` one subfolder.
 
-    A version's `upload_id` is a hash of its path and time, so it is the same in every run.
+    A version's `upload_id` is a hash of its path and time, so it is the same in every run. Files
+    are opened only if `file_bytes` is used.
     """
     file_path = paths.relative_to(F.col("path"), folders.qualified(spark, root))
     local_time = F.col("modificationTime").cast("timestamp_ntz")
-    return spark.read.load(root, format="binaryFile", recursiveFileLookup=True).select(
+    return folders.read_tree(spark, f"{root}/{below}", "binaryFile").select(
         F.xxhash64(file_path, "modificationTime").alias("upload_id"),
         file_path.alias("file_path"),
         F.convert_timezone(None, F.lit("UTC"), local_time).alias("modified_at"),
@@ -129,7 +130,7 @@ def _decode(classified: DataFrame, kept_layouts: Collection[str]) -> DataFrame:
         .otherwise("accepted")
     )
     return (
-        files.repartition(workspace.shuffle_width(files.sparkSession), "upload_id")
+        workspace.spread(files, "upload_id")
         .mapInArrow(decode_batches, f"{carried.toDDL()}, {ddl(added)}")
         .withColumn("status", status)
     )

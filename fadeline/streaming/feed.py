@@ -7,6 +7,7 @@ from fadeline import workspace
 from fadeline.datasets import live
 from fadeline.functions import vectors
 from fadeline.functions.clocks import SECONDS_PER_HOUR, floor_to_minutes, seconds_between
+from fadeline.functions.numbers import present
 from fadeline.operators.stages import IDLE_CURRENT_A
 from fadeline.sinks.stream_tables import AppendTable, UpsertTable
 from fadeline.sources.tables import TABLE_COLUMNS
@@ -84,7 +85,7 @@ class CycleCapacity(StreamJob):
         reading = F.struct("seq_no", "time", "current")
         return (
             live.PROFILE.project(stream)
-            .dropna(subset=["cycle_number", "time"])
+            .where(present("cycle_number", "time"))
             .groupBy("channel_id", "cycle_number")
             .agg(F.sort_array(F.collect_set(reading)).alias("readings"))
             .withColumns(

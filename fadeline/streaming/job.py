@@ -1,13 +1,12 @@
 """What all streaming jobs share: an output folder, a checkpoint and a way to start them."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from fadeline import session
 from fadeline.operators.deliveries import split_by_arrival
 from fadeline.sinks.stream_tables import AppendTable, UpsertTable
 
@@ -43,7 +42,7 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Process what has arrived and stop, or keep running at an interval such as '1 minute'."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        with _defaults(self.spark, STATE_SETTINGS):
+        with session.defaults(self.spark, STATE_SETTINGS):
             return (
                 self.changes(stream)
                 .writeStream.outputMode("update")
@@ -65,16 +64,3 @@ class StreamJob(ABC):
             stream = self.spark.readStream.schema(history.schema).parquet(landing)
             self.start(stream).awaitTermination()
         return self.table.read()
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open, for as long as it takes to start a query."""
-    open_keys = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in open_keys:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in open_keys:
-            spark.conf.unset(key)

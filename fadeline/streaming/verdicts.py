@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fadeline import workspace
 from fadeline.datasets import control
-from fadeline.functions.numbers import finite
+from fadeline.functions.numbers import finite, present
 from fadeline.operators import capacity, gates, scans, stages
 from fadeline.operators.windows import earlier, so_far, whole
 from fadeline.schema import CHARGE, DISCHARGE
@@ -72,7 +72,8 @@ def block_pieces(blocks: DataFrame) -> DataFrame:
         "last_time": F.max_by("time", "sample_idx"),
         "block_activity": F.max("block_activity"),
     }
-    pieces = gates.measure_cycles(lines, [*FILE_BLOCK, "preceded_by"], extra=edges)
+    variant = [*FILE_BLOCK, "preceded_by"]
+    pieces = gates.measure_cycles(gates.with_steps(lines, variant), variant, extra=edges)
     return pieces.select(*PIECE_COLUMNS)
 
 
@@ -91,7 +92,7 @@ def link_pieces(pieces: DataFrame) -> DataFrame:
         "gap_before": F.col("first_time") - F.lag("last_time").over(in_cycle),
     }
     return (
-        pieces.dropna(subset="cycle_number")
+        pieces.where(present("cycle_number"))
         .join(entries, entries.columns)
         .withColumns(joints)
         .groupBy(control.FILE_CYCLE)
@@ -134,8 +135,8 @@ class ControlVerdicts(StreamJob):
             activity.alias("activity"),
             F.when(activity == DISCHARGE, capacity.counter_sum()).alias("discharged_ah"),
         )
-        block = scans.block_of("line_no", self.lines_per_block).alias(scans.BLOCK)
-        return stream.groupBy("file_id", block).agg(F.collect_set(line).alias("lines"))
+        blocked = scans.in_blocks(stream, "line_no", self.lines_per_block)
+        return blocked.groupBy(FILE_BLOCK).agg(F.collect_set(line).alias("lines"))
 
     def commit(self, changed: DataFrame, batch_id: int) -> None:
         self.pieces.write_batch(block_pieces(changed), batch_id)

@@ -6,7 +6,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -44,6 +44,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_table(rows: DataFrame) -> DataFrame:
+    """`materialize` as Parquet, for wide rows of which later steps read only some columns."""
+    path = output_folder(rows.sparkSession)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` at hand for several actions. Their lineage stays, so lost parts are rebuilt."""
@@ -53,10 +60,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def shuffle_width(spark: SparkSession) -> int:
-    """Return the task count for steps that cost far more than their input size suggests.
+def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Partition by `keys` for a step that costs far more than the size of its input suggests.
 
-    Adaptive execution merges partitions by bytes, which would serialise decoding, curve matching
-    and the writing of many small files.
+    Adaptive execution merges partitions by bytes unless their number is stated, which would
+    serialise decoding, curve matching and the writing of many small files.
     """
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
