@@ -19,7 +19,7 @@ def original_cells(catalogue: DataFrame) -> DataFrame:
 
 
 def health_by_cycle(samples: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """The cycles whose `soh`, capacity over rated capacity, is known, with the cell's attributes."""
+    """The cycles with a known `soh` (capacity over rated capacity) and their cell's attributes."""
     return _with_soh(samples, catalogue).where(present("soh"))
 
 

@@ -109,15 +109,20 @@ def dataset_overview(samples: DataFrame, catalogue: DataFrame) -> DataFrame:
         "max_current": (F.max("current"), F.max),
     }
     extra = {"n_temperature": (F.count("temperature"), F.sum), **extremes}
+    levels = F.expr("stack(3, dataset, batch, dataset, NULL, NULL, NULL) AS (dataset, batch)")
+    # An entry of nothing keeps the overall row even when the archive is empty.
+    nothing = samples.sparkSession.sql("SELECT 0L AS n_cycles, 0L AS n_samples")
     return (
         summarize_cells(samples, CELL, extra)
-        .join(catalogue.select(*CELL, "dataset", "batch"), list(CELL))
-        .rollup("dataset", "batch")
+        .join(catalogue, list(CELL))
+        .select(levels, *CELL, "n_cycles", "n_samples", *extra)
+        .unionByName(nothing, allowMissingColumns=True)
+        .groupBy("dataset", "batch")
         .agg(
-            F.count("*").alias("n_cells"),
+            F.count("cell_id").alias("n_cells"),
             F.sum("n_cycles").alias("n_cycles"),
             F.sum("n_samples").alias("n_samples"),
-            (F.sum("n_temperature") / F.sum("n_samples")).alias("temperature_share"),
+            F.try_divide(F.sum("n_temperature"), F.sum("n_samples")).alias("temperature_share"),
             *[combine(name).alias(name) for name, (_, combine) in extremes.items()],
         )
     )
@@ -151,7 +156,9 @@ def signal_quantiles(
     )
 
 
-def thermal_exposure(samples: DataFrame, catalogue: DataFrame, band_width_c: float = 5) -> DataFrame:
+def thermal_exposure(
+    samples: DataFrame, catalogue: DataFrame, band_width_c: float = 5
+) -> DataFrame:
     """Estimate the cells and cycles seen in each temperature band, by dataset and in total."""
     # `floor` yields an integer, which a wild glitch would overflow; such values are whole anyway.
     bands = F.col("temperature") / band_width_c

@@ -33,7 +33,9 @@ def cycle_quality_profile(samples: DataFrame) -> DataFrame:
     )
 
 
-def coulomb_count_audit(samples: DataFrame, lowest: float = 0.98, highest: float = 1.02) -> DataFrame:
+def coulomb_count_audit(
+    samples: DataFrame, lowest: float = 0.98, highest: float = 1.02
+) -> DataFrame:
     """Compare each discharge's counter with the integral of its current.
 
     A ratio outside the limits points to a miscalibrated counter or an unlogged pause.

@@ -39,9 +39,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _add_job_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
     for name, parameter in list(inspect.signature(job).parameters.items())[2:]:
         flag, default = f"--{name.replace('_', '-')}", parameter.default
-        if default is None:
+        if name == "output":
             command.add_argument(flag, help="default: a new folder under spark.checkpoint.dir")
-        elif isinstance(default, tuple):
-            command.add_argument(flag, nargs="+", default=default, help="default: %(default)s")
         else:
-            command.add_argument(flag, type=type(default), default=default, help="default: %(default)s")
+            kind = {"nargs": "+"} if isinstance(default, tuple) else {"type": type(default)}
+            command.add_argument(flag, default=default, help="default: %(default)s", **kind)

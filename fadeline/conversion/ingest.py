@@ -24,7 +24,8 @@ def ingest_folder(
     conversion does not touch the earlier output of its cells.
     """
     tables = Tables(spark, f"{output}/tables/run={workspace.unique_name()}")
-    listing = conform(_with_file_id(uploads.read_folder(spark, root)), TABLE_COLUMNS["source_files"])
+    files = _with_file_id(uploads.read_folder(spark, root))
+    listing = conform(files, TABLE_COLUMNS["source_files"])
 
     failures = []
     for dataset in datasets:

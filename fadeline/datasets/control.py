@@ -87,12 +87,12 @@ def capacity_gate(capacities: DataFrame, files: DataFrame) -> gates.Gate:
 
     Its evidence has `capacity`, `rule`, `capacity_ok` and the columns of `files`.
     """
-    within_limits = F.expr(f"""
-        CASE WHEN capacity IS NULL THEN false
-             WHEN rule = 'range' THEN capacity BETWEEN {LOWEST_CAPACITY_AH} AND {HIGHEST_CAPACITY_AH}
-             WHEN rule = 'floor' THEN capacity >= {LOWEST_CAPACITY_AH}
-             ELSE true END
-    """)
+    value, rule = F.col("capacity"), F.col("rule")
+    within_limits = value.isNotNull() & (
+        F.when(rule == "range", value.between(LOWEST_CAPACITY_AH, HIGHEST_CAPACITY_AH))
+        .when(rule == "floor", value >= LOWEST_CAPACITY_AH)
+        .otherwise(True)
+    )
     ruled = with_capacity_rule(capacities, files)
     by_limits = ruled.where(f"NOT ({_FOLLOWS_DRIFT})").withColumn("capacity_ok", within_limits)
     by_drift = drift_trace(ruled).withColumnRenamed("accepted", "capacity_ok").drop("anchor", "k")

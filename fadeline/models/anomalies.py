@@ -28,7 +28,8 @@ LEAST_SPREADS = {
     "temperature_range": 0.5,
 }
 
-# The 10th and 90th percentiles of a normal distribution lie this many deviations apart.
+# In a normal distribution, the outer two of these deciles lie this many deviations apart.
+_DECILES = (0.1, 0.5, 0.9)
 _DECILE_RANGE = 2.563
 
 
@@ -74,9 +75,8 @@ def score_cycles(samples: DataFrame, catalogue: DataFrame, threshold: float = 6.
         .join(catalogue.select(*CELL, "dataset", "chemistry"), list(CELL), "left")
         .select(*CYCLE, F.struct("dataset", "chemistry").alias("peers"), *LEAST_SPREADS)
     )
-    norms = cycles.groupBy("peers").agg(
-        *[F.percentile_approx(name, [0.1, 0.5, 0.9]).alias(f"usual_{name}") for name in LEAST_SPREADS]
-    )
+    usual = [F.percentile_approx(name, _DECILES).alias(f"usual_{name}") for name in LEAST_SPREADS]
+    norms = cycles.groupBy("peers").agg(*usual)
     worst = F.greatest(*[_deviation(name) for name in LEAST_SPREADS])
     scored = workspace.materialize(
         cycles.join(norms, "peers").select(*CYCLE, worst.alias("worst")).select(*CYCLE, "worst.*")
@@ -97,7 +97,7 @@ def _ranks(scored: DataFrame) -> DataFrame:
     """The fleet-wide rank of each distinct score, without sorting the fleet in one task."""
     scores = scored.groupBy("score").agg(F.count("*").alias("copies"))
     # Scores span orders of magnitude, so the blocks are cut on a logarithmic scale.
-    placed = scores.withColumns({"fleet": F.lit(0), "place": -F.log1p("score")})
+    placed = scores.selectExpr("*", "0 AS fleet", "-score AS place", "-log1p(score) AS magnitude")
     running = {"up_to": scans.total(F.col("copies"))}
-    counted = scans.scan(scans.in_blocks(placed, "place", 0.001), ["fleet"], "place", running)
+    counted = scans.scan(scans.in_blocks(placed, "magnitude", 0.001), ["fleet"], "place", running)
     return counted.select("score", (F.col("up_to") - F.col("copies") + 1).alias("rank"))

@@ -49,7 +49,7 @@ def fade_shapes(smoothed: DataFrame, n_steps: int = 4, min_points: int = 10) ->
     points = workspace.materialize(smoothed.select(*CYCLE, "smoothed"))
 
     def capacity_after(step: int) -> Column:
-        return _value_where(F.col("rank") - 1 == F.floor((F.col("n") - 1) * step / n_steps), "smoothed")
+        return _value_where(F.expr(f"rank - 1 = (n - 1) * {step} div {n_steps}"), "smoothed")
 
     shapes = [
         ratio_if_positive(capacity_after(step), capacity_after(0)).alias(f"shape_{step}")

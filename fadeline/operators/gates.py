@@ -100,7 +100,9 @@ def judge(measured: DataFrame, cell: Sequence[str], gates: Sequence[Gate]) -> Da
     return _with_evidence(measured, cell, gates).withColumns({**flags, "keep": _all_pass(gates)})
 
 
-def keep_passing_cycles(stepped: DataFrame, cell: Sequence[str], gates: Sequence[Gate]) -> DataFrame:
+def keep_passing_cycles(
+    stepped: DataFrame, cell: Sequence[str], gates: Sequence[Gate]
+) -> DataFrame:
     """From samples `with_steps`, drop every sample of the cycles that fail a gate.
 
     The measures are window aggregates here, so the samples are read and shuffled only once.

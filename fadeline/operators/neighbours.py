@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from fadeline import workspace
@@ -59,7 +59,8 @@ def nearest_neighbours(points: DataFrame, k: int, region_size: int = 256) -> Dat
     # Equal vectors are searched once, and only their k + 1 lowest ids can be anyone's neighbour.
     points = workspace.materialize(points)
     copy_no = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
-    sites = workspace.materialize(points.withColumn("copy_no", copy_no).where(f"copy_no <= {k + 1}"))
+    numbered = points.withColumn("copy_no", copy_no)
+    sites = workspace.materialize(numbered.where(F.col("copy_no") <= k + 1))
 
     by_distance = Window.partitionBy("vector").orderBy("distance", "neighbour_id")
     closest = (
@@ -73,7 +74,7 @@ def nearest_neighbours(points: DataFrame, k: int, region_size: int = 256) -> Dat
     return (
         points.join(closest, "vector")
         .select("id", F.posexplode(others).alias("place", "site"))
-        .select("id", (F.col("place") + 1).alias("neighbour_no"), "site.neighbour_id", "site.distance")
+        .selectExpr("id", "place + 1 AS neighbour_no", "site.neighbour_id", "site.distance")
     )
 
 
@@ -116,12 +117,12 @@ def _candidates(sites: DataFrame, regions: _Regions, count: int) -> DataFrame:
             }
         )
 
-    def by_region():
+    def by_region() -> GroupedData:
         return sites.withColumn("region", home("vector")).groupBy("region")
 
     visits = by_region().applyInPandas(plan_visits, "region bigint, vector array<double>")
-    meetings = visits.groupBy("region").cogroup(by_region())
-    return meetings.applyInPandas(meet, "vector array<double>, neighbour_id bigint, distance double")
+    schema = "vector array<double>, neighbour_id bigint, distance double"
+    return visits.groupBy("region").cogroup(by_region()).applyInPandas(meet, schema)
 
 
 def _nearest(seekers: np.ndarray, sites: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:

@@ -42,7 +42,9 @@ def convert_raw_folder(
     return convert_all_datasets(spark, tables.folder, output, datasets)
 
 
-def convert_control_logs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def convert_control_logs(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Convert set-point cycler logs: four stages, abnormal cycles dropped."""
     return _convert_dataset(spark, data_dir, output, "control")
 
@@ -52,7 +54,9 @@ def convert_clock_cells(spark: SparkSession, data_dir: str, output: str | None =
     return _convert_dataset(spark, data_dir, output, "clock")
 
 
-def convert_status_cells(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def convert_status_cells(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Convert maps of cycle tables with status text, dropping interrupted cycles."""
     return _convert_dataset(spark, data_dir, output, "status")
 
@@ -74,7 +78,9 @@ def convert_csv_files(spark: SparkSession, data_dir: str, output: str | None = N
     return _convert_files(spark, data_dir, output, ["control"])
 
 
-def convert_pickle_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def convert_pickle_files(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Convert uploaded pickles without running their code, from an inbox table or a folder."""
     return _convert_files(spark, data_dir, output, ["status"])
 
@@ -100,7 +106,7 @@ def resume_conversion(
     output: str | None = None,
     first_batches: str = "Dataset_1_NCA_battery",
 ) -> DataFrame:
-    """Convert the control logs in two runs: the batches wanted first, then whatever is unfinished."""
+    """Convert the control logs in two runs: the batches wanted first, then what is left."""
     raw = fleet.from_tables(Tables(spark, data_dir), ["control"])
     conversion = ResumableConversion(spark, output_folder(spark, output))
     conversion.run(raw, where=F.col("batch").contains(first_batches))
@@ -134,7 +140,9 @@ def raw_to_capacity_fade(spark: SparkSession, data_dir: str) -> DataFrame:
     return curves.capacity_fade(samples, CELL_NAMES, {"n_discharge": F.count("*")})
 
 
-def _convert_dataset(spark: SparkSession, data_dir: str, output: str | None, name: str) -> DataFrame:
+def _convert_dataset(
+    spark: SparkSession, data_dir: str, output: str | None, name: str
+) -> DataFrame:
     [dataset] = fleet.from_tables(Tables(spark, data_dir), [name])
     stored = publish(spark, [dataset], output_folder(spark, output)).read(name)
     return stored.select("batch", "cell_name", *COMMON_COLUMNS, *dataset.extra_columns)

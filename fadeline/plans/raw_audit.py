@@ -17,7 +17,9 @@ def discover_cell_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return listing.work_list(Tables(spark, data_dir).read("source_files"))
 
 
-def validate_inbox_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def validate_inbox_files(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Check every upload against its layout and quarantine those that cannot be read."""
     checked = workspace.materialize(uploads.check(uploads.read_uploads(spark, data_dir)))
     quarantine(rejected_files(checked), workspace.output_folder(spark, output), "files")

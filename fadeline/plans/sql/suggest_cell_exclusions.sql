@@ -1,7 +1,8 @@
 -- uses: capacity_outliers
 WITH cells AS (
     SELECT cell_id, continues_cell_id, avg(outlier::INT) AS outlier_share,
-           min(if(isfinite(nominal_ah) AND nominal_ah > 0, smoothed / nominal_ah, NULL)) AS lowest_soh
+           min(if(isfinite(nominal_ah) AND nominal_ah > 0, smoothed / nominal_ah, NULL))
+               AS lowest_soh
     FROM archive_cells LEFT JOIN capacity_outliers USING (cell_id)
     GROUP BY ALL
 )

@@ -65,7 +65,9 @@ def split_batch_files(files: DataFrame, cycles_per_task: int = 256) -> DataFrame
     return _fan_out(stretches, read_stretch, _WORK_COLUMNS | TABLE_COLUMNS["batch_cycles"])
 
 
-def _fan_out(work: DataFrame, read: Callable[..., list[dict]], columns: dict[str, str]) -> DataFrame:
+def _fan_out(
+    work: DataFrame, read: Callable[..., list[dict]], columns: dict[str, str]
+) -> DataFrame:
     """Spread work items over the cluster and replace each by the rows that `read` finds for it."""
     schema = to_arrow_schema(StructType.fromDDL(ddl(columns)))
 

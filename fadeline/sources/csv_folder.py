@@ -41,7 +41,7 @@ def read_logs(spark: SparkSession, root: str, below: str = "") -> DataFrame:
         text.withColumn("in_split", in_split)
         .join(_describe_splits(text, folders.qualified(spark, root)).hint("merge"), _SPLIT)
         .withColumns({"line_no": F.expr("lines_before + in_split - 2"), "fields": _fields("value")})
-        .where("line_no >= 0 OR NOT complete")
+        .where("line_no >= 0 OR NOT (complete AND is_valid_utf8(value))")
         .withColumns({name: _unquoted(F.get("fields", f"{name}_at")) for name in HEADERS})
         .withColumns({f"{name}_number": F.col(name).try_cast("double") for name in HEADERS})
     )
@@ -50,7 +50,7 @@ def read_logs(spark: SparkSession, root: str, below: str = "") -> DataFrame:
     reason = (
         F.when(~F.is_valid_utf8("value"), "the text is not UTF-8")
         .when(~F.col("complete"), "the header lacks a needed column")
-        .when(F.size("fields") != F.col("n_fields"), "a line has another field count than the header")
+        .when(F.size("fields") != F.col("n_fields"), "a line has too few or too many fields")
         .when(F.greatest(*not_numbers), "a needed field is no number")
         .when(~cycle.eqNullSafe(cycle.try_cast("int")), "a cycle number is fractional or too large")
     )

@@ -82,7 +82,8 @@ class _Object:
         names, members = _read(self.file, start, size), {}
         for _, node in self._leaves(tree, key_size=8):
             (count,) = struct.unpack("<6xH", _read(self.file, node, 8))
-            for name, address in struct.iter_unpack("<QQ24x", _read(self.file, node + 8, 40 * count)):
+            entries = _read(self.file, node + 8, 40 * count)
+            for name, address in struct.iter_unpack("<QQ24x", entries):
                 members[names[name : names.index(0, name)].decode()] = address
         return members
 

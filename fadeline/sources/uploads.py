@@ -105,18 +105,17 @@ def decode(uploads: DataFrame, layouts: Collection[str]) -> DataFrame:
 
 
 def _decode(classified: DataFrame, kept_layouts: Collection[str]) -> DataFrame:
-    added = {"n_records": "bigint", "reason": "string", "file_bytes": "binary"}
-    added |= {content_column(name): LAYOUTS[name].content_type for name in kept_layouts}
-    added_schema = to_arrow_schema(StructType.fromDDL(ddl(added)))
-    carried = classified.drop("file_bytes").schema
-    carried_names = carried.fieldNames()
+    # Content is always brought into its column type, so that checking rejects what decoding would.
+    full_schema = to_arrow_schema(StructType.fromDDL(ddl(_added_columns(LAYOUTS))))
+    added, carried = _added_columns(kept_layouts), dict(classified.drop("file_bytes").dtypes)
 
     def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             files = zip(batch["layout"], batch["stem"], batch["file_bytes"])
-            rows = [_decode_file(*[item.as_py() for item in file], added_schema) for file in files]
-            columns = batch.select(carried_names).columns + pa.concat_batches(rows).columns
-            yield pa.RecordBatch.from_arrays(columns, carried_names + added_schema.names)
+            rows = [_decode_file(*[item.as_py() for item in file], full_schema) for file in files]
+            decoded = pa.concat_batches([row.select(list(added)) for row in rows])
+            columns = batch.select(list(carried)).columns + decoded.columns
+            yield pa.RecordBatch.from_arrays(columns, [*carried, *added])
 
     files = classified.withColumns(
         {
@@ -131,11 +130,16 @@ def _decode(classified: DataFrame, kept_layouts: Collection[str]) -> DataFrame:
     )
     return (
         workspace.spread(files, "upload_id")
-        .mapInArrow(decode_batches, f"{carried.toDDL()}, {ddl(added)}")
+        .mapInArrow(decode_batches, ddl(carried | added))
         .withColumn("status", status)
     )
 
 
+def _added_columns(layouts: Collection[str]) -> dict[str, str]:
+    contents = {content_column(name): LAYOUTS[name].content_type for name in layouts}
+    return {"n_records": "bigint", "reason": "string", "file_bytes": "binary", **contents}
+
+
 def _decode_file(layout: str | None, stem: str, data: bytes, schema: pa.Schema) -> pa.RecordBatch:
     if layout is None:
         return pa.RecordBatch.from_pylist([{}], schema)

@@ -24,6 +24,18 @@ def delay_s() -> Column:
     return seconds_between(F.col("measured_at"), F.col("received_at"))
 
 
+def moved_ah(readings: Column, direction: int) -> Column:
+    """Integrate ordered (`time`, `current`) readings over the steps whose current has that sign."""
+
+    def coulombs(reading: Column, previous_index: Column) -> Column:
+        current = reading["current"] * direction
+        step = seconds_between(F.get(readings, previous_index)["time"], reading["time"])
+        return F.when(current > IDLE_CURRENT_A, current * step).otherwise(0.0)
+
+    steps = F.transform(vectors.tail(readings, F.size(readings) - 1), coulombs)
+    return F.aggregate(steps, F.lit(0.0), lambda total, step: total + step) / SECONDS_PER_HOUR
+
+
 class SampleLanding(StreamJob):
     """Lands every message once, in unified units; those without a time are quarantined."""
 
@@ -71,26 +83,15 @@ class CycleCapacity(StreamJob):
         return UpsertTable(self.spark, f"{self.output}/table", columns, list(key))
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        readings = F.col("readings")
-
-        def moved_ah(direction: int) -> Column:
-            def coulombs(reading: Column, index: Column) -> Column:
-                current = reading["current"] * direction
-                step = seconds_between(F.get(readings, index)["time"], reading["time"])
-                return F.when(current > IDLE_CURRENT_A, current * step).otherwise(0.0)
-
-            steps = F.transform(vectors.tail(readings, F.size(readings) - 1), coulombs)
-            return F.aggregate(steps, F.lit(0.0), lambda total, step: total + step) / SECONDS_PER_HOUR
-
-        reading = F.struct("seq_no", "time", "current")
+        readings = F.sort_array(F.collect_set(F.struct("seq_no", "time", "current")))
         return (
             live.PROFILE.project(stream)
             .where(present("cycle_number", "time"))
             .groupBy("channel_id", "cycle_number")
-            .agg(F.sort_array(F.collect_set(reading)).alias("readings"))
-            .withColumns(
-                {"n_samples": F.size(readings), "charge_ah": moved_ah(1), "discharge_ah": moved_ah(-1)}
-            )
+            .agg(readings.alias("readings"))
+            .withColumn("n_samples", F.size("readings"))
+            .withColumn("charge_ah", moved_ah(F.col("readings"), direction=1))
+            .withColumn("discharge_ah", moved_ah(F.col("readings"), direction=-1))
             .drop("readings")
         )
 

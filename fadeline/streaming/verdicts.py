@@ -24,7 +24,7 @@ from fadeline.streaming.job import StreamJob
 
 FILE_BLOCK = ["file_id", scans.BLOCK]
 
-PIECE_KEY = {"file_id": "bigint", scans.BLOCK: "bigint", "preceded_by": "int", "cycle_number": "int"}
+PIECE_KEY = dict.fromkeys(FILE_BLOCK, "bigint") | {"preceded_by": "int", "cycle_number": "int"}
 PIECE_COLUMNS = PIECE_KEY | {
     "n_samples": "bigint",
     "n_runs": "bigint",

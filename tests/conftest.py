@@ -4,9 +4,11 @@ from pathlib import Path
 import pytest
 
 from fadeline.session import build_session
+from tests.awkward_tables import AwkwardTables
+from tests.support import write_tables
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture(scope="session", autouse=True)
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
@@ -23,3 +25,8 @@ def spark():
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("awkward"), **AwkwardTables(seed=1).build())

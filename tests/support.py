@@ -1,24 +1,79 @@
 """Small builders and comparisons that the tests share."""
 
+from collections.abc import Iterable, Mapping, Sequence
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from fadeline.schema import ddl
+from fadeline.schema import SAMPLE_COLUMNS, ddl
 from fadeline.sources.tables import TABLE_COLUMNS
 
+NAN, INF = float("nan"), float("inf")
+
+
+def arrow_table(schema: str, rows: Iterable[Mapping | Sequence]) -> pa.Table:
+    """Rows given as tuples, or as dictionaries in which absent columns are null."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    names = arrow_schema.names
+    records = [row if isinstance(row, Mapping) else dict(zip(names, row)) for row in rows]
+    return pa.Table.from_pylist(records, arrow_schema)
+
+
+def frame(schema: str, rows: Iterable[Mapping | Sequence]) -> DataFrame:
+    return SparkSession.active().createDataFrame(arrow_table(schema, rows), schema)
+
+
+def table(name: str, rows: Iterable[Mapping | Sequence]) -> DataFrame:
+    """Rows of one of the input tables."""
+    return frame(ddl(TABLE_COLUMNS[name]), rows)
+
+
+def write_tables(folder: Path, **tables: Iterable[Mapping | Sequence]) -> str:
+    """Make a data folder. Tables that are not given are empty."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for name, columns in TABLE_COLUMNS.items():
+        pq.write_table(arrow_table(ddl(columns), tables.get(name, [])), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def one_cell(columns: str, *cycles: Sequence) -> DataFrame:
+    """The samples of cell 1 from one list per cycle, stored in reverse to expose order bugs.
+
+    `columns` names the values, separated by spaces; with one name the lists hold plain values.
+    """
+    names = columns.split()
+    readings = [
+        (number, *(values if len(names) > 1 else [values]))
+        for number, cycle in enumerate(cycles, 1)
+        for values in cycle
+    ]
+    types = SAMPLE_COLUMNS | {"status_text": "string", "cell_id": "bigint"}
+    ordered = ["cell_id", "sample_idx", "cycle_number", *names]
+    schema = ddl({name: types.get(name, "double") for name in ordered})
+    return frame(schema, [(1, index, *row) for index, row in enumerate(readings)][::-1])
+
+
+def values_of(rows: DataFrame, column: str, order: str = "sample_idx") -> list:
+    return [row[column] for row in sorted(rows.collect(), key=lambda row: row[order])]
+
+
+def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
+    """The rows as sorted tuples, nulls first."""
+    collected = map(tuple, (rows.select(*columns) if columns else rows).collect())
+    return sorted(collected, key=lambda row: [(value is not None, value) for value in row])
+
 
 def run_sql(statement: str, data_dir: Path | str) -> pa.Table:
     """Run a DuckDB statement over the tables of a data folder."""
     with duckdb.connect() as connection:
         for name in TABLE_COLUMNS:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.read_parquet(str(files)).create_view(name)
+            connection.read_parquet(str(Path(data_dir, f"{name}.parquet"))).create_view(name)
         return connection.sql(statement).to_arrow_table()
 
 
@@ -27,13 +82,10 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     actual, expected = (t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected))
     assert actual.column_names == expected.column_names
     assert actual.num_rows == expected.num_rows
-    exact = [
-        (field.name, "ascending")
-        for field in actual.schema
-        if not pa.types.is_floating(field.type) and not pa.types.is_list(field.type)
-    ]
-    floats = [(f.name, "ascending") for f in actual.schema if pa.types.is_floating(f.type)]
-    actual, expected = actual.sort_by(exact + floats), expected.sort_by(exact + floats)
+    scalars = [field for field in actual.schema if not pa.types.is_list(field.type)]
+    scalars.sort(key=lambda field: pa.types.is_floating(field.type))
+    order = [(field.name, "ascending") for field in scalars]
+    actual, expected = actual.sort_by(order), expected.sort_by(order)
     for name in actual.column_names:
         left, right = actual[name], expected[name]
         if pa.types.is_list(left.type):
