@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from fadeline import workspace
 from fadeline.analytics.curves import capacity_fade
+from fadeline.operators.lookups import look_up
 
 
 def stitch_chains(samples: DataFrame, catalogue: DataFrame) -> DataFrame:
@@ -40,7 +41,7 @@ def stitched_fade(samples: DataFrame, catalogue: DataFrame) -> DataFrame:
     """
     chains = stitch_chains(samples, catalogue).where("root_cell_id IS NOT NULL")
     age = (F.col("cycle_offset") + F.col("cycle_number")).alias("age_cycles")
-    fade = capacity_fade(samples).join(chains, "cell_id")
+    fade = look_up(capacity_fade(samples), chains)
     return fade.select("root_cell_id", "cell_id", "cycle_number", age, "capacity")
 
 
@@ -71,18 +72,17 @@ def _first_links(samples: DataFrame, catalogue: DataFrame) -> DataFrame:
 
 
 def _jump(records: DataFrame) -> DataFrame:
-    settled = F.col("root_cell_id").isNotNull()
-    jumped = (
-        records.where(~settled)
-        .alias("own")
-        .join(records.alias("up"), F.col("own.ancestor") == F.col("up.cell_id"))
-        .select(
+    """Let every record take over its ancestor's pointer. A settled one looks itself up."""
+    pointer = F.expr("coalesce(own.ancestor, own.cell_id) = up.cell_id")
+    return (
+        records.alias("own")
+        .join(records.alias("up"), pointer)
+        .selectExpr(
             "own.cell_id",
             "own.length",
             "up.root_cell_id",
             "up.ancestor",
-            (F.col("own.depth") + F.col("up.depth")).alias("depth"),
-            (F.col("own.cycles") + F.col("up.cycles")).alias("cycles"),
+            "own.depth + nvl2(own.ancestor, up.depth, 0) AS depth",
+            "own.cycles + nvl2(own.ancestor, up.cycles, 0) AS cycles",
         )
     )
-    return records.where(settled).unionByName(jumped)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fadeline.analytics.curves import capacity_fade
 from fadeline.functions.numbers import present, ratio_if_positive
 from fadeline.operators import scans
+from fadeline.operators.lookups import look_up
 from fadeline.operators.quantiles import exact_quantiles
 from fadeline.operators.windows import so_far
 from fadeline.schema import CELL, CYCLE
@@ -106,6 +107,6 @@ def survival_curve(lives: DataFrame, catalogue: DataFrame) -> DataFrame:
 def _with_soh(samples: DataFrame, catalogue: DataFrame) -> DataFrame:
     return (
         capacity_fade(samples.where(present("capacity")))
-        .join(catalogue, list(CELL), "left")
+        .transform(look_up, catalogue, "left")
         .withColumn("soh", ratio_if_positive(F.col("capacity"), F.col("nominal_ah")))
     )

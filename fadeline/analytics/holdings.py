@@ -9,10 +9,12 @@ from fadeline.functions import vectors
 from fadeline.functions.numbers import present
 from fadeline.operators import scans
 from fadeline.operators.inventory import summarize_cells
+from fadeline.operators.lookups import look_up, look_up_for_samples
 from fadeline.schema import CELL, CELL_NAMES, CYCLE, DISCHARGE
 
-# Quantile estimates are off by at most one in this many ranks.
-QUANTILE_ACCURACY = 2_000
+# Quantile sketches of this size miss the rank by less than 0.04 % with 99 % confidence.
+QUANTILE_SKETCH_SIZE = 8_192
+SKETCHES_PER_SHARD = 1_000
 
 # Distinct-count sketches of 2^14 registers have a standard error below 1 %.
 SKETCH_BITS = 14
@@ -134,23 +136,25 @@ def signal_quantiles(
     percentiles: Sequence[int] = (1, 25, 50, 75, 99),
     signals: Sequence[str] = ("voltage", "current", "temperature"),
 ) -> DataFrame:
-    """Approximate percentiles of each signal by dataset and stage, from mergeable summaries."""
-    shares = [percentile / 100 for percentile in percentiles]
-    summaries = [
-        F.struct(
-            F.lit(signal).alias("signal"),
-            F.count(signal).alias("n_values"),
-            F.percentile_approx(signal, shares, QUANTILE_ACCURACY).alias("estimates"),
-        )
-        for signal in signals
-    ]
+    """Approximate percentiles of each signal by dataset and stage.
+
+    Every task reduces its samples to one KLL sketch per group. They are merged in two levels, so
+    that no task has to merge the sketches of all others.
+    """
     group = ["dataset", "charge_stage"]
-    by_percentile = F.map_from_arrays(F.lit(list(percentiles)), "estimates")
+    sketches = [F.kll_sketch_agg_double(name, QUANTILE_SKETCH_SIZE).alias(name) for name in signals]
+    shares = F.lit([percentile / 100 for percentile in percentiles])
+    estimates = F.when(F.col("n_values") > 0, F.kll_sketch_get_quantile_double("sketch", shares))
+    by_percentile = F.map_from_arrays(F.lit(list(percentiles)), estimates)
     return (
-        samples.join(catalogue.select(*CELL, "dataset"), list(CELL))
-        .groupBy(group)
-        .agg(F.array(*summaries).alias("summaries"))
-        .select(*group, F.inline("summaries"))
+        look_up_for_samples(samples, catalogue.select(*CELL, "dataset"))
+        .withColumn("shard", F.floor(F.spark_partition_id() / SKETCHES_PER_SHARD))
+        .groupBy(*group, "shard")
+        .agg(*sketches)
+        .unpivot(group, list(signals), "signal", "sketch")
+        .groupBy(*group, "signal")
+        .agg(F.kll_merge_agg_double("sketch").alias("sketch"))
+        .withColumn("n_values", F.kll_sketch_get_n_double("sketch"))
         .select("*", F.explode(by_percentile).alias("percentile", "estimate"))
         .select(*group, "signal", "percentile", "n_values", "estimate")
     )
@@ -168,7 +172,7 @@ def thermal_exposure(
         samples.where(present("temperature"))
         .groupBy(*CYCLE, (band * band_width_c).alias("band_c"))
         .agg(F.count("*").alias("n_samples"))
-        .join(catalogue.select(*CELL, "dataset"), list(CELL))
+        .transform(look_up, catalogue.select(*CELL, "dataset"))
         .groupBy("dataset", "band_c")
         .agg(
             F.sum("n_samples").alias("n_samples"),

@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from fadeline.analytics.curves import discharge_samples
 from fadeline.functions.clocks import SECONDS_PER_HOUR
 from fadeline.functions.numbers import present
+from fadeline.functions.numbers import present
 from fadeline.operators import capacity, gates, stages, timebase
+from fadeline.operators.lookups import look_up
 from fadeline.operators.windows import cycle_order
-from fadeline.schema import CELL, CHARGE, CYCLE, DISCHARGE, REST_AFTER_DISCHARGE
+from fadeline.schema import CELL, CHARGE, CYCLE, REST_AFTER_DISCHARGE
 
 
 def cycle_quality_profile(samples: DataFrame) -> DataFrame:
@@ -57,18 +59,13 @@ def coulomb_count_audit(
 def convention_violations(samples: DataFrame) -> DataFrame:
     """The samples that break a convention of the unified layout, once for each `rule` broken."""
     window = cycle_order(CELL)
-    stage, time, current = F.col("charge_stage"), F.col("time"), F.col("current")
+    time = F.col("time")
     rules = {
-        "missing_value": (
-            time.isNull() | F.isnull("voltage") | current.isNull() | F.isnull("capacity")
-        ),
-        "unknown_stage": ~stage.between(CHARGE, REST_AFTER_DISCHARGE),
+        "missing_value": ~present("time", "voltage", "current", "capacity"),
+        "unknown_stage": ~F.col("charge_stage").between(CHARGE, REST_AFTER_DISCHARGE),
         "time_not_from_zero": (F.row_number().over(window) == 1) & (time != 0),
         "time_backwards": time < F.lag(time).over(window),
-        "current_sign": (
-            stage.isin(CHARGE, DISCHARGE)
-            & (stages.current_activity(stages.IDLE_CURRENT_A) != stage)
-        ),
+        "current_sign": stages.current_contradicts_stage(),
         "negative_capacity": F.col("capacity") < 0,
     }
     broken = F.array(*[F.when(F.col(name), name) for name in rules])
@@ -106,7 +103,7 @@ def draw_cycles(
     population = (
         samples.groupBy(*CYCLE)
         .agg(F.count("*").alias("n_samples"))
-        .join(catalogue.select(*CELL, *batch), list(CELL))
+        .transform(look_up, catalogue.select(*CELL, *batch))
     )
     sizes = population.groupBy(batch).agg(F.count("*").alias("batch_cycles_total"))
     in_batch = Window.partitionBy(batch)

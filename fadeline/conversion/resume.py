@@ -4,14 +4,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fadeline import folders, workspace
 from fadeline.conversion.publish import publish, store_in
 from fadeline.datasets import fleet
 from fadeline.datasets.base import Dataset
+from fadeline.operators.deliveries import split_by_arrival
 from fadeline.operators.inventory import summarize_cells
-from fadeline.schema import CELL_NAME_COLUMNS, CELL_NAMES, ddl
+from fadeline.schema import CELL_NAME_COLUMNS, CELL_NAMES, ddl, with_cell_id
 
 
 @dataclass(frozen=True)
@@ -38,8 +38,8 @@ class ResumableConversion:
         folders.create(self.spark, record)
 
         n_converted = 0
-        for wave in range(waves):
-            cells = pending.where(F.pmod(F.xxhash64(*CELL_NAMES), F.lit(waves)) == wave)
+        for wave in split_by_arrival(with_cell_id(pending), "cell_id", waves):
+            cells = wave.select(*CELL_NAMES)
             if n_cells := cells.count():
                 publish(self.spark, [dataset.only(cells) for dataset in datasets], self.output)
                 cells.write.parquet(record, mode="append")

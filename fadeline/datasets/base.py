@@ -77,7 +77,10 @@ class FilePerCellDataset(Dataset):
 
     def only(self, cells: DataFrame) -> Self:
         files = self.files.join(cells, list(self.labels), "semi")
-        return replace(self, content=self.content.join(files, "file_id", "semi"), files=files)
+        return replace(self, content=self._content_of(files), files=files)
+
+    def _content_of(self, files: DataFrame) -> DataFrame:
+        return self.content.join(files, "file_id", "semi")
 
     def _labelled_content(self) -> DataFrame:
         """The covered rows of a layout that holds each file as one row.

@@ -16,6 +16,7 @@ from fadeline.functions.numbers import present
 from fadeline.functions.paths import first_contained
 from fadeline.operators import capacity, gates, scans, stages, timebase
 from fadeline.operators.drift import trace_drift
+from fadeline.operators.lookups import look_up
 from fadeline.schema import DISCHARGE
 
 FILE = ("file_id",)
@@ -74,7 +75,7 @@ def cycle_capacities(lines: DataFrame) -> DataFrame:
 def with_capacity_rule(cycles: DataFrame, files: DataFrame) -> DataFrame:
     """Add the columns of each cycle's file and the capacity `rule` that its path selects."""
     rule = F.coalesce(first_contained(F.col("file_path"), CAPACITY_RULES), F.lit(DEFAULT_RULE))
-    return cycles.join(files, "file_id", "left").withColumn("rule", rule)
+    return look_up(cycles, files, "left", "file_id").withColumn("rule", rule)
 
 
 def drift_trace(ruled: DataFrame) -> DataFrame:
@@ -112,7 +113,7 @@ def cycle_verdicts(lines: DataFrame, files: DataFrame) -> DataFrame:
 class ControlLogs(FilePerCellDataset):
     """Log lines by `file_id` and `line_no`.
 
-    One file can hold a large share of all lines, so the lines are never joined on `file_id`. The
+    One file can hold a large share of all lines, so they are never joined on `file_id` alone. The
     cell names reach them cycle by cycle, with the capacity gate's evidence.
     """
 
@@ -136,3 +137,7 @@ class ControlLogs(FilePerCellDataset):
         usable = F.col("cycle_number").isNotNull().alias("usable")
         lines = self.content.select("file_id", "line_no", usable).distinct()
         return self._census_of(lines.withColumn("longest", F.lit(1)))
+
+    def _content_of(self, files: DataFrame) -> DataFrame:
+        wanted = files.select("file_id")
+        return look_up(self.content, wanted, "semi", "file_id", "line_no", scans.SAMPLES_PER_BLOCK)

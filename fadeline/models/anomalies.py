@@ -12,8 +12,10 @@ from fadeline import workspace
 from fadeline.analytics.degradation import smoothed_capacity
 from fadeline.analytics.features import in_stage
 from fadeline.functions.clocks import SECONDS_PER_HOUR
-from fadeline.functions.numbers import ratio_if_positive
+from fadeline.functions.numbers import present, ratio_if_positive
 from fadeline.operators import gates, scans, stages
+from fadeline.operators.lookups import look_up
+from fadeline.operators.windows import cycle_order
 from fadeline.schema import CELL, CHARGE, CYCLE, DISCHARGE
 
 # The indicators, each with the least spread that it is credited with, so that mere measurement
@@ -35,27 +37,27 @@ _DECILE_RANGE = 2.563
 
 def cycle_indicators(samples: DataFrame) -> DataFrame:
     """The indicators of the cycles that have both stages and no interruption."""
-    stage = F.col("charge_stage")
-    counter = in_stage("capacity", DISCHARGE)
-    discharged = F.max(counter) - F.min(counter)
-    charged = F.max(in_stage("capacity", CHARGE)) - F.min(in_stage("capacity", CHARGE))
-    coulombs = F.abs(in_stage("current", DISCHARGE)) * F.greatest("step_s", F.lit(0.0))
-    unbroken = F.bool_and((stage != DISCHARGE) | (F.col("current") * F.col("step_s")).isNotNull())
-    integrated = F.when(unbroken, F.sum(coulombs) / SECONDS_PER_HOUR)
-    wrong_sign = stage.isin(CHARGE, DISCHARGE) & (
-        stages.current_activity(stages.IDLE_CURRENT_A) != stage
-    )
+    # Counter and current are compared over the discharge steps for which both are known.
+    moves = {
+        "counted_ah": F.col("capacity") - F.lag("capacity").over(cycle_order(CELL)),
+        "drawn_ah": F.abs("current") * F.col("step_s") / SECONDS_PER_HOUR,
+    }
+    comparable = (F.col("charge_stage") == DISCHARGE) & ~F.col("opens_run") & present(*moves)
+    counted, drawn = (F.sum(F.when(comparable, F.col(name))) for name in moves)
+    charged, discharged = (F.max(in_stage("capacity", stage)) for stage in (CHARGE, DISCHARGE))
     aggregates = {
         "coulombic_efficiency": ratio_if_positive(discharged, charged),
-        "counter_agreement": ratio_if_positive(integrated, discharged),
-        "wrong_sign_share": F.count_if(wrong_sign) / F.count("*"),
+        "counter_agreement": ratio_if_positive(drawn, counted),
+        "wrong_sign_share": F.count_if(stages.current_contradicts_stage()) / F.count("*"),
         "min_voltage": F.min("voltage"),
         "max_voltage": F.max("voltage"),
         "temperature_range": F.max("temperature") - F.min("temperature"),
     }
     jump = ratio_if_positive(F.col("capacity"), F.col("smoothed")).alias("capacity_jump")
     return (
-        gates.measure_cycles(gates.with_steps(samples, CELL), CELL, extra=aggregates)
+        gates.with_steps(samples, CELL)
+        .withColumns(moves)
+        .transform(gates.measure_cycles, CELL, aggregates)
         .where(gates.charged_and_discharged().passes() & gates.continuous().passes())
         .join(smoothed_capacity(samples).select(*CYCLE, jump), list(CYCLE), "left")
         .select(*CYCLE, *LEAST_SPREADS)
@@ -72,15 +74,14 @@ def score_cycles(samples: DataFrame, catalogue: DataFrame, threshold: float = 6.
     # As a struct, peers with an unknown dataset or chemistry join like any others.
     cycles = workspace.materialize(
         cycle_indicators(samples)
-        .join(catalogue.select(*CELL, "dataset", "chemistry"), list(CELL), "left")
+        .transform(look_up, catalogue.select(*CELL, "dataset", "chemistry"), "left")
         .select(*CYCLE, F.struct("dataset", "chemistry").alias("peers"), *LEAST_SPREADS)
     )
-    usual = [F.percentile_approx(name, _DECILES).alias(f"usual_{name}") for name in LEAST_SPREADS]
-    norms = cycles.groupBy("peers").agg(*usual)
+    deciles = {name: F.percentile_approx(name, _DECILES, accuracy=1000) for name in LEAST_SPREADS}
+    norms = cycles.groupBy("peers").agg(*[deciles[name].alias(f"usual_{name}") for name in deciles])
+    compared = look_up(cycles, norms, key="peers", block_size=1)
     worst = F.greatest(*[_deviation(name) for name in LEAST_SPREADS])
-    scored = workspace.materialize(
-        cycles.join(norms, "peers").select(*CYCLE, worst.alias("worst")).select(*CYCLE, "worst.*")
-    )
+    scored = workspace.materialize(compared.withColumn("worst", worst).select(*CYCLE, "worst.*"))
     return scored.join(_ranks(scored), "score").select(
         *CYCLE, "score", "rank", "cause", (F.col("score") > threshold).alias("abnormal")
     )

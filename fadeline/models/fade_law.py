@@ -1,9 +1,9 @@
 """Fit `capacity = initial_ah - loss_ah * (cycle_number / last_cycle) ** exponent` to every cell.
 
-For a given exponent this is a straight-line fit, which needs only the variance of the power and its
-covariance with capacity. Both vary so smoothly with the exponent's logarithm that their values at
-40 Chebyshev nodes fix them to machine precision. Spark aggregates those 80 numbers per cell in one
-pass, and the search for the exponent runs on them, so no cell's cycles are ever gathered.
+For a given exponent this is a straight-line fit, which needs only the means, the variance of the
+power and its covariance with capacity. These vary so smoothly with the exponent's logarithm that
+their values at 40 Chebyshev nodes fix them to machine precision. Spark aggregates those values in
+one pass and the search for the exponent runs on them, so no cell's cycles are ever gathered.
 """
 
 import numpy as np
@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from fadeline import workspace
 from fadeline.functions import vectors
 from fadeline.operators import scans
-from fadeline.schema import CELL, CYCLE
+from fadeline.operators.lookups import look_up
+from fadeline.schema import CELL, CYCLE, ddl
 
 LOWEST_EXPONENT, HIGHEST_EXPONENT = 0.25, 6.0
 
@@ -24,6 +25,8 @@ _NODES = chebyshev.chebpts1(40)
 _GRID = np.linspace(-1, 1, 257)
 _BISECTIONS = 45
 
+_PARAMETERS = ("initial_ah", "loss_ah", "exponent")
+
 
 def fit_fade_law(smoothed: DataFrame, min_points: int = 8) -> DataFrame:
     """Fit each cell's cycles from 1 on, without the outliers, by least squares."""
@@ -36,33 +39,33 @@ def fit_fade_law(smoothed: DataFrame, min_points: int = 8) -> DataFrame:
         .withColumn("age", cycle / F.col("last_cycle"))
     )
 
-    power = F.pow("age", "exponent")
-    laws = (
-        points.join(_best_exponents(points), list(CELL))
-        .groupBy(*CELL, "exponent")
-        .agg(
-            F.regr_intercept("capacity", power).alias("initial_ah"),
-            (0 - F.regr_slope("capacity", power)).alias("loss_ah"),
-        )
-    )
-    residual = F.col("capacity") - (F.col("initial_ah") - F.col("loss_ah") * power)
+    fitted = F.col("initial_ah") - F.col("loss_ah") * F.pow("age", "exponent")
     return (
-        points.join(laws, list(CELL))
-        .groupBy(*CELL, *extent, "initial_ah", "loss_ah", "exponent")
-        .agg(F.sqrt(F.avg(residual * residual)).alias("rmse"))
+        look_up(points, _best_laws(points))
+        .groupBy(*CELL, *extent, *_PARAMETERS)
+        .agg(F.sqrt(F.avg((F.col("capacity") - fitted) ** 2)).alias("rmse"))
     )
 
 
-def _best_exponents(points: DataFrame) -> DataFrame:
-    search = F.arrow_udf(_search, "double")
+def _best_laws(points: DataFrame) -> DataFrame:
+    moments = {
+        "mean_capacity": F.avg("capacity"),
+        "mean_power": F.avg("power"),
+        "variance": F.var_pop("power"),
+        "covariance": F.covar_pop("power", "capacity"),
+    }
+    solve = F.arrow_udf(_solve, ddl(dict.fromkeys(_PARAMETERS, "double")))
+    blocked = scans.in_blocks(points, "cycle_number", scans.CYCLES_PER_BLOCK)
     return (
-        points.withColumn("node", F.explode(F.lit(_exponent_at(_NODES).tolist())))
+        workspace.spread(blocked, *CELL, scans.BLOCK)
+        .withColumn("node", F.explode(F.lit(_exponent_at(_NODES))))
         .withColumn("power", F.pow("age", "node"))
         .groupBy(*CELL, "node")
-        .agg(F.var_pop("power").alias("variance"), F.covar_pop("power", "capacity").alias("cov"))
+        .agg(*[moment.alias(name) for name, moment in moments.items()])
         .groupBy(*CELL)
-        .agg(vectors.collect_ordered("node", "variance", "cov").alias("moments"))
-        .select(*CELL, search("moments.variance", "moments.cov").alias("exponent"))
+        .agg(vectors.collect_ordered("node", *moments).alias("at_nodes"))
+        .withColumn("law", solve(*[f"at_nodes.{name}" for name in moments]))
+        .select(*CELL, "law.*")
     )
 
 
@@ -70,9 +73,18 @@ def _exponent_at(position: np.ndarray) -> np.ndarray:
     return LOWEST_EXPONENT * (HIGHEST_EXPONENT / LOWEST_EXPONENT) ** ((position + 1) / 2)
 
 
-def _search(variances: pa.Array, covariances: pa.Array) -> pa.Array:
-    """For many cells at once, maximise the explained variance, covariance² / variance."""
-    variance, covariance = _series(variances), _series(covariances)
+def _solve(capacity: pa.Array, power: pa.Array, var: pa.Array, cov: pa.Array) -> pa.Array:
+    """The best parameters of many cells at once, from their moments at the nodes."""
+    series = [_series(moment) for moment in (capacity, power, var, cov)]
+    best = _best_position(*series[2:])
+    mean_capacity, mean_power, variance, covariance = _values_at(best, series)
+    loss = -covariance / variance
+    parameters = (mean_capacity + loss * mean_power, loss, _exponent_at(best))
+    return pa.StructArray.from_arrays(parameters, _PARAMETERS)
+
+
+def _best_position(variance: np.ndarray, covariance: np.ndarray) -> np.ndarray:
+    """Maximise the explained variance, covariance² / variance: on a grid, then by bisection."""
     explained = chebyshev.chebval(_GRID, covariance) ** 2 / chebyshev.chebval(_GRID, variance)
     best = explained.argmax(axis=1)
     low, high = _GRID[np.maximum(best - 1, 0)], _GRID[np.minimum(best + 1, len(_GRID) - 1)]
@@ -81,10 +93,14 @@ def _search(variances: pa.Array, covariances: pa.Array) -> pa.Array:
     series = [variance, covariance, chebyshev.chebder(variance), chebyshev.chebder(covariance)]
     for _ in range(_BISECTIONS):
         middle = (low + high) / 2
-        var, cov, d_var, d_cov = (chebyshev.chebval(middle, s, tensor=False) for s in series)
+        var, cov, d_var, d_cov = _values_at(middle, series)
         rising = cov * (2 * d_cov * var - cov * d_var) > 0
         low, high = np.where(rising, middle, low), np.where(rising, high, middle)
-    return pa.array(_exponent_at(low))
+    return low
+
+
+def _values_at(positions: np.ndarray, series: list[np.ndarray]) -> list[np.ndarray]:
+    return [chebyshev.chebval(positions, coefficients, tensor=False) for coefficients in series]
 
 
 def _series(values_at_nodes: pa.Array) -> np.ndarray:

@@ -9,6 +9,7 @@ from fadeline.functions import vectors
 from fadeline.functions.numbers import clip
 from fadeline.models import regression
 from fadeline.operators import scans
+from fadeline.operators.lookups import look_up
 from fadeline.schema import CELL, CYCLE
 from fadeline.sources.tables import CONDITIONS
 
@@ -87,7 +88,7 @@ def predict_remaining_life(samples: DataFrame, catalogue: DataFrame) -> DataFram
     remaining = F.col("remaining_cycles")
     in_service = (
         trend_features(health)
-        .join(cycle_life(health).select(*CELL, "life_cycles"), list(CELL))
+        .transform(look_up, cycle_life(health).select(*CELL, "life_cycles"))
         .withColumn("remaining_cycles", F.col("life_cycles") - F.col("cycle_number"))
         .where(remaining.isNull() | (remaining > 0))
     )
@@ -111,7 +112,8 @@ def predict_cycle_life(samples: DataFrame, catalogue: DataFrame, early: int = 10
     )
     life = F.col("life_cycles")
     undecided = cycle_life(health).where(life.isNull() | (life > early))
-    examples = _examples(undecided.join(outset, list(CELL), "left"), originals)
+    described = undecided.join(outset, list(CELL), "left").join(originals, list(CELL))
+    examples = workspace.materialize(described)
 
     model = regression.fit(examples, [*features, *CONDITIONS], F.log(life))
     predicted = F.exp(model.prediction()).alias("predicted_life")
@@ -124,7 +126,7 @@ def _health(samples: DataFrame, catalogue: DataFrame) -> DataFrame:
 
 def _examples(rows: DataFrame, catalogue: DataFrame) -> DataFrame:
     attributes = catalogue.select(*CELL, "chemistry", *CONDITIONS, "holdout")
-    return workspace.materialize(rows.join(attributes, list(CELL)))
+    return workspace.materialize(look_up(rows, attributes))
 
 
 def _sorted_rates(points: Column) -> Column:

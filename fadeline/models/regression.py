@@ -9,10 +9,10 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fadeline.functions.numbers import clip, present
+from fadeline.functions.numbers import present
 
 # Features are limited to this many standard deviations, so that no glitch is extrapolated.
-FEATURE_LIMIT = 4.0
+LIMIT = 4
 
 # The most frequent chemistries get a term of their own; rarer ones share the intercept.
 CHEMISTRY_TERMS = 32
@@ -38,13 +38,13 @@ class Encoding:
     def terms(self) -> list[Column]:
         """The terms that varied in training; none is ever null."""
         values = [
-            clip((F.col(name) - mean) / deviation, -FEATURE_LIMIT, FEATURE_LIMIT)
-            for name, mean, deviation, _ in self.scales
-            if deviation
+            F.expr(f"greatest(-{LIMIT}D, least({LIMIT}D, nvl((`{name}` - {mean}D) / {unit}D, 0)))")
+            for name, mean, unit, _ in self.scales
+            if unit
         ]
         flags = [F.isnull(scale.name) for scale in self.scales if 0 < scale.n_known < self.n_rows]
-        flags += [F.col("chemistry") == chemistry for chemistry in self.chemistries]
-        return [F.coalesce(term.cast("double"), F.lit(0.0)) for term in values + flags]
+        flags += [F.equal_null("chemistry", F.lit(chemistry)) for chemistry in self.chemistries]
+        return values + [flag.cast("double") for flag in flags]
 
 
 @dataclass(frozen=True)

@@ -70,7 +70,8 @@ def _lloyd_pass(
 
 def _squared_distances(features: Sequence[str], centres: np.ndarray) -> Column:
     def to(centre: np.ndarray) -> Column:
-        return sum((F.col(name) - value) ** 2 for name, value in zip(features, centre.tolist()))
+        squares = [f"pow(`{name}` - {value}D, 2)" for name, value in zip(features, centre.tolist())]
+        return F.expr(" + ".join(squares))
 
     return F.array(*[to(centre) for centre in centres])
 

@@ -37,6 +37,12 @@ def current_activity(threshold_a: float) -> Column:
     return F.when(current > threshold_a, CHARGE).when(current < -threshold_a, DISCHARGE)
 
 
+def current_contradicts_stage() -> Column:
+    """Whether current clearly flows out during a charge, or in during a discharge."""
+    stage = F.col("charge_stage")
+    return stage.isin(CHARGE, DISCHARGE) & (current_activity(IDLE_CURRENT_A) != stage)
+
+
 def rest_after(activity: Column) -> Column:
     """The rest stage that follows an activity; a test's opening rest counts as after charge."""
     return F.when(activity == DISCHARGE, REST_AFTER_DISCHARGE).otherwise(REST_AFTER_CHARGE)

@@ -12,6 +12,7 @@ from fadeline.conversion.reexports import ReexportStore
 from fadeline.conversion.resume import ResumableConversion
 from fadeline.datasets import fleet, live
 from fadeline.operators.deliveries import split_by_arrival
+from fadeline.operators.lookups import look_up_for_samples
 from fadeline.schema import CELL_NAMES, COMMON_COLUMNS
 from fadeline.sinks.cell_store import CellStore
 from fadeline.sources.tables import TABLE_COLUMNS, Tables, unify_archive
@@ -130,7 +131,7 @@ def write_cell_store(spark: SparkSession, data_dir: str, output: str | None = No
     names = tables.read("archive_cells").select("cell_id", *CELL_NAMES)
     root = f"{output_folder(spark, output)}/archive"
     store = CellStore(spark, root, columns=TABLE_COLUMNS["archive_samples"])
-    store.write(tables.read("archive_samples").join(names, "cell_id"), names)
+    store.write(look_up_for_samples(tables.read("archive_samples"), names), names)
     return holdings.store_checksums(unify_archive(store.read()))
 
 

@@ -5,6 +5,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
@@ -31,6 +33,19 @@ def build_session(
     return builder.getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions or, if it states none, one to suit its cores."""
+    stated, cores = spark.conf.get(PARTITIONS_SETTING, None), spark.sparkContext.defaultParallelism
+    if stated is not None:
+        return int(stated)
+    return cores if is_local(spark) else max(cores, int(spark.conf.get(PARTITIONS_SETTING)))
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in this machine's one JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 @contextmanager
 def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """For the duration of a block, apply those of the settings that the session leaves open."""

@@ -42,7 +42,9 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Process what has arrived and stop, or keep running at an interval such as '1 minute'."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        with session.defaults(self.spark, STATE_SETTINGS):
+        # Stateful shuffles are not adapted at run time, and each partition opens a store.
+        partitions = {session.PARTITIONS_SETTING: str(session.shuffle_partitions(self.spark))}
+        with session.defaults(self.spark, STATE_SETTINGS | partitions):
             return (
                 self.changes(stream)
                 .writeStream.outputMode("update")

@@ -8,6 +8,8 @@ from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from fadeline import session
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -20,7 +22,7 @@ def shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if root is None:
-        if context.master.partition("[")[0] != "local":
+        if not session.is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="fadeline-")
     if context.getCheckpointDir() is None:
@@ -66,4 +68,4 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     Adaptive execution merges partitions by bytes unless their number is stated, which would
     serialise decoding, curve matching and the writing of many small files.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(session.shuffle_partitions(rows.sparkSession), *keys)

@@ -6,8 +6,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from fadeline import session
 from fadeline.operators import scans
 from fadeline.operators.deliveries import split_by_arrival
+from fadeline.operators.lookups import fits_broadcast, look_up
 from fadeline.operators.quantiles import exact_quantiles
 from tests.support import frame, tuples
 
@@ -66,6 +68,16 @@ def test_exact_quantiles_with_ties_and_a_null_group(groups, rows, bin_width):
     assert single == (2, 1, 1.0, 1.0, 1.0)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_a_salted_lookup_equals_a_plain_join(spark, rows, how):
+    names = frame("cell int, name string", [(1, "large"), (3, None), (4, "without rows")])
+    assert fits_broadcast(names)
+    with session.defaults(spark, {"spark.sql.autoBroadcastJoinThreshold": "10b"}):
+        assert not fits_broadcast(names)
+        salted = tuples(look_up(rows, names, how, "cell", "position", block_size=8))
+    assert salted == tuples(rows.join(names, "cell", how))
+
+
 def test_deliveries_are_ordered_and_complete(rows):
     parts = [tuples(part, "position") for part in split_by_arrival(rows, "position", 3)]
     assert all(parts)

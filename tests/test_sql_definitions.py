@@ -2,6 +2,7 @@
 
 import pytest
 
+from fadeline import session
 from fadeline.plans import sql
 from fadeline.plans.registry import jobs
 from tests.support import assert_same_rows, run_sql, write_tables
@@ -28,6 +29,12 @@ def test_on_realistic_tables(spark, data_root, name):
     assert check(spark, name, str(data_root / "sf0.01")) > 0
 
 
+@pytest.mark.parametrize("name", ["control_cycle_verdicts", "state_of_health", "write_cell_store"])
+def test_without_broadcasts(spark, awkward_dir, name):
+    with session.defaults(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert check(spark, name, awkward_dir) > 0
+
+
 @pytest.mark.parametrize(
     "name", ["convert_status_cells", "dataset_overview", "stitch_continuation_chains"]
 )
