@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from fadeline import workspace
 from fadeline.datasets.profile import Profile
+from fadeline.operators import nested
 from fadeline.schema import CELL_NAMES, COMMON_COLUMNS
 
 
@@ -82,16 +83,36 @@ class FilePerCellDataset(Dataset):
     def _content_of(self, files: DataFrame) -> DataFrame:
         return self.content.join(files, "file_id", "semi")
 
-    def _labelled_content(self) -> DataFrame:
-        """The covered rows of a layout that holds each file as one row.
-
-        This shuffle of compact rows is the only one: the join, the numbering of samples, the cycle
-        windows and the store all reuse it. A cell came as one row, so it is known to fit a task.
-        """
-        labels = self.files.select("file_id", *self.labels)
-        return workspace.spread(self.content, "file_id").join(labels, "file_id")
-
     def _census_of(self, records: DataFrame) -> DataFrame:
         counts = records.groupBy("file_id", "usable").agg(F.sum("longest").alias("n_raw"))
         covered = self.files.select("file_id", F.lit(True).alias("covered"))
         return counts.join(covered, "file_id", "left").fillna({"covered": False})
+
+
+class RowPerFileDataset(FilePerCellDataset):
+    """A layout that holds each file as one row of nested records: cycles or operations."""
+
+    # The columns that order a file's records.
+    record_order: ClassVar[Sequence[str]] = ("record_pos",)
+    # The columns of a record that its samples inherit.
+    inherited: ClassVar[Sequence[str]] = ("cycle_number",)
+
+    @staticmethod
+    @abstractmethod
+    def records(content: DataFrame) -> DataFrame:
+        """One row per record, with the columns that `operators.nested` describes."""
+
+    def samples(self) -> DataFrame:
+        # This shuffle of compact rows is the only one: the join, the numbering, the cycle windows
+        # and the store all reuse it. A cell came as one row, so it is known to fit a task.
+        labels = self.files.select("file_id", *self.labels)
+        covered = workspace.spread(self.content, "file_id").join(labels, "file_id")
+        placed = nested.with_first_sample_idx(self.records(covered), self.record_order)
+        return nested.explode_samples(placed, [*labels.columns, *self.inherited])
+
+    def census(self) -> DataFrame:
+        return self._census_of(self.records(self.content))
+
+    def faults(self) -> DataFrame | None:
+        records = self.records(self.content)
+        return records.where("fault IS NOT NULL") if "fault" in records.columns else None

@@ -100,10 +100,12 @@ class BatchCells(Dataset):
         blocked = scans.in_blocks(records, "cycle_number", scans.CYCLES_PER_BLOCK)
         distinct = workspace.spread(blocked, *self.key).dropDuplicates([*self.key, "cycle_number"])
         running = {"samples_so_far": scans.total(F.col("longest"))}
-        placed = scans.scan(distinct, RAW_CELL, "cycle_number", running)
-        placed = placed.withColumn("first_idx", F.expr("samples_so_far - longest"))
-        carried = [*self.key, "dataset", "cell_name", "cycle_number"]
-        return nested.explode_samples(placed, F.arrays_zip(*VECTORS), F.get("t_min", 0), carried)
+        return (
+            scans.scan(distinct, RAW_CELL, "cycle_number", running)
+            .withColumn("first_idx", F.expr("samples_so_far - longest"))
+            .transform(nested.with_zipped_readings, VECTORS)
+            .transform(nested.explode_samples, [*self.key, "dataset", "cell_name", "cycle_number"])
+        )
 
     def census(self) -> DataFrame:
         cycles = self._stitched().select(*RAW_CELL, "cycle_number", "covered", "usable", "longest")

@@ -6,7 +6,7 @@ Cycles are numbered by their list position and pass through no gate.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fadeline.datasets.base import FilePerCellDataset
+from fadeline.datasets.base import RowPerFileDataset
 from fadeline.datasets.profile import Profile
 from fadeline.functions.clocks import parse_stamp
 from fadeline.operators import nested, stages, timebase
@@ -16,7 +16,6 @@ BAD_STAMP = "bad_stamp"
 
 PROFILE = Profile(
     columns={
-        "cycle_number": "record_pos + 1",
         "time": "system_time",
         "started": "first_time",
         "voltage": "voltage_v",
@@ -29,38 +28,22 @@ PROFILE = Profile(
 )
 
 
-def cycle_records(content: DataFrame) -> DataFrame:
-    """One row per cycle, with parsed stamps and its `fault`, if it has one."""
-    cycles = (
-        content.select("*", F.posexplode("cycles").alias("record_pos", "cycle"))
-        .select("*", "cycle.*")
-        .drop("cycles", "cycle")
-    )
-    unreadable = F.exists("system_time", lambda stamp: stamp.isNull())
-    return (
-        nested.with_vector_lengths(cycles, VECTORS)
-        .withColumn("system_time", F.transform("system_time", parse_stamp))
-        .withColumn("fault", F.coalesce("fault", F.when(unreadable, BAD_STAMP)))
-        .withColumn("usable", F.col("fault").isNull())
-    )
-
-
-class ClockCells(FilePerCellDataset):
+class ClockCells(RowPerFileDataset):
     """One row per file, with its `cycles`."""
 
     name = "clock"
     extra_columns = ("temperature",)
     profile = PROFILE
 
-    def samples(self) -> DataFrame:
-        records = cycle_records(self._labelled_content())
-        placed = nested.with_first_sample_idx(records, nested.file_order("record_pos"))
-        carried = ["file_id", *self.labels, "record_pos"]
-        readings = F.arrays_zip(*VECTORS)
-        return nested.explode_samples(placed, readings, F.get("system_time", 0), carried)
-
-    def census(self) -> DataFrame:
-        return self._census_of(cycle_records(self.content))
-
-    def faults(self) -> DataFrame:
-        return cycle_records(self.content).where(F.col("fault").isNotNull())
+    @staticmethod
+    def records(content: DataFrame) -> DataFrame:
+        unreadable = F.exists("system_time", lambda stamp: stamp.isNull())
+        return (
+            content.select("*", F.posexplode("cycles").alias("record_pos", "cycle"))
+            .selectExpr("*", "cycle.*", "record_pos + 1 AS cycle_number")
+            .transform(nested.with_vector_lengths, VECTORS)
+            .withColumn("system_time", F.transform("system_time", parse_stamp))
+            .withColumn("fault", F.coalesce("fault", F.when(unreadable, BAD_STAMP)))
+            .withColumn("usable", F.isnull("fault"))
+            .transform(nested.with_zipped_readings, VECTORS)
+        )

@@ -7,7 +7,7 @@ integrated from the current, and time restarts with every operation rather than
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fadeline.datasets.base import FilePerCellDataset
+from fadeline.datasets.base import RowPerFileDataset
 from fadeline.datasets.profile import Profile
 from fadeline.functions import vectors
 from fadeline.operators import capacity, gates, nested, stages, timebase
@@ -34,32 +34,34 @@ PROFILE = Profile(
 )
 
 
-def operation_records(content: DataFrame) -> DataFrame:
-    """One row per operation, with whether it is `usable` and, if so, its `cycle_number`.
+class OperationCells(RowPerFileDataset):
+    """One row per file, with its `operations`."""
 
-    Discharges before the first charge form cycle 0.
-    """
-    operations = (
-        content.select("*", F.posexplode("operations").alias("record_pos", "operation"))
-        .select("*", "operation.op_type", "operation.readings.*")
-        .drop("operations", "operation")
-    )
-    cycling = F.coalesce(F.col("op_type").isin(*CYCLING_TYPES), F.lit(False))
-    usable = F.col("usable")
-    opens_cycle = usable & (F.col("op_type") == "charge")
-    charges_so_far = F.count_if(opens_cycle).over(so_far(nested.file_order("record_pos")))
-    return (
-        nested.with_vector_lengths(operations, VECTORS)
-        .withColumn("fault", F.when(cycling, F.col("fault")))
-        .withColumn("usable", cycling & F.col("fault").isNull() & (F.col("longest") > 0))
-        .withColumn("cycle_number", F.when(usable, charges_so_far.cast("int")))
-    )
+    name = "operation"
+    extra_columns = ("temperature", "type")
+    profile = PROFILE
+    inherited = ("cycle_number", "op_type")
+
+    @staticmethod
+    def records(content: DataFrame) -> DataFrame:
+        """Usable operations get a `cycle_number`; discharges before the first charge get 0."""
+        cycling = F.coalesce(F.col("op_type").isin(*CYCLING_TYPES), F.lit(False))
+        charges = F.expr("count_if(usable AND op_type = 'charge')")
+        charges_so_far = charges.over(so_far(nested.file_order("record_pos"))).cast("int")
+        return (
+            content.select("*", F.posexplode("operations").alias("record_pos", "operation"))
+            .select("*", "operation.op_type", "operation.readings.*")
+            .transform(nested.with_vector_lengths, VECTORS)
+            .withColumn("fault", F.when(cycling, F.col("fault")))
+            .withColumn("usable", cycling & F.expr("fault IS NULL AND longest > 0"))
+            .withColumn("cycle_number", F.when(F.col("usable"), charges_so_far))
+            .transform(nested.with_zipped_readings, VECTORS)
+        )
 
 
 def index_operations(content: DataFrame) -> DataFrame:
     """Every operation's position, type and length, whether it is used, and in which cycle."""
-    records = operation_records(content)
-    return records.select(
+    return OperationCells.records(content).select(
         "file_id",
         F.col("record_pos").alias("op_idx"),
         "op_type",
@@ -67,23 +69,3 @@ def index_operations(content: DataFrame) -> DataFrame:
         F.col("usable").alias("used"),
         "cycle_number",
     )
-
-
-class OperationCells(FilePerCellDataset):
-    """One row per file, with its `operations`."""
-
-    name = "operation"
-    extra_columns = ("temperature", "type")
-    profile = PROFILE
-
-    def samples(self) -> DataFrame:
-        records = operation_records(self._labelled_content())
-        placed = nested.with_first_sample_idx(records, nested.file_order("record_pos"))
-        carried = ["file_id", *self.labels, "cycle_number", "op_type"]
-        return nested.explode_samples(placed, F.arrays_zip(*VECTORS), F.get("time_s", 0), carried)
-
-    def census(self) -> DataFrame:
-        return self._census_of(operation_records(self.content))
-
-    def faults(self) -> DataFrame:
-        return operation_records(self.content).where(F.col("fault").isNotNull())

@@ -6,10 +6,10 @@ There are no rest stages, and interrupted cycles are dropped.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fadeline.datasets.base import FilePerCellDataset
+from fadeline.datasets.base import RowPerFileDataset
 from fadeline.datasets.profile import Profile
 from fadeline.functions import vectors
-from fadeline.operators import gates, nested, stages, timebase
+from fadeline.operators import gates, stages, timebase
 
 PROFILE = Profile(
     columns={
@@ -26,28 +26,20 @@ PROFILE = Profile(
 )
 
 
-def cycle_records(content: DataFrame) -> DataFrame:
-    """One row per map entry. Samples are stored row by row, so no cycle can be ragged."""
-    return (
-        content.select("*", F.posexplode("cycles").alias("record_pos", "cycle_number", "readings"))
-        .drop("cycles")
-        .withColumns({"longest": vectors.length("readings"), "usable": F.lit(True)})
-    )
-
-
-class StatusCells(FilePerCellDataset):
-    """One row per file, with its `cycles`."""
+class StatusCells(RowPerFileDataset):
+    """One row per file, with its `cycles`. They are stored sample by sample, so none is ragged."""
 
     name = "status"
     profile = PROFILE
-
-    def samples(self) -> DataFrame:
-        records = cycle_records(self._labelled_content())
-        order = nested.file_order("cycle_number", "record_pos")
-        placed = nested.with_first_sample_idx(records, order)
-        carried = ["file_id", *self.labels, "cycle_number"]
-        readings = F.col("readings")
-        return nested.explode_samples(placed, readings, F.get(readings, 0)["time_s"], carried)
-
-    def census(self) -> DataFrame:
-        return self._census_of(cycle_records(self.content))
+    record_order = ("cycle_number", "record_pos")
+
+    @staticmethod
+    def records(content: DataFrame) -> DataFrame:
+        entries = F.posexplode("cycles").alias("record_pos", "cycle_number", "readings")
+        return content.select("*", entries).withColumns(
+            {
+                "first_time": F.get("readings", 0)["time_s"],
+                "longest": vectors.length("readings"),
+                "usable": F.lit(True),
+            }
+        )

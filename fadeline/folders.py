@@ -53,6 +53,20 @@ def read_tree(spark: SparkSession, path: str, file_format: str, **options: str |
         return spark.read.load(_literal(path), file_format, recursiveFileLookup=True, **options)
 
 
+def small_file_options(spark: SparkSession) -> dict[str, str]:
+    """Writer options for many small Parquet files. They affect local disks only.
+
+    There Hadoop puts a checksum file beside every file, which takes a third of the time although
+    Parquet pages carry checksums of their own.
+    """
+    if spark._jsc.hadoopConfiguration().get("fs.file.impl"):
+        return {}
+    return {
+        "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "fs.file.impl.disable.cache": "true",
+    }
+
+
 def _literal(path: str) -> str:
     """Escape the characters that Spark's readers would take for a glob pattern."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)

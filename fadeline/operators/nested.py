@@ -1,8 +1,17 @@
-"""From nested records (a cycle or an operation with its readings) to one row per sample."""
+"""From nested records (a cycle or an operation with its readings) to one row per sample.
+
+A record is a row with
+
+    readings     its samples, as an array of structs
+    first_time   the time of the first of them
+    longest      their number, which for uneven vectors is the longest one's length
+    usable       whether it is to be converted
+    fault        what is wrong with it, in layouts where something can be
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fadeline.functions import vectors
@@ -20,29 +29,28 @@ def with_vector_lengths(records: DataFrame, names: Sequence[str]) -> DataFrame:
     )
 
 
+def with_zipped_readings(records: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Add `readings` and `first_time` from parallel vectors, the first of which holds the times."""
+    return records.withColumns({"readings": F.arrays_zip(*names), "first_time": F.get(names[0], 0)})
+
+
 def file_order(*order: str) -> WindowSpec:
     """The records of one file. A file arrives as one row, so they are known to fit one task."""
     return Window.partitionBy("file_id").orderBy(*order)
 
 
-def with_first_sample_idx(records: DataFrame, window: WindowSpec) -> DataFrame:
-    """Add `first_idx`, the number of samples in the window's earlier `usable` records."""
-    before = F.sum(F.when(F.col("usable"), F.col("longest"))).over(earlier(window))
-    return records.withColumn("first_idx", F.coalesce(before, F.lit(0)))
-
+def with_first_sample_idx(records: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add `first_idx`, the number of samples in the file's earlier usable records."""
+    before = F.expr("sum(if(usable, longest, 0))").over(earlier(file_order(*order)))
+    return records.withColumn("first_idx", F.zeroifnull(before))
 
-def explode_samples(
-    records: DataFrame, readings: Column, first_time: Column, carried: Sequence[str]
-) -> DataFrame:
-    """One row per element of `readings`, an array of structs, in every `usable` record.
 
-    The result has the record's `carried` columns and `first_time`, the struct's fields and
-    `sample_idx`.
-    """
-    elements = F.posexplode(readings).alias("offset", "reading")
+def explode_samples(records: DataFrame, inherited: Sequence[str]) -> DataFrame:
+    """One row per reading of every usable record, numbered on from its `first_idx`."""
+    # For an inner explode, Spark would zip the vectors a second time just to test for emptiness.
+    elements = F.posexplode_outer("readings").alias("offset", "reading")
     return (
-        records.where("usable")
-        .withColumn("first_time", first_time)
+        records.where("usable AND longest > 0")
         .select("*", elements)
-        .selectExpr(*carried, "first_time", "first_idx + offset AS sample_idx", "reading.*")
+        .selectExpr(*inherited, "first_time", "first_idx + offset AS sample_idx", "reading.*")
     )

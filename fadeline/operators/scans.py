@@ -19,7 +19,7 @@ from fadeline.schema import CELL
 SAMPLES_PER_BLOCK = 16_384
 CYCLES_PER_BLOCK = 1_024
 
-BLOCK = "block"
+BLOCK = "scan_block"
 
 
 @dataclass(frozen=True)
@@ -68,7 +68,7 @@ def latest(value: Column) -> Fold:
 
 
 def in_blocks(rows: DataFrame, position: str, block_size: float) -> DataFrame:
-    """Add `block`, the number of the block that holds each row's position.
+    """Add `scan_block`, the number of the block that holds each row's position.
 
     It is declared non-null so that joins on it add no filter to one side only, which would stop
     Spark from sharing the work below the two sides.

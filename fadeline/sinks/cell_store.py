@@ -111,7 +111,7 @@ class CellStore:
             self._with_labels(conform(rows, self._schema))
             .sortWithinPartitions(*self._folder_columns, "sample_idx")
             .write.partitionBy(*self._folder_columns)
-            .option("partitionOverwriteMode", "dynamic")
+            .options(partitionOverwriteMode="dynamic", **folders.small_file_options(self.spark))
             .parquet(self.root, mode=mode)
         )
 

@@ -10,6 +10,8 @@ import struct
 import zlib
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import lru_cache
+from os import SEEK_END
 from typing import BinaryIO
 
 import numpy as np
@@ -25,6 +27,8 @@ _KINDS = {0: "u", 1: "f", 7: "V"}
 # A MAT header precedes the HDF5 content, whose addresses count from there.
 _MAT_HEADER_BYTES = 512
 
+_PAGE_BYTES, _CACHED_PAGES = 1 << 16, 256
+
 
 @contextmanager
 def open_root(file: BinaryIO) -> Iterator["_Object"]:
@@ -37,23 +41,45 @@ def open_root(file: BinaryIO) -> Iterator["_Object"]:
         with h5py.File(file, "r") as root:
             yield root
     else:
-        signature, version, address_size, root = struct.unpack("<8sB4xB50xQ", _read(file, 0, 72))
+        content = _Content(file)
+        signature, version, address_size, root = struct.unpack("<8sB4xB50xQ", content.read(0, 72))
         if (signature, version, address_size) != (_SIGNATURE, 0, 8):
             raise ValueError("not a version 7.3 MAT file")
-        yield _Object(file, root)
+        yield _Object(content, root)
+
+
+class _Content:
+    """The bytes behind the MAT header, fetched by the page because most reads are tiny."""
+
+    def __init__(self, file: BinaryIO):
+        @lru_cache(_CACHED_PAGES)
+        def page(number: int) -> bytes:
+            file.seek(_MAT_HEADER_BYTES + number * _PAGE_BYTES)
+            return file.read(_PAGE_BYTES)
+
+        self.page, self.size = page, file.seek(0, SEEK_END) - _MAT_HEADER_BYTES
+
+    def read(self, address: int, size: int) -> bytes:
+        end = address + size
+        if end > self.size:
+            raise ValueError("the file is cut off")
+        return b"".join(
+            self.page(start // _PAGE_BYTES)[max(address - start, 0) : end - start]
+            for start in range(address - address % _PAGE_BYTES, end, _PAGE_BYTES)
+        )
 
 
 class _Object:
     """A group or an array, known by the messages of its header."""
 
-    def __init__(self, file: BinaryIO, address: int):
+    def __init__(self, file: _Content, address: int):
         self.file, self.messages = file, {}
-        version, size = struct.unpack("<B7xI", _read(file, address, 12))
+        version, size = struct.unpack("<B7xI", file.read(address, 12))
         if version != 1:
             raise ValueError("this file's object headers can only be read with h5py")
         blocks = [(address + 16, size)]
         for block in blocks:
-            data, offset = _read(file, *block), 0
+            data, offset = file.read(*block), 0
             while offset + 8 <= len(data):
                 kind, length = struct.unpack_from("<HH", data, offset)
                 body, offset = data[offset + 8 : offset + 8 + length], offset + 8 + length
@@ -78,11 +104,11 @@ class _Object:
 
     def _members(self) -> dict[str, int]:
         tree, heap = struct.unpack_from("<QQ", self.messages[_SYMBOL_TABLE])
-        size, start = struct.unpack("<8xQ8xQ", _read(self.file, heap, 32))
-        names, members = _read(self.file, start, size), {}
+        size, start = struct.unpack("<8xQ8xQ", self.file.read(heap, 32))
+        names, members = self.file.read(start, size), {}
         for _, node in self._leaves(tree, key_size=8):
-            (count,) = struct.unpack("<6xH", _read(self.file, node, 8))
-            entries = _read(self.file, node + 8, 40 * count)
+            (count,) = struct.unpack("<6xH", self.file.read(node, 8))
+            entries = self.file.read(node + 8, 40 * count)
             for name, address in struct.iter_unpack("<QQ24x", entries):
                 members[names[name : names.index(0, name)].decode()] = address
         return members
@@ -98,14 +124,14 @@ class _Object:
         if layout[1] == _COMPACT or size == 0:
             return np.frombuffer(layout[4 : 4 + size], dtype).reshape(shape)
         (address,) = struct.unpack_from("<Q", layout, 2)
-        return np.frombuffer(_read(self.file, address, size), dtype).reshape(shape)
+        return np.frombuffer(self.file.read(address, size), dtype).reshape(shape)
 
     def _from_chunks(self, shape: tuple[int, ...], dtype: np.dtype) -> np.ndarray:
         rank, values = len(shape), np.zeros(shape, dtype)
         tree, *chunk_shape = struct.unpack_from(f"<Q{rank}I", self.messages[_LAYOUT], 3)
         for key, address in self._leaves(tree, key_size=16 + 8 * rank):
             size, unfiltered, *corner = struct.unpack_from(f"<II{rank}Q", key)
-            data = _read(self.file, address, size)
+            data = self.file.read(address, size)
             if _FILTERS in self.messages and not unfiltered:
                 if struct.unpack_from("<BB6xH", self.messages[_FILTERS]) != (1, 1, 1):
                     raise ValueError("filters other than deflate can only be read with h5py")
@@ -116,15 +142,7 @@ class _Object:
 
     def _leaves(self, address: int, key_size: int) -> Iterator[tuple[bytes, int]]:
         """The keys and addresses at the bottom of a B-tree."""
-        level, count = struct.unpack("<5xBH", _read(self.file, address, 8))
-        entries = _read(self.file, address + 24, count * (key_size + 8))
+        level, count = struct.unpack("<5xBH", self.file.read(address, 8))
+        entries = self.file.read(address + 24, count * (key_size + 8))
         for key, child in struct.iter_unpack(f"<{key_size}sQ", entries):
             yield from self._leaves(child, key_size) if level else [(key, child)]
-
-
-def _read(file: BinaryIO, address: int, size: int) -> bytes:
-    start = _MAT_HEADER_BYTES + address
-    if start + size > file.seek(0, 2):
-        raise ValueError("the file is cut off")
-    file.seek(start)
-    return file.read(size)

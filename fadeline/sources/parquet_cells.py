@@ -2,15 +2,19 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fadeline import folders
+from fadeline import folders, workspace
 from fadeline.functions import paths
+from fadeline.operators import scans
+from fadeline.operators.lookups import look_up
 from fadeline.operators.sets import union_all
-from fadeline.schema import CELL_NAME_COLUMNS, SAMPLE_COLUMNS, conform
+from fadeline.schema import CELL_NAMES, SAMPLE_COLUMNS, conform
 from fadeline.sources.listing import SINGLE_BATCH
 
+_FILES = "*.parquet"
+
 
 def read_cell_files(
     spark: SparkSession,
@@ -24,31 +28,34 @@ def read_cell_files(
     one dataset may differ in their columns, and datasets also in the columns' types. Set
     `escaped_names` if each name was written as `<column>=<percent-encoded name>`.
     """
-    schema = {**CELL_NAME_COLUMNS, "sample_idx": "bigint", **columns}
-    tables = [
-        conform(_read_dataset(spark, root, dataset), schema)
-        for dataset in folders.subfolders(spark, root)
-    ]
-    rows = union_all([conform(spark.range(0), schema), *tables])
-    if escaped_names:
-        values = {key: F.substr(key, F.lit(len(key) + 2)) for key in CELL_NAME_COLUMNS}
-        return rows.withColumns({key: paths.percent_decode(text) for key, text in values.items()})
-    return rows
-
-
-def _read_dataset(spark: SparkSession, root: str, dataset: str) -> DataFrame:
-    folder = folders.qualified(spark, f"{root}/{dataset}")
-    rows = folders.read_tree(spark, folder, "parquet", pathGlobFilter="*.parquet", mergeSchema=True)
-
-    uri = F.col("_metadata.file_path")
-    in_batch_folder = F.substring_index(uri, "/", folder.count("/") + 2) != uri
-    parent = F.substring_index(F.substring_index(uri, "/", -2), "/", 1)
-    stem = paths.without_suffix(F.col("_metadata.file_name"), ".parquet")
+    root = folders.qualified(spark, root)
+    stored = {"sample_idx": "bigint", **columns}
+    by_file = {"uri": "string", **stored}
+    datasets = [_read_dataset(spark, f"{root}/{name}") for name in folders.subfolders(spark, root)]
+    rows = union_all(conform(dataset, by_file) for dataset in datasets or [spark.range(0)])
+    # Names are worked out once per file rather than for every row.
+    names = workspace.materialize_table(_name_files(spark, root, escaped_names))
+    named = look_up(rows, names, "inner", "uri", "sample_idx", scans.SAMPLES_PER_BLOCK)
+    return named.select(*CELL_NAMES, *stored)
+
+
+def _read_dataset(spark: SparkSession, folder: str) -> DataFrame:
+    rows = folders.read_tree(spark, folder, "parquet", pathGlobFilter=_FILES, mergeSchema=True)
     return rows.withColumns(
-        {
-            "dataset": F.lit(dataset),
-            "batch": F.when(in_batch_folder, paths.percent_decode(parent)).otherwise(SINGLE_BATCH),
-            "cell_name": paths.percent_decode(stem),
-            "sample_idx": F.col("_metadata.row_index"),
-        }
+        {"uri": F.col("_metadata.file_path"), "sample_idx": F.col("_metadata.row_index")}
+    )
+
+
+def _name_files(spark: SparkSession, root: str, escaped: bool) -> DataFrame:
+    pieces = F.split(paths.without_suffix(paths.relative_to(F.col("path"), root), ".parquet"), "/")
+
+    def name(column: str, place: int) -> Column:
+        piece = F.element_at(pieces, place)
+        return paths.percent_decode(F.substr(piece, F.lit(len(column) + 2))) if escaped else piece
+
+    return folders.read_tree(spark, root, "binaryFile", pathGlobFilter=_FILES).select(
+        F.col("_metadata.file_path").alias("uri"),
+        name("dataset", 1).alias("dataset"),
+        F.when(F.size(pieces) > 2, name("batch", -2)).otherwise(SINGLE_BATCH).alias("batch"),
+        name("cell_name", -1).alias("cell_name"),
     )

@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep tables current while data arrives late or twice.
 
 Cyclers and gateways deliver hours late, and a late reading is as valuable as any other, so these
-jobs set no watermark. Their state is keyed by cycle, block, time slot or message, never by a whole
-test, and lives in RocksDB rather than on the heap.
+jobs set no watermark on the time of measurement. No entry of their state grows with the length of
+a test, and the state lives in RocksDB rather than on the heap.
 """

@@ -12,6 +12,7 @@ from fadeline.operators.stages import IDLE_CURRENT_A
 from fadeline.sinks.stream_tables import AppendTable, UpsertTable
 from fadeline.sources.tables import TABLE_COLUMNS
 from fadeline.streaming.job import StreamJob
+from fadeline.streaming.repeats import OncePerMessageJob
 
 # Seconds between measurement and receipt beyond which a message is marked as late, and beyond
 # which it no longer counts for the hourly signals.
@@ -36,7 +37,7 @@ def moved_ah(readings: Column, direction: int) -> Column:
     return F.aggregate(steps, F.lit(0.0), lambda total, step: total + step) / SECONDS_PER_HOUR
 
 
-class SampleLanding(StreamJob):
+class SampleLanding(OncePerMessageJob):
     """Lands every message once, in unified units; those without a time are quarantined."""
 
     @property
@@ -59,7 +60,7 @@ class SampleLanding(StreamJob):
         return AppendTable(self.spark, f"{self.output}/quarantine", TABLE_COLUMNS["live_feed"])
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        return stream.dropDuplicates(live.MESSAGE)
+        return self.first_deliveries(stream)
 
     def commit(self, changed: DataFrame, batch_id: int) -> None:
         timed = F.col("measured_at").isNotNull()
@@ -96,11 +97,11 @@ class CycleCapacity(StreamJob):
         )
 
 
-class HourlySignals(StreamJob):
+class HourlySignals(OncePerMessageJob):
     """Summarises each channel by clock hour.
 
-    A message's own delay decides whether it counts. A watermark would make that depend on other
-    channels' clocks and on where the batches happen to end.
+    A message's own delay decides whether it counts. A watermark on the time of measurement would
+    make that depend on other channels' clocks and on where the batches happen to end.
     """
 
     @property
@@ -111,7 +112,7 @@ class HourlySignals(StreamJob):
         return UpsertTable(self.spark, f"{self.output}/table", columns, list(key))
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        in_time = stream.where(delay_s() <= HOURLY_ALLOWANCE_S).dropDuplicates(live.MESSAGE)
+        in_time = self.first_deliveries(stream.where(delay_s() <= HOURLY_ALLOWANCE_S))
         return (
             live.PROFILE.project(in_time)
             .groupBy("channel_id", floor_to_minutes(F.col("measured_at"), 60).alias("hour_start"))

@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fadeline import workspace
-from fadeline.datasets import live
 from fadeline.functions.clocks import floor_to_minutes, seconds_between
 from fadeline.operators.gates import INTERRUPTION_S
 from fadeline.operators.windows import earlier, so_far
 from fadeline.sinks.stream_tables import UpsertTable
-from fadeline.streaming.job import StreamJob
+from fadeline.streaming.repeats import OncePerMessageJob
 
 SESSION_COLUMNS = {
     "channel_id": "bigint",
@@ -59,7 +58,7 @@ def session_changes(sessions: DataFrame, spans: DataFrame) -> DataFrame:
     )
 
 
-class ActivitySessions(StreamJob):
+class ActivitySessions(OncePerMessageJob):
     """Splits each channel's messages wherever it falls silent.
 
     Spark's own session windows emit a session only once a watermark has closed it. Here a message
@@ -72,7 +71,7 @@ class ActivitySessions(StreamJob):
         return UpsertTable(self.spark, f"{self.output}/table", SESSION_COLUMNS, key)
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        return stream.select(*live.MESSAGE, "measured_at").dropna().dropDuplicates(live.MESSAGE)
+        return self.first_deliveries(stream.where("measured_at IS NOT NULL"))
 
     def commit(self, changed: DataFrame, batch_id: int) -> None:
         spans = workspace.materialize(activity_spans(changed))

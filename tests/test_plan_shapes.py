@@ -66,7 +66,7 @@ def test_nested_conversions_shuffle_once(at_scale, awkward_dir, plan_of, name):
 def test_only_block_summaries_are_gathered_by_cell(at_scale, awkward_dir, plan_of, name, cell):
     plan = plan_of(jobs()[name](at_scale, awkward_dir))
     below = re.findall(rf"Exchange hashpartitioning\({cell}, \d+\).*\n(?:.*Project.*\n)?(.*)", plan)
-    assert below and all(f"HashAggregate(keys=[{cell}, block]" in line for line in below)
+    assert below and all(f"HashAggregate(keys=[{cell}, scan_block]" in line for line in below)
 
 
 def test_filters_and_columns_reach_the_scan(at_scale, awkward_dir, plan_of):

@@ -51,6 +51,18 @@ def test_feed_jobs(spark, awkward_dir, tmp_path, kind, name):
     assert_same_rows(result, run_sql(sql.statement(name), awkward_dir))
 
 
+@pytest.mark.parametrize(
+    "kind, name",
+    [(feed.SampleLanding, "stream_land_samples"), (feed.HourlySignals, "stream_hourly_signals")],
+)
+def test_forgotten_messages_are_still_not_repeated(spark, awkward_dir, tmp_path, kind, name):
+    history = Tables(spark, awkward_dir).read("live_feed")
+    job = kind(spark, str(tmp_path), reordering="1 minute")
+    job.backfill(history, "received_at", deliveries=2)
+    deliver(job, history)
+    assert_same_rows(job.table.read(), run_sql(sql.statement(name), awkward_dir))
+
+
 def test_capacity_fade(spark, awkward_dir, tmp_path):
     job = samples.CapacityFade(spark, str(tmp_path))
     result = run_roughly(job, Tables(spark, awkward_dir).samples(), repeats=False)
