@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -28,6 +29,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, and save or show its result."""
     options = vars(build_parser().parse_args(arguments))
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("fadeline").setLevel(logging.INFO)
     job, save = jobs()[options.pop("job")], options.pop("save")
     result = job(build_session(options.pop("master")), **options)
     if save:

@@ -34,8 +34,8 @@ def ingest_folder(
         content = _decode(spark, root, dataset, listing) if exists else spark.range(0)
         columns = {**TABLE_COLUMNS[name], "file_id": "bigint", "reason": "string"}
         decoded = workspace.materialize_table(conform(content, columns))
-        faults = decoded.where("reason IS NOT NULL")
-        failed = faults.groupBy("file_id").agg(F.min("reason").alias("reason"))
+        faults = decoded.where("reason IS NOT NULL").groupBy("file_id")
+        failed = workspace.materialize_table(faults.agg(F.min("reason").alias("reason")))
         readable = decoded.join(failed, "file_id", "anti").select(*TABLE_COLUMNS[name])
         readable.write.parquet(tables.path(name))
         failures.append(failed)

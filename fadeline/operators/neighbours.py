@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from fadeline import workspace
 
-# The cuts are placed on a sample of at most 2^16 * 16 points. It affects balance, never the result.
-_MAX_DEPTH = 16
+# The cuts are placed on a bounded sample. It affects the balance of the work, never the result.
+_MAX_REGIONS = 1 << 15
 _SAMPLE_PER_REGION = 16
 
 _DISTANCES_AT_ONCE = 1 << 20
@@ -79,10 +79,12 @@ def nearest_neighbours(points: DataFrame, k: int, region_size: int = 256) -> Dat
 
 
 def _plan_regions(sites: DataFrame, region_size: int) -> _Regions:
-    n_regions = max(1, sites.count() / max(region_size, 2))
-    depth = min(math.ceil(math.log2(n_regions)), _MAX_DEPTH)
-    sample = sites.orderBy(F.xxhash64("id")).take(_SAMPLE_PER_REGION * 2**depth)
-    return _Regions.balanced_on(np.array([row.vector for row in sample]), depth)
+    n_sites = max(sites.count(), 1)
+    n_regions = min(n_sites / region_size, _MAX_REGIONS)
+    share = min(1.0, n_regions * _SAMPLE_PER_REGION / n_sites)
+    sample = np.array([row.vector for row in sites.select("vector").sample(share, 0).collect()])
+    depth = math.floor(math.log2(max(1, min(2 * n_regions, len(sample)))))
+    return _Regions.balanced_on(sample, depth)
 
 
 def _candidates(sites: DataFrame, regions: _Regions, count: int) -> DataFrame:

@@ -1,5 +1,6 @@
 """The cell store: plain Parquet with one folder per cell."""
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from urllib.parse import quote
@@ -11,6 +12,8 @@ from fadeline import folders, workspace
 from fadeline.functions.paths import percent_decode
 from fadeline.schema import CELL_NAME_COLUMNS, SAMPLE_COLUMNS, conform, ddl
 
+logger = logging.getLogger(__name__)
+
 # Characters, and the length, up to which a name can serve as a folder name on any file system.
 _PLAIN_CHARACTERS = "A-Za-z0-9 ._+()#-"
 _LONGEST_LABEL = 60
@@ -68,6 +71,7 @@ class CellStore:
             if not earlier.isEmpty():
                 stale = earlier.join(self._files(), "path", "semi").select(*self.key).distinct()
                 self._save(stale, "overwrite")
+        logger.info("wrote cells to %s", self.root)
 
     def read(self, *names: str | int) -> DataFrame:
         """Read the store, or the part that leading key values select: a dataset, batch or cell.

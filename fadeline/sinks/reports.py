@@ -1,9 +1,13 @@
 """Tables that a run writes once: features, reports and quarantined input."""
 
+import logging
+
 from pyspark.sql import DataFrame
 
 from fadeline import workspace
 
+logger = logging.getLogger(__name__)
+
 
 def write_table(rows: DataFrame, folder: str) -> DataFrame:
     """Write `rows` to a new `run=<time>` folder under `folder` and return them as stored.
@@ -12,6 +16,7 @@ def write_table(rows: DataFrame, folder: str) -> DataFrame:
     """
     path = f"{folder}/run={workspace.unique_name()}"
     rows.write.parquet(path)
+    logger.info("wrote %s", path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

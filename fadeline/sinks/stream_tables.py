@@ -4,6 +4,7 @@ Each micro-batch owns the folder `batch_id=<number>`. A batch that is repeated a
 only the batches before it and rewrites its own folder, so repeating it changes nothing.
 """
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 from fadeline import folders
 from fadeline.schema import conform, ddl
 
+logger = logging.getLogger(__name__)
+
 BATCH_ID = "batch_id"
 
 
@@ -33,6 +36,7 @@ class AppendTable:
             .option("partitionOverwriteMode", "dynamic")
             .parquet(self.root, mode="overwrite")
         )
+        logger.info("wrote batch %d of %s", batch_id, self.root)
 
     def batch_ids(self) -> list[int]:
         """The batches that have stored rows, ascending."""
@@ -42,7 +46,7 @@ class AppendTable:
         """The rows of the given batches, with their `batch_id`."""
         schema = {**self.columns, BATCH_ID: "bigint"}
         if not batch_ids:
-            return conform(self.spark.range(0), schema).limit(0)
+            return conform(self.spark.range(0).where("false"), schema)
         reader = self.spark.read.schema(ddl(schema)).option("basePath", self.root)
         return reader.parquet(*[f"{self.root}/{BATCH_ID}={number}" for number in batch_ids])
 

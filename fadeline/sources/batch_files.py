@@ -74,14 +74,15 @@ def _fan_out(
     def rows_of(item: dict) -> list[dict]:
         if item["reason"]:
             return [item]
-        # A storage that cannot be reached fails the task, which Spark retries.
         file_system, path = FileSystem.from_uri(_as_uri(item["location"]))
-        with file_system.open_input_file(path) as file:
-            try:
-                with hdf5.open_root(file) as root:
-                    return [item | found for found in read(root, item)]
-            except Exception as error:
-                return [item | {"reason": f"{type(error).__name__}: {error}"}]
+        try:
+            with file_system.open_input_file(path) as file, hdf5.open_root(file) as root:
+                return [item | found for found in read(root, item)]
+        except OSError:
+            # Trouble with the storage is no fault of the file; Spark retries the task.
+            raise
+        except Exception as error:
+            return [item | {"reason": f"{type(error).__name__}: {error}"}]
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -2,14 +2,14 @@
 
 h5py is used where it is installed. Elsewhere `_Object` offers the same indexing for the part of
 the format that such files use: version 0 superblocks, symbol-table groups, version 1 object
-headers, and arrays of numbers or object references, optionally in deflated chunks.
+headers, and arrays of numbers or pointers to objects, optionally in deflated chunks.
 """
 
 import math
 import struct
 import zlib
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, nullcontext, suppress
 from functools import lru_cache
 from os import SEEK_END
 from typing import BinaryIO
@@ -21,7 +21,7 @@ _SIGNATURE = b"\x89HDF\r\n\x1a\n"
 _DATASPACE, _DATATYPE, _LAYOUT, _FILTERS, _CONTINUATION, _SYMBOL_TABLE = 1, 3, 8, 11, 16, 17
 _COMPACT, _CONTIGUOUS = 0, 1
 
-# NumPy kinds by datatype class: integers, floats and object references.
+# NumPy kinds by datatype class: integers, floats and pointers.
 _KINDS = {0: "u", 1: "f", 7: "V"}
 
 # A MAT header precedes the HDF5 content, whose addresses count from there.
@@ -30,22 +30,19 @@ _MAT_HEADER_BYTES = 512
 _PAGE_BYTES, _CACHED_PAGES = 1 << 16, 256
 
 
-@contextmanager
-def open_root(file: BinaryIO) -> Iterator["_Object"]:
-    """Open the root group: `group[name]`, `root[object reference]` and `array[()]` all work."""
+def open_root(file: BinaryIO) -> AbstractContextManager:
+    """Open the root group: `group[name]`, `root[pointer]` and `array[()]` all work on it."""
     try:
         import h5py
     except ImportError:
-        h5py = None
-    if h5py:
-        with h5py.File(file, "r") as root:
-            yield root
-    else:
         content = _Content(file)
         signature, version, address_size, root = struct.unpack("<8sB4xB50xQ", content.read(0, 72))
-        if (signature, version, address_size) != (_SIGNATURE, 0, 8):
-            raise ValueError("not a version 7.3 MAT file")
-        yield _Object(content, root)
+        if (signature, version, address_size) == (_SIGNATURE, 0, 8):
+            return nullcontext(_Object(content, root))
+    else:
+        with suppress(OSError):
+            return h5py.File(file, "r")
+    raise ValueError("not a complete version 7.3 MAT file")
 
 
 class _Content:

@@ -123,16 +123,15 @@ def _decode(classified: DataFrame, kept_layouts: Collection[str]) -> DataFrame:
             "file_bytes": F.when(F.col("layout").isNotNull(), F.col("file_bytes")),
         }
     )
+    # A large inbox is scanned by enough tasks as it is, so its bytes need no shuffle.
+    if len(files.inputFiles()) < files.sparkSession.sparkContext.defaultParallelism:
+        files = workspace.spread(files, "upload_id")
     status = (
         F.when(F.col("layout").isNull(), "skipped")
         .when(F.col("reason").isNotNull(), "rejected")
         .otherwise("accepted")
     )
-    return (
-        workspace.spread(files, "upload_id")
-        .mapInArrow(decode_batches, ddl(carried | added))
-        .withColumn("status", status)
-    )
+    return files.mapInArrow(decode_batches, ddl(carried | added)).withColumn("status", status)
 
 
 def _added_columns(layouts: Collection[str]) -> dict[str, str]:

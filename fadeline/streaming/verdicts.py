@@ -3,8 +3,8 @@
 A late line can rename the rests that follow it and move the drift gate's anchor, so it can revise
 later cycles too. To avoid reading a file's lines again for that, the work has two levels:
 
-1. The stream keeps the lines in blocks. A block that changes is reduced to one *piece* per cycle,
-   once for each activity that may have preceded the block.
+1. The stream keeps the lines in blocks. A block that changes is reduced to one *piece* per cycle.
+   The rests with which the block opens have no stage yet, since that depends on earlier blocks.
 2. The pieces of the files that changed are linked into cycles and judged.
 """
 
@@ -18,19 +18,20 @@ from fadeline.datasets import control
 from fadeline.functions.numbers import finite, present
 from fadeline.operators import capacity, gates, scans, stages
 from fadeline.operators.windows import earlier, so_far, whole
-from fadeline.schema import CHARGE, DISCHARGE
+from fadeline.schema import DISCHARGE
 from fadeline.sinks.stream_tables import UpsertTable
 from fadeline.streaming.job import StreamJob
 
 FILE_BLOCK = ["file_id", scans.BLOCK]
 
-PIECE_KEY = dict.fromkeys(FILE_BLOCK, "bigint") | {"preceded_by": "int", "cycle_number": "int"}
+PIECE_KEY = dict.fromkeys(FILE_BLOCK, "bigint") | {"cycle_number": "int"}
 PIECE_COLUMNS = PIECE_KEY | {
     "n_samples": "bigint",
     "n_runs": "bigint",
     "max_gap": "double",
     "capacity": "double",
     "first_stage": "int",
+    "first_known_stage": "int",
     "last_stage": "int",
     "first_time": "double",
     "last_time": "double",
@@ -49,43 +50,49 @@ VERDICT_COLUMNS = {
 
 
 def block_pieces(blocks: DataFrame) -> DataFrame:
-    """Measure each cycle's lines within a block, for either activity that may precede the block.
+    """Measure each cycle's lines within a block. Opening rests have a null stage and open no run.
 
     Lines without a cycle number form a piece too, because they count for `block_activity`, the
     last activity in the block.
     """
     in_block = Window.partitionBy(FILE_BLOCK).orderBy("sample_idx")
     last_activity = F.last("activity", ignorenulls=True)
-    rest = stages.rest_after(F.coalesce("last_activity", "preceded_by"))
-    lines = (
-        blocks.select(*FILE_BLOCK, F.inline("lines"))
-        .withColumn("last_activity", last_activity.over(so_far(in_block)))
-        .withColumn("block_activity", last_activity.over(whole(in_block)))
-        .withColumn("preceded_by", F.explode(F.lit([CHARGE, DISCHARGE])))
-        .withColumn("charge_stage", F.coalesce("activity", rest))
-    )
+    rest = F.when(present("last_activity"), stages.rest_after(F.col("last_activity")))
     edges = {
         "capacity": F.max("discharged_ah"),
         "first_stage": F.min_by("charge_stage", "sample_idx"),
+        "first_known_stage": F.expr("min_by(charge_stage, nvl2(charge_stage, sample_idx, null))"),
         "last_stage": F.max_by("charge_stage", "sample_idx"),
         "first_time": F.min_by("time", "sample_idx"),
         "last_time": F.max_by("time", "sample_idx"),
         "block_activity": F.max("block_activity"),
     }
-    variant = [*FILE_BLOCK, "preceded_by"]
-    pieces = gates.measure_cycles(gates.with_steps(lines, variant), variant, extra=edges)
-    return pieces.select(*PIECE_COLUMNS)
+    return (
+        blocks.select(*FILE_BLOCK, F.inline("lines"))
+        .withColumn("last_activity", last_activity.over(so_far(in_block)))
+        .withColumn("block_activity", last_activity.over(whole(in_block)))
+        .withColumn("charge_stage", F.coalesce("activity", rest))
+        .transform(gates.with_steps, FILE_BLOCK)
+        .transform(gates.measure_cycles, FILE_BLOCK, edges)
+        .select(*PIECE_COLUMNS)
+    )
 
 
 def link_pieces(pieces: DataFrame) -> DataFrame:
-    """Choose the pieces that fit what really preceded their block, and join them into cycles."""
+    """Name each block's opening rests after what preceded it, and join the pieces into cycles."""
     along_file = earlier(Window.partitionBy("file_id").orderBy(scans.BLOCK))
-    preceded_by = F.coalesce(F.last("block_activity", True).over(along_file), F.lit(CHARGE))
-    entries = (
+    preceding = F.last("block_activity", ignorenulls=True).over(along_file)
+    openings = (
         pieces.select(*FILE_BLOCK, "block_activity")
         .distinct()
-        .select(*FILE_BLOCK, preceded_by.alias("preceded_by"))
+        .select(*FILE_BLOCK, stages.rest_after(preceding).alias("opening_rest"))
     )
+    opening_run = F.isnull("first_stage") & ~F.equal_null("opening_rest", "first_known_stage")
+    named = {
+        "n_runs": F.col("n_runs") + opening_run.cast("int"),
+        "first_stage": F.coalesce("first_stage", "opening_rest"),
+        "last_stage": F.coalesce("last_stage", "opening_rest"),
+    }
     in_cycle = Window.partitionBy(control.FILE_CYCLE).orderBy(scans.BLOCK)
     joints = {
         "continues_run": F.col("first_stage") == F.lag("last_stage").over(in_cycle),
@@ -93,7 +100,8 @@ def link_pieces(pieces: DataFrame) -> DataFrame:
     }
     return (
         pieces.where(present("cycle_number"))
-        .join(entries, entries.columns)
+        .join(openings, FILE_BLOCK)
+        .withColumns(named)
         .withColumns(joints)
         .groupBy(control.FILE_CYCLE)
         .agg(

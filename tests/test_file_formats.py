@@ -2,11 +2,13 @@
 
 import os
 import pickle
+import struct
 from datetime import datetime
 
 import numpy as np
 import pandas as pd
 import pytest
+from hypothesis import given, settings, strategies
 
 from fadeline.sources import csv_files, csv_folder, mat_files, pickle_files, uploads
 from fadeline.sources.batch_files import FIELDS, split_batch_files
@@ -128,6 +130,19 @@ def test_mat_layouts():
     assert checked(list(files)) == list(files.values())
 
 
+@settings(deadline=None, database=None, derandomize=True)
+@given(share=strategies.floats(0, 1, exclude_max=True))
+def test_a_binary_file_that_is_cut_anywhere_is_refused(share):
+    operations = cell_files.operation_file("c", [("charge", ([0.0],) * 4)])
+    for decode, data in [
+        (pickle_files.decode_cell, pickle_file([(1, SAMPLES)])),
+        (mat_files.decode_clock_cell, cell_files.clock_file([STAMPED])),
+        (mat_files.decode_operation_cell, operations),
+    ]:
+        with pytest.raises((ValueError, EOFError, pickle.UnpicklingError, struct.error)):
+            decode(data[: int(share * (len(data) - 1))], "c")
+
+
 def test_mat_numbers_may_be_stored_in_a_narrower_type():
     readings = dict.fromkeys(cell_files.OPERATION_FIELDS, np.array([0, 200], "u1"))
     data = mat_file({"c": {"cycle": Structs([{"type": "charge", "data": readings}])}})

@@ -2,6 +2,7 @@
 
 from datetime import datetime, timedelta
 from pathlib import Path
+from random import Random
 
 import pytest
 from pyspark.sql import DataFrame
@@ -12,7 +13,8 @@ from fadeline.sinks.stream_tables import UpsertTable
 from fadeline.sources.tables import Tables
 from fadeline.streaming import feed, samples, sessions, verdicts
 from fadeline.streaming.job import StreamJob
-from tests.support import assert_same_rows, frame, run_sql, table, tuples
+from tests.awkward_tables import AwkwardTables
+from tests.support import assert_same_rows, frame, run_sql, table, tuples, write_tables
 
 
 def deliver(job: StreamJob, rows: DataFrame) -> None:
@@ -69,11 +71,17 @@ def test_capacity_fade(spark, awkward_dir, tmp_path):
     assert_same_rows(result, run_sql(sql.statement("stream_capacity_fade"), awkward_dir))
 
 
-def test_control_verdicts_with_cycles_cut_into_many_pieces(spark, awkward_dir, tmp_path):
-    tables = Tables(spark, awkward_dir)
-    job = verdicts.ControlVerdicts(spark, str(tmp_path), tables.read("source_files"), 2)
+def test_control_verdicts_with_cycles_cut_into_many_pieces(spark, tmp_path):
+    # Besides the awkward files, one in which cycles interleave and most lines rest.
+    random, given = Random(0), AwkwardTables(seed=1).build()
+    given["control_log"] += [
+        (500, n, n // 8 + random.randrange(3), n, 3.7, 0, random.choice((0, 0, 0, 5, -5)))
+        for n in range(600)
+    ]
+    tables = Tables(spark, write_tables(tmp_path / "data", **given))
+    job = verdicts.ControlVerdicts(spark, str(tmp_path), tables.read("source_files"), 5)
     result = run_roughly(job, tables.read("control_log"))
-    assert_same_rows(result, run_sql(sql.statement("stream_control_verdicts"), awkward_dir))
+    assert_same_rows(result, run_sql(sql.statement("stream_control_verdicts"), tables.folder))
 
 
 def messages(*seconds: int | None) -> DataFrame:
