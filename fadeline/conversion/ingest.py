@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fadeline import folders, workspace
-from fadeline.datasets.fleet import CONTENT_TABLES, DATASETS
+from fadeline.datasets.fleet import DATASETS, content_table
 from fadeline.operators.sets import union_all
 from fadeline.schema import conform
 from fadeline.sinks.reports import quarantine
@@ -29,7 +29,7 @@ def ingest_folder(
 
     failures = []
     for dataset in datasets:
-        name = CONTENT_TABLES[dataset]
+        name = content_table(dataset)
         exists = folders.exists(spark, f"{root}/{dataset}")
         content = _decode(spark, root, dataset, listing) if exists else spark.range(0)
         columns = {**TABLE_COLUMNS[name], "file_id": "bigint", "reason": "string"}
@@ -53,9 +53,9 @@ def _decode(spark: SparkSession, root: str, dataset: str, listing: DataFrame) ->
         location = F.concat(F.lit(f"{folders.qualified(spark, root)}/"), "file_path")
         files = selected_files(listing).where("dataset = 'batch'").withColumn("location", location)
         return batch_files.split_batch_files(files)
-    content = F.col(uploads.content_column(dataset))
+    _, nested_column = TABLE_COLUMNS[content_table(dataset)]
     decoded = uploads.decode(uploads.read_folder(spark, root, dataset), [dataset])
-    return _with_file_id(decoded).withColumns({"cycles": content, "operations": content})
+    return _with_file_id(decoded).withColumnRenamed(uploads.content_column(dataset), nested_column)
 
 
 def _with_file_id(rows: DataFrame) -> DataFrame:

@@ -45,7 +45,7 @@ class Dataset(ABC):
         """Counts `n_raw` of all raw samples, by whether they are `covered` and `usable`."""
 
     def faults(self) -> DataFrame | None:
-        """The records that cannot be flattened; None if the layout admits no such fault."""
+        """Each `record` that cannot be flattened, with its `fault`; None if there can be none."""
         return None
 
     def verdicts(self) -> DataFrame:

@@ -51,7 +51,7 @@ CONTINUATIONS = (
     Continuation("2017-05-12", 4, "2017-06-30", 16),
 )
 
-# These cyclers log rests sparsely, so only an hour's silence is an interruption.
+# In these tests, only an hour's silence counts as an interruption.
 INTERRUPTION_S = 3600
 
 PROFILE = Profile(
@@ -115,8 +115,8 @@ class BatchCells(Dataset):
         return (
             nested.with_vector_lengths(self.content, VECTORS)
             .where(F.col("fault").isNotNull())
-            .drop(*VECTORS)
             .distinct()
+            .withColumn("record", F.struct(*VECTORS))
             .withColumnRenamed("cycle_pos", "record_pos")
         )
 
@@ -140,10 +140,10 @@ class BatchCells(Dataset):
         """
         targets = [(link.target_batch, link.target_index) for link in self.continuations]
         donors = [(link.donor_batch, link.donor_index) for link in self.continuations]
-        pairs = F.array(*[_is_one_of(pair) for pair in zip(targets, donors)])
+        in_pair = F.array(*[_is_one_of(pair) for pair in zip(targets, donors)], F.lit(False))
         cycles = self.content.where(_is_one_of(targets + donors)).select(
             *RAW_CELL,
-            pairs.alias("seam"),
+            F.array_position(in_pair, True).alias("seam"),
             F.when(_is_one_of(targets), F.col("cycle_pos")).alias("target_pos"),
             F.when(_is_one_of(donors), F.col("cycle_pos")).alias("donor_pos"),
             F.array_max(F.transform("qd_ah", finite)).alias("discharged"),

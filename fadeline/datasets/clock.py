@@ -39,8 +39,8 @@ class ClockCells(RowPerFileDataset):
     def records(content: DataFrame) -> DataFrame:
         unreadable = F.exists("system_time", lambda stamp: stamp.isNull())
         return (
-            content.select("*", F.posexplode("cycles").alias("record_pos", "cycle"))
-            .selectExpr("*", "cycle.*", "record_pos + 1 AS cycle_number")
+            content.select("*", F.posexplode("cycles").alias("record_pos", "record"))
+            .selectExpr("*", "record.*", "record_pos + 1 AS cycle_number")
             .transform(nested.with_vector_lengths, VECTORS)
             .withColumn("system_time", F.transform("system_time", parse_stamp))
             .withColumn("fault", F.coalesce("fault", F.when(unreadable, BAD_STAMP)))

@@ -7,7 +7,7 @@ What is plausible depends on the cell type, which the file's folder names.
 from dataclasses import replace
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fadeline.datasets.base import FilePerCellDataset
@@ -56,9 +56,14 @@ PROFILE = Profile(
 
 def label_lines(lines: DataFrame) -> DataFrame:
     """The stage of every distinct line, also of lines without a cycle number."""
-    labelled = stages.from_set_points(PROFILE.project(lines), FILE)
-    distinct = labelled.select("file_id", scans.BLOCK, "line_no", "charge_stage").distinct()
-    return distinct.drop(scans.BLOCK)
+    # Copies are neighbours in the order that labelling has already established.
+    in_block = Window.partitionBy(*FILE, scans.BLOCK).orderBy("sample_idx")
+    return (
+        stages.from_set_points(PROFILE.project(lines), FILE)
+        .withColumn("repeated", F.equal_null("sample_idx", F.lag("sample_idx").over(in_block)))
+        .where("NOT repeated")
+        .selectExpr("file_id", "sample_idx AS line_no", "charge_stage")
+    )
 
 
 def cycle_capacities(lines: DataFrame) -> DataFrame:

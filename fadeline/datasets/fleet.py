@@ -20,7 +20,6 @@ from fadeline.sources.listing import selected_files
 from fadeline.sources.tables import TABLE_COLUMNS, Tables
 from fadeline.sources.uploads import content_column
 
-# The table that holds each dataset's raw content.
 CONTENT_TABLES = {
     "control": "control_log",
     "clock": "clock_cells",
@@ -41,10 +40,18 @@ FAULT_COLUMNS = {
     "fault": "string",
     "shortest": "int",
     "longest": "int",
+    "record_json": "string",
 }
 GATE_FLAGS = ("failed_gap", "failed_stages", "failed_capacity")
 
 
+def content_table(dataset: str) -> str:
+    """The name of the table that holds a dataset's raw content."""
+    if dataset not in CONTENT_TABLES:
+        raise ValueError(f"unknown dataset {dataset!r}; choose from {', '.join(DATASETS)}")
+    return CONTENT_TABLES[dataset]
+
+
 def from_tables(tables: Tables, names: Iterable[str] = DATASETS) -> list[Dataset]:
     """The named datasets of a data folder, each with the files that the listing selects for it."""
 
@@ -53,9 +60,7 @@ def from_tables(tables: Tables, names: Iterable[str] = DATASETS) -> list[Dataset
         return workspace.materialize(selected_files(tables.read("source_files")))
 
     def load(name: str) -> Dataset:
-        if name not in CONTENT_TABLES:
-            raise ValueError(f"unknown dataset {name!r}; choose from {', '.join(DATASETS)}")
-        content = tables.read(CONTENT_TABLES[name])
+        content = tables.read(content_table(name))
         if name not in FILE_PER_CELL:
             return BatchCells(content)
         return FILE_PER_CELL[name](content, work_list().where(F.col("dataset") == name))
@@ -87,11 +92,11 @@ def cells(datasets: Iterable[Dataset]) -> DataFrame:
 def faulty_records(datasets: Iterable[Dataset]) -> DataFrame | None:
     """The nested records that cannot be converted; None if no dataset has nested vectors."""
     reports = [
-        conform(faults.withColumn("dataset", F.lit(dataset.name)), FAULT_COLUMNS)
+        faults.withColumns({"dataset": F.lit(dataset.name), "record_json": F.to_json("record")})
         for dataset in datasets
         if (faults := dataset.faults()) is not None
     ]
-    return union_all(reports) if reports else None
+    return union_all(conform(report, FAULT_COLUMNS) for report in reports) if reports else None
 
 
 def rejected_cycles(datasets: Iterable[Dataset]) -> DataFrame:
@@ -145,7 +150,7 @@ def _sum_if(count: str, condition: Column | None = None) -> Column:
 
 def _as_content_table(accepted: DataFrame, name: str) -> DataFrame:
     """Bring decoded uploads into the shape of the dataset's content table."""
-    columns = TABLE_COLUMNS[CONTENT_TABLES[name]]
+    columns = TABLE_COLUMNS[content_table(name)]
     if name != ControlLogs.name:
         return accepted.select("file_id", content_column(name)).toDF(*columns)
     logs = accepted.select("file_id", f"{content_column(name)}.*")

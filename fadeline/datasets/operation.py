@@ -49,8 +49,8 @@ class OperationCells(RowPerFileDataset):
         charges = F.expr("count_if(usable AND op_type = 'charge')")
         charges_so_far = charges.over(so_far(nested.file_order("record_pos"))).cast("int")
         return (
-            content.select("*", F.posexplode("operations").alias("record_pos", "operation"))
-            .select("*", "operation.op_type", "operation.readings.*")
+            content.select("*", F.posexplode("operations").alias("record_pos", "record"))
+            .select("*", "record.op_type", "record.readings.*")
             .transform(nested.with_vector_lengths, VECTORS)
             .withColumn("fault", F.when(cycling, F.col("fault")))
             .withColumn("usable", cycling & F.expr("fault IS NULL AND longest > 0"))

@@ -119,12 +119,13 @@ def _candidates(sites: DataFrame, regions: _Regions, count: int) -> DataFrame:
             }
         )
 
-    def by_region() -> GroupedData:
-        return sites.withColumn("region", home("vector")).groupBy("region")
+    def by_region(rows: DataFrame) -> GroupedData:
+        return workspace.spread(rows, "region").groupBy("region")
 
-    visits = by_region().applyInPandas(plan_visits, "region bigint, vector array<double>")
+    housed = by_region(sites.withColumn("region", home("vector")))
+    visits = housed.applyInPandas(plan_visits, "region bigint, vector array<double>")
     schema = "vector array<double>, neighbour_id bigint, distance double"
-    return visits.groupBy("region").cogroup(by_region()).applyInPandas(meet, schema)
+    return by_region(visits).cogroup(housed).applyInPandas(meet, schema)
 
 
 def _nearest(seekers: np.ndarray, sites: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:

@@ -7,28 +7,47 @@ from fadeline.sources.tables import Tables
 
 
 def capacity_fade(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute every cell's degradation curve: discharge capacity by cycle."""
+    """Compute every cell's degradation curve: discharge capacity by cycle.
+
+    A cycle's capacity is the largest one among its discharge samples. Nothing is smoothed or gated,
+    and cycles without a discharge are absent.
+    """
     return curves.capacity_fade(Tables(spark, data_dir).samples())
 
 
 def stitched_capacity_fade(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute each physical cell's degradation curve across the interruptions of its test."""
+    """Compute each physical cell's degradation curve across the interruptions of its test.
+
+    `root_cell_id` names the physical cell and `age_cycles` counts on from record to record.
+    """
     tables = Tables(spark, data_dir)
     return chains.stitched_fade(tables.samples(), tables.catalogue())
 
 
 def capacity_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Smooth each capacity curve and flag its spikes and dips."""
+    """Smooth each capacity curve and flag its spikes and dips.
+
+    `smoothed` is the median of seven neighbouring cycles, and an outlier is more than 5 % away from
+    it. This stands in for a capacity gate in datasets that have none.
+    """
     return degradation.smoothed_capacity(Tables(spark, data_dir).samples())
 
 
 def fade_knee(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Locate the cycle at which each cell's slow fade turns into fast fade."""
+    """Locate the cycle at which each cell's slow fade turns into fast fade.
+
+    The knee is where the smoothed curve lies highest above the straight line between its ends. A
+    cell needs ten cycles; a curve that never bulges has no knee.
+    """
     return degradation.fade_knee(capacity_outliers(spark, data_dir))
 
 
 def state_of_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Relate each cycle's capacity to the rated and the first one."""
+    """Relate each cycle's capacity to the rated and the first one.
+
+    `soh` is the share of the rated capacity, `retention` that of the first, and `equivalent_cycles`
+    the running sum of `soh`.
+    """
     tables = Tables(spark, data_dir)
     return health.state_of_health(tables.samples(), tables.catalogue())
 
@@ -36,26 +55,40 @@ def state_of_health(spark: SparkSession, data_dir: str) -> DataFrame:
 def cycle_life(
     spark: SparkSession, data_dir: str, end_soh: float = health.END_OF_LIFE_SOH
 ) -> DataFrame:
-    """Find each cell's end of life, and the cells that never faded that far."""
+    """Find each cell's end of life, and the cells that never faded that far.
+
+    Life ends where health falls to `end_soh` and never recovers. `first_below` also counts dips.
+    """
     tables = Tables(spark, data_dir)
     return health.cycle_life(health.health_by_cycle(tables.samples(), tables.catalogue()), end_soh)
 
 
 def fade_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute the median and spread of health by chemistry and cycle."""
+    """Compute the median and spread of health by chemistry and cycle.
+
+    The 10th, 50th and 90th percentiles are exact. Continuing records are left out, because their
+    cycle numbers are not ages.
+    """
     tables = Tables(spark, data_dir)
     originals = health.original_cells(tables.catalogue())
     return health.fade_bands(health.health_by_cycle(tables.samples(), originals))
 
 
 def fade_rate_by_condition(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare how fast cells fade by chemistry, chamber temperature and charge rate."""
+    """Compare how fast cells fade by chemistry, chamber temperature and charge rate.
+
+    A cell's rate is the health that it loses per cycle on a straight-line fit.
+    """
     tables = Tables(spark, data_dir)
     return health.fade_rates(health.health_by_cycle(tables.samples(), tables.catalogue()))
 
 
 def survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the share of cells still in service by cycle, allowing for tests stopped early."""
+    """Estimate the share of cells still in service by cycle, allowing for tests stopped early.
+
+    This is the Kaplan-Meier curve of each chemistry. Averaging the finished tests alone would
+    understate life.
+    """
     tables = Tables(spark, data_dir)
     originals = health.original_cells(tables.catalogue())
     lives = health.cycle_life(health.health_by_cycle(tables.samples(), originals))

@@ -10,49 +10,80 @@ from fadeline.workspace import output_folder
 
 
 def dataset_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile the archive by batch, by dataset and in total."""
+    """Profile the archive by batch, by dataset and in total.
+
+    Each row has exact counts of cells, cycles and samples, the share of samples with a temperature,
+    and the ranges of voltage and current. A null name marks a total.
+    """
     tables = Tables(spark, data_dir)
     return holdings.dataset_overview(tables.samples(), tables.catalogue())
 
 
 def cell_cycle_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each catalogued cell's cycles and the holes between them."""
+    """List each catalogued cell's cycles and the holes between them.
+
+    Holes are cycle numbers that the gates dropped. Cells without samples appear with zero counts.
+    """
     tables = Tables(spark, data_dir)
     return holdings.cycle_inventory(tables.samples(), tables.catalogue())
 
 
 def approx_signal_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate percentiles of each signal by dataset and stage, for choosing thresholds."""
+    """Estimate percentiles of each signal by dataset and stage, for choosing thresholds.
+
+    The 1st, 25th, 50th, 75th and 99th percentiles are actual readings whose rank is within about
+    0.04 % of the exact one.
+    """
     tables = Tables(spark, data_dir)
     return holdings.signal_quantiles(tables.samples(), tables.catalogue())
 
 
 def approx_thermal_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many cells and cycles have seen each temperature band."""
+    """Estimate how many cells and cycles have seen each temperature band.
+
+    Bands are 5 °C wide; a null dataset stands for all. It shows which conditions a model trained on
+    the archive has hardly seen.
+    """
     tables = Tables(spark, data_dir)
     return holdings.thermal_exposure(tables.samples(), tables.catalogue())
 
 
 def stitch_continuation_chains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each record's original cell and the offset that continues its cycle numbering."""
+    """Find each record's original cell and the offset that continues its cycle numbering.
+
+    A test may have been interrupted any number of times. Records whose links run in a circle have
+    no origin and get nulls.
+    """
     tables = Tables(spark, data_dir)
     return chains.stitch_chains(tables.samples(), tables.catalogue())
 
 
 def cycle_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the structural gates to every archived cycle."""
+    """Apply the structural gates to every archived cycle.
+
+    Returns each cycle's stages, runs and largest gap with the three verdicts. Nothing is dropped,
+    so data of any origin can be compared.
+    """
     return quality.cycle_quality_profile(Tables(spark, data_dir).samples())
 
 
 def coulomb_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each recorded discharge capacity against the integral of its current."""
+    """Check each recorded discharge capacity against the integral of its current.
+
+    A cycle is `suspect` unless the two agree within 2 %, which exposes miscalibrated counters and
+    pauses that the log does not show.
+    """
     return quality.coulomb_count_audit(Tables(spark, data_dir).samples())
 
 
 def validate_unified_samples(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Check the archive's schema and quarantine the samples that break the layout's conventions."""
+    """Check the archive's schema and quarantine the samples that break the layout's conventions.
+
+    Returns one row per sample and broken rule: a missing value, an unknown stage, a clock that does
+    not start at zero or runs backwards, a current of the wrong sign, a negative capacity.
+    """
     stored = Tables(spark, data_dir).read_as_stored("archive_samples")
     samples = unify_archive(require_columns(stored, TABLE_COLUMNS["archive_samples"]))
     violations = quality.convention_violations(samples)
@@ -61,19 +92,30 @@ def validate_unified_samples(
 
 
 def realign_unified_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give cells of any origin one clock per cycle, four stages and capacities from zero."""
+    """Give cells of any origin one clock per cycle, four stages and capacities from zero.
+
+    The laboratories' conventions survive conversion; this removes them where cells are to be
+    compared sample by sample. Every sample is returned.
+    """
     return quality.realign(Tables(spark, data_dir).samples()).select(
         "cell_id", "sample_idx", "cycle_number", "time", "charge_stage", "capacity"
     )
 
 
 def repair_sensor_glitches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find impossible voltages and temperatures, and estimate them from the readings around."""
+    """Find impossible voltages and temperatures, and estimate them from the readings around.
+
+    Returns one proposal per faulty reading. The archive itself is not changed.
+    """
     return cleaning.sensor_repairs(Tables(spark, data_dir).samples())
 
 
 def suggest_cell_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive the list of cells to leave out of lifetime studies from the data, with reasons."""
+    """Derive the list of cells to leave out of lifetime studies from the data, with reasons.
+
+    A cell is listed if it only continues another, has no known health, has many outlying
+    capacities, or never faded to end of life.
+    """
     tables = Tables(spark, data_dir)
     return cleaning.exclusion_candidates(tables.samples(), tables.catalogue())
 
@@ -81,6 +123,9 @@ def suggest_cell_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_review_cycles(
     spark: SparkSession, data_dir: str, per_batch: int = 5, seed: int = 0
 ) -> DataFrame:
-    """Draw a reproducible sample of whole cycles from every batch, for inspection by eye."""
+    """Draw a reproducible sample of whole cycles from every batch, for inspection by eye.
+
+    Every cycle of a batch is equally likely, however densely it was logged.
+    """
     tables = Tables(spark, data_dir)
     return quality.draw_cycles(tables.samples(), tables.catalogue(), per_batch, seed)

@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fadeline import folders
 from fadeline.analytics import curves, holdings
+from fadeline.conversion.archiving import write_archive
 from fadeline.conversion.ingest import ingest_folder
 from fadeline.conversion.publish import publish, publish_uploads, store_in
 from fadeline.conversion.reexports import ReexportStore
@@ -26,7 +28,12 @@ def convert_all_datasets(
     output: str | None = None,
     datasets: Sequence[str] = fleet.DATASETS,
 ) -> DataFrame:
-    """Convert every batch of the chosen datasets into one store and return its manifest."""
+    """Convert every batch of the chosen datasets into one store and return its manifest.
+
+    The store is `<output>/samples`. The manifest has one row per stored cell with its numbers of
+    samples, discharge samples, temperatures and cycles, its cycle range and its largest capacity. A
+    rerun replaces the cells that it covers.
+    """
     raw = fleet.from_tables(Tables(spark, data_dir), datasets)
     return holdings.store_manifest(publish(spark, raw, output_folder(spark, output)).read())
 
@@ -37,7 +44,11 @@ def convert_raw_folder(
     output: str | None = None,
     datasets: Sequence[str] = fleet.DATASETS,
 ) -> DataFrame:
-    """Convert a folder of CSV, pickle and MAT files into one store and return its manifest."""
+    """Convert a folder of CSV, pickle and MAT files into one store and return its manifest.
+
+    This is `convert_all_datasets` for files as the laboratories publish them. They are first
+    decoded into `<output>/tables`, where the audit jobs can read them too.
+    """
     output = output_folder(spark, output)
     tables = ingest_folder(spark, data_dir, output, datasets)
     return convert_all_datasets(spark, tables.folder, output, datasets)
@@ -46,55 +57,91 @@ def convert_raw_folder(
 def convert_control_logs(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Convert set-point cycler logs: four stages, abnormal cycles dropped."""
+    """Convert set-point cycler logs: four stages, abnormal cycles dropped.
+
+    Returns the stored samples of the cycles that `control_cycle_verdicts` keeps. `sample_idx` is
+    the line number, time counts from the cycle's first known time, and capacity is the sum of the
+    two counters.
+    """
     return _convert_dataset(spark, data_dir, output, "control")
 
 
 def convert_clock_cells(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Convert nested cycles with wall-clock stamps: four stages, no gate."""
+    """Convert nested cycles with wall-clock stamps: four stages, no gate.
+
+    Returns the stored samples. Time counts from the cycle's first stamp, regardless of daylight
+    saving. A cycle with uneven vectors or a bad stamp is quarantined but uses up its number.
+    """
     return _convert_dataset(spark, data_dir, output, "clock")
 
 
 def convert_status_cells(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Convert maps of cycle tables with status text, dropping interrupted cycles."""
+    """Convert maps of cycle tables with status text, dropping interrupted cycles.
+
+    Returns the stored samples. Whatever does not say 'discharge' is labelled as charge, rests
+    included. A cycle needs at least one time step, and none of 600 s or more.
+    """
     return _convert_dataset(spark, data_dir, output, "status")
 
 
 def convert_operation_cells(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Convert sequences of operations into cycles, integrating capacity from the current."""
+    """Convert sequences of operations into cycles, integrating capacity from the current.
+
+    Returns the stored samples of the cycles that have a charge and a discharge and no step of 600 s
+    or more. Time restarts with every operation. Uneven operations are quarantined.
+    """
     return _convert_dataset(spark, data_dir, output, "operation")
 
 
 def convert_batch_cells(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Convert many-cell batches, stitching continued cells and excluding known-bad ones."""
+    """Convert many-cell batches, stitching continued cells and excluding known-bad ones.
+
+    Returns the stored samples of the cycles that have a charge and a discharge and no step of an
+    hour or more. Capacity starts from zero in each stage. Uneven cycles are quarantined.
+    """
     return _convert_dataset(spark, data_dir, output, "batch")
 
 
 def convert_csv_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Convert uploaded CSV logs, from an inbox table or a folder of files."""
+    """Convert uploaded CSV logs, from an inbox table or a folder of files.
+
+    Each upload is a cell, converted like a control log and stored under its `upload_id`. A file
+    with a bad encoding, header, line or number is quarantined whole.
+    """
     return _convert_files(spark, data_dir, output, ["control"])
 
 
 def convert_pickle_files(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Convert uploaded pickles without running their code, from an inbox table or a folder."""
+    """Convert uploaded pickles without running their code, from an inbox table or a folder.
+
+    Each upload is a cell of dataset `status`, stored under its `upload_id`. A file that is cut off,
+    has another layout or names a foreign class is quarantined whole.
+    """
     return _convert_files(spark, data_dir, output, ["status"])
 
 
 def convert_mat_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Convert uploaded MAT files of both per-cell layouts, from an inbox table or a folder."""
+    """Convert uploaded MAT files of both per-cell layouts, from an inbox table or a folder.
+
+    Each upload below `clock/` or `operation/` is a cell of that dataset, stored under its
+    `upload_id`. Unreadable files and faulty records are quarantined.
+    """
     return _convert_files(spark, data_dir, output, ["clock", "operation"], ["temperature", "type"])
 
 
 def convert_custom_profile(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Convert the live cyclers' messages, a dataset that is defined by nothing but a profile."""
+    """Convert the live cyclers' messages, a dataset that is defined by nothing but a profile.
+
+    Each channel is a cell. Returns the stored samples of its complete, uninterrupted cycles.
+    """
     feed = Tables(spark, data_dir).read("live_feed")
     store = store_in(spark, output_folder(spark, output), live.CHANNEL)
     store.write(live.PROFILE.convert(feed, [*live.CHANNEL]), feed.select(*live.CHANNEL).distinct())
@@ -107,7 +154,11 @@ def resume_conversion(
     output: str | None = None,
     first_batches: str = "Dataset_1_NCA_battery",
 ) -> DataFrame:
-    """Convert the control logs in two runs: the batches wanted first, then what is left."""
+    """Convert the control logs in two runs: the batches wanted first, then what is left.
+
+    The second run knows only what the first recorded in `<output>/finished`, as after a crash.
+    Returns each cell with the run that finished it and its stored samples and cycles.
+    """
     raw = fleet.from_tables(Tables(spark, data_dir), ["control"])
     conversion = ResumableConversion(spark, output_folder(spark, output))
     conversion.run(raw, where=F.col("batch").contains(first_batches))
@@ -118,7 +169,11 @@ def resume_conversion(
 def replace_reexported_cells(
     spark: SparkSession, data_dir: str, output: str | None = None, deliveries: int = 2
 ) -> DataFrame:
-    """Merge the inbox into a store, delivery by delivery, keeping each cell's newest version."""
+    """Merge the inbox into a store, delivery by delivery, keeping each cell's newest version.
+
+    A cell is a file path. Returns the upload that is finally stored for it, how many readable
+    versions it had, and the stored samples and cycles.
+    """
     store = ReexportStore(spark, output_folder(spark, output))
     for delivery in split_by_arrival(read_uploads(spark, data_dir), "upload_id", deliveries):
         store.apply(delivery)
@@ -126,7 +181,11 @@ def replace_reexported_cells(
 
 
 def write_cell_store(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Publish the archive unchanged, cell by cell, and return control totals of what was stored."""
+    """Publish the archive unchanged, cell by cell, and return control totals of what was stored.
+
+    The totals, one row per cell, are computed from the store as read back. Samples of cells that
+    the catalogue lacks have no name and are left out.
+    """
     tables = Tables(spark, data_dir)
     names = tables.read("archive_cells").select("cell_id", *CELL_NAMES)
     root = f"{output_folder(spark, output)}/archive"
@@ -135,8 +194,26 @@ def write_cell_store(spark: SparkSession, data_dir: str, output: str | None = No
     return holdings.store_checksums(unify_archive(store.read()))
 
 
+def build_archive(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Make a data folder of converted cells, on which every analysis job can run.
+
+    `data_dir` is the output of a conversion, or a folder of raw tables to convert on the way.
+    Returns the new catalogue, which tells the `cell_id` of each named cell.
+    """
+    store = store_in(spark, data_dir)
+    if folders.exists(spark, store.root):
+        samples = store.read()
+    else:
+        samples = fleet.convert(fleet.from_tables(Tables(spark, data_dir)))
+    catalogue = write_archive(samples, output_folder(spark, output)).catalogue()
+    return catalogue.select("cell_id", *CELL_NAMES, "nominal_ah", "holdout")
+
+
 def raw_to_capacity_fade(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Go from the raw records of all datasets straight to each cell's degradation curve."""
+    """Go from the raw records of all datasets straight to each cell's degradation curve.
+
+    Nothing is stored. Returns the discharge capacity of every cycle that its dataset's gates keep.
+    """
     samples = fleet.convert(fleet.from_tables(Tables(spark, data_dir)))
     return curves.capacity_fade(samples, CELL_NAMES, {"n_discharge": F.count("*")})
 

@@ -22,65 +22,108 @@ def cycle_curve(
 
 
 def plot_envelope(spark: SparkSession, data_dir: str, n_buckets: int = 200) -> DataFrame:
-    """Reduce each cell's whole history to a few buckets for plotting, without losing peaks."""
+    """Reduce each cell's whole history to a few buckets for plotting, without losing peaks.
+
+    The buckets hold equally many samples. Each has its cycle range and the extremes of voltage and
+    current.
+    """
     return curves.plot_envelope(Tables(spark, data_dir).samples(), n_buckets)
 
 
 def discharge_curves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extract every cycle's discharge as ordered vectors."""
+    """Extract every cycle's discharge as ordered vectors.
+
+    Voltages and capacities are parallel arrays of the complete readings under load.
+    """
     return curves.discharge_curves(Tables(spark, data_dir).samples())
 
 
 def incremental_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put every discharge on a common voltage grid and differentiate it."""
+    """Put every discharge on a common voltage grid and differentiate it.
+
+    Returns the capacity at which each cycle first falls through every 50 mV level from 2.0 to 4.2
+    V, and dQ/dV there. The peaks of dQ/dV move and shrink as a cell ages.
+    """
     return curves.incremental_capacity(Tables(spark, data_dir).samples())
 
 
 def resample_cycles(
     spark: SparkSession, data_dir: str, n_points: int = curves.POINTS_PER_CYCLE
 ) -> DataFrame:
-    """Align cycles logged at different rates on evenly spaced times."""
+    """Align cycles logged at different rates on evenly spaced times.
+
+    Voltage and current are interpolated on the cycle's continuous clock, so that every cycle
+    becomes a vector of the same length.
+    """
     return curves.resample_cycles(Tables(spark, data_dir).samples(), n_points)
 
 
 def discharge_curve_shift(
     spark: SparkSession, data_dir: str, early: int = 2, late: int = 10
 ) -> DataFrame:
-    """Measure how each cell's discharge curve moves between two early cycles."""
+    """Measure how each cell's discharge curve moves between two early cycles.
+
+    Returns the minimum, mean and variance of the change in capacity at equal voltage. The variance
+    predicts a short life long before the capacity itself falls.
+    """
     return curves.discharge_curve_shift(Tables(spark, data_dir).samples(), early, late)
 
 
 def curve_warping_distance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how far each discharge voltage curve has moved from the cell's first."""
+    """Measure how far each discharge voltage curve has moved from the cell's first.
+
+    Dynamic time warping makes the distance insensitive to how long a discharge took.
+    """
     return curves.curve_warping_distance(Tables(spark, data_dir).samples())
 
 
 def stage_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut every cycle into its contiguous charge, rest and discharge steps."""
+    """Cut every cycle into its contiguous charge, rest and discharge steps.
+
+    Each step has its stage, extent, duration, first and last voltage, and capacity. A stage that
+    returns opens a new step.
+    """
     return features.stage_segments(Tables(spark, data_dir).samples())
 
 
 def cycle_summary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Build the per-cycle feature table in `<output>/cycle_summary`."""
+    """Build the per-cycle feature table in `<output>/cycle_summary`.
+
+    It has both capacities and their ratio, the time spent charging, discharging and resting, and
+    the ranges of voltage and temperature.
+    """
     summary = features.cycle_summary(Tables(spark, data_dir).samples())
     return write_table(summary, f"{output_folder(spark, output)}/cycle_summary")
 
 
 def cycle_energy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute the energy charged and delivered in each cycle, and each cell's throughput."""
+    """Compute the energy charged and delivered in each cycle, and each cell's throughput.
+
+    Steps that run backwards or span an interruption add no energy.
+    """
     return features.cycle_energy(Tables(spark, data_dir).samples())
 
 
 def charge_phase_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split each charge into its constant-current and constant-voltage phases."""
+    """Split each charge into its constant-current and constant-voltage phases.
+
+    Returns the duration and charge of both. As resistance grows, the second takes over.
+    """
     return features.charge_phases(Tables(spark, data_dir).samples())
 
 
 def relaxation_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe the voltage relaxation during the rest after each charge."""
+    """Describe the voltage relaxation during the rest after each charge.
+
+    Its maximum, mean, drop, variance and skewness can estimate capacity without a discharge.
+    """
     return features.relaxation(Tables(spark, data_dir).samples())
 
 
 def step_resistance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate internal resistance at the start of each discharge and track its growth."""
+    """Estimate internal resistance at the start of each discharge and track its growth.
+
+    Resistance is the change in voltage over the change in current when the load sets in; `growth`
+    relates it to the cell's first such value.
+    """
     return features.step_resistance(Tables(spark, data_dir).samples())

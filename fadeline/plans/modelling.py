@@ -9,51 +9,84 @@ from fadeline.sources.tables import Tables
 
 
 def estimate_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn to estimate a cycle's health from its charge and rest voltages alone."""
+    """Learn to estimate a cycle's health from its charge and rest voltages alone.
+
+    Returns every cycle of the held-out cells with its true and estimated health. The model sees
+    neither capacities nor the cycle number.
+    """
     tables = Tables(spark, data_dir)
     return diagnosis.estimate_health(tables.samples(), tables.catalogue())
 
 
 def predict_cycle_life(spark: SparkSession, data_dir: str, early: int = 10) -> DataFrame:
-    """Learn to predict a cell's cycle life from its first cycles."""
+    """Learn to predict a cell's cycle life from its first cycles.
+
+    Returns the held-out cells that outlived those cycles, with their true life if it is known.
+    """
     tables = Tables(spark, data_dir)
     return prognosis.predict_cycle_life(tables.samples(), tables.catalogue(), early)
 
 
 def predict_remaining_life(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn to predict at every cycle how many remain until end of life."""
+    """Learn to predict at every cycle how many remain until end of life.
+
+    Returns the cycles of the held-out cells before their end of life. A prediction uses only the
+    history up to its cycle.
+    """
     tables = Tables(spark, data_dir)
     return prognosis.predict_remaining_life(tables.samples(), tables.catalogue())
 
 
 def forecast_health(spark: SparkSession, data_dir: str, horizon: int = 10) -> DataFrame:
-    """Learn to forecast a cell's health some cycles ahead from its history."""
+    """Learn to forecast a cell's health some cycles ahead from its history.
+
+    Returns every cycle of the held-out cells with the forecast and, where the test ran long enough,
+    the health that followed.
+    """
     tables = Tables(spark, data_dir)
     return prognosis.forecast_health(tables.samples(), tables.catalogue(), horizon)
 
 
 def fit_fade_law(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit a power law of capacity loss to every cell."""
+    """Fit a power law of capacity loss to every cell.
+
+    Returns the starting capacity, the loss by the last cycle, the exponent and the error. An
+    exponent above 1 means that the fade accelerates.
+    """
     return fade_law.fit_fade_law(smoothed_capacity(Tables(spark, data_dir).samples()))
 
 
 def similar_cells(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    """Find for every cell the cells whose early degradation is most alike."""
+    """Find for every cell the cells whose early degradation is most alike.
+
+    Cells are compared by their health at cycles 2, 4, 6, 8 and 10. A young cell's older look-alikes
+    hint at its future.
+    """
     tables = Tables(spark, data_dir)
     return patterns.similar_cells(health_by_cycle(tables.samples(), tables.catalogue()), k)
 
 
 def cluster_fade_shapes(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
-    """Group cells into degradation patterns by the shape of their capacity curves."""
+    """Group cells into degradation patterns by the shape of their capacity curves.
+
+    A shape is the smoothed capacity after each quarter of the record, relative to the start.
+    """
     return patterns.cluster_fade_shapes(smoothed_capacity(Tables(spark, data_dir).samples()), k)
 
 
 def voltage_curve_components(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
-    """Learn the main ways in which the cycles' voltage curves differ."""
+    """Learn the main ways in which the cycles' voltage curves differ.
+
+    Returns the mean curve and the principal components of the resampled cycles, point by point.
+    """
     return patterns.voltage_components(Tables(spark, data_dir).samples(), k)
 
 
 def score_abnormal_cycles(spark: SparkSession, data_dir: str, threshold: float = 6.0) -> DataFrame:
-    """Learn what normal cycles look like and rank the abnormal ones that the gates let through."""
+    """Learn what normal cycles look like and rank the abnormal ones that the gates let through.
+
+    Returns each complete, uninterrupted cycle with its score, its rank and the indicator that
+    stands out most. It is `abnormal` beyond `threshold` robust standard deviations.
+    """
     tables = Tables(spark, data_dir)
     return anomalies.score_cycles(tables.samples(), tables.catalogue(), threshold)

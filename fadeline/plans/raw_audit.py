@@ -13,14 +13,22 @@ from fadeline.sources.tables import Tables
 
 
 def discover_cell_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the raw folder's listing into the work list of cells."""
+    """Turn the raw folder's listing into the work list of cells.
+
+    Returns every file with the dataset, batch and cell that its path implies. Where several files
+    claim one cell, only the newest is `selected`; notes, backups and nested folders never are.
+    """
     return listing.work_list(Tables(spark, data_dir).read("source_files"))
 
 
 def validate_inbox_files(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Check every upload against its layout and quarantine those that cannot be read."""
+    """Check every upload against its layout and quarantine those that cannot be read.
+
+    Returns one row per upload with its format, size and record count, and a status: accepted,
+    rejected (with a reason) or skipped, if its path announces no known layout.
+    """
     checked = workspace.materialize(uploads.check(uploads.read_uploads(spark, data_dir)))
     quarantine(rejected_files(checked), workspace.output_folder(spark, output), "files")
     return checked.select("upload_id", "format", "status", "n_bytes", "n_records", "reason")
@@ -29,26 +37,42 @@ def validate_inbox_files(
 def validate_nested_records(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Quarantine the cycles and operations that have uneven vectors or malformed stamps."""
+    """Quarantine the cycles and operations that have uneven vectors or malformed stamps.
+
+    Returns where each such record lies, its fault, and its shortest and longest vector. The
+    quarantine also holds the record itself.
+    """
     nested = fleet.from_tables(Tables(spark, data_dir), ["clock", "operation", "batch"])
     faults = fleet.faulty_records(nested)
-    return quarantine(faults, workspace.output_folder(spark, output), "records")
+    return quarantine(faults, workspace.output_folder(spark, output), "records").drop("record_json")
 
 
 def label_control_stages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label every raw log line with its stage, without dropping anything."""
+    """Label every raw log line with its stage, without dropping anything.
+
+    The set points decide. A rest is named after the file's last charge or discharge, even if that
+    lies in an earlier cycle. Lines that were stored twice appear once.
+    """
     return control.label_lines(Tables(spark, data_dir).read("control_log"))
 
 
 def control_cycle_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge every raw control cycle by its capacity, its stage runs and its largest gap."""
+    """Judge every raw control cycle by its capacity, its stage runs and its largest gap.
+
+    The file's folder selects the capacity `rule`. A cycle is kept if its capacity passes, it has
+    exactly four runs, and its gaps stay below 600 s.
+    """
     return _control_verdicts(Tables(spark, data_dir)).select(
         "file_id", "cycle_number", "rule", "capacity", "capacity_ok", "n_runs", "max_gap", "keep"
     )
 
 
 def capacity_drift_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace the gate that accepts a cycle only if it stays close to the last accepted one."""
+    """Trace the gate that accepts a cycle only if it stays close to the last accepted one.
+
+    Returns every discharged cycle under the drift rule with the `anchor` and the tolerance count
+    `k` that it was judged by, which explains rejections that look arbitrary in isolation.
+    """
     tables = Tables(spark, data_dir)
     capacities = control.cycle_capacities(tables.read("control_log"))
     ruled = control.with_capacity_rule(capacities, _file_paths(tables)).drop("file_path")
@@ -56,39 +80,64 @@ def capacity_drift_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def operation_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Index every recorded operation: whether it is used, and the cycle that it belongs to."""
+    """Index every recorded operation: whether it is used, and the cycle that it belongs to.
+
+    Only non-empty charges and discharges with even vectors are used. Each used charge opens a
+    cycle.
+    """
     return operation.index_operations(Tables(spark, data_dir).read("operation_cells"))
 
 
 def batch_cell_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each many-cell batch's cells and cycles, with and without the known-bad cells."""
+    """Count each many-cell batch's cells and cycles, with and without the known-bad cells.
+
+    These are raw counts, before any stitching or gating, for checking a download against its
+    description.
+    """
     return BatchCells(Tables(spark, data_dir).read("batch_cycles")).counts()
 
 
 def continuation_seams(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the numbering offset and the capacity on both sides of each continued test."""
+    """Show the numbering offset and the capacity on both sides of each continued test.
+
+    A large jump in capacity across a seam suggests that the wrong records were paired.
+    """
     seams = BatchCells(Tables(spark, data_dir).read("batch_cycles")).seams()
     return seams.drop("target_batch", "donor_batch")
 
 
 def rejected_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every cycle that a conversion drops, with the gates that it failed."""
+    """List every cycle that a conversion drops, with the gates that it failed.
+
+    Each row has the cycle's size and largest gap and one flag for gaps, stages and capacity.
+    Records that never reach the gates are counted by `conversion_balance` instead.
+    """
     datasets = fleet.from_tables(Tables(spark, data_dir))
     return fleet.rejected_cycles(dataset for dataset in datasets if dataset.profile.gates)
 
 
 def conversion_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every raw sample: excluded, unusable, dropped by a gate, or written."""
+    """Account for every raw sample: excluded, unusable, dropped by a gate, or written.
+
+    Returns one row per dataset, whose four classes add up to its raw count.
+    """
     return fleet.balance(fleet.from_tables(Tables(spark, data_dir)))
 
 
 def stage_rule_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the set-point stage rule with both current-based rules on the same lines."""
+    """Compare the set-point stage rule with both current-based rules on the same lines.
+
+    Counts lines and files for each combination of the three labels. It shows what is lost when a
+    new dataset records its current but no set points.
+    """
     return tuning.stage_rule_agreement(Tables(spark, data_dir).read("control_log"))
 
 
 def gap_limit_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how many control cycles and cells would survive under different gap limits."""
+    """Show how many control cycles and cells would survive under different gap limits.
+
+    Returns one row per capacity rule and limit, from five minutes to two hours.
+    """
     return tuning.gap_limit_sweep(_control_verdicts(Tables(spark, data_dir)))
 
 

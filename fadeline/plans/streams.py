@@ -20,7 +20,10 @@ DELIVERIES = 3
 def stream_convert_inbox(
     spark: SparkSession, data_dir: str, output: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
-    """Convert CSV and pickle files as they land, each exactly once, and list the kept cycles."""
+    """Convert CSV and pickle files as they land, each exactly once, and list the kept cycles.
+
+    The unified samples are appended to `<output>/table`; every version of a file stays.
+    """
     job = samples.InboxConversion(spark, output_folder(spark, output))
     converted = job.backfill(read_uploads(spark, data_dir), "upload_id", deliveries)
     return converted.groupBy("upload_id", "cycle_number").agg(
@@ -31,7 +34,11 @@ def stream_convert_inbox(
 def stream_control_verdicts(
     spark: SparkSession, data_dir: str, output: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
-    """Keep each control cycle's verdict current while lines arrive late, twice or out of order."""
+    """Keep each control cycle's verdict current while lines arrive late, twice or out of order.
+
+    The table ends up equal to `control_cycle_verdicts`. Each batch writes the verdicts that
+    changed.
+    """
     tables = Tables(spark, data_dir)
     job = verdicts.ControlVerdicts(spark, output_folder(spark, output), tables.read("source_files"))
     return job.backfill(tables.read("control_log"), "line_no", deliveries)
@@ -40,7 +47,10 @@ def stream_control_verdicts(
 def stream_capacity_fade(
     spark: SparkSession, data_dir: str, output: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
-    """Keep the degradation table up to date as unified samples arrive."""
+    """Keep the degradation table up to date as unified samples arrive.
+
+    The table ends up equal to `capacity_fade`, also when a cycle spans batches.
+    """
     job = samples.CapacityFade(spark, output_folder(spark, output))
     return job.backfill(Tables(spark, data_dir).samples(), "sample_idx", deliveries)
 
@@ -48,35 +58,50 @@ def stream_capacity_fade(
 def stream_land_samples(
     spark: SparkSession, data_dir: str, output: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
-    """Land live messages exactly once, in unified units, marking the late ones."""
+    """Land live messages exactly once, in unified units, marking the late ones.
+
+    A message is late if it took more than ten minutes. One without a time is quarantined.
+    """
     return _from_feed(feed.SampleLanding, spark, data_dir, output, deliveries)
 
 
 def stream_cycle_capacity(
     spark: SparkSession, data_dir: str, output: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
-    """Integrate the capacities of running tests, correcting for late messages."""
+    """Integrate the capacities of running tests, correcting for late messages.
+
+    Returns each channel's cycles with the Ah charged and discharged so far.
+    """
     return _from_feed(feed.CycleCapacity, spark, data_dir, output, deliveries)
 
 
 def stream_test_sessions(
     spark: SparkSession, data_dir: str, output: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
-    """Detect interruptions live, by splitting each channel's activity where it falls silent."""
+    """Detect interruptions live, by splitting each channel's activity where it falls silent.
+
+    A silence of 600 s or more ends a session. A late message that fills it joins the two again.
+    """
     return _from_feed(sessions.ActivitySessions, spark, data_dir, output, deliveries)
 
 
 def stream_hourly_signals(
     spark: SparkSession, data_dir: str, output: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
-    """Summarise every running test by hour, allowing messages one hour to arrive."""
+    """Summarise every running test by hour, allowing messages one hour to arrive.
+
+    Each hour has its voltage range, largest current and mean temperature. Open hours are included.
+    """
     return _from_feed(feed.HourlySignals, spark, data_dir, output, deliveries)
 
 
 def stream_channel_state(
     spark: SparkSession, data_dir: str, output: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
-    """Keep one status row per running test, which late or repeated messages never roll back."""
+    """Keep one status row per running test, which late or repeated messages never roll back.
+
+    It has the newest message's time, mode and cycle, and the last known voltage and temperature.
+    """
     return _from_feed(feed.ChannelState, spark, data_dir, output, deliveries)
 
 

@@ -34,8 +34,8 @@ class CellStore:
     """Samples under `<root>/dataset_dir=…/batch_dir=…/cell_name_dir=…`, or by any other `key`.
 
     The exact names are ordinary columns in the files, so no name is changed by escaping or by type
-    inference on folder names. A cell is one file in sample order. Only an endurance test is cut
-    into several such files, so that no single task has to write all of it.
+    inference on folder names. A cell is one file in sample order. A large cell is cut into several
+    such files, so that no single task has to write all of it; `sample_idx` orders them.
     """
 
     spark: SparkSession

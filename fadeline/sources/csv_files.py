@@ -16,6 +16,7 @@ HEADERS = {
     "q_discharge_mah": "Q discharge/mA.h",
 }
 MISSING_VALUES = ("", "NaN")
+_LONGEST_LINE_BYTES = 1 << 26
 
 CONTENT_TYPE = f"struct<{', '.join(f'{name}:array<double>' for name in HEADERS)}>"
 
@@ -26,7 +27,7 @@ def decode_log(data: bytes, stem: str) -> tuple[dict[str, np.ndarray], int]:
     text = data.decode("utf-8-sig") + "\n"
     table = csv.read_csv(
         pa.py_buffer(text.encode()),
-        csv.ReadOptions(use_threads=False),
+        csv.ReadOptions(use_threads=False, block_size=_LONGEST_LINE_BYTES),
         csv.ParseOptions(newlines_in_values=True),
         csv.ConvertOptions(
             include_columns=list(HEADERS.values()),

@@ -27,7 +27,8 @@ OPERATION_FIELDS = {
 
 # Codes of the MAT-file format: the header's closing mark, element types and array classes.
 _HEADER_BYTES, _HEADER_MARK = 128, b"\x00\x01IM"
-_NUMBER_TYPES = {1: "i1", 2: "u1", 3: "i2", 4: "u2", 5: "i4", 6: "u4", 7: "f4", 9: "f8", 12: "i8"}
+_INTEGER_TYPES = {1: "i1", 2: "u1", 3: "i2", 4: "u2", 5: "i4", 6: "u4", 12: "i8", 13: "u8"}
+_NUMBER_TYPES = _INTEGER_TYPES | {7: "f4", 9: "f8"}
 _TEXT_TYPES = {2: "latin-1", 4: "utf-16-le", 16: "utf-8", 17: "utf-16-le"}
 _ARRAY_TYPE, _COMPRESSED_TYPE = 14, 15
 _CELL_CLASS, _STRUCT_CLASS, _TEXT_CLASS, _NUMBER_CLASSES = 1, 2, 4, range(6, 16)
@@ -65,7 +66,7 @@ class _Array:
         if body:
             (_, flags), (_, shape), (_, self.name), *self.parts = _elements(body)
             self.kind = flags[0]
-            self.size = math.prod(struct.unpack(f"<{len(shape) // 4}i", shape))
+            self.size = math.prod(struct.unpack_from(f"<{len(shape) // 4}i", shape))
 
     def numbers(self) -> np.ndarray:
         if self.size == 0:

@@ -4,6 +4,7 @@ from datetime import datetime
 
 import pytest
 
+from fadeline.conversion.publish import publish
 from fadeline.datasets import fleet, operation
 from fadeline.datasets.batch import BatchCells, Continuation
 from fadeline.datasets.profile import Profile
@@ -81,6 +82,17 @@ def test_a_restricted_batch_dataset_still_finds_its_donor():
     assert converted_cycles(first) == [("2017-05-12", "#1", 1), ("2017-05-12", "#1", 2)]
 
 
+def test_a_ragged_cycle_is_set_aside_whole_and_keeps_its_number(spark, tmp_path):
+    good = batch_cycles(("a", 0, [-1, -1])).where("cycle_pos = 1")
+    ragged = table("batch_cycles", [("a", 0, 0, [0, 1], [3.5])] * 2)
+    store = publish(spark, [BatchCells(good.union(ragged))], str(tmp_path))
+    assert tuples(store.read(), "sample_idx", "cycle_number") == [(0, 2), (1, 2)]
+    quarantine = spark.read.parquet(str(tmp_path / "quarantine/records"))
+    assert tuples(quarantine, "record_pos", "fault", "record_json") == [
+        (0, "ragged", '{"t_min":[0.0,1.0],"voltage_v":[3.5]}')
+    ]
+
+
 def test_an_unknown_dataset_is_refused(spark, awkward_dir):
     with pytest.raises(ValueError, match="unknown dataset"):
         fleet.from_tables(Tables(spark, awkward_dir), ["clocks"])

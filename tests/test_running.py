@@ -1,12 +1,13 @@
-"""The command line and the shared workspace."""
+"""Running jobs: the command line, one job after another, and the shared workspace."""
 
 from types import SimpleNamespace
 
 import pytest
 
 from fadeline import cli, session, workspace
+from fadeline.plans import ageing, conversion, sql
 from fadeline.plans.registry import jobs
-from tests.support import tuples
+from tests.support import assert_same_rows, run_sql, tuples
 
 
 def test_every_job_has_a_command_and_a_description():
@@ -20,6 +21,15 @@ def test_options_reach_the_job_and_the_result_is_saved(spark, awkward_dir, tmp_p
     cli.main(["convert_all_datasets", awkward_dir, *options])
     assert set(tuples(spark.read.parquet(result), "dataset")) == {("status",)}
     assert (tmp_path / "samples" / "dataset_dir=status").is_dir()
+    assert conversion.build_archive(spark, str(tmp_path)).count() == spark.read.load(result).count()
+
+
+def test_converted_cells_reach_the_analysis_jobs(spark, awkward_dir, tmp_path):
+    catalogue = conversion.build_archive(spark, awkward_dir, str(tmp_path))
+    fade = ageing.capacity_fade(spark, str(tmp_path)).join(catalogue, "cell_id")
+    expected = run_sql(sql.statement("raw_to_capacity_fade"), awkward_dir).drop("n_discharge")
+    assert_same_rows(fade.select(expected.column_names), expected)
+    assert tuples(catalogue.select("holdout").distinct()) == [(False,), (True,)]
 
 
 def test_intermediate_results_lie_in_the_shared_folder(spark):
