@@ -11,7 +11,7 @@ from fadeline.datasets.base import Dataset
 from fadeline.operators.sets import union_all
 from fadeline.schema import CELL_NAME_COLUMNS
 from fadeline.sinks.cell_store import CellStore
-from fadeline.sinks.reports import quarantine
+from fadeline.sinks.reports import quarantine, write_table
 from fadeline.sources import uploads as upload_files
 
 UPLOAD_KEY = {"upload_id": "bigint"}
@@ -42,14 +42,9 @@ def publish(
     return store
 
 
-def stage_uploads(uploads: DataFrame, layouts: Collection[str]) -> DataFrame:
-    """Decode uploads into a table in shared storage, so that each file is decoded only once."""
-    return workspace.materialize_table(upload_files.decode(uploads, layouts))
-
-
 def accept_uploads(uploads: DataFrame, layouts: Collection[str], output: str) -> DataFrame:
-    """Decode uploads, set the rejected ones aside and return the accepted ones."""
-    decoded = stage_uploads(uploads, layouts)
+    """Decode each upload once, set the rejected ones aside and return the accepted ones."""
+    decoded = workspace.materialize_table(upload_files.decode(uploads, layouts))
     quarantine(rejected_files(decoded), output, "files")
     return decoded.where(F.col("status") == "accepted")
 
@@ -61,6 +56,10 @@ def rejected_files(decoded: DataFrame) -> DataFrame:
 
 
 def publish_uploads(uploads: DataFrame, layouts: Collection[str], output: str) -> CellStore:
-    """Convert every readable upload of the given layouts into a store keyed by `upload_id`."""
-    datasets = fleet.from_uploads(accept_uploads(uploads, layouts, output))
-    return publish(uploads.sparkSession, datasets, output, UPLOAD_KEY)
+    """Convert every readable upload of the given layouts into a store keyed by `upload_id`.
+
+    The table `<output>/uploads` tells which file each id stands for.
+    """
+    accepted = accept_uploads(uploads, layouts, output)
+    write_table(accepted.select("upload_id", "file_path", "modified_at"), f"{output}/uploads")
+    return publish(uploads.sparkSession, fleet.from_uploads(accepted), output, UPLOAD_KEY)

@@ -139,9 +139,11 @@ class ControlLogs(FilePerCellDataset):
         return super().convert().where(present(*self.labels))
 
     def census(self) -> DataFrame:
-        usable = F.col("cycle_number").isNotNull().alias("usable")
-        lines = self.content.select("file_id", "line_no", usable).distinct()
-        return self._census_of(lines.withColumn("longest", F.lit(1)))
+        # With one bit per line, distinct lines are counted 64 at a time and never shuffled.
+        n_lines = F.expr("bit_count(bit_or(shiftleft(1L, int(line_no & 63)))) AS longest")
+        usable = present("cycle_number").alias("usable")
+        words = self.content.groupBy("file_id", usable, F.shiftright("line_no", 6))
+        return self._census_of(words.agg(n_lines))
 
     def _content_of(self, files: DataFrame) -> DataFrame:
         wanted = files.select("file_id")

@@ -86,7 +86,11 @@ def fit(examples: DataFrame, features: Sequence[str], target: Column) -> LinearM
 
 
 def _measure(rows: DataFrame, names: Sequence[str]) -> list[Scale]:
-    summaries = [F.struct(F.avg(name), F.stddev_pop(name), F.count(name)) for name in names]
+    def deviation(name: str) -> Column:
+        # Rounding can lend a constant a trace of spread.
+        return F.when(F.max(name) > F.min(name), F.stddev_pop(name)).otherwise(0.0)
+
+    summaries = [F.struct(F.avg(name), deviation(name), F.count(name)) for name in names]
     return [Scale(name, *summary) for name, summary in zip(names, rows.agg(*summaries).first())]
 
 

@@ -1,20 +1,30 @@
-"""Splitting a backlog into deliveries that are processed one after another."""
+"""Splitting a backlog into deliveries that are processed one after another.
 
-from pyspark.sql import DataFrame
+Cut points travel as text, so that no time zone of the session or of Python can shift a timestamp.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 def split_by_arrival(rows: DataFrame, arrival: str, count: int) -> list[DataFrame]:
     """Cut `rows` into `count` parts of similar size, ascending by a non-null `arrival` column.
 
-    Every row lands in exactly one part.
+    Every row lands in exactly one part, and rows that arrive together in the same.
     """
     if count < 2:
         return [rows]
     shares = [part / count for part in range(1, count)]
-    # As text, zone-less timestamps come back untouched by the session's or Python's time zone.
-    quantiles = F.percentile_approx(arrival, shares, 100).cast("array<string>")
-    cuts = rows.agg(quantiles).first()[0] or []
-    arrival_type = rows.schema[arrival].dataType
-    passed = [(F.col(arrival) > F.lit(cut).cast(arrival_type)).cast("int") for cut in cuts]
+    cuts = rows.agg(F.percentile_approx(arrival, shares, 100).cast("array<string>")).first()[0]
+    passed = [_is_after(rows, arrival, cut).cast("int") for cut in cuts or []]
     return [rows.where(sum(passed, F.lit(0)) == part) for part in range(count)]
+
+
+def still_to_deliver(rows: DataFrame, arrival: str, delivered: DataFrame) -> DataFrame:
+    """The rows that arrive after all of those already `delivered`."""
+    cut = delivered.agg(F.max(arrival).cast("string")).first()[0]
+    return rows if cut is None else rows.where(_is_after(rows, arrival, cut))
+
+
+def _is_after(rows: DataFrame, arrival: str, cut: str) -> Column:
+    return F.col(arrival) > F.lit(cut).cast(rows.schema[arrival].dataType)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fadeline import workspace
 from fadeline.operators import scans
 
 
@@ -20,7 +21,7 @@ def look_up(
     the block of `position`: a row of the table is copied once for each block that its key has, so
     an endurance cell is spread widely while ordinary cells are not copied at all.
     """
-    if fits_broadcast(table):
+    if workspace.fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
     blocked = scans.in_blocks(rows, position, block_size)
     copies = blocked.select(key, scans.BLOCK).distinct().join(table, key)
@@ -30,9 +31,3 @@ def look_up(
 def look_up_for_samples(samples: DataFrame, table: DataFrame) -> DataFrame:
     """`look_up` each sample's cell, leaving out the samples of cells that `table` lacks."""
     return look_up(samples, table, position="sample_idx", block_size=scans.SAMPLES_PER_BLOCK)
-
-
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark estimates the table to be within `spark.sql.autoBroadcastJoinThreshold`."""
-    limit = table.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit

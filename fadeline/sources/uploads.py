@@ -117,15 +117,12 @@ def _decode(classified: DataFrame, kept_layouts: Collection[str]) -> DataFrame:
             columns = batch.select(list(carried)).columns + decoded.columns
             yield pa.RecordBatch.from_arrays(columns, [*carried, *added])
 
-    files = classified.withColumns(
+    files = workspace.spread_if_small(classified, "upload_id").withColumns(
         {
             "stem": paths.file_stem(F.col("file_path")),
             "file_bytes": F.when(F.col("layout").isNotNull(), F.col("file_bytes")),
         }
     )
-    # A large inbox is scanned by enough tasks as it is, so its bytes need no shuffle.
-    if len(files.inputFiles()) < files.sparkSession.sparkContext.defaultParallelism:
-        files = workspace.spread(files, "upload_id")
     status = (
         F.when(F.col("layout").isNull(), "skipped")
         .when(F.col("reason").isNotNull(), "rejected")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from fadeline import session
-from fadeline.operators.deliveries import split_by_arrival
+from fadeline.operators.deliveries import split_by_arrival, still_to_deliver
 from fadeline.sinks.stream_tables import AppendTable, UpsertTable
 
 # These apply unless the session has chosen otherwise.
@@ -58,11 +58,16 @@ class StreamJob(ABC):
         """Stream stored rows through the job in order of `arrival`, and return its table.
 
         Each delivery is dropped into `<output>/landing` and processed by a run of its own, which
-        resumes from the checkpoint. A live stream on that folder can take over afterwards.
+        resumes from the checkpoint. A backfill that was stopped can be called again with the same
+        history, and a live stream on the landing folder can take over afterwards.
         """
-        landing = f"{self.output}/landing"
-        for delivery in split_by_arrival(history, arrival, deliveries):
-            delivery.write.parquet(landing, mode="append")
-            stream = self.spark.readStream.schema(history.schema).parquet(landing)
-            self.start(stream).awaitTermination()
+        landing = AppendTable(self.spark, f"{self.output}/landing", dict(history.dtypes))
+        if landed := landing.batch_ids():
+            history = still_to_deliver(history, arrival, landing.read())
+        reader = self.spark.readStream.schema(history.schema).option("recursiveFileLookup", True)
+
+        parts = split_by_arrival(history, arrival, deliveries)
+        for number, delivery in enumerate(parts, max(landed, default=-1) + 1):
+            landing.write_batch(delivery, number)
+            self.start(reader.parquet(landing.root)).awaitTermination()
         return self.table.read()

@@ -6,11 +6,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fadeline import workspace
 from fadeline.analytics.curves import capacity_fade
-from fadeline.conversion.publish import UPLOAD_KEY, rejected_files, stage_uploads
+from fadeline.conversion.publish import UPLOAD_KEY, rejected_files
 from fadeline.datasets import fleet
 from fadeline.schema import CYCLE, SAMPLE_COLUMNS
 from fadeline.sinks.stream_tables import AppendTable, UpsertTable
+from fadeline.sources import uploads
 from fadeline.sources.tables import TABLE_COLUMNS
 from fadeline.streaming.job import StreamJob
 
@@ -36,9 +38,9 @@ class InboxConversion(StreamJob):
 
     def commit(self, changed: DataFrame, batch_id: int) -> None:
         # An upload is a whole cell, so the batch conversion applies as it is and needs no state.
-        decoded = stage_uploads(changed, self.layouts)
-        self.quarantine.write_batch(rejected_files(decoded), batch_id)
-        self.table.write_batch(fleet.convert(fleet.from_uploads(decoded)), batch_id)
+        with workspace.cached(uploads.decode(changed, self.layouts)) as decoded:
+            self.quarantine.write_batch(rejected_files(decoded), batch_id)
+            self.table.write_batch(fleet.convert(fleet.from_uploads(decoded)), batch_id)
 
 
 class CapacityFade(StreamJob):

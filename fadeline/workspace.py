@@ -1,4 +1,7 @@
-"""Shared storage for intermediate results, so that jobs survive the loss of any executor."""
+"""Where intermediate results live, and how they are distributed.
+
+They go to shared storage, never to an executor's own disk, so jobs survive the loss of any of them.
+"""
 
 import tempfile
 import uuid
@@ -69,3 +72,19 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     serialise decoding, curve matching and the writing of many small files.
     """
     return rows.repartition(session.shuffle_partitions(rows.sparkSession), *keys)
+
+
+def spread_if_small(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """`spread` a scan only if it is too small to give every core a split of its own."""
+    spark = rows.sparkSession
+    enough = spark.sparkContext.defaultParallelism * spark._jconf.filesMaxPartitionBytes()
+    return spread(rows, *keys) if _estimated_bytes(rows) < enough else rows
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether Spark estimates the table to be within `spark.sql.autoBroadcastJoinThreshold`."""
+    return _estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

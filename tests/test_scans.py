@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from fadeline import session
 from fadeline.operators import scans
 from fadeline.operators.deliveries import split_by_arrival
-from fadeline.operators.lookups import fits_broadcast, look_up
+from fadeline.operators.lookups import look_up
 from fadeline.operators.quantiles import exact_quantiles
+from fadeline.workspace import fits_broadcast
 from tests.support import frame, tuples
 
 SCHEMA = "cell int, position bigint, value double"

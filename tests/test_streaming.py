@@ -5,6 +5,7 @@ from pathlib import Path
 from random import Random
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -71,6 +72,21 @@ def test_capacity_fade(spark, awkward_dir, tmp_path):
     assert_same_rows(result, run_sql(sql.statement("stream_capacity_fade"), awkward_dir))
 
 
+def test_a_stopped_backfill_goes_on_without_doubling(spark, awkward_dir, tmp_path):
+    class FailsInSecondBatch(samples.CapacityFade):
+        def commit(self, changed, batch_id):
+            super().commit(changed, batch_id)
+            if batch_id == 1:
+                raise RuntimeError("stopped")
+
+    history = Tables(spark, awkward_dir).samples()
+    with pytest.raises(StreamingQueryException, match="stopped"):
+        FailsInSecondBatch(spark, str(tmp_path)).backfill(history, "sample_idx", deliveries=3)
+    for _ in range(2):
+        result = samples.CapacityFade(spark, str(tmp_path)).backfill(history, "sample_idx", 1)
+        assert_same_rows(result, run_sql(sql.statement("stream_capacity_fade"), awkward_dir))
+
+
 def test_control_verdicts_with_cycles_cut_into_many_pieces(spark, tmp_path):
     # Besides the awkward files, one in which cycles interleave and most lines rest.
     random, given = Random(0), AwkwardTables(seed=1).build()
