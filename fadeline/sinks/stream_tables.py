@@ -54,6 +54,11 @@ class AppendTable:
         """All rows."""
         return self.read_batches(self.batch_ids()).drop(BATCH_ID)
 
+    def read_stream(self) -> DataFrame:
+        """All rows, and those of later batches, as a stream."""
+        reader = self.spark.readStream.schema(ddl(self.columns))
+        return reader.parquet(self.root).select(*self.columns)
+
 
 @dataclass(frozen=True)
 class UpsertTable:

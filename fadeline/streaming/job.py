@@ -54,20 +54,24 @@ class StreamJob(ABC):
                 .start()
             )
 
+    def deliver(self, rows: DataFrame) -> None:
+        """Land rows in `<output>/landing`, and stream that folder until they are processed."""
+        landing = self._landing(rows)
+        landing.write_batch(rows, max(landing.batch_ids(), default=-1) + 1)
+        self.start(landing.read_stream()).awaitTermination()
+
     def backfill(self, history: DataFrame, arrival: str, deliveries: int) -> DataFrame:
-        """Stream stored rows through the job in order of `arrival`, and return its table.
+        """Deliver stored rows in order of `arrival`, and return the job's table.
 
-        Each delivery is dropped into `<output>/landing` and processed by a run of its own, which
-        resumes from the checkpoint. A backfill that was stopped can be called again with the same
-        history, and a live stream on the landing folder can take over afterwards.
+        Each delivery is processed by a run of its own, which resumes from the checkpoint. A
+        backfill that was stopped can be called again with the same history.
         """
-        landing = AppendTable(self.spark, f"{self.output}/landing", dict(history.dtypes))
-        if landed := landing.batch_ids():
+        landing = self._landing(history)
+        if landing.batch_ids():
             history = still_to_deliver(history, arrival, landing.read())
-        reader = self.spark.readStream.schema(history.schema).option("recursiveFileLookup", True)
-
-        parts = split_by_arrival(history, arrival, deliveries)
-        for number, delivery in enumerate(parts, max(landed, default=-1) + 1):
-            landing.write_batch(delivery, number)
-            self.start(reader.parquet(landing.root)).awaitTermination()
+        for delivery in split_by_arrival(history, arrival, deliveries):
+            self.deliver(delivery)
         return self.table.read()
+
+    def _landing(self, rows: DataFrame) -> AppendTable:
+        return AppendTable(self.spark, f"{self.output}/landing", dict(rows.dtypes))

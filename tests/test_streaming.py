@@ -18,12 +18,6 @@ from tests.awkward_tables import AwkwardTables
 from tests.support import assert_same_rows, frame, run_sql, table, tuples, write_tables
 
 
-def deliver(job: StreamJob, rows: DataFrame) -> None:
-    landing = f"{job.output}/landing"
-    rows.write.parquet(landing, mode="append")
-    job.start(job.spark.readStream.schema(rows.schema).parquet(landing)).awaitTermination()
-
-
 def lose_commit(job: StreamJob, batch_id: int) -> None:
     """Leave the checkpoint as if the job had died after writing a batch but before noting that."""
     for name in (f"{batch_id}", f".{batch_id}.crc"):
@@ -33,9 +27,9 @@ def lose_commit(job: StreamJob, batch_id: int) -> None:
 def run_roughly(job: StreamJob, rows: DataFrame, repeats: bool = True) -> DataFrame:
     """Deliver a scattered half, fail, and then deliver the rest together with earlier rows."""
     lot = F.pmod(F.xxhash64(*rows.columns[:2]), F.lit(4))
-    deliver(job, rows.where(lot < 2))
+    job.deliver(rows.where(lot < 2))
     lose_commit(job, 0)
-    deliver(job, rows.where(lot >= (1 if repeats else 2)))
+    job.deliver(rows.where(lot >= (1 if repeats else 2)))
     return job.table.read()
 
 
@@ -62,7 +56,7 @@ def test_forgotten_messages_are_still_not_repeated(spark, awkward_dir, tmp_path,
     history = Tables(spark, awkward_dir).read("live_feed")
     job = kind(spark, str(tmp_path), reordering="1 minute")
     job.backfill(history, "received_at", deliveries=2)
-    deliver(job, history)
+    job.deliver(history)
     assert_same_rows(job.table.read(), run_sql(sql.statement(name), awkward_dir))
 
 
@@ -108,16 +102,16 @@ def messages(*seconds: int | None) -> DataFrame:
 
 def test_a_late_message_merges_two_sessions(spark, tmp_path):
     job = sessions.ActivitySessions(spark, str(tmp_path))
-    deliver(job, messages(1, 600, 1200, 5000))
+    job.deliver(messages(1, 600, 1200, 5000))
     assert [row[-1] for row in tuples(job.table.read())] == [2, 1, 1]
-    deliver(job, messages(900))
+    job.deliver(messages(900))
     assert [row[-1] for row in tuples(job.table.read())] == [4, 1]
     assert job.table.written_in(1).count() == 2
 
 
 def test_a_message_without_a_time_is_quarantined_once(spark, tmp_path):
     job = feed.SampleLanding(spark, str(tmp_path))
-    deliver(job, messages(None, None, 5))
+    job.deliver(messages(None, None, 5))
     assert tuples(job.quarantine.read(), "seq_no") == [(0,)]
     assert tuples(job.table.read(), "seq_no") == [(5,)]
 
