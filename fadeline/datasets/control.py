@@ -83,9 +83,10 @@ def with_capacity_rule(cycles: DataFrame, files: DataFrame) -> DataFrame:
     return look_up(cycles, files, "left", "file_id").withColumn("rule", rule)
 
 
-def drift_trace(ruled: DataFrame) -> DataFrame:
+def drift_trace(capacities: DataFrame, files: DataFrame) -> DataFrame:
     """The drift gate's state and verdict for every discharged cycle under that rule."""
-    return trace_drift(ruled.where(_FOLLOWS_DRIFT), "file_id")
+    drifting = with_capacity_rule(capacities, files).where(_FOLLOWS_DRIFT)
+    return trace_drift(drifting, "file_id", all_cycles=capacities)
 
 
 def capacity_gate(capacities: DataFrame, files: DataFrame) -> gates.Gate:
@@ -99,10 +100,11 @@ def capacity_gate(capacities: DataFrame, files: DataFrame) -> gates.Gate:
         .when(rule == "floor", value >= LOWEST_CAPACITY_AH)
         .otherwise(True)
     )
-    ruled = with_capacity_rule(capacities, files)
-    by_limits = ruled.where(f"NOT ({_FOLLOWS_DRIFT})").withColumn("capacity_ok", within_limits)
-    by_drift = drift_trace(ruled).withColumnRenamed("accepted", "capacity_ok").drop("anchor", "k")
-    return gates.Gate("capacity", "capacity_ok", by_limits.unionByName(by_drift))
+    others = with_capacity_rule(capacities, files).where(f"NOT ({_FOLLOWS_DRIFT})")
+    by_limits = others.withColumn("capacity_ok", within_limits)
+    by_drift = drift_trace(capacities, files).withColumnRenamed("accepted", "capacity_ok")
+    evidence = by_limits.unionByName(by_drift.drop("anchor", "k"))
+    return gates.Gate("capacity", "capacity_ok", evidence)
 
 
 def profile_for(capacities: DataFrame, files: DataFrame) -> Profile:

@@ -1,10 +1,26 @@
-"""The drift gate: accept a cycle only if its capacity stays near the last accepted one."""
+"""The drift gate: accept a cycle only if its capacity stays near the last accepted one.
+
+Each verdict depends on all earlier ones, which no window can express. But the gate soon forgets:
+two runs that accept the same cycle agree from there on. So a long test is cut into blocks that are
+judged in parallel, each from a guessed state. Blocks whose guess differs from the state that their
+predecessors really leave are judged again, until none does. The result is exact, and one repeat
+nearly always suffices.
+"""
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from fadeline import workspace
+from fadeline.operators import scans
+from fadeline.operators.windows import earlier, so_far
+
+CYCLES_PER_BLOCK = 16_384
+
+_ADDED = pa.schema({"anchor": pa.float64(), "k": pa.int64(), "accepted": pa.bool_()})
 
 
 @dataclass(frozen=True)
@@ -15,40 +31,98 @@ class DriftLimits:
     highest: float = 2.51
     per_cycle: float = 0.01
 
+    def accept(self, capacity: float, anchor: float, k: int) -> bool:
+        """Judge a capacity `k` cycles after the anchor."""
+        plausible = self.lowest <= capacity <= self.highest
+        return plausible and abs(capacity - anchor) <= k * self.per_cycle
 
-def trace_drift(capacities: DataFrame, cell: str, limits: DriftLimits = DriftLimits()) -> DataFrame:
+
+def trace_drift(
+    capacities: DataFrame,
+    cell: str,
+    limits: DriftLimits = DriftLimits(),
+    block_size: int = CYCLES_PER_BLOCK,
+    all_cycles: DataFrame | None = None,
+) -> DataFrame:
     """Judge one non-null `capacity` per cell and `cycle_number`, in cycle order.
 
     Adds `anchor`, the last accepted capacity (at first the cell's first, plausible or not), `k`,
     the number of cycles judged since then including this one, and the verdict `accepted`. The
     tolerance grows with `k`, so a cell that really has moved is accepted again in the end.
 
-    Each verdict depends on all earlier ones, which no window can express. The input is already
-    reduced to one number per cycle; Spark sorts it, and tasks stream through it in record batches
-    while holding nothing but the anchor and the counter.
+    If all cycle numbers lie in one block, nothing is guessed and the plan stays a single pass. That
+    is looked up in `all_cycles`, a superset of the cycles that is cheaper to scan, if one is given.
     """
+    blocked = scans.in_blocks(capacities, "cycle_number", block_size)
+    guessed = blocked.selectExpr("*", "capacity AS anchor", "1L AS k")
+    trace = _judge_blocks(guessed, [cell, scans.BLOCK], limits)
+
+    numbers = capacities if all_cycles is None else all_cycles
+    lowest, highest = numbers.selectExpr("min(cycle_number)", "max(cycle_number)").first()
+    if lowest is not None and lowest // block_size != highest // block_size:
+        trace = _settle(workspace.materialize(trace), cell, limits)
+    return trace.select(*capacities.columns, *_ADDED.names)
+
+
+def _settle(trace: DataFrame, cell: str, limits: DriftLimits) -> DataFrame:
+    """Judge wrongly opened blocks again. Each pass settles at least one more block of each cell."""
+    block = [cell, scans.BLOCK]
+    while not (corrections := _wrong_openings(trace, cell)).isEmpty():
+        corrected = trace.drop(*_ADDED.names).join(corrections, block)
+        settled = trace.join(corrections, block, "anti")
+        trace = workspace.materialize(settled.unionByName(_judge_blocks(corrected, block, limits)))
+    return trace
+
+
+def _judge_blocks(cycles: DataFrame, block: list[str], limits: DriftLimits) -> DataFrame:
+    """Run the gate over every block, starting from the `anchor` and `k` on its first row."""
+    schema = cycles.withColumn("accepted", F.lit(False)).schema
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current_cell, anchor, k = None, 0.0, 1
+        current_block, anchor, k = None, 0.0, 1
         for batch in batches:
-            anchors, counters, verdicts = [], [], []
-            for key, capacity in zip(batch[cell].to_pylist(), batch["capacity"].to_pylist()):
-                if key != current_cell:
-                    current_cell, anchor, k = key, capacity, 1
-                accepted = (
-                    limits.lowest <= capacity <= limits.highest
-                    and abs(capacity - anchor) <= k * limits.per_cycle
-                )
-                anchors.append(anchor)
-                counters.append(k)
-                verdicts.append(accepted)
+            steps = []
+            columns = batch.select([*block, "capacity", "anchor", "k"]).to_pydict().values()
+            for *key, capacity, opening_anchor, opening_k in zip(*columns):
+                if key != current_block:
+                    current_block, anchor, k = key, opening_anchor, opening_k
+                accepted = limits.accept(capacity, anchor, k)
+                steps.append((anchor, k, accepted))
                 anchor, k = (capacity, 1) if accepted else (anchor, k + 1)
-            yield (
-                batch.append_column("anchor", pa.array(anchors, pa.float64()))
-                .append_column("k", pa.array(counters, pa.int64()))
-                .append_column("accepted", pa.array(verdicts, pa.bool_()))
-            )
-
-    ordered = capacities.repartition(cell).sortWithinPartitions(cell, "cycle_number")
-    schema = f"{ordered.schema.toDDL()}, anchor double, k bigint, accepted boolean"
+            given = batch.drop_columns(["anchor", "k"]).columns
+            added = pa.array(steps, pa.struct(_ADDED)).flatten()
+            yield pa.RecordBatch.from_arrays(given + added, schema.names)
+
+    ordered = cycles.repartition(*block).sortWithinPartitions(*block, "cycle_number")
     return ordered.mapInArrow(judge, schema)
+
+
+def _wrong_openings(trace: DataFrame, cell: str) -> DataFrame:
+    """The blocks that did not start where the earlier ones left off, and where that is."""
+    along_cell = Window.partitionBy(cell).orderBy(scans.BLOCK)
+    summaries = (
+        "count(*) AS n",
+        "min_by(capacity, cycle_number) AS first_capacity",
+        "min_by(anchor, cycle_number) AS used_anchor",
+        "min_by(k, cycle_number) AS used_k",
+        "max_by(capacity, if(accepted, cycle_number, null)) AS left_anchor",
+        "max_by(if(accepted, 1, k + 1), cycle_number) AS left_k",
+    )
+    # A block that accepts nothing hands on the anchor that it was given.
+    accepted_at = F.expr("nvl2(left_anchor, n_before + n - left_k, null)")
+    last_anchor, last_accepted_at = (
+        F.last(value, ignorenulls=True).over(earlier(along_cell))
+        for value in ("left_anchor", accepted_at)
+    )
+    opening = {
+        "anchor": F.coalesce(last_anchor, F.first("first_capacity").over(so_far(along_cell))),
+        "k": F.col("n_before") - F.coalesce(last_accepted_at, F.lit(-1)),
+    }
+    return (
+        trace.groupBy(cell, scans.BLOCK)
+        .agg(*map(F.expr, summaries))
+        .withColumn("n_before", F.zeroifnull(F.sum("n").over(earlier(along_cell))))
+        .withColumns(opening)
+        .where("anchor != used_anchor OR k != used_k")
+        .select(cell, scans.BLOCK, *opening)
+    )

@@ -75,8 +75,7 @@ def capacity_drift_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = Tables(spark, data_dir)
     capacities = control.cycle_capacities(tables.read("control_log"))
-    ruled = control.with_capacity_rule(capacities, _file_paths(tables)).drop("file_path")
-    return control.drift_trace(ruled).drop("rule")
+    return control.drift_trace(capacities, _file_paths(tables)).drop("file_path", "rule")
 
 
 def operation_index(spark: SparkSession, data_dir: str) -> DataFrame:

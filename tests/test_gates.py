@@ -1,5 +1,7 @@
 """The gates on their limits."""
 
+from random import Random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -74,3 +76,13 @@ def test_the_drift_gate_follows_the_last_accepted_cycle(spark, rows_per_batch):
         trace = trace_drift(capacities(*cells), "file_id")
         accepted = tuples(trace.where("accepted"), "file_id", "cycle_number")
     assert accepted == [(cell, n) for cell, numbers in enumerate(cells.values()) for n in numbers]
+
+
+@pytest.mark.parametrize("block_size", [10, 40])
+def test_blocks_of_a_long_test_give_the_trace_of_a_single_pass(block_size):
+    # A slow recovery from an implausible start, noise, a long implausible stretch and a jump.
+    random = Random(0)
+    levels = [2.7] + [2.4] * 150 + [1.0] * 130 + [2.2] * 60 + [2.0] * 60
+    cells = capacities([level + random.gauss(0, 0.008) for level in levels], [9.0] * 50, [2.0])
+    whole = tuples(trace_drift(cells, "file_id"))
+    assert tuples(trace_drift(cells, "file_id", block_size=block_size)) == whole
