@@ -40,7 +40,9 @@ def ingest_folder(
         readable.write.parquet(tables.path(name))
         failures.append(failed)
 
-    rejected = quarantine(listing.join(union_all(failures), "file_id"), output, "raw_files")
+    empty = uploads.empty_files(files, root).selectExpr("file_path", "'it is empty' AS reason")
+    unreadable = union_all([listing.join(union_all(failures), "file_id"), empty])
+    rejected = quarantine(unreadable, output, "raw_files")
     listing.join(rejected, "file_id", "anti").write.parquet(tables.path("source_files"))
     return tables
 

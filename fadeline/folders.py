@@ -21,6 +21,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """Return `path` as an absolute path within its file system, without scheme or host."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toUri().getPath()
+
+
 def subfolders(spark: SparkSession, path: str) -> list[str]:
     """Return the names of the folders directly under `path`, without those that Spark hides."""
     file_system, location = _resolve(spark, path)

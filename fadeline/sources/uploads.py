@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Collection, Iterator
 from typing import NamedTuple
+from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -62,10 +63,34 @@ def read_folder(spark: SparkSession, root: str, below: str = "") -> DataFrame:
     )
 
 
+def empty_files(found: DataFrame, root: str) -> DataFrame:
+    """The zero-byte files of a folder, which `read_folder` has listed but Spark does not scan.
+
+    They are the usual trace of a failed transfer. Their time is unknown and given as the epoch.
+    """
+    spark = found.sparkSession
+    top = folders.absolute(spark, root)
+    listed = pa.array([unquote(urlsplit(uri).path) for uri in found.inputFiles()], pa.string())
+    return (
+        spark.createDataFrame(pa.table({"path": listed}))
+        .select(paths.relative_to(F.col("path"), top).alias("file_path"))
+        .join(found, "file_path", "anti")
+        .selectExpr(
+            "xxhash64(file_path) AS upload_id",
+            "file_path",
+            "TIMESTAMP_NTZ '1970-01-01' AS modified_at",
+            "binary('') AS file_bytes",
+        )
+    )
+
+
 def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
     """Read a data folder's `inbox_files` table or, if it has none, the files in the folder."""
     tables = Tables(spark, folder)
-    return tables.read("inbox_files") if tables.has("inbox_files") else read_folder(spark, folder)
+    if tables.has("inbox_files"):
+        return tables.read("inbox_files")
+    found = read_folder(spark, folder)
+    return found.unionByName(empty_files(found, folder))
 
 
 def content_column(layout: str) -> str:

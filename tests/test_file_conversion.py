@@ -13,7 +13,6 @@ from tests.support import assert_same_rows, run_sql, tuples, write_tables
 
 MODIFIED = datetime(2024, 1, 1)
 COLUMNS = "sample_idx, cycle_number, time, voltage, current, charge_stage, capacity"
-MAT_COLUMNS = "temperature, type"
 
 
 @pytest.fixture(scope="module")
@@ -44,6 +43,7 @@ def fleet(tmp_path_factory) -> tuple[str, Path]:
     # Made-up rubbish under the names of cell files.
     for n, path in enumerate(["control/x/x.csv", "status/x.pkl", "clock/x/x.mat", "batch/x.mat"]):
         files[200 + n] = path, b"rubbish"
+    files[204] = "operation/x/no #bytes.mat", b""
 
     raw = tmp_path_factory.mktemp("raw")
     for path, data in files.values():
@@ -64,9 +64,14 @@ def expected(data_dir: str, query: str):
 @pytest.mark.parametrize(
     "job, datasets, extra, rejected",
     [
-        (conversion.convert_csv_files, "'control'", "", "control/x/x.csv"),
-        (conversion.convert_pickle_files, "'status'", "", "status/x.pkl"),
-        (conversion.convert_mat_files, "'clock', 'operation'", MAT_COLUMNS, "clock/x/x.mat"),
+        (conversion.convert_csv_files, "'control'", "", {"control/x/x.csv": b"rubbish"}),
+        (conversion.convert_pickle_files, "'status'", "", {"status/x.pkl": b"rubbish"}),
+        (
+            conversion.convert_mat_files,
+            "'clock', 'operation'",
+            "temperature, type",
+            {"clock/x/x.mat": b"rubbish", "operation/x/no #bytes.mat": b""},
+        ),
     ],
 )
 def test_uploads(spark, fleet, tmp_path, job, datasets, extra, rejected):
@@ -74,7 +79,7 @@ def test_uploads(spark, fleet, tmp_path, job, datasets, extra, rejected):
     query = f"SELECT upload_id, {COLUMNS}, {extra} FROM samples WHERE dataset IN ({datasets})"
     assert_same_rows(job(spark, data_dir, str(tmp_path)), expected(data_dir, query))
     quarantine = spark.read.parquet(str(tmp_path / "quarantine/files"))
-    assert tuples(quarantine, "file_path", "file_bytes") == [(rejected, b"rubbish")]
+    assert dict(tuples(quarantine, "file_path", "file_bytes")) == rejected
 
 
 def test_streamed_uploads(spark, fleet, tmp_path):
@@ -96,8 +101,9 @@ def test_a_folder_of_files_can_stand_in_for_the_inbox(spark, fleet):
     assert_same_rows(from_folder, from_table)
 
 
+@cell_files.without_h5py
 def test_a_raw_folder_of_all_five_layouts(spark, fleet, tmp_path):
     data_dir, raw = fleet
     manifest = conversion.convert_raw_folder(spark, str(raw), str(tmp_path))
     assert_same_rows(manifest, run_sql(sql.statement("convert_all_datasets"), data_dir))
-    assert spark.read.parquet(str(tmp_path / "quarantine/raw_files")).count() == 4
+    assert spark.read.parquet(str(tmp_path / "quarantine/raw_files")).count() == 5

@@ -150,6 +150,7 @@ def test_mat_numbers_may_be_stored_in_a_narrower_type():
     assert operation["readings"]["time_s"].tolist() == [0.0, 200.0]
 
 
+@cell_files.without_h5py
 def test_batch_files_are_split_into_cycles(tmp_path):
     def cycle(length):
         return [[float(10 * field + place) for place in range(length)] for field in range(6)]
