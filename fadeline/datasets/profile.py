@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from fadeline.functions.numbers import finite, present, to_unified_unit
 from fadeline.operators import timebase
 from fadeline.operators.gates import Gate, judge, keep_passing_cycles, measure_cycles, with_steps
+from fadeline.schema import SAMPLE_COLUMNS
 
 # A rule takes the samples and the columns that identify a cell, and sets one unified column.
 Rule = Callable[[DataFrame, Sequence[str]], DataFrame]
@@ -25,7 +26,8 @@ class Profile:
 
     Attributes:
         columns: Unified column names and the SQL expressions that fill them. Source columns stay
-            available to the rules; `sample_idx` and `cycle_number` must exist afterwards.
+            available to the rules, so one that has the unified name already needs no entry.
+            `sample_idx`, `cycle_number` and `time` must exist afterwards.
         units: The source unit of those columns that are not in s, V, A, Ah or °C.
         stage_rule: Sets `charge_stage`. It runs before any sample is dropped.
         required: Columns without which a sample is dropped.
@@ -49,10 +51,15 @@ class Profile:
     def project(self, raw: DataFrame) -> DataFrame:
         """Add the unified columns in unified units, with null for non-finite readings."""
         values = {name: F.expr(source) for name, source in self.columns.items()}
-        values |= {name: to_unified_unit(values[name], unit) for name, unit in self.units.items()}
+        for name, unit in self.units.items():
+            values[name] = to_unified_unit(F.expr(self.columns.get(name, name)), unit)
         samples = raw.withColumns(values)
-        readings = [name for name, sql_type in samples.dtypes if sql_type in ("float", "double")]
-        return samples.withColumns({name: finite(name) for name in readings if name in values})
+        readings = [
+            name
+            for name, sql_type in samples.dtypes
+            if sql_type in ("float", "double") and (name in values or name in SAMPLE_COLUMNS)
+        ]
+        return samples.withColumns({name: finite(name) for name in readings})
 
     def label(self, raw: DataFrame, cell: Sequence[str]) -> DataFrame:
         """The usable samples with their stage, restarted time and steps, before any gate."""

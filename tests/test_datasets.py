@@ -11,7 +11,7 @@ from fadeline.datasets.profile import Profile
 from fadeline.operators import capacity, gates, stages
 from fadeline.sources import listing
 from fadeline.sources.tables import Tables
-from tests.support import NAN, frame, table, tuples, values_of
+from tests.support import NAN, frame, one_cell, table, tuples, values_of
 
 EARLY, LATE = datetime(2024, 1, 1), datetime(2024, 6, 1)
 
@@ -115,3 +115,10 @@ def test_a_new_dataset_needs_nothing_but_a_profile():
         (7200, -0.25, 3, 0),
         (10800, None, 3, None),
     ]
+
+
+def test_columns_with_unified_names_are_cleaned_without_being_mapped():
+    profile = Profile(columns={}, units={"current": "mA"}, stage_rule=stages.from_current_split)
+    raw = one_cell("time voltage current", [(0, NAN, 500), (1, 3.7, NAN)])
+    converted = tuples(profile.convert(raw, ["cell_id"]), "voltage", "current", "charge_stage")
+    assert converted == [(None, 0.5, 1), (3.7, None, 0)]

@@ -1,8 +1,9 @@
-"""Conversions that are stopped and resumed, or fed delivery by delivery."""
+"""Conversions that are stopped and resumed, run again, or fed delivery by delivery."""
 
 from datetime import datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,10 +11,13 @@ from fadeline.conversion.publish import store_in
 from fadeline.conversion.reexports import ReexportStore
 from fadeline.conversion.resume import ResumableConversion
 from fadeline.datasets import fleet
-from fadeline.plans.conversion import replace_reexported_cells
+from fadeline.operators.scans import CYCLES_PER_BLOCK
+from fadeline.plans import sql
+from fadeline.plans.conversion import convert_all_datasets, replace_reexported_cells
 from fadeline.sources.tables import Tables
+from tests.awkward_tables import AwkwardTables
 from tests.cell_files import csv_file, good_lines, pickle_file
-from tests.support import assert_same_rows, table, tuples, write_tables
+from tests.support import assert_same_rows, run_sql, table, tuples, write_tables
 
 
 def stored_files(output: Path) -> set[Path]:
@@ -39,6 +43,23 @@ def test_a_resumed_conversion_equals_an_uninterrupted_one(spark, awkward_dir, tm
     assert stored_files(tmp_path) == all_files
 
 
+def test_a_rerun_of_all_datasets_empties_what_no_longer_converts(spark, awkward_dir, tmp_path):
+    output = str(tmp_path / "output")
+    before = convert_all_datasets(spark, awkward_dir, output).collect()
+    for cell in before:
+        files = list(Path(store_in(spark, output).folder(*cell[:3])).glob("*.parquet"))
+        assert len(files) == 1 or cell.last_cycle >= CYCLES_PER_BLOCK
+        orders = [pq.ParquetFile(file).read()["sample_idx"].to_pylist() for file in files]
+        assert all(order == sorted(order) for order in orders)
+
+    changed = AwkwardTables(seed=1).build()
+    changed["control_log"], changed["clock_cells"] = [], changed["clock_cells"][:2]
+    data_dir = write_tables(tmp_path / "changed", **changed)
+    expected = run_sql(sql.statement("convert_all_datasets"), data_dir)
+    assert expected.num_rows < len(before)
+    assert_same_rows(convert_all_datasets(spark, data_dir, output), expected)
+
+
 def upload(upload_id: int, name: str, day: int, n_cycles: int | None) -> tuple:
     samples = [("discharge", time, 3.0, -500.0, 1.0) for time in (0.0, 1.0)]
     # Without a cycle count, the file is made-up rubbish.
