@@ -1,5 +1,6 @@
 """The Spark settings that the jobs work best under. None of them changes a result."""
 
+import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -41,6 +42,21 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return cores if is_local(spark) else max(cores, int(spark.conf.get(PARTITIONS_SETTING)))
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that the session lets a join broadcast; negative if it allows none."""
+    return _bytes_setting(spark, "spark.sql.autoBroadcastJoinThreshold")
+
+
+def split_bytes(spark: SparkSession) -> int:
+    """The most bytes of files that one task reads."""
+    return _bytes_setting(spark, "spark.sql.files.maxPartitionBytes")
+
+
+def _bytes_setting(spark: SparkSession, key: str) -> int:
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", spark.conf.get(key).strip().lower()).groups()
+    return int(number) * 1024 ** " kmgtp".index(unit or " ")
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run in this machine's one JVM."""
     return spark.sparkContext.master.partition("[")[0] == "local"

@@ -77,13 +77,13 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
 def spread_if_small(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """`spread` a scan only if it is too small to give every core a split of its own."""
     spark = rows.sparkSession
-    enough = spark.sparkContext.defaultParallelism * spark._jconf.filesMaxPartitionBytes()
+    enough = spark.sparkContext.defaultParallelism * session.split_bytes(spark)
     return spread(rows, *keys) if _estimated_bytes(rows) < enough else rows
 
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark estimates the table to be within `spark.sql.autoBroadcastJoinThreshold`."""
-    return _estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return _estimated_bytes(table) <= session.broadcast_limit(table.sparkSession)
 
 
 def _estimated_bytes(rows: DataFrame) -> int:
