@@ -61,13 +61,13 @@ def sliced_udf(compute: Callable, result: str, limit: int = SLICE_SIZE) -> Calla
     spark_type = DataType.fromDDL(result)
     arrow_type = to_arrow_type(spark_type)
 
-    def run(batches):
+    def run(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         for batch in batches:
             columns = batch if isinstance(batch, tuple) else (batch,)
             for part in slices(lengths(columns[0]), limit):
                 yield pa.array(compute(*(column[part] for column in columns)), arrow_type)
 
-    return F.arrow_udf(run, spark_type, F.ArrowUDFType.SCALAR_ITER)
+    return F.arrow_udf(run, spark_type)
 
 
 def map_slices(

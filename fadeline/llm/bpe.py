@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from fadeline.llm import tables
 from fadeline.llm.batches import SLICE_SIZE, as_bytes, lengths, offsets, share, sliced_udf
-from fadeline.llm.bpe_vocabulary import TO_PRINTABLE, Vocabulary, word_pattern
+from fadeline.llm.bpe_vocabulary import Vocabulary, word_pattern
 from fadeline.llm.tables import DOCUMENT
 
 MAX_PIECE_BYTES = 64 << 20
@@ -48,11 +48,8 @@ def word_table(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     shared = share(words.sparkSession, vocabulary)
 
     def encode_words(batches):
-        model = None
         for batch in batches:
-            model = model or shared.value.model()
-            printable = (w.decode("latin-1").translate(TO_PRINTABLE) for w in as_bytes(batch["word"]))
-            ids = [[token.id for token in model.tokenize(word)] for word in printable]
+            ids = list(map(shared.value.encode_word, as_bytes(batch["word"])))
             yield batch.append_column("ids", pa.array(ids, pa.list_(pa.int32())))
 
     counted = words.groupBy("word").agg(F.count("*").alias("uses"))

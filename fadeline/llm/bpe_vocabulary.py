@@ -3,6 +3,7 @@
 import json
 import re
 from dataclasses import dataclass
+from functools import cached_property
 from pathlib import Path
 
 from tokenizers import Regex, models, pre_tokenizers
@@ -14,8 +15,8 @@ _WORD = " ?[{L}]+|'s|'t|'re|'ve|'m|'ll|'d| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S
 # Vocabulary files write these bytes as themselves, and the others as U+0100 and onwards.
 _PRINTABLE = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 _UNPRINTABLE = [byte for byte in range(256) if byte not in _PRINTABLE]
-TO_PRINTABLE = {byte: 0x100 + number for number, byte in enumerate(_UNPRINTABLE)}
-_FROM_PRINTABLE = {code: byte for byte, code in TO_PRINTABLE.items()}
+_TO_PRINTABLE = {byte: 0x100 + number for number, byte in enumerate(_UNPRINTABLE)}
+_FROM_PRINTABLE = {code: byte for byte, code in _TO_PRINTABLE.items()}
 
 _LAST_LETTER_PLANE = 3
 
@@ -47,8 +48,15 @@ class Vocabulary:
         merges = [tuple(m.split(" ") if isinstance(m, str) else m) for m in model["merges"]]
         return cls(model["vocab"], merges, {token["content"]: token["id"] for token in added})
 
-    def model(self) -> models.BPE:
-        """The merge model. It gets each word only once, so it needs no cache."""
+    def encode_word(self, word: bytes) -> list[int]:
+        """Merge the bytes of one word into pieces; a special token is one piece."""
+        if (special := self.special.get(word.decode(errors="replace"))) is not None:
+            return [special]
+        printable = word.decode("latin-1").translate(_TO_PRINTABLE)
+        return [token.id for token in self._model.tokenize(printable)]
+
+    @cached_property
+    def _model(self) -> models.BPE:
         return models.BPE(self.ids, self.merges, cache_capacity=0)
 
     def pieces(self) -> dict[int, bytes]:

@@ -71,7 +71,7 @@ def drop_near_duplicates(
     """Keep exactly one row of each of the `near_duplicate_groups`: one with its smallest id."""
     groups = _groups(docs, shingle, radius, bucket_size, id_col, text_col)
     name = tables.unused_name(docs, "kept")
-    kept = groups.groupBy("root").agg(F.min(F.struct(*tables.DOCUMENT)).alias(name))
+    kept = groups.groupBy("root").agg(F.min(F.struct(*tables.DOCUMENT)).alias(name)).drop("root")
     doc, version = tables.document_key(id_col, text_col)
     firsts = docs.join(kept, (doc == kept[name].doc) & (version == kept[name].version))
     repeats = Window.partitionBy(name).orderBy(F.col(id_col).asc_nulls_last())

@@ -64,13 +64,14 @@ def mine_rules(
     A rule must hold for the share `min_support` of the examples and for `min_count` of them, and
     be right for `min_confidence` of those that have its tokens. It is pruned if it is no surer than
     the same rule with one token less. Examples whose verdict is neither `allow` nor `block` are
-    ignored; repeated ones count each time. Beyond `sample_rows` examples, about that many are drawn.
+    ignored; repeated ones count each time. Of more than `sample_rows`, about that many are drawn.
 
     The combinations of n tokens number 2 ** n, so a URL with more than `basket_tokens` is mined as
     several examples of that many neighbouring tokens.
     """
     labelled = examples.select(
-        F.col(url_col).cast("string").alias("url"), F.col(verdict_col).cast("string").alias("verdict")
+        F.col(url_col).cast("string").alias("url"),
+        F.col(verdict_col).cast("string").alias("verdict"),
     ).where(F.col("verdict").isin(ALLOW, BLOCK))
     labelled = tables.store(labelled)
     drawn = labelled.sample(min(1.0, sample_rows / max(1, labelled.count())), seed=0)
@@ -93,12 +94,17 @@ def mine_rules(
         "confidence",
         "support",
     ).where(F.col("verdict").isin(ALLOW, BLOCK) & F.lit(n_baskets >= min_count))
-    frequencies = model.freqItemsets.where(F.size("items") == 1).selectExpr("items[0] token", "freq")
-    return tables.store(_prune_and_index(tables.store(rules), frequencies))
+    singles = model.freqItemsets.where(F.size("items") == 1).selectExpr("items[0] AS token", "freq")
+    return tables.store(_prune_and_index(tables.store(rules), singles))
 
 
 def filter_urls(
-    rows: DataFrame, sites: DataFrame, rules: DataFrame, *, url_col: str = "url"
+    rows: DataFrame,
+    sites: DataFrame,
+    rules: DataFrame,
+    *,
+    id_col: str = "page_id",
+    url_col: str = "url",
 ) -> DataFrame:
     """Add `host`, `path`, `rule`, `mined_rule`, `confidence` and `verdict` to every row.
 
@@ -110,16 +116,17 @@ def filter_urls(
     """
     name = tables.unused_name(rows, "url_key")
     url = F.coalesce(F.col(url_col).cast("string"), F.lit(""))
-    urls = tables.store(rows.groupBy(url.alias("url")).agg(F.count("*").alias("uses")))
+    urls = rows.groupBy(url.alias("url")).agg(F.count("*").alias("uses"))
+    urls = tables.store(urls.withColumn("number", F.monotonically_increasing_id()))
     matches = _site_matches(urls, sites).unionByName(
         _rule_matches(urls, rules), allowMissingColumns=True
     )
-    best = matches.groupBy("url", "uses").agg(F.max("site").alias("site"), F.max("mined").alias("mined"))
-
-    packed = rows.select(
-        F.struct("*").alias(name), url.alias("url"), F.spark_partition_id().alias("origin")
+    best = matches.groupBy("url", "uses").agg(
+        F.max("site").alias("site"), F.max("mined").alias("mined")
     )
-    judged = tables.attach(packed, tables.store(best), ["url"], ["origin"], "left")
+
+    packed = rows.select(F.struct("*").alias(name), url.alias("url"), F.col(id_col).alias("id"))
+    judged = tables.attach(packed, tables.store(best), ["url"], ["id"], "left")
     found = F.col(name)
     site, mined = found["site"], found["mined"]
     return (
@@ -169,10 +176,11 @@ def _site_matches(urls: DataFrame, sites: DataFrame) -> DataFrame:
     domains = F.array(*(F.substring_index("host", ".", -n) for n in range(1, depth + 1)))
     probes = urls.withColumn("host", url_host(F.col("url")))
     rule = F.concat("key", "path")
+    site = F.struct(F.length(rule).alias("length"), "verdict", rule.alias("rule")).alias("site")
     return (
         _look_up(probes, F.array_distinct(domains), index)
         .where(url_path(F.col("url")).startswith(F.col("path")))
-        .select("url", "uses", F.struct(F.length(rule).alias("length"), "verdict", rule.alias("rule")).alias("site"))
+        .select("url", "uses", site)
     )
 
 
@@ -187,11 +195,13 @@ def _rule_matches(urls: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def _look_up(urls: DataFrame, keys: Column, index: DataFrame) -> DataFrame:
-    """Join distinct URLs with an index on each of their `keys`, of which some are in most URLs."""
-    probes = urls.withColumn("key", F.explode(keys))
+    """Join distinct URLs with an index on each of their `keys`, of which some are in most URLs.
+
+    If the index is too large to broadcast, only a number of each URL travels with its keys.
+    """
     if tables.is_small(index):
-        return probes.join(F.broadcast(index), "key")
-    probes = probes.withColumnRenamed("uses", "url_uses")
+        return urls.withColumn("key", F.explode(keys)).join(F.broadcast(index), "key")
+    probes = urls.select("number", F.explode(keys).alias("key"))
     demand = probes.groupBy("key").agg(F.count("*").alias("uses"))
-    found = tables.attach(probes, tables.store(index.join(demand, "key")), ["key"], vary=["url"])
-    return found.drop("uses").withColumnRenamed("url_uses", "uses")
+    found = tables.attach(probes, tables.store(index.join(demand, "key")), ["key"], ["number"])
+    return found.drop("uses").join(urls, "number")
