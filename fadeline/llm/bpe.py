@@ -1,164 +1,149 @@
 """Byte-level BPE through a table of distinct words, and decoding through a table of pieces.
 
-Spark splits the texts into words and counts them, and each distinct word is encoded once. Word
+Tasks split the texts into words, Spark counts them, and each distinct word is encoded once. Word
 counts are so uneven that a plain join back would put a twentieth of the corpus under one key. So
 the commonest rows of the table, up to a fixed size, are broadcast, and only the few occurrences
 of the other words are shuffled to it. Both kinds of ids then take their places by position.
-"""
 
-from collections.abc import Iterator
-from functools import reduce
-from operator import or_
+The two joins with broadcast tables run on Arrow arrays, which spares Spark a row for every token.
+"""
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from fadeline.llm import tables
-from fadeline.llm.batches import SLICE_SIZE, as_bytes, lengths, offsets, share, sliced_udf
-from fadeline.llm.bpe_vocabulary import Vocabulary, word_pattern
+from fadeline.llm.batches import as_bytes, lengths, map_slices, offsets, share, sliced_udf, slices
+from fadeline.llm.bpe_vocabulary import Vocabulary
 from fadeline.llm.tables import DOCUMENT
 
-MAX_PIECE_BYTES = 64 << 20
-
 _IDS = "array<int>"
-
-
-def split_words(text: Column, vocabulary: Vocabulary) -> Column:
-    """The words that merges never cross. A special token is a word of its own; null has none."""
-    text, pattern = F.coalesce(text.cast("string"), F.lit("")), F.lit(word_pattern())
-    plain = F.regexp_extract_all(text, pattern, 0)
-    if not vocabulary.special:
-        return plain
-    special = vocabulary.special_pattern()
-    with_special = F.zip_with(
-        F.split(text, special),
-        F.regexp_extract_all(text, F.lit(special), 0),
-        lambda before, token: F.array_append(F.regexp_extract_all(before, pattern, 0), token),
+_OCCURRENCES = "doc long, version int, position int, word string"
+_TEXT_SLICE = 4 << 20
+_TOKEN_SLICE = 1 << 18
+
+
+def word_table(docs: DataFrame, vocabulary: Vocabulary, *, text_col: str = "text") -> DataFrame:
+    """Each distinct `word` of the texts with its number of `uses` and its token `ids`."""
+    shared = share(docs.sparkSession, vocabulary)
+    partial = map_slices(
+        docs.select(F.col(text_col).cast("string").alias("text")),
+        lambda batch: shared.value.split(batch["text"]).flatten().value_counts().flatten(),
+        "word string, uses long",
+        "text",
+        _TEXT_SLICE,
     )
-    has_special = reduce(or_, map(text.contains, vocabulary.special))
-    return F.when(has_special, F.array_compact(F.flatten(with_special))).otherwise(plain)
-
-
-def word_table(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Each distinct `word` with its number of `uses` and its token `ids`."""
-    shared = share(words.sparkSession, vocabulary)
-
-    def encode_words(batches):
-        for batch in batches:
-            ids = list(map(shared.value.encode_word, as_bytes(batch["word"])))
-            yield batch.append_column("ids", pa.array(ids, pa.list_(pa.int32())))
-
-    counted = words.groupBy("word").agg(F.count("*").alias("uses"))
-    return counted.mapInArrow(encode_words, f"word string, uses long, ids {_IDS}")
+    counted = partial.groupBy("word").agg(F.sum("uses").alias("uses"))
+    encode_words = sliced_udf(lambda words: shared.value.encode_words(words), _IDS)
+    return counted.withColumn("ids", encode_words("word"))
 
 
 def encode(
     docs: DataFrame,
     vocabulary: Vocabulary,
     *,
+    round_trip: bool = False,
     broadcast_bytes: int = 24 << 20,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
     """Add `token_ids`: the whole text encoded, with no tokens added, cut off or padded.
 
-    A null or empty text has no tokens. The text of a special token becomes that token. Each row
-    gets the ids of its own text, whatever its id. `broadcast_bytes` bounds the part of the word
-    table that is broadcast and never changes the result.
+    With `round_trip`, the same task also adds what `decode` makes of them. A null or empty text
+    has no tokens. The text of a special token becomes that token. Each row gets the ids of its own
+    text, whatever its id. `broadcast_bytes` bounds the part of the word table that is broadcast
+    and never changes the result.
     """
-    key, words = tables.document_key(id_col, text_col), split_words(F.col(text_col), vocabulary)
-    occurrences = docs.select(*key, words.alias("words")).select(
-        *DOCUMENT, F.posexplode_outer("words").alias("position", "word")
+    key, text = tables.document_key(id_col, text_col), F.col(text_col).cast("string")
+    texts = docs.select(*key, text.alias("text"))
+    table = tables.store(word_table(texts, vocabulary))
+    common = tables.most_used(table, broadcast_bytes).toArrow()
+    shared = share(docs.sparkSession, _Encoder(vocabulary, common))
+
+    occurrences = map_slices(
+        texts, lambda batch: shared.value.rare_words(batch), _OCCURRENCES, "text", _TEXT_SLICE
     )
-    table = tables.store(word_table(occurrences, vocabulary).where("word IS NOT NULL"))
-    common = tables.store(tables.most_used(table, broadcast_bytes))
     rare = tables.store(
-        occurrences.join(F.broadcast(common.select("word")), "word", "left_anti")
-        .join(table, "word")
+        occurrences.join(table, "word")
+        .repartition(*DOCUMENT)
         .groupBy(DOCUMENT)
         .agg(F.collect_list(F.struct("position", "ids")).alias("words"))
     )
 
-    shared = share(docs.sparkSession, common.select("word", "ids").toArrow().combine_chunks())
-    look_up = sliced_udf(lambda words: _rows_in(shared.value, words), _IDS, limit=1 << 22)
-    assemble = sliced_udf(lambda *both: _assemble(shared.value, *both), _IDS, limit=1 << 18)
+    fields = {"token_ids": _IDS} | ({"decoded": "string"} if round_trip else {})
+    result = ", ".join(map(" ".join, fields.items()))
+    outline = sliced_udf(lambda batch: shared.value.outline(batch), "binary", _TEXT_SLICE)
+    complete = sliced_udf(lambda *both: shared.value.complete(*both, round_trip), result)
     name = tables.unused_name(docs, "draft")
     draft = F.col(name)
-    return tables.with_findings(
-        docs.withColumn(name, F.struct(*key, look_up(words).alias("rows"))),
-        rare,
-        [draft[part] for part in DOCUMENT],
-        lambda found: {"token_ids": assemble(draft["rows"], found["words"])},
-    ).drop(name)
+
+    def columns(found: Column) -> dict[str, Column]:
+        completed = complete(draft["outline"], found["words"])
+        return {field: completed[field] for field in fields}
+
+    drafts = docs.withColumn(name, F.struct(*key, outline(text).alias("outline")))
+    return tables.with_findings(drafts, rare, [draft[k] for k in DOCUMENT], columns).drop(name)
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary, *, ids_col: str = "token_ids") -> DataFrame:
-    """Replace the column of ids by `decoded`, the text that they stand for, special tokens too.
+    """Add `decoded`: the text that the ids stand for, special tokens included. Nothing is shuffled.
 
     A null or empty list gives the empty string. Null and unknown ids are skipped, and bytes that
-    form no character become U+FFFD. The pieces are broadcast, so the join keeps every row's ids
-    together and in order, and they are put together again without a shuffle.
+    form no character become U+FFFD.
     """
-    known = vocabulary.pieces()
-    if sum(map(len, known.values())) > MAX_PIECE_BYTES:
-        raise ValueError(f"the pieces of a vocabulary must fit into {MAX_PIECE_BYTES} bytes")
-    pieces = rows.sparkSession.createDataFrame(
-        pa.table({"id": pa.array(known, pa.int32()), "piece": pa.array(known.values(), pa.binary())})
-    )
-    others = rows.withColumn("decoded", F.col(ids_col).cast(_IDS))
-    others = others if ids_col == "decoded" else others.drop(ids_col)
-    carried = F.struct("*").withField("decoded", F.lit(True)).alias("row")
-    tokens = others.select(carried, "decoded").select(
-        "row", F.posexplode_outer("decoded").alias("position", "id")
-    )
-    opens_row = F.coalesce("position", F.lit(0)) == 0
-    joined = tokens.join(F.broadcast(pieces), "id", "left").select(
-        F.when(opens_row, F.col("row")).alias("row"), "piece"
-    )
-    schema = T.StructType([joined.schema["row"], T.StructField("text", T.StringType())])
-    texts = joined.mapInArrow(_join_pieces, schema)
-    return texts.select(F.col("row").withField("decoded", F.col("text")).alias("row")).select("row.*")
-
-
-def _rows_in(common: pa.Table, words: pa.ListArray) -> pa.ListArray:
-    """Each word's row in the broadcast part of the word table, or -1."""
-    rows = pc.index_in(words.flatten(), value_set=common["word"]).fill_null(-1)
-    return pa.ListArray.from_arrays(offsets(lengths(words)), rows)
-
-
-def _assemble(common: pa.Table, rows: pa.ListArray, rare: pa.ListArray) -> pa.ListArray:
-    """Put the ids of common and rare words into the order of their positions."""
-    starts, source = offsets(lengths(rows)), rows.flatten().to_numpy().copy()
-    positions, rare_ids = rare.flatten().flatten()
-    gaps = np.repeat(starts[:-1], lengths(rare)) + positions.to_numpy()
-    source[gaps] = len(common) + np.arange(len(gaps))
-    ids = pa.concat_arrays([*common["ids"].cast(rare_ids.type).chunks, rare_ids]).take(source)
-    return pa.ListArray.from_arrays(offsets(lengths(ids))[starts], ids.flatten())
-
-
-def _join_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Concatenate the pieces from each non-null `row` up to the next, across batches."""
-    rows, texts, size = [], [], 0
-
-    def finished(count: int) -> pa.RecordBatch:
-        decoded = [text.decode(errors="replace") for text in texts[:count]]
-        return pa.record_batch([pa.concat_arrays(rows)[:count], decoded], ["row", "text"])
-
-    for batch in batches:
-        opens, edges = np.flatnonzero(batch["row"].is_valid()), offsets(lengths(batch["piece"]))
-        data = memoryview(batch["piece"].buffers()[2] or b"")
-        cuts = [0, *edges[opens], edges[-1]]
-        if texts:
-            texts[-1] += data[: cuts[1]]
-        texts += (bytearray(data[start:end]) for start, end in zip(cuts[1:], cuts[2:]))
-        rows.append(batch["row"].take(opens))
-        size += edges[-1] + rows[-1].nbytes
-        if size > SLICE_SIZE and len(texts) > 1:
-            yield finished(len(texts) - 1)
-            rows, texts, size = [pa.concat_arrays(rows)[-1:]], texts[-1:], 0
-    if texts:
-        yield finished(len(texts))
+    shared = share(rows.sparkSession, vocabulary)
+    join_pieces = sliced_udf(lambda ids: shared.value.decode(ids), "string", _TOKEN_SLICE)
+    return rows.withColumn("decoded", join_pieces(F.col(ids_col).cast(_IDS)))
+
+
+class _Encoder:
+    """The vocabulary with the broadcast part of the word table, commonest word first."""
+
+    def __init__(self, vocabulary: Vocabulary, common: pa.Table):
+        common = common.sort_by([("uses", "descending")])
+        self.vocabulary = vocabulary
+        self.words, self.ids = common["word"].combine_chunks(), common["ids"].combine_chunks()
+
+    def rare_words(self, docs: pa.RecordBatch) -> list:
+        """The document, position and word of each occurrence that the broadcast part lacks."""
+        words = self.vocabulary.split(docs["text"])
+        places, starts = np.flatnonzero(self._ranks(words) < 0), words.offsets.to_numpy()
+        row = np.searchsorted(starts, places, "right") - 1
+        keys = docs.select(DOCUMENT).take(row).columns
+        return [*keys, places - starts[row], words.flatten().take(places)]
+
+    def outline(self, texts: pa.Array) -> list[bytes]:
+        """Each text as the ranks of its words: all of it that has to cross the network.
+
+        Most ranks are small, so they compress well once their bytes are ordered by significance.
+        """
+        words, compressor = self.vocabulary.split(texts), zstandard.ZstdCompressor(level=1)
+        digits = self._ranks(words).view(np.uint8).reshape(-1, 4)
+        parts = np.split(digits, words.offsets.to_numpy()[1:-1])
+        return [compressor.compress(part.T.tobytes()) for part in parts]
+
+    def complete(self, outlines: pa.Array, rare: pa.ListArray, round_trip: bool) -> pa.Array:
+        """Expand outlines to ids, with those of the rare words put in at their positions."""
+        packed, decompressor, results = as_bytes(outlines), zstandard.ZstdDecompressor(), []
+        n_words = np.array([zstandard.frame_content_size(outline) // 4 for outline in packed])
+        for part in slices(n_words, _TOKEN_SLICE):
+            digits = [np.frombuffer(decompressor.decompress(o), np.uint8) for o in packed[part]]
+            ranks = np.hstack([each.reshape(4, -1) for each in digits]).T.flatten().view(np.int32)
+            columns = {"token_ids": self._expand(ranks, offsets(n_words[part]), rare[part])}
+            if round_trip:
+                columns["decoded"] = self.vocabulary.decode(columns["token_ids"])
+            results.append(pa.record_batch(columns).to_struct_array())
+        return pa.concat_arrays(results)
+
+    def _ranks(self, words: pa.ListArray) -> np.ndarray:
+        return pc.index_in(words.flatten(), value_set=self.words).fill_null(-1).to_numpy()
+
+    def _expand(self, ranks: np.ndarray, starts: np.ndarray, rare: pa.ListArray) -> pa.ListArray:
+        positions, rare_ids = rare.flatten().flatten()
+        gaps = np.repeat(starts[:-1], lengths(rare)) + positions.to_numpy()
+        ranks[gaps] = len(self.ids) + np.arange(len(gaps))
+        ids = pa.concat_arrays([self.ids.cast(rare_ids.type), rare_ids]).take(ranks)
+        return pa.ListArray.from_arrays(ids.offsets.take(starts), ids.flatten())

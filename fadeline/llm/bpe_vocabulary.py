@@ -1,84 +1,101 @@
-"""A byte-level BPE vocabulary, read from a file of the `tokenizers` library."""
+"""A byte-level BPE vocabulary: where texts can be split, and what words and ids stand for."""
 
 import json
-import re
-from dataclasses import dataclass
+import os
+import string
 from functools import cached_property
 from pathlib import Path
 
-from tokenizers import Regex, models, pre_tokenizers
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from tokenizers import Tokenizer
 
-# The split pattern of byte-level BPE, with its commonest alternative first. L, N and S stand for
-# letters, numbers and white space.
-_WORD = " ?[{L}]+|'s|'t|'re|'ve|'m|'ll|'d| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
+from fadeline.llm.batches import as_bytes, lengths, offsets
+
+MAX_FILE_BYTES = 64 << 20
+
+_ASCII_SPACE = string.whitespace.encode()
+_ASCII_ALPHANUMERIC = (string.ascii_letters + string.digits).encode()
+_ASCII_PUNCTUATION = string.punctuation.encode()
+_WIDE_SPACES = [chr(code) for code in range(0x80, 0x3001) if chr(code).isspace()]
 
 # Vocabulary files write these bytes as themselves, and the others as U+0100 and onwards.
 _PRINTABLE = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
-_UNPRINTABLE = [byte for byte in range(256) if byte not in _PRINTABLE]
-_TO_PRINTABLE = {byte: 0x100 + number for number, byte in enumerate(_UNPRINTABLE)}
-_FROM_PRINTABLE = {code: byte for byte, code in _TO_PRINTABLE.items()}
-
-_LAST_LETTER_PLANE = 3
+_FROM_PRINTABLE = dict(enumerate((byte for byte in range(256) if byte not in _PRINTABLE), 0x100))
 
 
-@dataclass(frozen=True)
 class Vocabulary:
-    """Pieces by their printable form, their merges in order, and special tokens by their text."""
+    """A tokenizer file of the `tokenizers` library, small enough to broadcast."""
 
-    ids: dict[str, int]
-    merges: list[tuple[str, str]]
-    special: dict[str, int]
-
-    @classmethod
-    def from_file(cls, path: str | Path) -> "Vocabulary":
-        """Read a tokenizer file. Options that would change the result are refused, not ignored."""
+    def __init__(self, path: str | Path):
+        """Read the file. Options under which words are not independent are refused."""
+        if Path(path).stat().st_size > MAX_FILE_BYTES:
+            raise ValueError(f"{path} is larger than {MAX_FILE_BYTES} bytes")
         config = json.loads(Path(path).read_text(encoding="utf-8"))
         model, splitter = config["model"], config["pre_tokenizer"] or {}
         added = config["added_tokens"]
-        options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
         if (
             (model["type"], splitter.get("type")) != ("BPE", "ByteLevel")
             or splitter.get("add_prefix_space")
             or not splitter.get("use_regex", True)
             or config["normalizer"]
-            or any(model.get(option) for option in options)
+            or model.get("dropout")
             or any(token[flag] for token in added for flag in ("single_word", "lstrip", "rstrip"))
         ):
             raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
-        merges = [tuple(m.split(" ") if isinstance(m, str) else m) for m in model["merges"]]
-        return cls(model["vocab"], merges, {token["content"]: token["id"] for token in added})
-
-    def encode_word(self, word: bytes) -> list[int]:
-        """Merge the bytes of one word into pieces; a special token is one piece."""
-        if (special := self.special.get(word.decode(errors="replace"))) is not None:
-            return [special]
-        printable = word.decode("latin-1").translate(_TO_PRINTABLE)
-        return [token.id for token in self._model.tokenize(printable)]
+        self._source = json.dumps(config | {"truncation": None, "padding": None})
+
+        special = {token["id"]: token["content"].encode() for token in added}
+        pieces = {
+            number: piece.translate(_FROM_PRINTABLE).encode("latin-1", "replace")
+            for piece, number in model["vocab"].items()
+        } | special
+        self.pieces = pa.record_batch(
+            {"id": pa.array(pieces, pa.int32()), "piece": pa.array(pieces.values(), pa.binary())}
+        )
+
+        self._parts_words = np.zeros((256, 256), bool)
+        self._parts_words[:, list(_ASCII_SPACE)] = True
+        self._parts_words[list(_ASCII_SPACE)] = False
+        self._parts_words[np.ix_(list(_ASCII_ALPHANUMERIC), list(_ASCII_PUNCTUATION))] = True
+        for token in special.values():
+            self._parts_words[list(token[:-1]), list(token[1:])] = False
+        self._ends_wide_space = np.zeros((256, 256), bool)
+        for space in _WIDE_SPACES:
+            self._ends_wide_space[tuple(space.encode()[-2:])] = True
+
+    def split(self, texts: pa.Array) -> pa.ListArray:
+        """Cut texts into words that encode the same alone as in their text; null has none.
+
+        The split pattern of byte-level BPE always cuts where white space begins and where
+        punctuation follows a letter or digit, and never looks back across such a cut.
+        """
+        data = np.frombuffer(b"".join(as_bytes(texts)), np.uint8)
+        pairs = data[:-1].astype(np.uint16) << 8 | data[1:]
+        is_cut, edges = np.zeros(len(data) + 1, bool), offsets(lengths(texts))
+        is_cut[1:-1] = self._parts_words.ravel()[pairs]
+        is_cut[2:-1] &= ~self._ends_wide_space.ravel()[pairs[:-1]]
+        is_cut[edges] = True
+        cuts = np.flatnonzero(is_cut).astype(np.int32)
+        words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+        return pa.ListArray.from_arrays(np.searchsorted(cuts, edges), words)
+
+    def encode_words(self, words: pa.Array) -> pa.ListArray:
+        """The ids of each word."""
+        decoded = [word.decode(errors="replace") for word in as_bytes(words)]
+        encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
+        return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
+
+    def decode(self, ids: pa.ListArray) -> list[str]:
+        """Hash-join ids with `pieces`, and concatenate each list's pieces in their order."""
+        matches = pc.index_in(ids.flatten(), value_set=self.pieces["id"])
+        found = self.pieces["piece"].take(matches).fill_null(b"")
+        texts = pc.binary_join(pa.ListArray.from_arrays(offsets(lengths(ids)), found), b"")
+        return [text.decode(errors="replace") for text in texts.to_pylist()]
 
     @cached_property
-    def _model(self) -> models.BPE:
-        return models.BPE(self.ids, self.merges, cache_capacity=0)
-
-    def pieces(self) -> dict[int, bytes]:
-        """The bytes that each id stands for."""
-        plain = {n: piece.translate(_FROM_PRINTABLE) for piece, n in self.ids.items()}
-        pieces = {number: piece.encode("latin-1", "replace") for number, piece in plain.items()}
-        return pieces | {number: text.encode() for text, number in self.special.items()}
-
-    def special_pattern(self) -> str:
-        """A Java regular expression for the special tokens, longest first."""
-        return "|".join(map(re.escape, sorted(self.special, key=len, reverse=True)))
-
-
-def word_pattern() -> str:
-    """The split pattern as a Java regular expression that agrees with `tokenizers` everywhere."""
-    return _WORD.format(L=_category("L"), N=_category("N"), S=r"\p{IsWhite_Space}")
-
-
-def _category(name: str) -> str:
-    """A Unicode category, with those members that are newer than the JVM's character tables."""
-    codes = [code for code in range((_LAST_LETTER_PLANE + 1) << 16) if not 0xD800 <= code < 0xE000]
-    splitter = pre_tokenizers.Split(Regex(rf"\P{{{name}}}+"), "removed")
-    runs = (run for run, _ in splitter.pre_tokenize_str("".join(map(chr, codes))))
-    members = "".join(rf"\x{{{ord(run[0]):x}}}-\x{{{ord(run[-1]):x}}}" for run in runs)
-    return rf"\p{{{name}}}[\p{{Cn}}&&[{members}]]"
+    def _tokenizer(self) -> Tokenizer:
+        # A task has one core, so the library must not start a thread for each of the machine's.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        return Tokenizer.from_str(self._source)

@@ -98,30 +98,26 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
-def token_round_trips(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+def token_round_trips(
+    spark: SparkSession, data_dir: str, tokenizer: str | None = None
+) -> DataFrame:
     """Encode every document and decode it again; report the count and both digests."""
-    return encode_and_decode(read_table(spark, data_dir, "documents"), tokenizer)
+    return encode_and_decode(read_table(spark, data_dir, "documents"), tokenizer).drop("token_ids")
 
 
-def encode_and_decode(
-    docs: DataFrame, tokenizer: str | None = None, keep_ids: bool = False
-) -> DataFrame:
-    """`token_round_trips` of any documents, on request with the `token_ids` themselves."""
-    vocabulary = load_vocabulary(tokenizer)
-    encoded = bpe.encode(docs.select("doc_id", "text"), vocabulary).select(
+def encode_and_decode(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
+    """The `token_ids` of documents, their count, and the digests of them and of their decoding.
+
+    The tokenizer file defaults to the byte-level one in the folder that TOKENIZER_DIR names.
+    """
+    vocabulary = Vocabulary(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    return bpe.encode(docs, vocabulary, round_trip=True).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        _sha256(F.array_join(F.col("token_ids").cast("array<string>"), ",")).alias("ids_sha256"),
-        *(["token_ids"] if keep_ids else []),
-        F.col("token_ids").alias("ids"),
+        _sha256(F.btrim(F.to_json("token_ids"), F.lit("[]"))).alias("ids_sha256"),
+        _sha256(F.col("decoded")).alias("decoded_sha256"),
+        "token_ids",
     )
-    decoded = bpe.decode(encoded, vocabulary, ids_col="ids")
-    return decoded.withColumn("decoded_sha256", _sha256(F.col("decoded"))).drop("decoded")
-
-
-def load_vocabulary(tokenizer: str | None = None) -> Vocabulary:
-    """Read a tokenizer file, by default the byte-level one in the folder TOKENIZER_DIR."""
-    return Vocabulary.from_file(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

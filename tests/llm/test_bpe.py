@@ -29,7 +29,7 @@ ODD = [
 
 @pytest.fixture(scope="module")
 def vocabulary():
-    return Vocabulary.from_file(FILE)
+    return Vocabulary(FILE)
 
 
 @pytest.fixture(scope="module")
@@ -41,7 +41,7 @@ def library():
 def test_ids_are_the_librarys_however_the_table_is_split(spark, vocabulary, library, broadcast_bytes):
     dice = random.Random(7)
     texts = [*ODD, *(prose(dice, 200, 300) for _ in range(40))]
-    texts += ["".join(dice.choices("ab 1'st\n\xa0é!", k=60)) for _ in range(100)]
+    texts += ["".join(dice.choices("ab  1'st\n\xa0\u2003é!", k=60)) for _ in range(400)]
     rows = [*enumerate(texts), (3, ODD[3]), (3, "another text"), (None, "nameless")]
     with as_if_large(spark):
         docs = with_clashes(documents(spark, rows))
@@ -69,13 +69,13 @@ def test_any_ids_decode_as_in_the_library_without_a_shuffle(spark, vocabulary, l
         found = [row.decoded for row in result.collect()]
     expected = [library.decode(ids, skip_special_tokens=False) for ids in (*lists, lists[0])]
     assert found == [*expected, "", "", "ab"]
-    assert "BroadcastHashJoin" in plan_of(result) and "hashpartitioning" not in plan_of(result)
+    assert "Exchange" not in plan_of(result)
     assert_extras_kept(result, replaced=("token_ids", "decoded"))
 
 
 def test_other_kinds_of_tokenizer_are_refused():
     with pytest.raises(ValueError, match="byte-level"):
-        Vocabulary.from_file(FOLDER / "word_bpe_49k.json")
+        Vocabulary(FOLDER / "word_bpe_49k.json")
 
 
 def test_empty_table(spark, vocabulary):
