@@ -14,6 +14,9 @@ from pyspark.sql.types import DataType
 
 SLICE_SIZE = 1 << 20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4_000_000
+
 
 def lengths(values: pa.Array) -> np.ndarray:
     """The bytes of each string or the elements of each list; 0 for null."""
@@ -58,6 +61,7 @@ def sliced_udf(compute: Callable, result: str, limit: int = SLICE_SIZE) -> Calla
 
     `compute` takes Arrow arrays and returns one value per row, of the DDL type `result`.
     """
+    _bound_batches(SparkSession.active())
     spark_type = DataType.fromDDL(result)
     arrow_type = to_arrow_type(spark_type)
 
@@ -66,6 +70,7 @@ def sliced_udf(compute: Callable, result: str, limit: int = SLICE_SIZE) -> Calla
             columns = batch if isinstance(batch, tuple) else (batch,)
             for part in slices(lengths(columns[0]), limit):
                 yield pa.array(compute(*(column[part] for column in columns)), arrow_type)
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(run, spark_type)
 
@@ -77,12 +82,14 @@ def map_slices(
 
     `compute` takes a record batch and returns the columns of the DDL schema `result`.
     """
+    _bound_batches(rows.sparkSession)
     schema = arrow_schema(result)
 
     def run(batches):
         for batch in batches:
             for part in slices(lengths(batch[by]), limit):
                 yield pa.record_batch(list(compute(batch[part])), schema=schema)
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, result)
 
@@ -100,6 +107,15 @@ def share(spark: SparkSession, value: object) -> Broadcast:
     return spark.sparkContext.broadcast(_WithCode(value))
 
 
+def _bound_batches(spark: SparkSession) -> None:
+    """Make Spark send small batches, unless the session has chosen a size.
+
+    The default of 64 MB is held several times over outside the heap, on both sides of the pipe.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 class _WithCode:
     def __init__(self, value: object):
         self.value = value
