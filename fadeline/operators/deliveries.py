@@ -3,28 +3,25 @@
 Cut points travel as text, so that no time zone of the session or of Python can shift a timestamp.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
 def split_by_arrival(rows: DataFrame, arrival: str, count: int) -> list[DataFrame]:
     """Cut `rows` into `count` parts of similar size, ascending by a non-null `arrival` column.
 
-    Every row lands in exactly one part, and rows that arrive together in the same.
+    Every row lands in exactly one part, and rows that arrive together in the same. The parts are
+    plain ranges, which a Parquet scan can use to skip row groups.
     """
     if count < 2:
         return [rows]
     shares = [part / count for part in range(1, count)]
-    cuts = rows.agg(F.percentile_approx(arrival, shares, 100).cast("array<string>")).first()[0]
-    passed = [_is_after(rows, arrival, cut).cast("int") for cut in cuts or []]
-    return [rows.where(sum(passed, F.lit(0)) == part) for part in range(count)]
-
-
-def still_to_deliver(rows: DataFrame, arrival: str, delivered: DataFrame) -> DataFrame:
-    """The rows that arrive after all of those already `delivered`."""
-    cut = delivered.agg(F.max(arrival).cast("string")).first()[0]
-    return rows if cut is None else rows.where(_is_after(rows, arrival, cut))
-
-
-def _is_after(rows: DataFrame, arrival: str, cut: str) -> Column:
-    return F.col(arrival) > F.lit(cut).cast(rows.schema[arrival].dataType)
+    quantiles = F.percentile_approx(arrival, shares, 50 * count)
+    cuts = rows.agg(quantiles.cast("array<string>")).first()[0]
+    if not cuts:
+        return [rows]
+    value, kind = F.col(arrival), rows.schema[arrival].dataType
+    bounds = [F.lit(cut).cast(kind) for cut in cuts]
+    after = [F.lit(True), *(value > bound for bound in bounds)]
+    up_to = [*(value <= bound for bound in bounds), F.lit(True)]
+    return [rows.where(lower & upper) for lower, upper in zip(after, up_to)]

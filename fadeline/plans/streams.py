@@ -1,6 +1,7 @@
 """Jobs that stream a stored table through a streaming job and return the table it maintains.
 
-The rows arrive in several `deliveries`, and the stream is stopped and resumed between them.
+The rows arrive in several `deliveries`, and the stream is stopped and resumed between them. Run
+again with the same `output`, a job adds the rows or files that are new, wherever they belong.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -77,6 +77,8 @@ class CycleCapacity(StreamJob):
     takes its place before the cycle is integrated again.
     """
 
+    row_key = tuple(live.MESSAGE)
+
     @property
     def table(self) -> UpsertTable:
         key = {"channel_id": "bigint", "cycle_number": "int"}
@@ -133,6 +135,8 @@ class ChannelState(StreamJob):
     state is one row per channel.
     """
 
+    row_key = tuple(live.MESSAGE)
+
     @property
     def table(self) -> UpsertTable:
         columns = {

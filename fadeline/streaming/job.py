@@ -1,13 +1,15 @@
 """What all streaming jobs share: an output folder, a checkpoint and a way to start them."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from fadeline import session
-from fadeline.operators.deliveries import split_by_arrival, still_to_deliver
+from fadeline.operators.deliveries import split_by_arrival
 from fadeline.sinks.stream_tables import AppendTable, UpsertTable
 
 # These apply unless the session has chosen otherwise.
@@ -23,6 +25,9 @@ STATE_SETTINGS = {
 class StreamJob(ABC):
     """Maintains `<output>/table` from a stream, and resumes from `<output>/checkpoint`."""
 
+    # The columns that identify an input row.
+    row_key: ClassVar[Sequence[str]]
+
     spark: SparkSession
     output: str
 
@@ -35,6 +40,10 @@ class StreamJob(ABC):
     def changes(self, stream: DataFrame) -> DataFrame:
         """The streaming plan, which yields the rows that each micro-batch adds or changes."""
 
+    def needed(self, rows: DataFrame) -> DataFrame:
+        """The rows and columns of the input that the job uses; nothing else is landed."""
+        return rows
+
     def commit(self, changed: DataFrame, batch_id: int) -> None:
         """Bring the table up to date with one micro-batch."""
         self.table.write_batch(changed, batch_id)
@@ -56,6 +65,7 @@ class StreamJob(ABC):
 
     def deliver(self, rows: DataFrame) -> None:
         """Land rows in `<output>/landing`, and stream that folder until they are processed."""
+        rows = self.needed(rows)
         landing = self._landing(rows)
         landing.write_batch(rows, max(landing.batch_ids(), default=-1) + 1)
         self.start(landing.read_stream()).awaitTermination()
@@ -63,12 +73,14 @@ class StreamJob(ABC):
     def backfill(self, history: DataFrame, arrival: str, deliveries: int) -> DataFrame:
         """Deliver stored rows in order of `arrival`, and return the job's table.
 
-        Each delivery is processed by a run of its own, which resumes from the checkpoint. A
-        backfill that was stopped can be called again with the same history.
+        Each delivery is processed by a run of its own, which resumes from the checkpoint. Called
+        again, after a stop or on a history that has grown anywhere, it delivers exactly the rows
+        whose `row_key` has not landed yet.
         """
+        history = self.needed(history)
         landing = self._landing(history)
         if landing.batch_ids():
-            history = still_to_deliver(history, arrival, landing.read())
+            history = history.join(landing.read(), list(self.row_key), "anti")
         for delivery in split_by_arrival(history, arrival, deliveries):
             self.deliver(delivery)
         return self.table.read()

@@ -21,6 +21,8 @@ class OncePerMessageJob(StreamJob):
             receipt. Without a bound any order is safe, but every message is remembered.
     """
 
+    row_key = tuple(MESSAGE)
+
     reordering: str | None = None
 
     def first_deliveries(self, messages: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fadeline import workspace
-from fadeline.analytics.curves import capacity_fade
+from fadeline.analytics.curves import capacity_fade, discharge_samples
 from fadeline.conversion.publish import UPLOAD_KEY, rejected_files
 from fadeline.datasets import fleet
 from fadeline.schema import CYCLE, SAMPLE_COLUMNS
@@ -21,6 +21,8 @@ from fadeline.streaming.job import StreamJob
 class InboxConversion(StreamJob):
     """Converts uploads as they land; rejected ones go to `<output>/quarantine` with a reason."""
 
+    row_key = tuple(UPLOAD_KEY)
+
     layouts: Collection[str] = ("control", "status")
 
     @property
@@ -46,6 +48,8 @@ class InboxConversion(StreamJob):
 class CapacityFade(StreamJob):
     """Keeps each cycle's discharge capacity current as unified samples arrive in any order."""
 
+    row_key = ("cell_id", "sample_idx")
+
     @property
     def table(self) -> UpsertTable:
         columns = {
@@ -57,6 +61,9 @@ class CapacityFade(StreamJob):
         }
         return UpsertTable(self.spark, f"{self.output}/table", columns, CYCLE)
 
+    def needed(self, rows: DataFrame) -> DataFrame:
+        return discharge_samples(rows).select(*CYCLE, "sample_idx", "charge_stage", "capacity")
+
     def changes(self, stream: DataFrame) -> DataFrame:
         extra = {"n_discharge": F.count("*"), "last_idx": F.max("sample_idx")}
         return capacity_fade(stream, extra=extra)

@@ -122,6 +122,8 @@ class ControlVerdicts(StreamJob):
         lines_per_block: Bounds one entry of the state. It must not change between restarts.
     """
 
+    row_key = ("file_id", "line_no")
+
     files: DataFrame
     lines_per_block: int = 512
 
@@ -134,6 +136,9 @@ class ControlVerdicts(StreamJob):
         """The measured pieces of all blocks so far."""
         return UpsertTable(self.spark, f"{self.output}/pieces", PIECE_COLUMNS, list(PIECE_KEY))
 
+    def needed(self, rows: DataFrame) -> DataFrame:
+        return rows.drop("ecell_v", "current_ma")
+
     def changes(self, stream: DataFrame) -> DataFrame:
         activity = stages.set_point_activity()
         line = F.struct(

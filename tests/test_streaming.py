@@ -9,12 +9,13 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fadeline.plans import sql
+from fadeline.plans import sql, streams
 from fadeline.sinks.stream_tables import UpsertTable
 from fadeline.sources.tables import Tables
 from fadeline.streaming import feed, samples, sessions, verdicts
 from fadeline.streaming.job import StreamJob
 from tests.awkward_tables import AwkwardTables
+from tests.cell_files import pickle_file
 from tests.support import assert_same_rows, frame, run_sql, table, tuples, write_tables
 
 
@@ -100,6 +101,31 @@ def messages(*seconds: int | None) -> DataFrame:
     return table("live_feed", [(1, at or 0, moment) for at, moment in zip(seconds, moments)])
 
 
+def test_a_rerun_takes_in_a_new_cell_and_a_late_low_numbered_sample(spark, tmp_path):
+    schema = "cell_id long, sample_idx long, cycle_number int, charge_stage int, capacity double"
+    job, rows = samples.CapacityFade(spark, str(tmp_path)), [(1, 900, 1, 3, 1.0)]
+    job.backfill(frame(schema, rows), "sample_idx", 1)
+    grown = frame(schema, [*rows, (1, 5, 1, 3, 2.0), (2, 0, 1, 3, 3.0)])
+    assert tuples(job.backfill(grown, "sample_idx", 1)) == [(1, 1, 2, 900, 2.0), (2, 1, 1, 0, 3.0)]
+
+
+def test_a_rerun_takes_in_a_message_with_a_tied_receipt(spark, tmp_path):
+    job, moment = feed.SampleLanding(spark, str(tmp_path)), datetime(2024, 1, 1)
+    for count in (1, 2):
+        history = table("live_feed", [(1, n, moment, moment) for n in range(count)])
+        assert job.backfill(history, "received_at", 1).count() == count
+
+
+def test_a_rerun_converts_the_new_files_of_a_folder(spark, tmp_path):
+    data = pickle_file([(1, [("discharge", time, 3.0, -500.0, 1.0) for time in (0.0, 1.0)])])
+    (tmp_path / "inbox").mkdir()
+    for numbers in (range(10), range(10, 20)):
+        for number in numbers:
+            (tmp_path / f"inbox/{number}.pkl").write_bytes(data)
+        cycles = streams.stream_convert_inbox(spark, f"{tmp_path}/inbox", f"{tmp_path}/out", 1)
+        assert tuples(cycles, "n_samples") == [(2,)] * numbers.stop
+
+
 def test_a_late_message_merges_two_sessions(spark, tmp_path):
     job = sessions.ActivitySessions(spark, str(tmp_path))
     job.deliver(messages(1, 600, 1200, 5000))
