@@ -36,13 +36,34 @@ def stitch_chains(samples: DataFrame, catalogue: DataFrame) -> DataFrame:
 def stitched_fade(samples: DataFrame, catalogue: DataFrame) -> DataFrame:
     """The degradation curve of each physical cell, across all records of its interrupted test.
 
-    `age_cycles` continues the cycle numbering from record to record. Records on a loop have no
-    origin and are left out.
+    `age_cycles` continues the cycle numbering from record to record. Where two records continue
+    the same one, only the path that gets furthest is `on_main_path`, so its ages never repeat.
+    Records that lie on a loop or are not catalogued have neither root nor age.
     """
-    chains = stitch_chains(samples, catalogue).where("root_cell_id IS NOT NULL")
+    chains = _with_main_path(stitch_chains(samples, catalogue), catalogue)
     age = (F.col("cycle_offset") + F.col("cycle_number")).alias("age_cycles")
-    fade = look_up(capacity_fade(samples), chains)
-    return fade.select("root_cell_id", "cell_id", "cycle_number", age, "capacity")
+    fade = look_up(capacity_fade(samples), chains, "left").fillna({"on_main_path": False})
+    return fade.select("root_cell_id", "cell_id", "cycle_number", age, "capacity", "on_main_path")
+
+
+def _with_main_path(chains: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Mark the record that gets furthest from each root, on a tie the higher id, and its ancestors.
+
+    Marks are passed to pointers whose reach doubles in each pass.
+    """
+    rooted = chains.where("root_cell_id IS NOT NULL")
+    furthest = F.max(F.struct("last_cycle", "cell_id"))["cell_id"].alias("cell_id")
+    marked = rooted.groupBy("root_cell_id").agg(furthest).select("cell_id")
+    pointers = catalogue.join(rooted.where("depth > 0"), "cell_id", "semi")
+    pointers = pointers.selectExpr("cell_id", "continues_cell_id AS ancestor")
+    for _ in range((rooted.agg(F.max("depth")).first()[0] or 0).bit_length()):
+        reached = pointers.join(marked, "cell_id", "semi").select("ancestor")
+        marked = workspace.materialize(marked.union(reached))
+        onwards = pointers.toDF("ancestor", "beyond")
+        pointers = pointers.join(onwards, "ancestor").selectExpr("cell_id", "beyond AS ancestor")
+        pointers = workspace.materialize(pointers)
+    flagged = chains.join(marked.withColumn("on_main_path", F.lit(True)), "cell_id", "left")
+    return workspace.materialize_table(flagged)
 
 
 def _first_links(samples: DataFrame, catalogue: DataFrame) -> DataFrame:

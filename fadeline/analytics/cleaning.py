@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fadeline.analytics.chains import stitch_chains
 from fadeline.analytics.degradation import smoothed_capacity
 from fadeline.analytics.health import END_OF_LIFE_SOH
 from fadeline.functions.numbers import ratio_if_positive
@@ -58,27 +59,39 @@ def exclusion_candidates(
 ) -> DataFrame:
     """The cells that would distort a lifetime study, each with the first reason that applies.
 
-    A record is `continued` if it only goes on with another, `unmeasured` without a known health,
-    `noisy` if too many of its capacities are outliers, and `unfinished` if its smoothed capacity
-    never reached end of life.
+    A record is `continued` if it only goes on with another. Any other is judged together with all
+    records that continue it: `unmeasured` without a known health, `noisy` if too many capacities
+    are outliers, and `unfinished` if the smoothed capacity never reached end of life.
     """
-    curves = (
+    records = (
         smoothed_capacity(samples)
         .groupBy(*CELL)
         .agg(
             F.min("smoothed").alias("lowest"),
-            (F.count_if("outlier") / F.count("*")).alias("outlier_share"),
+            F.count_if("outlier").alias("n_outliers"),
+            F.count("*").alias("n_cycles"),
+        )
+    )
+    chained = stitch_chains(samples, catalogue).select(
+        *CELL, "root_cell_id", F.coalesce("root_cell_id", "cell_id").alias("chain")
+    )
+    physical_cells = (
+        chained.join(catalogue, list(CELL))
+        .join(records, list(CELL))
+        .groupBy("chain")
+        .agg(
+            F.min(ratio_if_positive(F.col("lowest"), F.col("nominal_ah"))).alias("lowest_soh"),
+            (F.sum("n_outliers") / F.sum("n_cycles")).alias("outlier_share"),
         )
     )
-    lowest_soh = ratio_if_positive(F.col("lowest"), F.col("nominal_ah"))
     reason = (
-        F.when(F.col("continues_cell_id").isNotNull(), "continued")
-        .when(lowest_soh.isNull(), "unmeasured")
+        F.when(~F.equal_null("root_cell_id", "cell_id"), "continued")
+        .when(F.isnull("lowest_soh"), "unmeasured")
         .when(F.col("outlier_share") > max_outlier_share, "noisy")
-        .when(lowest_soh > END_OF_LIFE_SOH, "unfinished")
+        .when(F.col("lowest_soh") > END_OF_LIFE_SOH, "unfinished")
     )
     return (
-        catalogue.join(curves, list(CELL), "left")
-        .select(*CELL, reason.alias("reason"), lowest_soh.alias("lowest_soh"), "outlier_share")
+        chained.join(physical_cells, "chain", "left")
+        .select(*CELL, reason.alias("reason"), "lowest_soh", "outlier_share")
         .where("reason IS NOT NULL")
     )

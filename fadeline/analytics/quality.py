@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from fadeline.analytics.curves import discharge_samples
 from fadeline.functions.clocks import SECONDS_PER_HOUR
 from fadeline.functions.numbers import present
-from fadeline.functions.numbers import present
 from fadeline.operators import capacity, gates, stages, timebase
 from fadeline.operators.lookups import look_up
 from fadeline.operators.windows import cycle_order

@@ -18,7 +18,8 @@ def capacity_fade(spark: SparkSession, data_dir: str) -> DataFrame:
 def stitched_capacity_fade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute each physical cell's degradation curve across the interruptions of its test.
 
-    `root_cell_id` names the physical cell and `age_cycles` counts on from record to record.
+    `root_cell_id` names the physical cell and `age_cycles` counts on from record to record. Every
+    cycle is returned; those `on_main_path` form one curve for each physical cell.
     """
     tables = Tables(spark, data_dir)
     return chains.stitched_fade(tables.samples(), tables.catalogue())

@@ -114,7 +114,7 @@ def suggest_cell_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive the list of cells to leave out of lifetime studies from the data, with reasons.
 
     A cell is listed if it only continues another, has no known health, has many outlying
-    capacities, or never faded to end of life.
+    capacities, or never faded to end of life. An interrupted test is judged over all its records.
     """
     tables = Tables(spark, data_dir)
     return cleaning.exclusion_candidates(tables.samples(), tables.catalogue())
