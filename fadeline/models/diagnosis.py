@@ -63,5 +63,5 @@ def estimate_health(samples: DataFrame, catalogue: DataFrame) -> DataFrame:
         .select(*CYCLE, "soh", "holdout", "chemistry", *features)
     )
     model = regression.fit(examples, features, clip(F.col("soh"), 0.0, 1.5))
-    estimate = model.prediction().alias("predicted_soh")
-    return examples.where("holdout").select(*CYCLE, "soh", estimate)
+    estimate = F.col("prediction").alias("predicted_soh")
+    return model.predict(examples.where("holdout")).select(*CYCLE, "soh", estimate)

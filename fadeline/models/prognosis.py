@@ -75,8 +75,8 @@ def forecast_health(samples: DataFrame, catalogue: DataFrame, horizon: int = 10)
     reach = STEEPEST_FADE * horizon
     change = clip(F.col("future_soh") - F.col("level"), -reach, reach)
     model = regression.fit(examples, [*features, *CONDITIONS], change)
-    forecast = (F.col("level") + model.prediction()).alias("predicted_soh")
-    return examples.where("holdout").select(*CYCLE, "soh", "future_soh", forecast)
+    forecast = (F.col("level") + F.col("prediction")).alias("predicted_soh")
+    return model.predict(examples.where("holdout")).select(*CYCLE, "soh", "future_soh", forecast)
 
 
 def predict_remaining_life(samples: DataFrame, catalogue: DataFrame) -> DataFrame:
@@ -96,8 +96,8 @@ def predict_remaining_life(samples: DataFrame, catalogue: DataFrame) -> DataFram
 
     features = ["level", "trust", "log_margin", "log_steady_fade", "log_recent_fade", "log_age"]
     model = regression.fit(examples, [*features, *CONDITIONS], F.log(remaining))
-    predicted = F.exp(model.prediction()).alias("predicted_remaining")
-    return examples.where("holdout").select(*CYCLE, remaining, predicted)
+    predicted = F.exp(F.col("prediction")).alias("predicted_remaining")
+    return model.predict(examples.where("holdout")).select(*CYCLE, remaining, predicted)
 
 
 def predict_cycle_life(samples: DataFrame, catalogue: DataFrame, early: int = 10) -> DataFrame:
@@ -116,8 +116,8 @@ def predict_cycle_life(samples: DataFrame, catalogue: DataFrame, early: int = 10
     examples = workspace.materialize(described)
 
     model = regression.fit(examples, [*features, *CONDITIONS], F.log(life))
-    predicted = F.exp(model.prediction()).alias("predicted_life")
-    return examples.where("holdout").select(*CELL, life, predicted)
+    predicted = F.exp(F.col("prediction")).alias("predicted_life")
+    return model.predict(examples.where("holdout")).select(*CELL, life, predicted)
 
 
 def _health(samples: DataFrame, catalogue: DataFrame) -> DataFrame:

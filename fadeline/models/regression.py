@@ -1,7 +1,7 @@
 """Ridge regression that copes with missing features and stray targets."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.ml.functions import array_to_vector
@@ -9,12 +9,15 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fadeline import workspace
 from fadeline.functions.numbers import present
+from fadeline.operators.lookups import look_up
 
 # Features are limited to this many standard deviations, so that no glitch is extrapolated.
 LIMIT = 4
 
-# The most frequent chemistries get a term of their own; rarer ones share the intercept.
+# Every chemistry has an effect of its own. So many are solved together with the features; the
+# rarer ones get theirs from the errors that remain, in a table of any length.
 CHEMISTRY_TERMS = 32
 
 
@@ -49,16 +52,21 @@ class Encoding:
 
 @dataclass(frozen=True)
 class LinearModel:
-    """A fitted model: a few dozen numbers that score any table with the same feature columns."""
+    """A fitted model: it scores any table with the same feature columns."""
 
     encoding: Encoding
     intercept: float | None
     weights: Sequence[float] = ()
+    rare_effects: DataFrame | None = None
 
-    def prediction(self) -> Column:
-        """The estimate, which is null only if there was nothing to train on."""
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Add the `prediction`, which is null only if there was nothing to train on."""
         products = [term * weight for term, weight in zip(self.encoding.terms(), self.weights)]
-        return sum(products, F.lit(self.intercept).cast("double"))
+        estimate = sum(products, F.lit(self.intercept).cast("double"))
+        if self.rare_effects is None:
+            return rows.withColumn("prediction", estimate)
+        rows = look_up(rows, self.rare_effects, "left", "chemistry", "cell_id")
+        return rows.withColumn("prediction", estimate + F.zeroifnull("effect")).drop("effect")
 
 
 def fit(examples: DataFrame, features: Sequence[str], target: Column) -> LinearModel:
@@ -82,7 +90,13 @@ def fit(examples: DataFrame, features: Sequence[str], target: Column) -> LinearM
     weighted = ridge.fit(encoded).transform(encoded)
     weighted = weighted.select("label", "features", (1 / F.greatest(error, F.lit(0.1))).alias("w"))
     refit = ridge.setWeightCol("w").fit(weighted)
-    return LinearModel(encoding, refit.intercept, refit.coefficients.toArray().tolist())
+    model = LinearModel(encoding, refit.intercept, refit.coefficients.toArray().tolist())
+    if len(encoding.chemistries) < CHEMISTRY_TERMS:
+        return model
+    rare = model.predict(training.where(~F.col("chemistry").isin(*encoding.chemistries)))
+    effect = F.expr("sum(label - prediction) / (count(*) + 1)")
+    effects = rare.groupBy("chemistry").agg(effect.alias("effect"))
+    return replace(model, rare_effects=workspace.materialize_table(effects))
 
 
 def _measure(rows: DataFrame, names: Sequence[str]) -> list[Scale]:

@@ -6,11 +6,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Starting centres are the best of several tries on a sample of this size.
-_SEED_SAMPLE = 4_096
-_SEED_TRIES = 16
-_SEED_STEPS = 30
-
+_SEED_TRIES = 8
 _MAX_PASSES = 200
 
 
@@ -23,18 +19,18 @@ def cluster(
     passes run over all rows, which should be materialised, until no more than the share
     `tolerance` of them is nearer to another cluster's mean.
     """
-    distinct = rows.select(*features).distinct().orderBy(F.xxhash64(F.lit(seed), *features))
-    sample = np.array(distinct.take(_SEED_SAMPLE))
-    if not sample.size:
+    if rows.isEmpty():
         return rows.withColumns({"cluster_no": F.lit(0), "distance": F.lit(0.0)})
 
-    centres = _seed_centres(sample, min(k, len(sample)), np.random.default_rng(seed))
+    centres = _seed_centres(rows, features, k, seed)
     means, complete, _ = _lloyd_pass(rows, features, centres, centres)
     for _ in range(_MAX_PASSES):
         next_means, next_complete, moved = _lloyd_pass(rows, features, means, centres)
         if complete and moved <= tolerance:
             break
         centres, means, complete = means, next_means, next_complete
+    else:
+        raise RuntimeError(f"the clusters have not settled after {_MAX_PASSES} passes")
 
     to_means = _squared_distances(features, means)
     return rows.withColumn("cluster_no", _nearest(features, centres)).withColumn(
@@ -81,20 +77,25 @@ def _nearest(features: Sequence[str], centres: np.ndarray) -> Column:
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
-def _seed_centres(sample: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    def squared(centres: np.ndarray) -> np.ndarray:
-        return ((sample[:, None] - centres) ** 2).sum(axis=2)
+def _seed_centres(rows: DataFrame, features: Sequence[str], k: int, seed: int) -> np.ndarray:
+    """The best of several k-means++ draws over all rows; one pass adds a centre to every try.
 
-    def one_try() -> np.ndarray:
-        centres = sample[random.choice(len(sample), 1)]
-        while len(centres) < k:
-            odds = squared(centres).min(axis=1)
-            centres = np.vstack([centres, sample[random.choice(len(sample), p=odds / odds.sum())]])
-        for _ in range(_SEED_STEPS):
-            nearest = squared(centres).argmin(axis=1)
-            for number in np.unique(nearest):
-                centres[number] = sample[nearest == number].mean(axis=0)
-        return centres
+    A row's waiting time is exponential, from its hash, at the rate of its squared distance to the
+    centres so far. The first to arrive is thus drawn in proportion to that distance.
+    """
 
-    tries = [one_try() for _ in range(_SEED_TRIES)]
-    return min(tries, key=lambda centres: squared(centres).min(axis=1).sum())
+    def spread(centres: list) -> Column:
+        return F.array_min(_squared_distances(features, np.array(centres))) if centres else F.lit(1)
+
+    def draw(number: int, centres: list) -> Column:
+        bits = F.xxhash64(F.lit([seed, number, len(centres)]), *features)
+        wait = -F.log((F.shiftrightunsigned(bits, 11) + 1) / 2.0**53)
+        return F.min_by(F.array(*features), F.try_divide(wait, spread(centres)))
+
+    tries: list[list] = [[] for _ in range(_SEED_TRIES)]
+    for _ in range(k):
+        drawn = rows.agg(*(draw(number, centres) for number, centres in enumerate(tries))).first()
+        tries = [centres + [point] if point else centres for centres, point in zip(tries, drawn)]
+    # Rounding keeps the order of summation from deciding between equally good tries.
+    costs = rows.agg(*(F.sum(spread(centres)).cast("float") for centres in tries)).first()
+    return np.array(tries[int(np.argmin(costs))])

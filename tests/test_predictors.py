@@ -83,8 +83,16 @@ def test_what_a_held_out_cell_hides_changes_no_prediction(spark, data_root, pred
 )
 def test_a_model_predicts_from_however_little_it_has_seen(targets, expected):
     rows = [(n, False, None, float(n), target) for n, target in enumerate(targets)]
-    schema = "n int, holdout boolean, chemistry string, x double, y double"
+    schema = "cell_id int, holdout boolean, chemistry string, x double, y double"
     examples = frame(schema, [*rows, (2, True, "unseen", None, 100.0)])
     model = regression.fit(examples, ["x"], F.col("y"))
-    predicted = values_of(examples.withColumn("p", model.prediction()), "p", order="n")
+    predicted = values_of(model.predict(examples), "prediction", order="cell_id")
     assert predicted[-1] == pytest.approx(expected)
+
+
+def test_every_chemistry_gets_an_effect_however_many_there_are():
+    rows = [(n, False, f"kind {n % 40:02}", float(n % 7), 10.0 * (n % 40)) for n in range(1200)]
+    examples = frame("cell_id int, holdout boolean, chemistry string, x double, y double", rows)
+    predicted = regression.fit(examples, ["x"], F.col("y")).predict(examples).toPandas()
+    effects = predicted.groupby("chemistry").prediction.mean()
+    assert list(effects.diff()[33:]) == pytest.approx([10] * 7, abs=1)
