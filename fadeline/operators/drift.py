@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from fadeline import workspace
 from fadeline.operators import scans
+from fadeline.operators.sets import union_all
 from fadeline.operators.windows import earlier, so_far
 
 CYCLES_PER_BLOCK = 16_384
@@ -60,18 +61,27 @@ def trace_drift(
     numbers = capacities if all_cycles is None else all_cycles
     lowest, highest = numbers.selectExpr("min(cycle_number)", "max(cycle_number)").first()
     if lowest is not None and lowest // block_size != highest // block_size:
-        trace = _settle(workspace.materialize(trace), cell, limits)
+        trace = _settle(workspace.materialize_table(trace), cell, limits)
     return trace.select(*capacities.columns, *_ADDED.names)
 
 
 def _settle(trace: DataFrame, cell: str, limits: DriftLimits) -> DataFrame:
-    """Judge wrongly opened blocks again. Each pass settles at least one more block of each cell."""
+    """Judge wrongly opened blocks again. Each pass settles at least one more block of each cell.
+
+    A pass rewrites only those blocks, and finds the next ones from one summary row per block.
+    """
     block = [cell, scans.BLOCK]
-    while not (corrections := _wrong_openings(trace, cell)).isEmpty():
-        corrected = trace.drop(*_ADDED.names).join(corrections, block)
-        settled = trace.join(corrections, block, "anti")
-        trace = workspace.materialize(settled.unionByName(_judge_blocks(corrected, block, limits)))
-    return trace
+    passes = [trace.withColumn("pass_no", F.lit(0))]
+    summaries = workspace.materialize_table(_summaries(passes[0], cell))
+    while not (corrections := _wrong_openings(summaries, cell)).isEmpty():
+        corrected = _judge_blocks(trace.drop(*_ADDED.names).join(corrections, block), block, limits)
+        stored = workspace.materialize_table(corrected)
+        passes.append(stored.withColumn("pass_no", F.lit(len(passes))))
+        settled = summaries.join(corrections, block, "anti")
+        summaries = workspace.materialize_table(settled.unionByName(_summaries(passes[-1], cell)))
+    if len(passes) == 1:
+        return trace
+    return union_all(passes).join(summaries, [*block, "pass_no"], "semi")
 
 
 def _judge_blocks(cycles: DataFrame, block: list[str], limits: DriftLimits) -> DataFrame:
@@ -97,9 +107,8 @@ def _judge_blocks(cycles: DataFrame, block: list[str], limits: DriftLimits) -> D
     return ordered.mapInArrow(judge, schema)
 
 
-def _wrong_openings(trace: DataFrame, cell: str) -> DataFrame:
-    """The blocks that did not start where the earlier ones left off, and where that is."""
-    along_cell = Window.partitionBy(cell).orderBy(scans.BLOCK)
+def _summaries(trace: DataFrame, cell: str) -> DataFrame:
+    """For each block, the state from which it was judged and the state that it leaves."""
     summaries = (
         "count(*) AS n",
         "min_by(capacity, cycle_number) AS first_capacity",
@@ -108,6 +117,12 @@ def _wrong_openings(trace: DataFrame, cell: str) -> DataFrame:
         "max_by(capacity, if(accepted, cycle_number, null)) AS left_anchor",
         "max_by(if(accepted, 1, k + 1), cycle_number) AS left_k",
     )
+    return trace.groupBy(cell, scans.BLOCK, "pass_no").agg(*map(F.expr, summaries))
+
+
+def _wrong_openings(summaries: DataFrame, cell: str) -> DataFrame:
+    """The blocks that did not start where the earlier ones left off, and where that is."""
+    along_cell = Window.partitionBy(cell).orderBy(scans.BLOCK)
     # A block that accepts nothing hands on the anchor that it was given.
     accepted_at = F.expr("nvl2(left_anchor, n_before + n - left_k, null)")
     last_anchor, last_accepted_at = (
@@ -119,9 +134,7 @@ def _wrong_openings(trace: DataFrame, cell: str) -> DataFrame:
         "k": F.col("n_before") - F.coalesce(last_accepted_at, F.lit(-1)),
     }
     return (
-        trace.groupBy(cell, scans.BLOCK)
-        .agg(*map(F.expr, summaries))
-        .withColumn("n_before", F.zeroifnull(F.sum("n").over(earlier(along_cell))))
+        summaries.withColumn("n_before", F.zeroifnull(F.sum("n").over(earlier(along_cell))))
         .withColumns(opening)
         .where("anchor != used_anchor OR k != used_k")
         .select(cell, scans.BLOCK, *opening)
