@@ -16,27 +16,56 @@ NUMBER_COLUMNS = ("Time (s)", "Voltage (V)", "Current (mA)", "Capacity (mAh)")
 # Everything that a file may name: what old and new versions of NumPy and pandas need in order to
 # restore arrays and data frames.
 ALLOWED_NAMES = {
-    "builtins": ("slice",),
+    "__builtin__": ("object", "slice"),
+    "builtins": ("object", "slice"),
+    "copy_reg": ("_reconstructor",),
+    "copyreg": ("_reconstructor",),
     "numpy": ("dtype", "ndarray"),
     "numpy.core.multiarray": ("_reconstruct", "scalar"),
     "numpy.core.numeric": ("_frombuffer",),
     "numpy._core.multiarray": ("_reconstruct", "scalar"),
     "numpy._core.numeric": ("_frombuffer",),
     "pandas": ("DataFrame", "Series", "Index", "RangeIndex"),
+    "pandas._libs.arrays": ("__pyx_unpickle_NDArrayBacked",),
     "pandas._libs.internals": ("_unpickle_block",),
+    "pandas._libs.missing": ("NA",),
+    "pandas.core.arrays.boolean": ("BooleanArray", "BooleanDtype"),
+    "pandas.core.arrays.categorical": ("Categorical",),
+    "pandas.core.arrays.datetimes": ("DatetimeArray",),
+    "pandas.core.arrays.floating": ("FloatingArray", "Float32Dtype", "Float64Dtype"),
+    "pandas.core.arrays.integer": (
+        "IntegerArray",
+        *(f"{kind}{bits}Dtype" for kind in ("Int", "UInt") for bits in (8, 16, 32, 64)),
+    ),
+    "pandas.core.arrays.string_": ("StringArray", "StringDtype"),
+    "pandas.core.arrays.timedeltas": ("TimedeltaArray",),
+    "pandas.core.dtypes.dtypes": ("CategoricalDtype",),
     "pandas.core.frame": ("DataFrame",),
     "pandas.core.series": ("Series",),
     "pandas.core.indexes.base": ("Index", "_new_Index"),
+    "pandas.core.indexes.datetimes": ("DatetimeIndex", "_new_DatetimeIndex"),
+    "pandas.core.indexes.multi": ("MultiIndex",),
     "pandas.core.indexes.range": ("RangeIndex",),
     "pandas.core.internals.blocks": ("new_block",),
     "pandas.core.internals.managers": ("BlockManager", "SingleBlockManager"),
 }
 
+# How protocols before 3 spell an array's bytes. They get a stand-in that can do nothing else.
+_BYTES_BUILDERS = {("_codecs", "encode"), ("__builtin__", "bytes"), ("builtins", "bytes")}
+
+
+def _as_bytes(text: str = "", encoding: str = "latin1") -> bytes:
+    if encoding != "latin1":
+        raise pickle.UnpicklingError(f"arrays are not stored as {encoding!r}")
+    return text.encode(encoding)
+
 
 class _DataUnpickler(pickle.Unpickler):
     """Refuses every other class or function before it is imported, let alone called."""
 
     def find_class(self, module: str, name: str):
+        if (module, name) in _BYTES_BUILDERS:
+            return _as_bytes
         if name not in ALLOWED_NAMES.get(module, ()):
             raise pickle.UnpicklingError(f"{module}.{name} is not a data frame or array type")
         return super().find_class(module, name)
