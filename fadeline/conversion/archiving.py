@@ -3,24 +3,27 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fadeline import workspace
 from fadeline.analytics.degradation import smoothed_capacity
+from fadeline.operators.lookups import look_up
+from fadeline.operators.scans import SAMPLES_PER_BLOCK
 from fadeline.schema import CELL_NAME_COLUMNS, CELL_NAMES, conform, ddl, with_cell_id
 from fadeline.sources.tables import ARCHIVE_SIGNALS, TABLE_COLUMNS, Tables
 
 
 def write_archive(samples: DataFrame, folder: str, holdout_share: float = 0.3) -> Tables:
-    """Write named, unified samples as `archive_samples` and `archive_cells` into `folder`.
+    """Add the new cells among named samples to `archive_samples` and `archive_cells` in `folder`.
 
     Raw files say nothing about a cell's rating or test conditions. The catalogue therefore takes
     the smoothed capacity of the first cycle as `nominal_ah` and leaves the conditions null, to be
     filled in by whoever knows them. Whether a cell is held out follows from its names alone, so it
-    stays the same as the archive grows. Existing tables are never replaced.
+    stays the same as the archive grows. Cells that it has, and their entries, stay as they are.
     """
     archive = Tables(samples.sparkSession, folder)
     stored = with_cell_id(samples).withColumnsRenamed(ARCHIVE_SIGNALS)
     # The names cost next to nothing in Parquet and spare the catalogue a second conversion.
     columns = TABLE_COLUMNS["archive_samples"] | CELL_NAME_COLUMNS
-    conform(stored, columns).write.parquet(archive.path("archive_samples"))
+    _add_new_cells(conform(stored, columns), archive, "archive_samples", "sample_idx")
 
     named = archive.spark.read.schema(ddl(columns)).parquet(archive.path("archive_samples"))
     first_capacity = F.min_by("smoothed", "cycle_number").alias("nominal_ah")
@@ -33,5 +36,13 @@ def write_archive(samples: DataFrame, folder: str, holdout_share: float = 0.3) -
         .join(ratings, "cell_id", "left")
         .withColumn("holdout", lot < holdout_share)
     )
-    conform(catalogue, TABLE_COLUMNS["archive_cells"]).write.parquet(archive.path("archive_cells"))
+    entries = conform(catalogue, TABLE_COLUMNS["archive_cells"])
+    _add_new_cells(entries, archive, "archive_cells", "cell_id")
     return archive
+
+
+def _add_new_cells(rows: DataFrame, archive: Tables, table: str, position: str) -> None:
+    if archive.has(table):
+        known = workspace.materialize_table(archive.read(table).select("cell_id").distinct())
+        rows = look_up(rows, known, "anti", "cell_id", position, SAMPLES_PER_BLOCK)
+    rows.write.parquet(archive.path(table), mode="append")

@@ -1,63 +1,70 @@
-"""From a folder of laboratory files, as downloaded, to the tables that the conversions read."""
+"""From folders of laboratory files, as downloaded, to the tables that the conversions read."""
 
-from collections.abc import Collection
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fadeline import folders, workspace
-from fadeline.datasets.fleet import DATASETS, content_table
+from fadeline import files, workspace
+from fadeline.datasets.fleet import content_table
+from fadeline.datasets.selection import Selection
 from fadeline.operators.sets import union_all
 from fadeline.schema import conform
 from fadeline.sinks.reports import quarantine
 from fadeline.sources import batch_files, csv_folder, uploads
-from fadeline.sources.listing import selected_files
+from fadeline.sources.listing import name_files, selected_files
 from fadeline.sources.tables import TABLE_COLUMNS, Tables
 
+_NOT_A_CELL_FILE = "its place or extension is not that of a cell file, or its cell has a newer file"
 
-def ingest_folder(
-    spark: SparkSession, root: str, output: str, datasets: Collection[str] = DATASETS
+
+def ingest_folders(
+    spark: SparkSession, roots: Mapping[str, str], output: str, selection: Selection | None = None
 ) -> Tables:
-    """Decode a raw folder (see `sources.listing`) into a new data folder under `<output>/tables`.
+    """Decode each dataset's folder into a new data folder under `<output>/tables`.
 
-    A file that cannot be read goes to the quarantine and is left out of all tables, so a
-    conversion does not touch the earlier output of its cells.
+    Every file is either decoded or listed in the quarantine with a reason. Those in the quarantine
+    are left out of all tables, so a conversion does not touch the earlier output of their cells.
+    With a `selection`, only the files that it may need are looked at.
     """
     tables = Tables(spark, f"{output}/tables/run={workspace.unique_name()}")
-    files = _with_file_id(uploads.read_folder(spark, root))
-    listing = conform(files, TABLE_COLUMNS["source_files"])
+    listed = name_files(_with_file_id(files.list_files(spark, roots)))
+    if selection is not None:
+        # A many-cell file may hold the continuation of a cell in any other.
+        listed = listed.where(selection.matches() | (F.col("dataset") == "batch"))
+    chosen = listed.join(selected_files(listed), "file_id", "semi")
+    chosen = workspace.materialize_table(chosen)
 
-    failures = []
-    for dataset in datasets:
+    passed_over = listed.join(chosen, "file_id", "anti").select("file_id")
+    failures = [passed_over.withColumn("reason", F.lit(_NOT_A_CELL_FILE))]
+    for dataset in roots:
         name = content_table(dataset)
-        exists = folders.exists(spark, f"{root}/{dataset}")
-        content = _decode(spark, root, dataset, listing) if exists else spark.range(0)
-        columns = {**TABLE_COLUMNS[name], "file_id": "bigint", "reason": "string"}
-        decoded = workspace.materialize_table(conform(content, columns))
-        faults = decoded.where("reason IS NOT NULL").groupBy("file_id")
-        failed = workspace.materialize_table(faults.agg(F.min("reason").alias("reason")))
-        readable = decoded.join(failed, "file_id", "anti").select(*TABLE_COLUMNS[name])
-        readable.write.parquet(tables.path(name))
-        failures.append(failed)
+        content, failed = _decode(chosen.where(F.col("dataset") == dataset), dataset)
+        conform(content, TABLE_COLUMNS[name]).write.parquet(tables.path(name))
+        failures.append(failed.select("file_id", "reason"))
 
-    empty = uploads.empty_files(files, root).selectExpr("file_path", "'it is empty' AS reason")
-    unreadable = union_all([listing.join(union_all(failures), "file_id"), empty])
-    rejected = quarantine(unreadable, output, "raw_files")
+    listing = conform(listed, TABLE_COLUMNS["source_files"])
+    rejected = quarantine(listing.join(union_all(failures), "file_id"), output, "raw_files")
     listing.join(rejected, "file_id", "anti").write.parquet(tables.path("source_files"))
     return tables
 
 
-def _decode(spark: SparkSession, root: str, dataset: str, listing: DataFrame) -> DataFrame:
-    """A dataset's content by `file_id`, with a `reason` on rows that could not be read."""
+def _decode(chosen: DataFrame, dataset: str) -> tuple[DataFrame, DataFrame]:
+    """The content of a dataset's readable files, and one `reason` for each other, by `file_id`."""
     if dataset == "control":
-        return _with_file_id(csv_folder.read_logs(spark, root, dataset))
+        lines, failed = csv_folder.read_logs(chosen)
+        return _with_file_id(lines), _with_file_id(failed)
     if dataset == "batch":
-        location = F.concat(F.lit(f"{folders.qualified(spark, root)}/"), "file_path")
-        files = selected_files(listing).where("dataset = 'batch'").withColumn("location", location)
-        return batch_files.split_batch_files(files)
+        cycles = workspace.materialize_table(batch_files.split_batch_files(chosen))
+        faults = cycles.where("reason IS NOT NULL").groupBy("file_id")
+        failed = workspace.materialize_table(faults.agg(F.min("reason").alias("reason")))
+        return cycles.join(failed, "file_id", "anti"), failed
     _, nested_column = TABLE_COLUMNS[content_table(dataset)]
-    decoded = uploads.decode(uploads.read_folder(spark, root, dataset), [dataset])
-    return _with_file_id(decoded).withColumnRenamed(uploads.content_column(dataset), nested_column)
+    decoded = _with_file_id(uploads.decode_files(chosen, dataset)).drop("file_bytes")
+    cells = workspace.materialize_table(
+        decoded.withColumnRenamed(uploads.content_column(dataset), nested_column)
+    )
+    return cells.where("reason IS NULL"), cells.where("reason IS NOT NULL")
 
 
 def _with_file_id(rows: DataFrame) -> DataFrame:

@@ -11,6 +11,8 @@ from fadeline.conversion.publish import accept_uploads, publish, store_in
 from fadeline.datasets import fleet
 from fadeline.operators.inventory import summarize_cells
 from fadeline.schema import ddl
+from fadeline.sinks.cell_store import CellStore
+from fadeline.sources.uploads import LAYOUTS
 
 PATH_KEY = {"file_path": "string"}
 VERSION_COLUMNS = {"file_path": "string", "modified_at": "timestamp_ntz", "upload_id": "bigint"}
@@ -24,6 +26,17 @@ def newest_versions(versions: DataFrame) -> DataFrame:
     )
 
 
+def first_and_last_stores(uploads: DataFrame, output: str) -> list[CellStore]:
+    """Convert the first readable version of each path into one store and the last into another."""
+    accepted, stores = accept_uploads(uploads, list(LAYOUTS), output), []
+    for name, pick in (("first", F.min), ("last", F.max)):
+        version = pick(F.struct("modified_at", "upload_id"))["upload_id"].alias("upload_id")
+        picked = workspace.materialize_table(accepted.groupBy("file_path").agg(version))
+        datasets = fleet.from_uploads(accepted.join(picked, "upload_id", "semi"), [*PATH_KEY])
+        stores.append(publish(uploads.sparkSession, datasets, f"{output}/{name}", PATH_KEY))
+    return stores
+
+
 @dataclass(frozen=True)
 class ReexportStore:
     """A store keyed by `file_path`, with a log of accepted uploads in `<output>/versions`.

@@ -1,5 +1,6 @@
 """A conversion that can be stopped at any time and then does only what is left."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -25,10 +26,12 @@ class ResumableConversion:
     spark: SparkSession
     output: str
 
-    def run(self, datasets: Sequence[Dataset], where: Column | None = None, waves: int = 1) -> int:
+    def run(
+        self, datasets: Sequence[Dataset], where: Column | None = None, cells_per_wave: int = 10_000
+    ) -> int:
         """Convert the unfinished cells, or those of them that match `where`; return their number.
 
-        The work is committed in `waves` parts, so that a stop costs at most one of them.
+        The work is committed in waves of about `cells_per_wave`, so a stop costs at most one.
         """
         pending = fleet.cells(datasets).join(self.finished(), list(CELL_NAMES), "anti")
         pending = workspace.materialize(pending if where is None else pending.where(where))
@@ -37,7 +40,7 @@ class ResumableConversion:
         record = f"{self._record}/run={number}"
         folders.create(self.spark, record)
 
-        n_converted = 0
+        n_converted, waves = 0, math.ceil(pending.count() / cells_per_wave)
         for wave in split_by_arrival(with_cell_id(pending), "cell_id", waves):
             cells = wave.select(*CELL_NAMES)
             if n_cells := cells.count():

@@ -81,6 +81,7 @@ class BatchCells(Dataset):
     labels = CELL_NAMES
     key = (*RAW_CELL, scans.BLOCK)
     profile = PROFILE
+    keeps_cells_together = False
 
     content: DataFrame
     excluded: Mapping[str, Sequence[int]] = field(default_factory=EXCLUDED_CELLS.copy)
@@ -95,7 +96,7 @@ class BatchCells(Dataset):
         return replace(self, selection=self._selected(cells))
 
     def samples(self) -> DataFrame:
-        # One shuffle of whole cycles, by cell and block, serves every later step and the store.
+        # One shuffle of whole cycles, by cell and block, serves every step of the conversion.
         records = self._selected(self._stitched().where("covered AND usable"))
         blocked = scans.in_blocks(records, "cycle_number", scans.CYCLES_PER_BLOCK)
         distinct = workspace.spread(blocked, *self.key).dropDuplicates([*self.key, "cycle_number"])

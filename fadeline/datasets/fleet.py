@@ -12,6 +12,7 @@ from fadeline.datasets.batch import BatchCells
 from fadeline.datasets.clock import ClockCells
 from fadeline.datasets.control import ControlLogs
 from fadeline.datasets.operation import OperationCells
+from fadeline.datasets.selection import Selection
 from fadeline.datasets.status import StatusCells
 from fadeline.functions.numbers import finite
 from fadeline.operators.sets import union_all
@@ -79,6 +80,14 @@ def from_uploads(decoded: DataFrame, labels: Sequence[str] = ("upload_id",)) ->
     return datasets
 
 
+def select(datasets: Iterable[Dataset], selection: Selection) -> list[Dataset]:
+    """The datasets, restricted to the chosen cells."""
+    return [
+        dataset.only(workspace.materialize_table(dataset.cells().where(selection.matches())))
+        for dataset in datasets
+    ]
+
+
 def convert(datasets: Iterable[Dataset]) -> DataFrame:
     """The unified samples of all datasets."""
     return union_all(dataset.convert() for dataset in datasets)

@@ -21,12 +21,6 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
-def absolute(spark: SparkSession, path: str) -> str:
-    """Return `path` as an absolute path within its file system, without scheme or host."""
-    file_system, location = _resolve(spark, path)
-    return file_system.makeQualified(location).toUri().getPath()
-
-
 def subfolders(spark: SparkSession, path: str) -> list[str]:
     """Return the names of the folders directly under `path`, without those that Spark hides."""
     file_system, location = _resolve(spark, path)
@@ -50,7 +44,7 @@ def create(spark: SparkSession, path: str) -> None:
 
 
 def read_tree(spark: SparkSession, path: str, file_format: str, **options: str | bool) -> DataFrame:
-    """Load all files below `path`, a tree of many small folders, with the given reader options.
+    """Load a tree of many small folders that Spark wrote; for any other, see `files.list_files`.
 
     Spark would start one listing task per folder, which takes longer than the listing itself.
     """

@@ -30,8 +30,3 @@ def percent_decode(text: Column) -> Column:
     """Undo URI escapes, leaving `+` alone. Text with a stray `%` is returned as it is."""
     decoded = F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
     return F.coalesce(F.when(text.contains("%"), decoded), text)
-
-
-def relative_to(path: Column, root: str) -> Column:
-    """The part of `path` below the folder `root`, with which it must start."""
-    return F.substr(path, F.lit(len(root.rstrip("/")) + 2))

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fadeline import folders
-from fadeline.analytics import curves, holdings
+from fadeline.analytics import curves, holdings, stores
 from fadeline.conversion.archiving import write_archive
-from fadeline.conversion.ingest import ingest_folder
+from fadeline.conversion.ingest import ingest_folders
 from fadeline.conversion.publish import publish, publish_uploads, store_in
-from fadeline.conversion.reexports import ReexportStore
+from fadeline.conversion.reexports import ReexportStore, first_and_last_stores
 from fadeline.conversion.resume import ResumableConversion
 from fadeline.datasets import fleet, live
+from fadeline.datasets.selection import Choice, Selection
 from fadeline.operators.deliveries import split_by_arrival
 from fadeline.operators.lookups import look_up_for_samples
 from fadeline.schema import CELL_NAMES, COMMON_COLUMNS
@@ -21,6 +22,20 @@ from fadeline.sources.tables import TABLE_COLUMNS, Tables, unify_archive
 from fadeline.sources.uploads import read_uploads
 from fadeline.workspace import output_folder
 
+# A trial run over every layout: some whole batches, then single cells.
+PILOT_SELECTIONS = (
+    ("control/Dataset_1_NCA_battery", "clock/Batch-2", "operation/Group_2", "batch/2018-04-12"),
+    (
+        "control/Dataset_1_NCA_battery/1.5C_unit-1",
+        "status/all/1.5C_unit-1",
+        "batch/2017-05-12/#1",
+        "batch/2017-05-12/#9",
+    ),
+)
+
+# Cells worth a look after any conversion: one under the drift rule and one that was stitched.
+SPOT_CHECKS = ("control/Dataset_3_NCM_NCA_battery/T25-07_1-#0", "batch/2017-05-12/#1")
+
 
 def convert_all_datasets(
     spark: SparkSession,
@@ -43,15 +58,85 @@ def convert_raw_folder(
     data_dir: str,
     output: str | None = None,
     datasets: Sequence[str] = fleet.DATASETS,
+    roots: Sequence[str] = (),
+    only: Sequence[Choice] = (),
+) -> DataFrame:
+    """Convert folders of CSV, pickle and MAT files into one store and return its manifest.
+
+    This is `convert_all_datasets` for files as the laboratories publish them. Each dataset is read
+    from the subfolder of its name, or from where `roots` says it lies, as in `clock=/data/lab-2`.
+    `only` restricts the run to batches or cells, as in `clock/Batch-1`. The files are first decoded
+    into `<output>/tables`, where the audit jobs can read them too.
+    """
+    elsewhere = dict(root.split("=", 1) for root in roots)
+    if unknown := set(elsewhere) - set(datasets):
+        raise ValueError(f"roots are given for datasets that are not run: {sorted(unknown)}")
+    for folder in elsewhere.values() or [data_dir]:
+        if not folders.exists(spark, folder):
+            raise FileNotFoundError(folder)
+    output, selection = output_folder(spark, output), Selection(only or datasets)
+    places = {name: elsewhere.get(name, f"{data_dir}/{name}") for name in selection.among(datasets)}
+    if places:
+        tables = ingest_folders(spark, places, output, selection if only else None)
+        raw = fleet.from_tables(tables, places)
+        publish(spark, fleet.select(raw, selection) if only else raw, output)
+    return holdings.store_manifest(store_in(spark, output).read())
+
+
+def convert_selected_cells(
+    spark: SparkSession, data_dir: str, output: str | None = None, only: Sequence[Choice] = ()
+) -> DataFrame:
+    """Convert chosen batches or cells into a store, leave the rest of it alone, and list it.
+
+    `only` holds choices such as `clock/Batch-2` or `batch/2017-05-12/#1`. Without any, the pilot
+    selections are converted one after the other. A continued cell gets its later cycles from any
+    batch; an excluded or unknown cell gives nothing. Returns the manifest of the whole store.
+    """
+    output, tables = output_folder(spark, output), Tables(spark, data_dir)
+    for selection in map(Selection, [only] if only else PILOT_SELECTIONS):
+        if raw := fleet.from_tables(tables, selection.among(fleet.DATASETS)):
+            publish(spark, fleet.select(raw, selection), output)
+    return holdings.store_manifest(store_in(spark, output).read())
+
+
+def inspect_stored_cells(
+    spark: SparkSession, data_dir: str, cells: Sequence[Choice] = SPOT_CHECKS, cycle_number: int = 2
 ) -> DataFrame:
-    """Convert a folder of CSV, pickle and MAT files into one store and return its manifest.
+    """Show one cycle and the capacity fade of chosen cells, straight from the store.
 
-    This is `convert_all_datasets` for files as the laboratories publish them. They are first
-    decoded into `<output>/tables`, where the audit jobs can read them too.
+    `data_dir` is the output of a conversion, of which only these cells are read. Given raw tables
+    instead, the job first converts these cells into a store of its own. A warning names each cell
+    that lacks the cycle.
     """
-    output = output_folder(spark, output)
-    tables = ingest_folder(spark, data_dir, output, datasets)
-    return convert_all_datasets(spark, tables.folder, output, datasets)
+    selection, store, tables = Selection(cells), store_in(spark, data_dir), Tables(spark, data_dir)
+    if not folders.exists(spark, store.root):
+        if raw := fleet.from_tables(tables, selection.among(fleet.DATASETS)):
+            store = publish(spark, fleet.select(raw, selection), output_folder(spark))
+    return stores.inspect_cells(store, selection, cycle_number)
+
+
+def compare_cell_stores(
+    spark: SparkSession,
+    data_dir: str,
+    against: str = "",
+    key: Sequence[str] = CELL_NAMES,
+    tolerance: float = 1e-6,
+) -> DataFrame:
+    """Report which cycles were added, removed or changed between two conversions.
+
+    `data_dir` is the output of the newer conversion and `against` that of the older; `key` names
+    the text columns that identify their cells. Without `against`, `data_dir` is an inbox, and the
+    first readable version of each file is compared with its last.
+    """
+    if against:
+        names = dict.fromkeys(key, "string")
+        old, new = (store_in(spark, output, names) for output in (against, data_dir))
+        for store in (old, new):
+            if not folders.exists(spark, store.root):
+                raise FileNotFoundError(store.root)
+    else:
+        old, new = first_and_last_stores(read_uploads(spark, data_dir), output_folder(spark))
+    return stores.compare_stores(old, new, tolerance)
 
 
 def convert_control_logs(
@@ -153,17 +238,20 @@ def resume_conversion(
     data_dir: str,
     output: str | None = None,
     first_batches: str = "Dataset_1_NCA_battery",
+    datasets: Sequence[str] = ("control",),
+    cells_per_wave: int = 10_000,
 ) -> DataFrame:
-    """Convert the control logs in two runs: the batches wanted first, then what is left.
+    """Convert datasets in two runs: the batches wanted first, then what is left.
 
     The second run knows only what the first recorded in `<output>/finished`, as after a crash.
-    Returns each cell with the run that finished it and its stored samples and cycles.
+    Cells are committed in waves, so a stop costs at most one. Returns each cell with the run that
+    finished it and its stored samples and cycles, and with its dataset if there are several.
     """
-    raw = fleet.from_tables(Tables(spark, data_dir), ["control"])
+    raw = fleet.from_tables(Tables(spark, data_dir), datasets)
     conversion = ResumableConversion(spark, output_folder(spark, output))
-    conversion.run(raw, where=F.col("batch").contains(first_batches))
-    conversion.run(raw)
-    return conversion.report().drop("dataset")
+    conversion.run(raw, F.col("batch").contains(first_batches), cells_per_wave)
+    conversion.run(raw, cells_per_wave=cells_per_wave)
+    return conversion.report() if len(raw) > 1 else conversion.report().drop("dataset")
 
 
 def replace_reexported_cells(
@@ -198,7 +286,7 @@ def build_archive(spark: SparkSession, data_dir: str, output: str | None = None)
     """Make a data folder of converted cells, on which every analysis job can run.
 
     `data_dir` is the output of a conversion, or a folder of raw tables to convert on the way.
-    Returns the new catalogue, which tells the `cell_id` of each named cell.
+    A rerun adds the cells that are new. Returns the catalogue, with the `cell_id` of each named cell.
     """
     store = store_in(spark, data_dir)
     if folders.exists(spark, store.root):

@@ -5,11 +5,13 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from urllib.parse import quote
 
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from fadeline import folders, workspace
-from fadeline.functions.paths import percent_decode
+from fadeline import files, folders, session, workspace
 from fadeline.schema import CELL_NAME_COLUMNS, SAMPLE_COLUMNS, conform, ddl
 
 logger = logging.getLogger(__name__)
@@ -18,6 +20,8 @@ logger = logging.getLogger(__name__)
 _PLAIN_CHARACTERS = "A-Za-z0-9 ._+()#-"
 _LONGEST_LABEL = 60
 
+_EMPTY = "empty.parquet"
+
 
 def folder_label(column: str) -> Column:
     """A short ASCII folder name: the value itself if it is plain, else a likeness and a digest."""
@@ -35,7 +39,7 @@ class CellStore:
 
     The exact names are ordinary columns in the files, so no name is changed by escaping or by type
     inference on folder names. A cell is one file in sample order. A large cell is cut into several
-    such files, so that no single task has to write all of it; `sample_idx` orders them.
+    stretches, so that no single task has to write all of it; their file names sort in that order.
     """
 
     spark: SparkSession
@@ -53,24 +57,28 @@ class CellStore:
         self.write_gathered(self.gather(samples), cells)
 
     def gather(self, samples: DataFrame) -> DataFrame:
-        """Shuffle the samples of each future file into one partition."""
+        """Shuffle the samples of each future file into one partition.
+
+        Files are named after their partition's number, so ranges put a cell's files in order.
+        """
         stretch = F.floor(F.col("sample_idx") / self.samples_per_file)
-        return workspace.spread(samples, *self.key, stretch)
+        partitions = session.shuffle_partitions(self.spark)
+        return samples.repartitionByRange(partitions, F.xxhash64(*self.key), stretch)
 
     def write_gathered(self, samples: DataFrame, cells: DataFrame | None = None) -> None:
-        """`write` samples whose partitioning already keeps cells together, without a shuffle."""
+        """`write` samples that are gathered, or whole cells in each partition, without a shuffle."""
         if not folders.exists(self.spark, self.root):
             self._save(samples, "append")
         elif cells is None:
             self._save(samples, "overwrite")
         else:
-            earlier = workspace.materialize(self._files_of(cells))
+            covered = workspace.spread(cells.select(*self.key), *self.key).distinct()
+            listed = covered.withColumn("earlier", files.names_in(self._location()))
+            stored = workspace.materialize_table(listed.where("size(earlier) > 0"))
             self._save(samples, "overwrite")
-            # Spark replaces a folder only when it writes a row to it. Cells whose earlier files
-            # are still there get one placeholder with a null `sample_idx`, which `read` leaves out.
-            if not earlier.isEmpty():
-                stale = earlier.join(self._files(), "path", "semi").select(*self.key).distinct()
-                self._save(stale, "overwrite")
+            if not stored.isEmpty():
+                unreplaced = F.arrays_overlap("earlier", files.names_in(self._location()))
+                self._empty(workspace.materialize_table(stored.where(unreplaced)))
         logger.info("wrote cells to %s", self.root)
 
     def read(self, *names: str | int) -> DataFrame:
@@ -119,15 +127,32 @@ class CellStore:
             .parquet(self.root, mode=mode)
         )
 
-    def _files(self) -> DataFrame:
-        """The `path` and folder labels of every stored file, from the listing alone."""
-        listed = folders.read_tree(self.spark, self.root, "binaryFile")
-        labels = [
-            percent_decode(F.regexp_extract("path", f".*/{column}=([^/]*)/", 1)).alias(column)
-            for column in self._folder_columns
+    def _location(self) -> Column:
+        """The folder of each row's cell. Of the characters in a label, Spark escapes only `#`."""
+        pieces = [
+            F.concat(F.lit(f"{column}="), F.replace(folder_label(name), F.lit("#"), F.lit("%23")))
+            for column, name in zip(self._folder_columns, self.key)
         ]
-        return listed.select("path", *labels)
+        return F.concat_ws("/", F.lit(folders.qualified(self.spark, self.root)), *pieces)
+
+    def _empty(self, cells: DataFrame) -> None:
+        """Leave one file without rows for each cell.
 
-    def _files_of(self, cells: DataFrame) -> DataFrame:
-        covered = self._with_labels(cells.select(*self.key))
-        return covered.join(self._files(), self._folder_columns).select(*self.key, "path")
+        Spark replaces a folder only when it writes a row to it. So each cell first gets one
+        placeholder row, which `read` would leave out, and that file is then exchanged.
+        """
+        if cells.isEmpty():
+            return
+        self._save(cells.select(*self.key), "overwrite")
+        nothing = to_arrow_schema(StructType.fromDDL(ddl(self._schema))).empty_table()
+
+        def exchange(cell: dict) -> list:
+            file_system, folder = files.resolve(cell["location"])
+            placeholders = [e for e in files.entries(cell["location"]) if e.base_name != _EMPTY]
+            pq.write_table(nothing, f"{folder}/{_EMPTY}", filesystem=file_system)
+            for placeholder in placeholders:
+                file_system.delete_file(placeholder.path)
+            return []
+
+        locations = workspace.spread(cells.select(self._location().alias("location")), "location")
+        files.expand(locations, exchange, {"location": "string"}).count()

@@ -5,18 +5,14 @@ shuffle between them: from files to cells, from cells to stretches of cycles, an
 their vectors. Each step opens the file in shared storage and reads only the parts it needs.
 """
 
-from collections.abc import Callable, Iterator
-from urllib.parse import quote
+from collections.abc import Callable
 
 import numpy as np
-import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from fadeline import workspace
-from fadeline.schema import conform, ddl
+from fadeline.files import expand, open_file
+from fadeline.schema import conform
 from fadeline.sources import hdf5
 from fadeline.sources.tables import TABLE_COLUMNS
 
@@ -40,10 +36,13 @@ _WORK_COLUMNS = {
 }
 
 
-def split_batch_files(files: DataFrame, cycles_per_task: int = 256) -> DataFrame:
+def split_batch_files(
+    files: DataFrame, cycles_per_task: int = 256, open_root: Callable = hdf5.open_root
+) -> DataFrame:
     """Read files, given by `file_id`, `location` and `batch`, into the rows of `batch_cycles`.
 
     NaN becomes null. A file, cell or stretch that cannot be read gives one row with a `reason`.
+    `open_root` turns an open binary file into its root group, as `h5py.File` does.
     """
 
     def list_cells(root, item: dict) -> list[dict]:
@@ -60,43 +59,27 @@ def split_batch_files(files: DataFrame, cycles_per_task: int = 256) -> DataFrame
             for at in range(first, min(first + cycles_per_task, len(fields["current_a"])))
         ]
 
-    cells = _fan_out(conform(files, _WORK_COLUMNS), list_cells, _WORK_COLUMNS)
-    stretches = _fan_out(cells, list_stretches, _WORK_COLUMNS)
-    return _fan_out(stretches, read_stretch, _WORK_COLUMNS | TABLE_COLUMNS["batch_cycles"])
-
-
-def _fan_out(
-    work: DataFrame, read: Callable[..., list[dict]], columns: dict[str, str]
-) -> DataFrame:
-    """Spread work items over the cluster and replace each by the rows that `read` finds for it."""
-    schema = to_arrow_schema(StructType.fromDDL(ddl(columns)))
-
-    def rows_of(item: dict) -> list[dict]:
-        if item["reason"]:
-            return [item]
-        file_system, path = FileSystem.from_uri(_as_uri(item["location"]))
-        try:
-            with file_system.open_input_file(path) as file, hdf5.open_root(file) as root:
-                return [item | found for found in read(root, item)]
-        except OSError:
-            # Trouble with the storage is no fault of the file; Spark retries the task.
-            raise
-        except Exception as error:
-            return [item | {"reason": f"{type(error).__name__}: {error}"}]
-
-    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for item in batch.to_pylist():
-                rows = pa.array(rows_of(item), pa.struct(schema), from_pandas=True)
-                yield pa.RecordBatch.from_struct_array(rows)
-
-    spread = workspace.spread(work, "location", "cell_index", "cycle_pos")
-    return spread.mapInArrow(expand, ddl(columns))
-
-
-def _as_uri(location: str) -> str:
-    """A location as Spark lists it, in the form that Arrow's file systems expect."""
-    return quote(location, safe="/:@").replace("s3a://", "s3://", 1)
+    def fan_out(work: DataFrame, read: Callable, columns: dict[str, str]) -> DataFrame:
+        spread = workspace.spread(work, "location", "cell_index", "cycle_pos")
+        return expand(spread, lambda item: [_rows_of(item, read, open_root)], columns)
+
+    cells = fan_out(conform(files, _WORK_COLUMNS), list_cells, _WORK_COLUMNS)
+    stretches = fan_out(cells, list_stretches, _WORK_COLUMNS)
+    return fan_out(stretches, read_stretch, _WORK_COLUMNS | TABLE_COLUMNS["batch_cycles"])
+
+
+def _rows_of(item: dict, read: Callable[..., list[dict]], open_root: Callable) -> list[dict]:
+    """The rows that `read` finds for a work item, or the item itself with a `reason`."""
+    if item["reason"]:
+        return [item]
+    try:
+        with open_file(item["location"]) as file, open_root(file) as root:
+            return [item | found for found in read(root, item)]
+    except OSError:
+        # Trouble with the storage is no fault of the file; Spark retries the task.
+        raise
+    except Exception as error:
+        return [item | {"reason": f"{type(error).__name__}: {error}"}]
 
 
 def _cycle_fields(root, cell_index: int) -> dict[str, list]:

@@ -16,7 +16,6 @@ HEADERS = {
     "q_discharge_mah": "Q discharge/mA.h",
 }
 MISSING_VALUES = ("", "NaN")
-_LONGEST_LINE_BYTES = 1 << 26
 
 CONTENT_TYPE = f"struct<{', '.join(f'{name}:array<double>' for name in HEADERS)}>"
 
@@ -24,10 +23,10 @@ CONTENT_TYPE = f"struct<{', '.join(f'{name}:array<double>' for name in HEADERS)}
 def decode_log(data: bytes, stem: str) -> tuple[dict[str, np.ndarray], int]:
     """Return a log's columns in line order, and its number of data lines."""
     # The closing line break lets a file that holds nothing but its header be read.
-    text = data.decode("utf-8-sig") + "\n"
+    text = (data.decode("utf-8-sig") + "\n").encode()
     table = csv.read_csv(
-        pa.py_buffer(text.encode()),
-        csv.ReadOptions(use_threads=False, block_size=_LONGEST_LINE_BYTES),
+        pa.py_buffer(text),
+        csv.ReadOptions(use_threads=False, block_size=len(text) + 1),
         csv.ParseOptions(newlines_in_values=True),
         csv.ConvertOptions(
             include_columns=list(HEADERS.values()),

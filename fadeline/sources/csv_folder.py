@@ -1,90 +1,109 @@
-"""CSV logs of any size, read split by split.
+"""CSV logs of any size, read split by split with the decoder of uploaded files.
 
-Spark's CSV source binds columns by position and has no line numbers. Here every split learns its
-file's header and the number of lines before it, and is then parsed on its own. Unlike in uploads,
-which are decoded whole, a quoted field cannot hold a line break.
+A first pass checks each split and counts its lines. A second reads the sound files, and since each
+split then knows how many lines precede it, no line is ever shuffled. A split cannot know whether
+it starts inside quotes, so a file with a quoted line break is streamed through one task instead.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from collections.abc import Iterator
+from typing import BinaryIO
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fadeline import folders
-from fadeline.functions import paths
+from fadeline import files, workspace
 from fadeline.functions.numbers import finite
-from fadeline.operators.windows import earlier, so_far
-from fadeline.sources.csv_files import HEADERS
-
-_SPLIT = ["uri", "split"]
+from fadeline.operators.windows import earlier
+from fadeline.schema import conform
+from fadeline.sources.csv_files import HEADERS, decode_log
 
-# A comma that is followed by an even number of quotes lies outside all quoted fields.
-_UNQUOTED_COMMA = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+_SPLIT_COLUMNS = {
+    "file_path": "string",
+    "location": "string",
+    "start": "bigint",
+    "end": "bigint",
+    "n_lines": "bigint",
+    "open_quote": "boolean",
+    "reason": "string",
+}
+_LINE_COLUMNS = {"file_path": "string", "line_no": "bigint", **dict.fromkeys(HEADERS, "double")}
 
 
-def read_logs(spark: SparkSession, root: str, below: str = "") -> DataFrame:
-    """Read the data lines of all files under `<root>/<below>`.
+def read_logs(listed: DataFrame, size: int = 32 << 20) -> tuple[DataFrame, DataFrame]:
+    """Return the data lines of the sound files in a listing, and the `reason` of each other file.
 
-    Each has its `file_path` relative to `root`, its `line_no`, the columns of a control log, and a
-    `reason` if it is faulty, which makes its whole file unusable.
+    A line has its `file_path`, its `line_no` and the columns of a control log. `size` is the number
+    of bytes in a split.
     """
-    text = (
-        folders.read_tree(spark, f"{root}/{below}", "text")
-        .where("value != ''")
-        .selectExpr(
-            "_metadata.file_path AS uri",
-            "_metadata.file_block_start AS split",
-            "monotonically_increasing_id() AS place",
-            "value",
-        )
-    )
-    in_split = F.row_number().over(Window.partitionBy(_SPLIT).orderBy("place"))
-    lines = (
-        text.withColumn("in_split", in_split)
-        .join(_describe_splits(text, folders.qualified(spark, root)).hint("merge"), _SPLIT)
-        .withColumns({"line_no": F.expr("lines_before + in_split - 2"), "fields": _fields("value")})
-        .where("line_no >= 0 OR NOT (complete AND is_valid_utf8(value))")
-        .withColumns({name: _unquoted(F.get("fields", f"{name}_at")) for name in HEADERS})
-        .withColumns({f"{name}_number": F.col(name).try_cast("double") for name in HEADERS})
-    )
-    cycle = finite("cycle_number_number")
-    not_numbers = [F.expr(f"{name} != '' AND {name}_number IS NULL") for name in HEADERS]
-    reason = (
-        F.when(~F.is_valid_utf8("value"), "the text is not UTF-8")
-        .when(~F.col("complete"), "the header lacks a needed column")
-        .when(F.size("fields") != F.col("n_fields"), "a line has too few or too many fields")
-        .when(F.greatest(*not_numbers), "a needed field is no number")
-        .when(~cycle.eqNullSafe(cycle.try_cast("int")), "a cycle number is fractional or too large")
-    )
-    numbers = [F.col(f"{name}_number").alias(name) for name in HEADERS]
-    return lines.select("file_path", "line_no", *numbers, reason.alias("reason")).withColumn(
-        "cycle_number", F.col("cycle_number").try_cast("int")
-    )
 
+    def check(splits: DataFrame) -> DataFrame:
+        dealt = workspace.spread(conform(splits, _SPLIT_COLUMNS), "location", "start")
+        checked = files.expand(dealt, lambda split: [[_check(split, size)]], _SPLIT_COLUMNS)
+        return workspace.materialize_table(checked)
 
-def _describe_splits(text: DataFrame, root: str) -> DataFrame:
-    """For each split, the lines before it and where its file's header puts each column."""
-    along_file = Window.partitionBy("uri").orderBy("split")
-    positions = {name: F.array_position("header", header) - 1 for name, header in HEADERS.items()}
-    return (
-        text.groupBy(_SPLIT)
-        .agg(F.count("*").alias("n_lines"), F.min_by("value", "place").alias("opening"))
-        .withColumn("lines_before", F.zeroifnull(F.sum("n_lines").over(earlier(along_file))))
-        .withColumn("header", F.first("opening").over(so_far(along_file)))
-        .withColumn("header", F.transform(_fields("header"), _unquoted))
-        .select(
-            *_SPLIT,
-            "lines_before",
-            paths.relative_to(paths.percent_decode(F.col("uri")), root).alias("file_path"),
-            F.size("header").alias("n_fields"),
-            (F.least(*positions.values()) >= 0).alias("complete"),
-            *[position.cast("int").alias(f"{name}_at") for name, position in positions.items()],
-        )
+    starts = F.sequence(F.lit(0), F.greatest(F.lit(0), F.col("n_bytes") - 1), F.lit(size))
+    cut = listed.withColumn("start", F.explode(starts)).withColumn("end", F.col("start") + size)
+    splits = check(cut)
+    uncut = (
+        splits.groupBy("file_path", "location")
+        .agg(F.max("end").alias("end"), F.bool_or("open_quote").alias("open_quote"))
+        .where(F.col("open_quote") & (F.col("end") > size))
     )
+    if not uncut.isEmpty():
+        whole = check(uncut.withColumn("start", F.lit(0)))
+        splits = splits.join(whole, "file_path", "anti").unionByName(whole)
+
+    faults = splits.where("reason IS NOT NULL").groupBy("file_path")
+    faults = faults.agg(F.min_by("reason", "start").alias("reason"))
+    before = F.sum("n_lines").over(earlier(Window.partitionBy("file_path").orderBy("start")))
+    sound = splits.join(faults, "file_path", "anti").withColumn("first_line", F.zeroifnull(before))
+    dealt = workspace.spread(sound, "location", "start")
+    lines = files.expand(dealt, lambda split: _lines(split, size), _LINE_COLUMNS)
+    return lines.withColumn("cycle_number", finite("cycle_number").cast("int")), faults
+
+
+def _check(split: dict, size: int) -> dict:
+    n_lines, open_quote, reason = 0, False, None
+    for text in _texts(split, size):
+        open_quote |= b'"' in text and any(line.count(b'"') % 2 for line in text.split(b"\n"))
+        try:
+            n_lines += decode_log(text, "")[1]
+        except (ValueError, pa.ArrowException) as error:
+            reason = reason or f"{type(error).__name__}: {error}"
+    return split | {"n_lines": n_lines, "open_quote": open_quote, "reason": reason}
+
+
+def _lines(split: dict, size: int) -> Iterator[pa.Table]:
+    first = split["first_line"]
+    for text in _texts(split, size):
+        columns, count = decode_log(text, "")
+        yield pa.table({"line_no": np.arange(first, first + count), **columns})
+        first += count
 
 
-def _fields(line: str) -> Column:
-    quoted = F.col(line).contains('"')
-    return F.when(quoted, F.split(line, _UNQUOTED_COMMA)).otherwise(F.split(line, ","))
+def _texts(split: dict, size: int) -> Iterator[bytes]:
+    """The lines that start within a split, in pieces of about `size` that each have the header."""
+    streamed = split["end"] - split["start"] > size
+    with files.open_file(split["location"]) as file:
+        header = b""
+        while not header.strip(b"\xef\xbb\xbf\r\n") and (line := file.readline()):
+            header += _with_quotes_closed(line, file)
+        if split["start"] > file.tell():
+            file.seek(split["start"] - 1)
+            file.readline()
+        yield header
+        while text := file.read(max(0, min(size, split["end"] - file.tell()))):
+            if not text.endswith(b"\n"):
+                text += file.readline()
+            yield header + (_with_quotes_closed(text, file) if streamed else text)
 
 
-def _unquoted(field: Column) -> Column:
-    return F.when(field.startswith('"'), F.btrim(field, F.lit('"'))).otherwise(field)
+def _with_quotes_closed(text: bytes, file: BinaryIO) -> bytes:
+    """Extend whole lines by further lines until they end outside quotes."""
+    lines, quotes = [text], text.count(b'"')
+    while quotes % 2 and (line := file.readline()):
+        lines.append(line)
+        quotes += line.count(b'"')
+    return b"".join(lines)

@@ -1,19 +1,22 @@
 """Existing per-cell Parquet files, whose columns vary and whose identity is only their path."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from itertools import accumulate
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fadeline import folders, workspace
+from fadeline import files, workspace
 from fadeline.functions import paths
-from fadeline.operators import scans
-from fadeline.operators.lookups import look_up
-from fadeline.operators.sets import union_all
-from fadeline.schema import CELL_NAMES, SAMPLE_COLUMNS, conform
+from fadeline.schema import CELL_NAME_COLUMNS, SAMPLE_COLUMNS
 from fadeline.sources.listing import SINGLE_BATCH
 
-_FILES = "*.parquet"
+_SUFFIX = ".parquet"
+_GROUP_COLUMNS = CELL_NAME_COLUMNS | {"location": "string", "group": "int", "first_row": "bigint"}
 
 
 def read_cell_files(
@@ -24,37 +27,50 @@ def read_cell_files(
 ) -> DataFrame:
     """Read `<root>/<dataset>/[<batch>/]<cell>.parquet` as one table with the given `columns`.
 
-    Cell names come from the path and `sample_idx` from the row's position in its file. Files of
-    one dataset may differ in their columns, and datasets also in the columns' types. Set
+    Cell names come from the path and `sample_idx` from the row's position in its file. Each row
+    group is read and cast on its own, so any two files may differ in their columns and types. Set
     `escaped_names` if each name was written as `<column>=<percent-encoded name>`.
     """
-    root = folders.qualified(spark, root)
-    stored = {"sample_idx": "bigint", **columns}
-    by_file = {"uri": "string", **stored}
-    datasets = [_read_dataset(spark, f"{root}/{name}") for name in folders.subfolders(spark, root)]
-    rows = union_all(conform(dataset, by_file) for dataset in datasets or [spark.range(0)])
-    # Names are worked out once per file rather than for every row.
-    names = workspace.materialize_table(_name_files(spark, root, escaped_names))
-    named = look_up(rows, names, "inner", "uri", "sample_idx", scans.SAMPLES_PER_BLOCK)
-    return named.select(*CELL_NAMES, *stored)
-
-
-def _read_dataset(spark: SparkSession, folder: str) -> DataFrame:
-    rows = folders.read_tree(spark, folder, "parquet", pathGlobFilter=_FILES, mergeSchema=True)
-    return rows.withColumns(
-        {"uri": F.col("_metadata.file_path"), "sample_idx": F.col("_metadata.row_index")}
-    )
+
+    def read_group(item: dict) -> Iterator[pa.Table]:
+        with files.open_file(item["location"]) as file:
+            parquet, first = pq.ParquetFile(file), item["first_row"]
+            wanted = [name for name in parquet.schema_arrow.names if name in columns]
+            for rows in parquet.iter_batches(row_groups=[item["group"]], columns=wanted):
+                values = {name: _castable(rows[name], columns[name]) for name in wanted}
+                yield pa.table(values | {"sample_idx": np.arange(first, first + len(rows))})
+                first += len(rows)
+
+    named = _name_files(files.list_files(spark, root), escaped_names)
+    groups = files.expand(workspace.spread(named, "location"), _row_groups, _GROUP_COLUMNS)
+    stored = {**CELL_NAME_COLUMNS, "sample_idx": "bigint", **columns}
+    return files.expand(workspace.spread(groups, "location", "group"), read_group, stored)
+
+
+def _row_groups(item: dict) -> Iterator[list[dict]]:
+    with files.open_file(item["location"]) as file:
+        footer = pq.read_metadata(file)
+    sizes = [footer.row_group(group).num_rows for group in range(footer.num_row_groups)]
+    firsts = zip(range(len(sizes)), accumulate(sizes, initial=0))
+    yield [item | {"group": group, "first_row": first} for group, first in firsts]
+
+
+def _castable(values: pa.Array, sql_type: str) -> pa.Array:
+    """Make NaN null where whole numbers are wanted: it is how pandas marks their gaps."""
+    if pa.types.is_floating(values.type) and sql_type.endswith("int"):
+        return pc.if_else(pc.is_finite(values), values, None)
+    return values
 
 
-def _name_files(spark: SparkSession, root: str, escaped: bool) -> DataFrame:
-    pieces = F.split(paths.without_suffix(paths.relative_to(F.col("path"), root), ".parquet"), "/")
+def _name_files(listed: DataFrame, escaped: bool) -> DataFrame:
+    pieces = F.split(paths.without_suffix(F.col("file_path"), _SUFFIX), "/")
 
     def name(column: str, place: int) -> Column:
         piece = F.element_at(pieces, place)
         return paths.percent_decode(F.substr(piece, F.lit(len(column) + 2))) if escaped else piece
 
-    return folders.read_tree(spark, root, "binaryFile", pathGlobFilter=_FILES).select(
-        F.col("_metadata.file_path").alias("uri"),
+    return listed.where(F.col("file_path").endswith(_SUFFIX) & (F.size(pieces) > 1)).select(
+        "location",
         name("dataset", 1).alias("dataset"),
         F.when(F.size(pieces) > 2, name("batch", -2)).otherwise(SINGLE_BATCH).alias("batch"),
         name("cell_name", -1).alias("cell_name"),

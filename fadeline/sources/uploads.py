@@ -2,7 +2,6 @@
 
 from collections.abc import Callable, Collection, Iterator
 from typing import NamedTuple
-from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from fadeline import folders, workspace
+from fadeline import files, folders, workspace
 from fadeline.functions import paths
 from fadeline.schema import ddl
 from fadeline.sources import csv_files, mat_files, pickle_files
@@ -18,6 +17,9 @@ from fadeline.sources.tables import TABLE_COLUMNS, Tables
 
 OTHER_FORMAT = "other"
 
+# An upload travels as one value, which Spark and Arrow limit to just under 2 GiB.
+LARGEST_FILE_BYTES = 2_000_000_000
+
 
 class Layout(NamedTuple):
     """How the files of one dataset are recognised and decoded.
@@ -47,50 +49,30 @@ LAYOUTS = {
 }
 
 
-def read_folder(spark: SparkSession, root: str, below: str = "") -> DataFrame:
-    """Read the files of a raw layout as uploads, optionally only those `below` one subfolder.
-
-    A version's `upload_id` is a hash of its path and time, so it is the same in every run. Files
-    are opened only if `file_bytes` is used.
-    """
-    file_path = paths.relative_to(F.col("path"), folders.qualified(spark, root))
-    local_time = F.col("modificationTime").cast("timestamp_ntz")
-    return folders.read_tree(spark, f"{root}/{below}", "binaryFile").select(
-        F.xxhash64(file_path, "modificationTime").alias("upload_id"),
-        file_path.alias("file_path"),
-        F.convert_timezone(None, F.lit("UTC"), local_time).alias("modified_at"),
-        F.col("content").alias("file_bytes"),
-    )
-
-
-def empty_files(found: DataFrame, root: str) -> DataFrame:
-    """The zero-byte files of a folder, which `read_folder` has listed but Spark does not scan.
+def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """Read a data folder's `inbox_files` table or, if it has none, every file in the folder.
 
-    They are the usual trace of a failed transfer. Their time is unknown and given as the epoch.
+    A file's `upload_id` is a hash of its path and time, so it is the same in every run. Only files
+    of a known layout are opened.
     """
-    spark = found.sparkSession
-    top = folders.absolute(spark, root)
-    listed = pa.array([unquote(urlsplit(uri).path) for uri in found.inputFiles()], pa.string())
-    return (
-        spark.createDataFrame(pa.table({"path": listed}))
-        .select(paths.relative_to(F.col("path"), top).alias("file_path"))
-        .join(found, "file_path", "anti")
-        .selectExpr(
-            "xxhash64(file_path) AS upload_id",
-            "file_path",
-            "TIMESTAMP_NTZ '1970-01-01' AS modified_at",
-            "binary('') AS file_bytes",
-        )
-    )
-
-
-def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
-    """Read a data folder's `inbox_files` table or, if it has none, the files in the folder."""
     tables = Tables(spark, folder)
     if tables.has("inbox_files"):
         return tables.read("inbox_files")
-    found = read_folder(spark, folder)
-    return found.unionByName(empty_files(found, folder))
+    if not folders.exists(spark, folder):
+        raise FileNotFoundError(folder)
+    return _as_uploads(_with_layout(files.list_files(spark, folder))).drop("layout")
+
+
+def _as_uploads(listed: DataFrame) -> DataFrame:
+    readable = F.col("layout").isNotNull() & (F.col("n_bytes") <= LARGEST_FILE_BYTES)
+    return workspace.spread(listed, "location").select(
+        F.xxhash64("file_path", "modified_at").alias("upload_id"),
+        "file_path",
+        "modified_at",
+        files.content(F.when(readable, F.col("location"))).alias("file_bytes"),
+        "n_bytes",
+        "layout",
+    )
 
 
 def content_column(layout: str) -> str:
@@ -99,22 +81,36 @@ def content_column(layout: str) -> str:
 
 
 def classify(uploads: DataFrame) -> DataFrame:
-    """Add the `layout` that each path announces (null if none), its `format` and `n_bytes`."""
+    """Add the `layout` that each path announces (null if none), its `format` and `n_bytes`.
+
+    Uploads from a folder know their size already and are dealt over the cluster; others get both.
+    """
+    if "n_bytes" not in uploads.columns:
+        size = F.octet_length("file_bytes").cast("bigint")
+        uploads = workspace.spread_if_small(uploads, "upload_id").withColumn("n_bytes", size)
+    return _with_layout(uploads)
+
+
+def _with_layout(rows: DataFrame) -> DataFrame:
     path = F.col("file_path")
     matches = {
         name: path.startswith(layout.path_prefix) & path.endswith(f".{layout.format}")
         for name, layout in LAYOUTS.items()
     }
     formats = [F.when(match, LAYOUTS[name].format) for name, match in matches.items()]
-    return uploads.withColumns(
+    return rows.withColumns(
         {
             "layout": F.coalesce(*[F.when(match, name) for name, match in matches.items()]),
             "format": F.coalesce(*formats, F.lit(OTHER_FORMAT)),
-            "n_bytes": F.octet_length("file_bytes").cast("bigint"),
         }
     )
 
 
+def decode_files(listed: DataFrame, layout: str) -> DataFrame:
+    """`decode` listed files in one layout, whatever their names."""
+    return _decode(_as_uploads(listed.withColumn("layout", F.lit(layout))), [layout])
+
+
 def check(uploads: DataFrame) -> DataFrame:
     """Check every upload against its layout without keeping its content; see `decode`."""
     return _decode(classify(uploads), kept_layouts=())
@@ -136,13 +132,13 @@ def _decode(classified: DataFrame, kept_layouts: Collection[str]) -> DataFrame:
 
     def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            files = zip(batch["layout"], batch["stem"], batch["file_bytes"])
-            rows = [_decode_file(*[item.as_py() for item in file], full_schema) for file in files]
+            given = zip(batch["layout"], batch["stem"], batch["file_bytes"])
+            rows = [_decode_file(*[item.as_py() for item in file], full_schema) for file in given]
             decoded = pa.concat_batches([row.select(list(added)) for row in rows])
             columns = batch.select(list(carried)).columns + decoded.columns
             yield pa.RecordBatch.from_arrays(columns, [*carried, *added])
 
-    files = workspace.spread_if_small(classified, "upload_id").withColumns(
+    prepared = classified.withColumns(
         {
             "stem": paths.file_stem(F.col("file_path")),
             "file_bytes": F.when(F.col("layout").isNotNull(), F.col("file_bytes")),
@@ -153,7 +149,7 @@ def _decode(classified: DataFrame, kept_layouts: Collection[str]) -> DataFrame:
         .when(F.col("reason").isNotNull(), "rejected")
         .otherwise("accepted")
     )
-    return files.mapInArrow(decode_batches, ddl(carried | added)).withColumn("status", status)
+    return prepared.mapInArrow(decode_batches, ddl(carried | added)).withColumn("status", status)
 
 
 def _added_columns(layouts: Collection[str]) -> dict[str, str]:
@@ -165,6 +161,8 @@ def _decode_file(layout: str | None, stem: str, data: bytes, schema: pa.Schema)
     if layout is None:
         return pa.RecordBatch.from_pylist([{}], schema)
     try:
+        if data is None:
+            raise ValueError("too large to decode whole; convert_raw_folder splits CSV logs")
         content, n_records = LAYOUTS[layout].decode(data, stem)
         row = {"n_records": n_records, content_column(layout): content}
         return pa.RecordBatch.from_pylist([row], schema)

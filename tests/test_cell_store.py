@@ -47,13 +47,13 @@ def test_one_cell_is_read_without_the_others(store):
     assert store.read("d", "unknown").isEmpty()
 
 
-def test_only_a_huge_cell_is_cut_and_every_file_is_in_sample_order(spark, tmp_path):
+def test_only_a_huge_cell_is_cut_and_its_folder_reads_in_sample_order(spark, tmp_path):
     store = CellStore(spark, str(tmp_path), samples_per_file=100)
     store.write(samples(small=100, huge=2000).repartition(5))
     assert len(files_of(store, "small")) == 1 < len(files_of(store, "huge"))
-    for file in tmp_path.rglob("*.parquet"):
-        order = pq.ParquetFile(file).read()["sample_idx"].to_pylist()
-        assert order == sorted(order)
+    assert len(files_of(store, "huge")) > 4
+    for name, size in (("small", 100), ("huge", 2000)):
+        assert list(pd.read_parquet(store.folder("d", BATCH, name)).sample_idx) == list(range(size))
 
 
 def test_a_rerun_replaces_and_empties_its_own_cells_only(store):
@@ -66,6 +66,8 @@ def test_a_rerun_replaces_and_empties_its_own_cells_only(store):
         assert tuples(sizes) == [("shrinks", 2), ("untouched", 5)]
     assert files_of(store, "untouched") == before
     assert not files_of(store, "never filled")
+    emptied = pd.read_parquet(store.folder("d", BATCH, "#empties"))
+    assert emptied.empty and "sample_idx" in emptied
 
 
 def test_stored_samples_can_be_analysed(store):
@@ -77,6 +79,7 @@ def test_existing_cell_files_are_named_by_their_paths(spark, tmp_path):
     files = {
         "control/B 1/#1.5+%41.parquet": {"cycle_number": [2.0, 1.0], "voltage": [3.0, 4.0]},
         "control/B 1/warm.parquet": {"temperature": [45.0], "cycle_number": [1.0]},
+        "control/B 1/_whole.parquet": {"cycle_number": [3]},
         "status/007.parquet": {"cycle_number": [9]},
     }
     for path, columns in files.items():
@@ -86,6 +89,7 @@ def test_existing_cell_files_are_named_by_their_paths(spark, tmp_path):
     assert tuples(rows, *CELL_NAMES, "sample_idx", "cycle_number", "voltage", "temperature") == [
         ("control", "B 1", "#1.5+%41", 0, 2, 3.0, None),
         ("control", "B 1", "#1.5+%41", 1, 1, 4.0, None),
+        ("control", "B 1", "_whole", 0, 3, None, None),
         ("control", "B 1", "warm", 0, 1, None, 45.0),
         ("status", "all", "007", 0, 9, None, None),
     ]

@@ -107,3 +107,12 @@ def test_a_raw_folder_of_all_five_layouts(spark, fleet, tmp_path):
     manifest = conversion.convert_raw_folder(spark, str(raw), str(tmp_path))
     assert_same_rows(manifest, run_sql(sql.statement("convert_all_datasets"), data_dir))
     assert spark.read.parquet(str(tmp_path / "quarantine/raw_files")).count() == 5
+
+
+def test_one_cell_of_a_download_is_converted_where_it_lies(spark, tmp_path):
+    (tmp_path / "lab/_old").mkdir(parents=True)
+    for name in ("x", "y"):
+        (tmp_path / f"lab/_old/{name}.csv").write_bytes(cell_files.csv_file(cell_files.good_lines(2)))
+    options = {"roots": [f"control={tmp_path}/lab"], "only": ["control/_old/x"]}
+    manifest = conversion.convert_raw_folder(spark, str(tmp_path), **options)
+    assert tuples(manifest, "batch", "cell_name", "n_samples") == [("_old", "x", 8)]

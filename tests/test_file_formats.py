@@ -10,6 +10,7 @@ import pandas as pd
 import pytest
 from hypothesis import given, settings, strategies
 
+from fadeline.files import list_files
 from fadeline.sources import csv_files, csv_folder, mat_files, pickle_files, uploads
 from fadeline.sources.batch_files import FIELDS, split_batch_files
 from tests import cell_files
@@ -30,6 +31,9 @@ CSV_FILES = {
     "short line": (HEADER + b"\n" + LINE + b"\n1,0,3.7", None),
     "long line": (HEADER + b"\n" + LINE + b",0", None),
     "text among numbers": (HEADER + b"\n" + LINE.replace(b"3.7", b"OVERLOAD"), None),
+    "number with a suffix": (HEADER + b"\n" + LINE.replace(b"3.7", b"3.7f"), None),
+    "quoted line breaks": (b"note," + HEADER + (b'\n"' + b"more\n" * 9 + b'",' + LINE) * 3, 3),
+    "no bytes": (b"", None),
     "fractional cycle": (HEADER + b"\n0." + LINE, None),
     "Latin-1": (b"note," + HEADER + b"\n\xb0C," + LINE, None),
     "Latin-1 header": (b"\xb0C," + HEADER + b"\n0," + LINE, None),
@@ -48,28 +52,26 @@ def checked(files: list[tuple[str, bytes]]) -> list[tuple]:
 
 
 def test_csv_uploads():
-    files = [*CSV_FILES.values(), (b"", None), (b"note," + HEADER + b'\n"two\nlines",' + LINE, 1)]
-    expected = [("rejected" if n is None else "accepted", n) for _, n in files]
-    assert checked([("a.csv", data) for data, _ in files]) == expected
+    expected = [("rejected" if n is None else "accepted", n) for _, n in CSV_FILES.values()]
+    assert checked([("a.csv", data) for data, _ in CSV_FILES.values()]) == expected
 
 
-def test_csv_folders_follow_the_same_rules(spark, tmp_path):
+@pytest.mark.parametrize("split_bytes", [16, 1 << 20])
+def test_csv_folders_follow_the_same_rules(spark, tmp_path, split_bytes):
     for name, (data, _) in CSV_FILES.items():
         (tmp_path / name).write_bytes(data)
-    lines = tuples(csv_folder.read_logs(spark, str(tmp_path)), "file_path", "reason")
+    lines, faults = csv_folder.read_logs(list_files(spark, str(tmp_path)), split_bytes)
+    lines, faults = tuples(lines, "file_path"), tuples(faults, "file_path")
     for name, (_, n_lines) in CSV_FILES.items():
-        reasons = [reason for path, reason in lines if path == name]
-        assert (None if any(reasons) else len(reasons)) == n_lines, name
+        assert ((name,) in faults, lines.count((name,))) == (n_lines is None, n_lines or 0), name
 
 
 def test_a_csv_file_keeps_its_line_order_across_splits(spark, tmp_path):
     lines = good_lines(200)
     reordered = csv_file([line[::-1] for line in lines], CSV_HEADER[::-1])
     (tmp_path / "a+b #1%41.csv").write_bytes(reordered)
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
-    expected = [("a+b #1%41.csv", number, *line, None) for number, line in enumerate(lines)]
-    assert tuples(csv_folder.read_logs(session, str(tmp_path))) == expected
+    expected = [("a+b #1%41.csv", number, *line) for number, line in enumerate(lines)]
+    assert tuples(csv_folder.read_logs(list_files(spark, str(tmp_path)), 2000)[0]) == expected
 
 
 def test_csv_columns_are_found_by_name():
@@ -83,6 +85,32 @@ def test_pickled_lists_and_data_frames_give_the_same_samples(as_table):
     assert pickle_files.decode_cell(pickle_file(cycles, as_table), "cell") == (cycles, 2)
 
 
+@pytest.mark.parametrize("protocol", range(6))
+@pytest.mark.parametrize(
+    "types", [{}, {"Status": "category"}, {"Status": "string"}, {"Time (s)": "Float64"}]
+)
+def test_data_frames_in_any_protocol_and_column_type(protocol, types):
+    unused = {"at": pd.to_datetime(["2024-01-01", None]), "n": pd.array([1, None], "Int64")}
+    cycle = pd.DataFrame(SAMPLES, columns=cell_files.PICKLE_COLUMNS).astype(types).assign(**unused)
+    data = pickle.dumps({"cell": {"data": {1: cycle, 2: cycle[:0]}}}, protocol)
+    assert pickle_files.decode_cell(data, "cell") == ([(1, SAMPLES), (2, [])], 2)
+
+
+def test_no_name_or_size_hides_a_file_in_a_folder(spark, tmp_path):
+    (tmp_path / "_old/a/b").mkdir(parents=True)
+    for name in ("a.pkl", "_b.pkl", ".c.pkl", "_old/a/b/d.pkl"):
+        (tmp_path / name).write_bytes(pickle_file([(1, SAMPLES)]))
+    for name in ("huge.mat", "huge.pkl"):
+        with open(tmp_path / name, "wb") as sparse:
+            sparse.truncate(3 << 30)
+    found = uploads.check(uploads.read_uploads(spark, str(tmp_path)))
+    assert tuples(found.selectExpr("status", "n_bytes > 2e9")) == [
+        *[("accepted", False)] * 4,
+        ("rejected", True),
+        ("skipped", True),
+    ]
+
+
 def test_a_pickle_cannot_run_code(tmp_path):
     class Payload:
         def __reduce__(self):

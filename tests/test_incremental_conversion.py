@@ -11,7 +11,6 @@ from fadeline.conversion.publish import store_in
 from fadeline.conversion.reexports import ReexportStore
 from fadeline.conversion.resume import ResumableConversion
 from fadeline.datasets import fleet
-from fadeline.operators.scans import CYCLES_PER_BLOCK
 from fadeline.plans import sql
 from fadeline.plans.conversion import convert_all_datasets, replace_reexported_cells
 from fadeline.sources.tables import Tables
@@ -34,7 +33,7 @@ def test_a_resumed_conversion_equals_an_uninterrupted_one(spark, awkward_dir, tm
     # What a run might have left behind when it stopped.
     store.write(dataset.convert().where(~first).withColumn("voltage", F.lit(0.0)).limit(5))
 
-    assert conversion.run([dataset], waves=2) == dataset.cells().count() - 1
+    assert conversion.run([dataset], cells_per_wave=3) == dataset.cells().count() - 1
     assert finished_files < stored_files(tmp_path)
     assert_same_rows(store.read().select(dataset.convert().columns), dataset.convert())
 
@@ -48,7 +47,7 @@ def test_a_rerun_of_all_datasets_empties_what_no_longer_converts(spark, awkward_
     before = convert_all_datasets(spark, awkward_dir, output).collect()
     for cell in before:
         files = list(Path(store_in(spark, output).folder(*cell[:3])).glob("*.parquet"))
-        assert len(files) == 1 or cell.last_cycle >= CYCLES_PER_BLOCK
+        assert len(files) == 1
         orders = [pq.ParquetFile(file).read()["sample_idx"].to_pylist() for file in files]
         assert all(order == sorted(order) for order in orders)
 

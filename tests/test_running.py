@@ -5,8 +5,11 @@ from types import SimpleNamespace
 import pytest
 
 from fadeline import cli, session, workspace
+from fadeline.conversion.archiving import write_archive
+from fadeline.datasets import fleet
 from fadeline.plans import ageing, conversion, sql
 from fadeline.plans.registry import jobs
+from fadeline.sources.tables import Tables
 from tests.support import assert_same_rows, run_sql, tuples
 
 
@@ -24,7 +27,9 @@ def test_options_reach_the_job_and_the_result_is_saved(spark, awkward_dir, tmp_p
     assert conversion.build_archive(spark, str(tmp_path)).count() == spark.read.load(result).count()
 
 
-def test_converted_cells_reach_the_analysis_jobs(spark, awkward_dir, tmp_path):
+def test_an_archive_grows_and_reaches_the_analysis_jobs(spark, awkward_dir, tmp_path):
+    some = fleet.convert(fleet.from_tables(Tables(spark, awkward_dir), ["status"]))
+    write_archive(some, str(tmp_path))
     catalogue = conversion.build_archive(spark, awkward_dir, str(tmp_path))
     fade = ageing.capacity_fade(spark, str(tmp_path)).join(catalogue, "cell_id")
     expected = run_sql(sql.statement("raw_to_capacity_fade"), awkward_dir).drop("n_discharge")
