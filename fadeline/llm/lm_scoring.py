@@ -180,7 +180,8 @@ def _mean_change(texts: DataFrame, predictor: Predictor) -> np.ndarray:
 
     def train(batches):
         start = shared.value
-        local = replace(start.maxent, weights=start.maxent.weights.copy())
+        # An unpickled array has a type object of its own, which slows `np.add.at` sevenfold.
+        local = replace(start.maxent, weights=start.maxent.weights.astype(np.float32))
         updates, seen = np.zeros(shape[1], np.int64), 0
         for batch in batches:
             for part in slices(lengths(batch["text"]), _SLICE_BYTES):
