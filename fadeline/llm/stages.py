@@ -47,7 +47,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Return each document's `token_ids`, with their count and the digests of a round trip."""
-    return jobs.encode_and_decode(docs, keep_ids=True)
+    return jobs.encode_and_decode(docs)
 
 
 def _packed(docs: DataFrame) -> DataFrame:
