@@ -5,7 +5,8 @@ The rest of the library does not depend on this subpackage. Its operators share
 - Ids are integers. A row with a null id, and each row of a repeated id, still gets its result.
 - An operator that adds columns keeps all others and replaces any of the same name.
 - An empty table gives an empty result with the usual columns.
-- Texts are read whole, however long. Python sees them in slices of about a megabyte, so a
-  worker's memory follows the longest single text and not the size of a partition.
+- Texts are read whole, however long. Python sees them in slices of a few megabytes, so a
+  worker's memory follows the longest single text and not the size of a partition. To that end
+  they set `spark.sql.execution.arrow.maxBytesPerBatch` if the session has not.
 - Intermediate tables go to shared storage, so any executor may be lost.
 """

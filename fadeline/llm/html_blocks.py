@@ -59,7 +59,7 @@ def leaf_blocks(html: str | None) -> list[Block]:
     Any string is accepted: unclosed elements end with their parent, and stray end tags are ignored.
     """
     reader = _Reader()
-    reader.feed((html or "").removeprefix("﻿"))
+    reader.feed((html or "").removeprefix("\ufeff"))
     reader.close()
     return reader.blocks
 

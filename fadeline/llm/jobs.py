@@ -1,4 +1,4 @@
-"""Each corpus operator as a job over a data folder, reporting one row per input row.
+"""Each corpus operator as a job over a data folder.
 
 The folder holds `documents` (doc_id, text, lang, source, n_chars), `benchmark` (item_id, text),
 `labels` (doc_id, quality, toxic), `pages` (page_id, url, html) and `embeddings` (vec_id, embedding)
@@ -75,7 +75,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learned from all but a held-out fifth."""
     docs, held_out = read_table(spark, data_dir, "documents"), _fold() == 0
     judged = identify_languages(docs, fit_languages(docs.where(~held_out)))
-    return judged.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "bits_per_byte")
+    return judged.select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score", "bits_per_byte"
+    )
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,7 +130,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
     is_bad = (F.col("toxic") == 1) | (F.col("quality") == 0)
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").select(
-        F.col("doc_id").alias("page_id"), F.when(is_bad, BLOCK).when(~is_bad, ALLOW).alias("verdict")
+        F.col("doc_id").alias("page_id"),
+        F.when(is_bad, BLOCK).when(~is_bad, ALLOW).alias("verdict"),
     )
     rules = url_filter.mine_rules(pages.join(labels, "page_id"))
     judged = url_filter.filter_urls(pages, url_filter.site_rules(spark, SITES), rules)

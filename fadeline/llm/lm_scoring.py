@@ -107,7 +107,8 @@ def fit_language_model(
     common = common.sort_by([("uses", "descending"), ("word", "ascending")])
     uses = common["uses"].to_numpy()
     listed = uses[:shortlist] + SMOOTHING
-    classes = Classes.from_frequencies(np.append(listed, _mass(n_tokens, n_distinct) - listed.sum()))
+    unlisted = _mass(n_tokens, n_distinct) - listed.sum()
+    classes = Classes.from_frequencies(np.append(listed, unlisted))
     maxent = MaxEnt(classes, np.zeros((MEMBERS, 1 << hash_bits), np.float32))
     predictor = Predictor(common["word"].combine_chunks(), uses, len(listed), maxent)
 
@@ -129,7 +130,8 @@ def score_documents(
     """
     shared = share(docs.sparkSession, model.predictor)
     score = sliced_udf(lambda texts: shared.value.score_common(texts), _PARTIAL, _SLICE_BYTES)
-    scored = docs.select(F.col(id_col).alias("id"), score(F.col(text_col).cast("string")).alias("s"))
+    text = F.col(text_col).cast("string")
+    scored = docs.select(F.col(id_col).alias("id"), score(text).alias("s"))
     # The row numbers are fixed once they are stored.
     partial = tables.store(scored.select(F.monotonically_increasing_id().alias("row"), "id", "s.*"))
 

@@ -100,7 +100,8 @@ def _groups(docs, shingle, radius, bucket_size, id_col, text_col) -> DataFrame:
     rooted = rooted.select("fingerprint", F.coalesce("root", "fingerprint").alias("root"), "uses")
     members = tables.store(tables.attach(prints, tables.store(rooted), ["fingerprint"], ["doc"]))
     shared = members.groupBy("root").agg(F.min("id").alias("first"), F.count("*").alias("uses"))
-    named = tables.attach(members, tables.store(shared.where("uses > 1")), ["root"], ["doc"], "left")
+    shared = tables.store(shared.where("uses > 1"))
+    named = tables.attach(members, shared, ["root"], ["doc"], "left")
     return named.withColumn("component_id", F.coalesce("first", "id"))
 
 

@@ -26,7 +26,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut runs of three lines seen earlier and count `n_chars` anew; drop texts left blank."""
-    cut = remove_repeated_lines(docs.select(_without_text(), "doc_id", "text"), window=3)
+    without_text = F.struct("*").withField("text", F.lit("")).alias("row")
+    cut = remove_repeated_lines(docs.select(without_text, "doc_id", "text"), window=3)
     changed = F.col("n_removed") > 0
     length = F.when(changed, F.length("text")).otherwise(F.col("row.n_chars"))
     row = F.col("row").withField("text", F.col("text")).withField("n_chars", length)
@@ -53,7 +54,3 @@ def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 def _packed(docs: DataFrame) -> DataFrame:
     """Set each row aside as a struct, so that no column of it is replaced by an operator's."""
     return docs.select(F.struct("*").alias("row"), "doc_id", "text")
-
-
-def _without_text():
-    return F.struct("*").withField("text", F.lit("")).alias("row")

@@ -8,7 +8,14 @@ from tokenizers import Tokenizer
 
 from fadeline.llm import bpe
 from fadeline.llm.bpe_vocabulary import Vocabulary
-from tests.llm.support import as_if_large, assert_extras_kept, documents, plan_of, prose, with_clashes
+from tests.llm.support import (
+    as_if_large,
+    assert_extras_kept,
+    documents,
+    plan_of,
+    prose,
+    with_clashes,
+)
 
 FOLDER = Path(os.environ["TOKENIZER_DIR"])
 FILE = FOLDER / "byte_bpe_50k.json"
@@ -38,7 +45,7 @@ def library():
 
 
 @pytest.mark.parametrize("broadcast_bytes", [0, 3000])
-def test_ids_are_the_librarys_however_the_table_is_split(spark, vocabulary, library, broadcast_bytes):
+def test_ids_are_the_librarys_however_much_is_shared(spark, vocabulary, library, broadcast_bytes):
     dice = random.Random(7)
     texts = [*ODD, *(prose(dice, 200, 300) for _ in range(40))]
     texts += ["".join(dice.choices("ab  1'st\n\xa0\u2003é!", k=60)) for _ in range(400)]

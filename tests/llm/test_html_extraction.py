@@ -16,9 +16,11 @@ DESIGNS = [
     f"<header><h1>Daily</h1><nav><ul>{LINKS}</ul></nav></header><div id=cookieNotice>{SECOND}</div>"
     f"<main><article><header><h1>Flood</h1></header><p>{FIRST}<div class='ad'>Buy boots.</div>"
     f"<p>{SECOND}</article><section class=comments><article><p>{FIRST}</article></section></main>"
-    f"<aside><p>{SECOND}</aside><form><p>Write to us.<button>Go</button></form><footer>End</footer>",
-    f"<div class=top-menu><ul>{LINKS}</ul></div><div class=wrap><div class='post-body'><h1>Flood</h1>"
-    f"<div>{FIRST}</div><blockquote>{SECOND}</blockquote></div><div id=sidebar><p>{FIRST}</div></div>",
+    f"<aside><p>{SECOND}</aside><form><p>Write to us.<button>Go</button></form>"
+    "<footer>End</footer>",
+    f"<div class=top-menu><ul>{LINKS}</ul></div><div class=wrap><div class='post-body'>"
+    f"<h1>Flood</h1><div>{FIRST}</div><blockquote>{SECOND}</blockquote></div>"
+    f"<div id=sidebar><p>{FIRST}</div></div>",
     f"<div><ul>{LINKS}</ul></div><div><h1>Flood</h1><p>{FIRST}</p><p>{SECOND}</p></div>"
     f"<div><ul>{LINKS}</ul></div>",
 ]

@@ -65,7 +65,8 @@ def test_odd_rows(spark):
         ("sans nom", None),
     ]
     models = fit_languages(with_clashes(spark.createDataFrame(examples, EXAMPLES)), sample_bytes=1)
-    rows = [(1, "the dog " * 400_000), (1, "die hunde"), (None, "ξψ"), (2, None), (3, ""), (4, "12 %")]
+    rows = [(1, "the dog " * 400_000), (1, "die hunde"), (None, "ξψ")]
+    rows += [(2, None), (3, ""), (4, "12 %")]
     result = identify_languages(with_clashes(documents(spark, rows)), models)
     found = result.select("lang_pred", "score").collect()
     assert list(models.trees) == ["de", "en", "tie1", "tie2"]

@@ -58,7 +58,9 @@ def test_counts_are_exact_on_odd_rows_however_the_table_is_split(spark, broadcas
     texts = [*odd, *(prose(dice, 150, 3000) for _ in range(20)), "unseen " * 5000]
     with as_if_large(spark):
         known = with_clashes(documents(spark, [(None, text) for text in training]))
-        model = fit_language_model(known, hash_bits=12, shortlist=30, broadcast_bytes=broadcast_bytes)
+        model = fit_language_model(
+            known, hash_bits=12, shortlist=30, broadcast_bytes=broadcast_bytes
+        )
         rows = [(n % 3 or None, text) for n, text in enumerate(texts)]
         scored = score_documents(with_clashes(documents(spark, rows)), model).collect()
     found = sorted((row.n_tokens, row.n_known, row.base_score) for row in scored)

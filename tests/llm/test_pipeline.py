@@ -54,8 +54,9 @@ def test_each_stage_removes_its_own_cases_and_keeps_the_columns(spark, folder):
 
 
 def test_without_labels_only_texts_without_letters_are_rejected(spark, folder):
-    docs = spark.createDataFrame([(1, "word", None, None, None), (2, "1", None, None, 1)], DOCUMENTS)
-    assert [row.doc_id for row in corpus_pipeline.STAGES[0][1](spark, docs, folder).collect()] == [1]
+    docs = spark.createDataFrame([(1, "word", None, None, 4), (2, "1", None, None, 1)], DOCUMENTS)
+    kept = corpus_pipeline.STAGES[0][1](spark, docs, folder)
+    assert [row.doc_id for row in kept.collect()] == [1]
 
 
 def test_an_empty_corpus_runs_through(spark, folder, tmp_path):

@@ -29,7 +29,7 @@ def test_matching_statistics_are_the_longest_suffixes_held_twice(passages, probe
 
     automaton = SuffixAutomaton(b" ".join(passage) for passage in passages)
     assert list(automaton.matching_statistics(probe)) == [
-        max((stop - start for start in range(stop) if occurrences(probe[start:stop]) > 1), default=0)
+        max((stop - at for at in range(stop) if occurrences(probe[at:stop]) > 1), default=0)
         for stop in range(1, len(probe) + 1)
     ]
 

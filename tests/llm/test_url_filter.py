@@ -58,9 +58,9 @@ def test_rules_are_those_found_by_counting(examples, rules):
         if verdict and n >= 30 and n / counts[tokens, None] >= 0.8
     }
     expected = {
-        (tokens, verdict): confidence
-        for (tokens, verdict), confidence in sure.items()
-        if all(confidence > sure.get((t, verdict), 0) for t in combinations(tokens, len(tokens) - 1))
+        (tokens, verdict): share
+        for (tokens, verdict), share in sure.items()
+        if all(share > sure.get((t, verdict), 0) for t in combinations(tokens, len(tokens) - 1))
     }
     assert {(tuple(r.tokens), r.verdict): r.confidence for r in rules.collect()} == expected
     assert [tokens for tokens, v in expected if v == "block"] == [("host:bets", "path:free")]
