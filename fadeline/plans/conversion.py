@@ -286,7 +286,7 @@ def build_archive(spark: SparkSession, data_dir: str, output: str | None = None)
     """Make a data folder of converted cells, on which every analysis job can run.
 
     `data_dir` is the output of a conversion, or a folder of raw tables to convert on the way.
-    A rerun adds the cells that are new. Returns the catalogue, with the `cell_id` of each named cell.
+    A rerun adds the cells that are new. Returns the catalogue, with each cell's `cell_id`.
     """
     store = store_in(spark, data_dir)
     if folders.exists(spark, store.root):

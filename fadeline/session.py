@@ -53,7 +53,8 @@ def split_bytes(spark: SparkSession) -> int:
 
 
 def _bytes_setting(spark: SparkSession, key: str) -> int:
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", spark.conf.get(key).strip().lower()).groups()
+    value = spark.conf.get(key).strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", value).groups()
     return int(number) * 1024 ** " kmgtp".index(unit or " ")
 
 

@@ -66,7 +66,7 @@ class CellStore:
         return samples.repartitionByRange(partitions, F.xxhash64(*self.key), stretch)
 
     def write_gathered(self, samples: DataFrame, cells: DataFrame | None = None) -> None:
-        """`write` samples that are gathered, or whole cells in each partition, without a shuffle."""
+        """`write` samples that are gathered or partitioned by cell, without a shuffle."""
         if not folders.exists(self.spark, self.root):
             self._save(samples, "append")
         elif cells is None:

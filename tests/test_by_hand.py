@@ -22,7 +22,7 @@ def fading(cell_id, *capacities):
 def test_interrupted_forked_and_looped_records(spark, tmp_path):
     folder = write_tables(
         tmp_path,
-        archive_cells=[record(1), record(2, 1), record(3, 1), record(4, 2), record(5), record(6, 6)],
+        archive_cells=map(record, range(1, 7), (None, 1, 1, 2, None, 6)),
         archive_samples=[
             *fading(1, 0.95),
             *fading(2, 0.9),
@@ -103,7 +103,8 @@ def test_a_reexport_is_compared_cycle_by_cycle(spark, tmp_path):
 def test_cells_are_inspected_without_reading_the_others(spark, tmp_path, caplog):
     schema = "dataset string, batch string, cell_name string, sample_idx long, cycle_number int"
     rows = [("d", "b", name, 0, number, 3, 1.5) for name, number in zip("xyz", (2, 1, 2))]
-    store_in(spark, str(tmp_path)).write(frame(f"{schema}, charge_stage int, capacity double", rows))
+    samples = frame(f"{schema}, charge_stage int, capacity double", rows)
+    store_in(spark, str(tmp_path)).write(samples)
     curves = conversion.inspect_stored_cells(spark, str(tmp_path), ["d/b/x", "d/b/y", "d/b/none"])
     assert tuples(curves, "cell_name", "curve", "cycle_number", "capacity") == [
         ("x", "cycle", 2, None),

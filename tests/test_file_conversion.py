@@ -111,8 +111,9 @@ def test_a_raw_folder_of_all_five_layouts(spark, fleet, tmp_path):
 
 def test_one_cell_of_a_download_is_converted_where_it_lies(spark, tmp_path):
     (tmp_path / "lab/_old").mkdir(parents=True)
+    log = cell_files.csv_file(cell_files.good_lines(2))
     for name in ("x", "y"):
-        (tmp_path / f"lab/_old/{name}.csv").write_bytes(cell_files.csv_file(cell_files.good_lines(2)))
+        (tmp_path / f"lab/_old/{name}.csv").write_bytes(log)
     options = {"roots": [f"control={tmp_path}/lab"], "only": ["control/_old/x"]}
     manifest = conversion.convert_raw_folder(spark, str(tmp_path), **options)
     assert tuples(manifest, "batch", "cell_name", "n_samples") == [("_old", "x", 8)]
