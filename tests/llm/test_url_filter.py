@@ -106,4 +106,4 @@ def test_empty_tables(spark):
     rules, sites = mine_rules(none), site_rules(spark, [])
     one = spark.createDataFrame([(1, "http://a.test/")], "page_id long, url string")
     assert filter_urls(one, sites, rules).first().verdict == "allow"
-    assert filter_urls(none, sites, rules).collect() == []
+    assert filter_urls(one.limit(0), sites, rules).collect() == []
