@@ -22,7 +22,7 @@ class Dataset(ABC):
     extra_columns: ClassVar[tuple[str, ...]] = ()
     # The columns by which `samples` tells cycles of equal number apart.
     key: ClassVar[Sequence[str]]
-    # Whether `convert` leaves a cell's samples together, so that writing them needs no shuffle.
+    # Whether `convert` leaves a cell in one partition or in ascending ones, as the store needs it.
     keeps_cells_together: ClassVar[bool] = True
     # The columns that name a cell in the results.
     labels: Sequence[str]

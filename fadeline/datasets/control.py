@@ -2,25 +2,31 @@
 
 A cycle is kept if it has four stage runs, no interruption and a plausible discharge capacity.
 What is plausible depends on the cell type, which the file's folder names.
+
+A conversion reads the lines twice. The first pass measures and judges the cycles from five narrow
+fields. The second moves each line straight to the task that stores it, where its verdict meets it.
 """
 
-from dataclasses import replace
-from functools import cached_property, partial
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fadeline import workspace
+from fadeline.datasets import control_pieces
 from fadeline.datasets.base import FilePerCellDataset
+from fadeline.datasets.control_pieces import FILE_BLOCK, FILE_CYCLE
 from fadeline.datasets.profile import Profile
 from fadeline.functions.numbers import present
 from fadeline.functions.paths import first_contained
 from fadeline.operators import capacity, gates, scans, stages, timebase
 from fadeline.operators.drift import trace_drift
 from fadeline.operators.lookups import look_up
-from fadeline.schema import DISCHARGE
+from fadeline.operators.windows import so_far
+from fadeline.schema import COMMON_COLUMNS, DISCHARGE
 
 FILE = ("file_id",)
-FILE_CYCLE = ["file_id", "cycle_number"]
 
 # Folder names and the capacity rule of the cell type that each holds; the first match applies.
 CAPACITY_RULES = {
@@ -35,7 +41,9 @@ _FOLLOWS_DRIFT = "rule = 'drift' AND capacity IS NOT NULL"
 LOWEST_CAPACITY_AH = 2.5
 HIGHEST_CAPACITY_AH = 3.5
 
-# The profile without its capacity gate, which depends on the files at hand: see `profile_for`.
+_CAPACITY_GATE = gates.Gate("capacity", "capacity_ok")
+
+# The profile without its capacity gate, which depends on the files at hand: see `judge_cycles`.
 PROFILE = Profile(
     columns={
         "sample_idx": "line_no",
@@ -89,10 +97,10 @@ def drift_trace(capacities: DataFrame, files: DataFrame) -> DataFrame:
     return trace_drift(drifting, "file_id", all_cycles=capacities)
 
 
-def capacity_gate(capacities: DataFrame, files: DataFrame) -> gates.Gate:
-    """The gate that holds each cycle's capacity against the rule of its file.
+def judge_capacities(capacities: DataFrame, files: DataFrame) -> DataFrame:
+    """Hold each cycle's `capacity` against the rule of its file.
 
-    Its evidence has `capacity`, `rule`, `capacity_ok` and the columns of `files`.
+    Adds `rule`, `capacity_ok` and the columns of `files`; an absent file has the default rule.
     """
     value, rule = F.col("capacity"), F.col("rule")
     within_limits = value.isNotNull() & (
@@ -103,42 +111,78 @@ def capacity_gate(capacities: DataFrame, files: DataFrame) -> gates.Gate:
     others = with_capacity_rule(capacities, files).where(f"NOT ({_FOLLOWS_DRIFT})")
     by_limits = others.withColumn("capacity_ok", within_limits)
     by_drift = drift_trace(capacities, files).withColumnRenamed("accepted", "capacity_ok")
-    evidence = by_limits.unionByName(by_drift.drop("anchor", "k"))
-    return gates.Gate("capacity", "capacity_ok", evidence)
+    return by_limits.unionByName(by_drift.drop("anchor", "k"))
 
 
-def profile_for(capacities: DataFrame, files: DataFrame) -> Profile:
-    """The full profile for the given cycles; files absent from `files` get the default rule."""
-    return replace(PROFILE, gates=(capacity_gate(capacities, files), *PROFILE.gates))
+def judge_cycles(cycles: DataFrame, files: DataFrame) -> DataFrame:
+    """Put the stored result of `control_pieces.link_pieces` through all gates."""
+    return gates.judge(judge_capacities(cycles, files), (_CAPACITY_GATE, *PROFILE.gates))
+
+
+def measure_cycles(lines: DataFrame, block_size: int = scans.SAMPLES_PER_BLOCK) -> DataFrame:
+    """Measure and store every cycle, from one scan and one shuffle of the lines."""
+    blocked = scans.in_blocks(lines, "line_no", block_size)
+    pieces = control_pieces.block_pieces(
+        blocked.select(*FILE_BLOCK, *control_pieces.measured_fields())
+    )
+    cycles = control_pieces.link_pieces(workspace.materialize_table(pieces))
+    return workspace.materialize_table(cycles)
 
 
 def cycle_verdicts(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Judge every cycle in `lines`, whether or not `files` lists its file."""
-    return profile_for(cycle_capacities(lines), files).verdicts(lines, FILE)
+    return judge_cycles(measure_cycles(lines).drop("started", "blocks"), files)
 
 
+@dataclass(frozen=True)
 class ControlLogs(FilePerCellDataset):
     """Log lines by `file_id` and `line_no`.
 
-    One file can hold a large share of all lines, so they are never joined on `file_id` alone. The
-    cell names reach them cycle by cycle, with the capacity gate's evidence.
+    One file can hold a large share of all lines, so they are never shuffled on `file_id` alone.
+
+    Attributes:
+        lines_per_block: The most lines that a window sees.
+        blocks_per_stretch: The blocks that always go into one stored file together.
     """
 
     name = "control"
-    keeps_cells_together = False
+    profile = PROFILE
 
-    @cached_property
-    def profile(self) -> Profile:
-        return profile_for(cycle_capacities(self.content), self.files)
+    lines_per_block: int = scans.SAMPLES_PER_BLOCK
+    blocks_per_stretch: int = 32
 
     def samples(self) -> DataFrame:
-        return self.content
+        """Lines of other files are left out only where that takes no shuffle; none is kept."""
+        wanted = self.files.select("file_id")
+        return self._content_of(wanted) if workspace.fits_broadcast(wanted) else self.content
 
     def verdicts(self) -> DataFrame:
-        return self.profile.verdicts(self.content, FILE).where(present(*self.labels))
+        return cycle_verdicts(self.samples(), self.files).where(present(*self.labels))
 
     def convert(self) -> DataFrame:
-        return super().convert().where(present(*self.labels))
+        cycles = measure_cycles(self.samples(), self.lines_per_block)
+        blocks = F.col("blocks")[scans.BLOCK]
+        extent = cycles.agg(F.min(F.array_min(blocks)), F.max(F.array_max(blocks))).first()
+        # A join would choose its own partitions, so the tickets travel among the lines instead.
+        mixed = self._readings().unionByName(self._tickets(cycles), allowMissingColumns=True)
+        dealt = scans.deal_in_order(mixed, FILE, extent, self.blocks_per_stretch)
+
+        in_block = Window.partitionBy(scans.PART, *FILE_BLOCK).orderBy("sample_idx")
+        in_piece = Window.partitionBy(scans.PART, *FILE_BLOCK, "cycle_number")
+        in_order = {
+            "last_activity": F.last("activity", ignorenulls=True).over(so_far(in_block)),
+            "repeated": F.equal_null("sample_idx", F.lag("sample_idx").over(in_block)),
+        }
+        rest = F.when(present("last_activity"), stages.rest_after(F.col("last_activity")))
+        return (
+            dealt.withColumns(in_order)
+            .withColumn("ticket", F.first("ticket", ignorenulls=True).over(in_piece))
+            .where(present("ticket", "sample_idx") & ~F.col("repeated"))
+            .select("*", "ticket.*")
+            .withColumn("time", F.col("time") - F.col("started"))
+            .withColumn("charge_stage", F.coalesce("activity", rest, "opening_rest"))
+            .select("cell.*", *COMMON_COLUMNS)
+        )
 
     def census(self) -> DataFrame:
         # With one bit per line, distinct lines are counted 64 at a time and never shuffled.
@@ -147,6 +191,21 @@ class ControlLogs(FilePerCellDataset):
         words = self.content.groupBy("file_id", usable, F.shiftright("line_no", 6))
         return self._census_of(words.agg(n_lines))
 
+    def _readings(self) -> DataFrame:
+        """The lines in blocks and in unified units, each with its own `activity`."""
+        unified = capacity.from_counter_sum(PROFILE.project(self.samples()), FILE)
+        readings = [name for name in COMMON_COLUMNS if name != "charge_stage"]
+        activity = stages.set_point_activity().alias("activity")
+        blocked = scans.in_blocks(unified, "sample_idx", self.lines_per_block)
+        return blocked.select(*FILE_BLOCK, *readings, activity)
+
+    def _tickets(self, cycles: DataFrame) -> DataFrame:
+        """For each piece of a kept cycle, a `ticket` with what its lines need from elsewhere."""
+        kept = judge_cycles(cycles, self.files).where(F.col("keep") & present(*self.labels))
+        cell = F.struct(*self.labels).alias("cell")
+        ticket = F.struct(cell, "started", "opening_rest").alias("ticket")
+        return kept.select("*", F.inline("blocks")).select(*FILE_BLOCK, "cycle_number", ticket)
+
     def _content_of(self, files: DataFrame) -> DataFrame:
         wanted = files.select("file_id")
         return look_up(self.content, wanted, "semi", "file_id", "line_no", scans.SAMPLES_PER_BLOCK)

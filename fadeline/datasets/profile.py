@@ -75,7 +75,7 @@ class Profile:
         `carried` names further columns to keep, which must be constant within a cell.
         """
         group = list(dict.fromkeys([*cell, *carried]))
-        return judge(measure_cycles(self.label(raw, cell), group), cell, self.gates)
+        return judge(measure_cycles(self.label(raw, cell), group), self.gates)
 
     def convert(self, raw: DataFrame, cell: Sequence[str]) -> DataFrame:
         """The samples of the cycles that pass every gate, with the unified columns added."""

@@ -33,15 +33,10 @@ MEASURES = {
 
 @dataclass(frozen=True)
 class Gate:
-    """A named SQL condition on `MEASURES` that a cycle must meet.
-
-    A gate that needs more than the measures brings `evidence`: a table with at most one row per
-    cell and cycle, whose columns the condition can use as well.
-    """
+    """A named SQL condition on `MEASURES` that a cycle must meet."""
 
     name: str
     condition: str
-    evidence: DataFrame | None = None
 
     def passes(self) -> Column:
         """The verdict, which is never null."""
@@ -91,13 +86,13 @@ def measure_cycles(
     return stepped.groupBy(*cell, "cycle_number").agg(*measures, *others)
 
 
-def judge(measured: DataFrame, cell: Sequence[str], gates: Sequence[Gate]) -> DataFrame:
+def judge(measured: DataFrame, gates: Sequence[Gate]) -> DataFrame:
     """Add `keep`, and `failed_<name>` for each gate name, to rows that carry cycle measures."""
     flags = {
         f"failed_{name}": ~_all_pass([gate for gate in gates if gate.name == name])
         for name in dict.fromkeys(gate.name for gate in gates)
     }
-    return _with_evidence(measured, cell, gates).withColumns({**flags, "keep": _all_pass(gates)})
+    return measured.withColumns({**flags, "keep": _all_pass(gates)})
 
 
 def keep_passing_cycles(
@@ -109,15 +104,7 @@ def keep_passing_cycles(
     """
     cycle = whole(cycle_order(cell))
     measures = {name: F.expr(aggregate).over(cycle) for name, aggregate in MEASURES.items()}
-    return _with_evidence(stepped.withColumns(measures), cell, gates).where(_all_pass(gates))
-
-
-def _with_evidence(rows: DataFrame, cell: Sequence[str], gates: Sequence[Gate]) -> DataFrame:
-    for gate in gates:
-        if gate.evidence is not None:
-            # The rows are already sorted by cycle, and evidence grows with the data.
-            rows = rows.join(gate.evidence.hint("merge"), [*cell, "cycle_number"], "left")
-    return rows
+    return stepped.withColumns(measures).where(_all_pass(gates))
 
 
 def _all_pass(gates: Sequence[Gate]) -> Column:

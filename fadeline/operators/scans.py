@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fadeline import workspace
+from fadeline import session, workspace
 from fadeline.functions import vectors
 from fadeline.operators.windows import earlier, so_far, whole
 from fadeline.schema import CELL
@@ -20,6 +20,7 @@ SAMPLES_PER_BLOCK = 16_384
 CYCLES_PER_BLOCK = 1_024
 
 BLOCK = "scan_block"
+PART = "scan_part"
 
 
 @dataclass(frozen=True)
@@ -76,6 +77,26 @@ def in_blocks(rows: DataFrame, position: str, block_size: float) -> DataFrame:
     return rows.withColumn(BLOCK, F.expr(f"coalesce(floor(`{position}` / {block_size}D), 0)"))
 
 
+def deal_in_order(
+    rows: DataFrame, group: Sequence[str], extent: Sequence[int | None], together: int
+) -> DataFrame:
+    """Shuffle rows `in_blocks` so that a group's later blocks never lie in an earlier partition.
+
+    A range shuffle would do that too, but it computes its input twice in order to sample it. Here
+    a group starts in the partition that its hash names and moves on by stretches of `together`
+    blocks, or of a multiple if `extent`, the lowest and highest block of interest, spans more
+    stretches than there are partitions. Adds `scan_part`, the partition's number; a window that
+    names it needs no further shuffle.
+    """
+    count = session.shuffle_partitions(rows.sparkSession)
+    first, last = ((block or 0) // together for block in extent)
+    width = (last - first) // count + 1
+    n_steps = (last - first) // width
+    step = F.floor((F.col(BLOCK) - first * together) / (together * width))
+    part = F.pmod(F.pmod(F.hash(*group), F.lit(count)) + step, F.lit(count + n_steps))
+    return rows.withColumn(PART, part.cast("int")).repartitionById(count + n_steps, PART)
+
+
 def scan(
     rows: DataFrame,
     group: Sequence[str],

@@ -3,41 +3,23 @@
 A late line can rename the rests that follow it and move the drift gate's anchor, so it can revise
 later cycles too. To avoid reading a file's lines again for that, the work has two levels:
 
-1. The stream keeps the lines in blocks. A block that changes is reduced to one *piece* per cycle.
-   The rests with which the block opens have no stage yet, since that depends on earlier blocks.
+1. The stream keeps the lines in blocks. A block that changes is reduced to one *piece* per cycle
+   (see `datasets.control_pieces`).
 2. The pieces of the files that changed are linked into cycles and judged.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fadeline import workspace
-from fadeline.datasets import control
-from fadeline.functions.numbers import finite, present
-from fadeline.operators import capacity, gates, scans, stages
-from fadeline.operators.windows import earlier, so_far, whole
-from fadeline.schema import DISCHARGE
+from fadeline.datasets import control, control_pieces
+from fadeline.datasets.control_pieces import FILE_BLOCK, FILE_CYCLE, PIECE_COLUMNS, PIECE_KEY
+from fadeline.operators import scans
 from fadeline.sinks.stream_tables import UpsertTable
 from fadeline.streaming.job import StreamJob
 
-FILE_BLOCK = ["file_id", scans.BLOCK]
-
-PIECE_KEY = dict.fromkeys(FILE_BLOCK, "bigint") | {"cycle_number": "int"}
-PIECE_COLUMNS = PIECE_KEY | {
-    "n_samples": "bigint",
-    "n_runs": "bigint",
-    "max_gap": "double",
-    "capacity": "double",
-    "first_stage": "int",
-    "first_known_stage": "int",
-    "last_stage": "int",
-    "first_time": "double",
-    "last_time": "double",
-    "block_activity": "int",
-}
-
 VERDICT_COLUMNS = {
     "file_id": "bigint",
     "cycle_number": "int",
@@ -49,70 +31,6 @@ VERDICT_COLUMNS = {
 }
 
 
-def block_pieces(blocks: DataFrame) -> DataFrame:
-    """Measure each cycle's lines within a block. Opening rests have a null stage and open no run.
-
-    Lines without a cycle number form a piece too, because they count for `block_activity`, the
-    last activity in the block.
-    """
-    in_block = Window.partitionBy(FILE_BLOCK).orderBy("sample_idx")
-    last_activity = F.last("activity", ignorenulls=True)
-    rest = F.when(present("last_activity"), stages.rest_after(F.col("last_activity")))
-    edges = {
-        "capacity": F.max("discharged_ah"),
-        "first_stage": F.min_by("charge_stage", "sample_idx"),
-        "first_known_stage": F.expr("min_by(charge_stage, nvl2(charge_stage, sample_idx, null))"),
-        "last_stage": F.max_by("charge_stage", "sample_idx"),
-        "first_time": F.min_by("time", "sample_idx"),
-        "last_time": F.max_by("time", "sample_idx"),
-        "block_activity": F.max("block_activity"),
-    }
-    return (
-        blocks.select(*FILE_BLOCK, F.inline("lines"))
-        .withColumn("last_activity", last_activity.over(so_far(in_block)))
-        .withColumn("block_activity", last_activity.over(whole(in_block)))
-        .withColumn("charge_stage", F.coalesce("activity", rest))
-        .transform(gates.with_steps, FILE_BLOCK)
-        .transform(gates.measure_cycles, FILE_BLOCK, edges)
-        .select(*PIECE_COLUMNS)
-    )
-
-
-def link_pieces(pieces: DataFrame) -> DataFrame:
-    """Name each block's opening rests after what preceded it, and join the pieces into cycles."""
-    along_file = earlier(Window.partitionBy("file_id").orderBy(scans.BLOCK))
-    preceding = F.last("block_activity", ignorenulls=True).over(along_file)
-    openings = (
-        pieces.select(*FILE_BLOCK, "block_activity")
-        .distinct()
-        .select(*FILE_BLOCK, stages.rest_after(preceding).alias("opening_rest"))
-    )
-    opening_run = F.isnull("first_stage") & ~F.equal_null("opening_rest", "first_known_stage")
-    named = {
-        "n_runs": F.col("n_runs") + opening_run.cast("int"),
-        "first_stage": F.coalesce("first_stage", "opening_rest"),
-        "last_stage": F.coalesce("last_stage", "opening_rest"),
-    }
-    in_cycle = Window.partitionBy(control.FILE_CYCLE).orderBy(scans.BLOCK)
-    joints = {
-        "continues_run": F.col("first_stage") == F.lag("last_stage").over(in_cycle),
-        "gap_before": F.col("first_time") - F.lag("last_time").over(in_cycle),
-    }
-    return (
-        pieces.where(present("cycle_number"))
-        .join(openings, FILE_BLOCK)
-        .withColumns(named)
-        .withColumns(joints)
-        .groupBy(control.FILE_CYCLE)
-        .agg(
-            F.sum("n_samples").alias("n_lines"),
-            F.max("capacity").alias("capacity"),
-            (F.sum("n_runs") - F.count_if("continues_run")).alias("n_runs"),
-            F.greatest(F.max("max_gap"), F.max("gap_before")).alias("max_gap"),
-        )
-    )
-
-
 @dataclass(frozen=True)
 class ControlVerdicts(StreamJob):
     """Keeps the verdict of every control cycle current.
@@ -129,7 +47,7 @@ class ControlVerdicts(StreamJob):
 
     @property
     def table(self) -> UpsertTable:
-        return UpsertTable(self.spark, f"{self.output}/table", VERDICT_COLUMNS, control.FILE_CYCLE)
+        return UpsertTable(self.spark, f"{self.output}/table", VERDICT_COLUMNS, FILE_CYCLE)
 
     @property
     def pieces(self) -> UpsertTable:
@@ -140,24 +58,18 @@ class ControlVerdicts(StreamJob):
         return rows.drop("ecell_v", "current_ma")
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        activity = stages.set_point_activity()
-        line = F.struct(
-            F.col("line_no").alias("sample_idx"),
-            "cycle_number",
-            finite("time_s").alias("time"),
-            activity.alias("activity"),
-            F.when(activity == DISCHARGE, capacity.counter_sum()).alias("discharged_ah"),
-        )
+        line = F.struct(*control_pieces.measured_fields())
         blocked = scans.in_blocks(stream, "line_no", self.lines_per_block)
         return blocked.groupBy(FILE_BLOCK).agg(F.collect_set(line).alias("lines"))
 
     def commit(self, changed: DataFrame, batch_id: int) -> None:
-        self.pieces.write_batch(block_pieces(changed), batch_id)
+        lines = changed.select(*FILE_BLOCK, F.inline("lines"))
+        self.pieces.write_batch(control_pieces.block_pieces(lines), batch_id)
         touched = self.pieces.written_in(batch_id).select("file_id").distinct()
-        cycles = workspace.materialize(link_pieces(self.pieces.read(among=touched)))
+        linked = control_pieces.link_pieces(self.pieces.read(among=touched))
+        cycles = workspace.materialize(linked.drop("started", "blocks"))
 
-        capacities = cycles.select(*control.FILE_CYCLE, "capacity")
-        profile = control.profile_for(capacities, self.files)
-        verdicts = gates.judge(cycles.drop("capacity"), control.FILE, profile.gates)
+        judged = control.judge_cycles(cycles, self.files)
+        verdicts = judged.withColumnRenamed("n_samples", "n_lines")
         known = self.table.read(before=batch_id, among=touched)
         self.table.write_batch(verdicts.select(*VERDICT_COLUMNS).subtract(known), batch_id)

@@ -16,7 +16,7 @@ from tests.support import frame, one_cell, tuples
 def kept_cycles(samples, *chosen):
     """The kept cycle numbers, on which the per-cycle and the per-sample form must agree."""
     stepped = gates.with_steps(samples, CELL)
-    verdicts = gates.judge(gates.measure_cycles(stepped, CELL), CELL, chosen).where("keep")
+    verdicts = gates.judge(gates.measure_cycles(stepped, CELL), chosen).where("keep")
     survivors = gates.keep_passing_cycles(stepped, CELL, chosen).groupBy("cycle_number").count()
     expected = tuples(verdicts, "cycle_number", "n_samples")
     assert tuples(survivors) == expected
@@ -50,8 +50,8 @@ def test_the_folder_selects_the_capacity_rule():
     values = [2.499, 2.5, 3.5, 3.501, None]
     folders = ["Dataset_1_NCA_battery", "Dataset_2_NCM_battery_2", "Dataset_3_NCM_NCA_battery"]
     files = frame("file_id bigint, file_path string", enumerate([*folders, folders[0].lower()]))
-    evidence = control.capacity_gate(capacities(*[values] * 5), files).evidence
-    passed = evidence.where("capacity_ok").groupBy("file_id", "rule")
+    judged = control.judge_capacities(capacities(*[values] * 5), files)
+    passed = judged.where("capacity_ok").groupBy("file_id", "rule")
     by_file = tuples(passed.agg(F.sort_array(F.collect_list("cycle_number"))))
     assert [row[1:] for row in by_file] == [
         ("range", [2, 3]),

@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
+from fadeline import workspace
 from fadeline.datasets import fleet
 from fadeline.plans.registry import jobs
 from fadeline.sources.tables import Tables
@@ -60,6 +61,25 @@ def test_nested_conversions_shuffle_once(at_scale, awkward_dir, plan_of, name):
     assert shuffles(plan_of(dataset.convert())) == ["file_id", "file_id"]
 
 
+def test_control_lines_move_once_to_be_measured_and_once_to_be_stored(
+    at_scale, awkward_dir, plan_of, monkeypatch
+):
+    plans, store = [], workspace.materialize_table
+
+    def explain_and_store(rows: DataFrame) -> DataFrame:
+        plans.append(plan_of(rows))
+        return store(rows)
+
+    monkeypatch.setattr(workspace, "materialize_table", explain_and_store)
+    [dataset] = fleet.from_tables(Tables(at_scale, awkward_dir), ["control"])
+    plans.append(plan_of(dataset.convert()))
+    measuring, converting = (plan for plan in plans if "control_log.parquet" in plan)
+    assert measuring.count("control_log.parquet") == converting.count("control_log.parquet") == 1
+    assert shuffles(measuring) == ["file_id, scan_block"] and "ecell_v" not in measuring
+    assert converting.partition("control_log.parquet")[0].count("Exchange") == 1
+    assert dataset.keeps_cells_together
+
+
 @pytest.mark.parametrize(
     "name, cell", [("label_control_stages", "file_id"), ("plot_envelope", "cell_id")]
 )
