@@ -11,7 +11,7 @@ from fadeline.analytics.features import in_stage
 from fadeline.schema import DISCHARGE
 from fadeline.sources.tables import Tables
 from fadeline.sources.uploads import read_uploads
-from fadeline.streaming import feed, samples, sessions, verdicts
+from fadeline.streaming import capacity, feed, samples, sessions, verdicts
 from fadeline.streaming.job import StreamJob
 from fadeline.workspace import output_folder
 
@@ -73,7 +73,7 @@ def stream_cycle_capacity(
 
     Returns each channel's cycles with the Ah charged and discharged so far.
     """
-    return _from_feed(feed.CycleCapacity, spark, data_dir, output, deliveries)
+    return _from_feed(capacity.CycleCapacity, spark, data_dir, output, deliveries)
 
 
 def stream_test_sessions(

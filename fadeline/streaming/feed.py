@@ -5,10 +5,7 @@ from pyspark.sql import functions as F
 
 from fadeline import workspace
 from fadeline.datasets import live
-from fadeline.functions import vectors
-from fadeline.functions.clocks import SECONDS_PER_HOUR, floor_to_minutes, seconds_between
-from fadeline.functions.numbers import present
-from fadeline.operators.stages import IDLE_CURRENT_A
+from fadeline.functions.clocks import floor_to_minutes, seconds_between
 from fadeline.sinks.stream_tables import AppendTable, UpsertTable
 from fadeline.sources.tables import TABLE_COLUMNS
 from fadeline.streaming.job import StreamJob
@@ -25,18 +22,6 @@ def delay_s() -> Column:
     return seconds_between(F.col("measured_at"), F.col("received_at"))
 
 
-def moved_ah(readings: Column, direction: int) -> Column:
-    """Integrate ordered (`time`, `current`) readings over the steps whose current has that sign."""
-
-    def coulombs(reading: Column, previous_index: Column) -> Column:
-        current = reading["current"] * direction
-        step = seconds_between(F.get(readings, previous_index)["time"], reading["time"])
-        return F.when(current > IDLE_CURRENT_A, current * step).otherwise(0.0)
-
-    steps = F.transform(vectors.tail(readings, F.size(readings) - 1), coulombs)
-    return F.aggregate(steps, F.lit(0.0), lambda total, step: total + step) / SECONDS_PER_HOUR
-
-
 class SampleLanding(OncePerMessageJob):
     """Lands every message once, in unified units; those without a time are quarantined."""
 
@@ -70,35 +55,6 @@ class SampleLanding(OncePerMessageJob):
             self.quarantine.write_batch(changed.where(~timed), batch_id)
 
 
-class CycleCapacity(StreamJob):
-    """Integrates each running cycle's charge and discharge.
-
-    A cycle's state is the set of its readings. That absorbs repeats, and a late message simply
-    takes its place before the cycle is integrated again.
-    """
-
-    row_key = tuple(live.MESSAGE)
-
-    @property
-    def table(self) -> UpsertTable:
-        key = {"channel_id": "bigint", "cycle_number": "int"}
-        columns = key | {"n_samples": "bigint", "charge_ah": "double", "discharge_ah": "double"}
-        return UpsertTable(self.spark, f"{self.output}/table", columns, list(key))
-
-    def changes(self, stream: DataFrame) -> DataFrame:
-        readings = F.sort_array(F.collect_set(F.struct("seq_no", "time", "current")))
-        return (
-            live.PROFILE.project(stream)
-            .where(present("cycle_number", "time"))
-            .groupBy("channel_id", "cycle_number")
-            .agg(readings.alias("readings"))
-            .withColumn("n_samples", F.size("readings"))
-            .withColumn("charge_ah", moved_ah(F.col("readings"), direction=1))
-            .withColumn("discharge_ah", moved_ah(F.col("readings"), direction=-1))
-            .drop("readings")
-        )
-
-
 class HourlySignals(OncePerMessageJob):
     """Summarises each channel by clock hour.
 
@@ -106,6 +62,12 @@ class HourlySignals(OncePerMessageJob):
     make that depend on other channels' clocks and on where the batches happen to end.
     """
 
+    # Spark refuses to aggregate after custom state, lest a watermark discard what that state emits.
+    # The custom state is used only where there is no watermark.
+    settings = StreamJob.settings | {
+        "spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false"
+    }
+
     @property
     def table(self) -> UpsertTable:
         key = {"channel_id": "bigint", "hour_start": "timestamp_ntz"}
@@ -114,7 +76,7 @@ class HourlySignals(OncePerMessageJob):
         return UpsertTable(self.spark, f"{self.output}/table", columns, list(key))
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        in_time = self.first_deliveries(stream.where(delay_s() <= HOURLY_ALLOWANCE_S))
+        in_time = self.first_deliveries(stream.where(delay_s() <= HOURLY_ALLOWANCE_S), "append")
         return (
             live.PROFILE.project(in_time)
             .groupBy("channel_id", floor_to_minutes(F.col("measured_at"), 60).alias("hour_start"))

@@ -27,6 +27,7 @@ class StreamJob(ABC):
 
     # The columns that identify an input row.
     row_key: ClassVar[Sequence[str]]
+    settings: ClassVar[dict[str, str]] = STATE_SETTINGS
 
     spark: SparkSession
     output: str
@@ -53,7 +54,7 @@ class StreamJob(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         # Stateful shuffles are not adapted at run time, and each partition opens a store.
         partitions = {session.PARTITIONS_SETTING: str(session.shuffle_partitions(self.spark))}
-        with session.defaults(self.spark, STATE_SETTINGS | partitions):
+        with session.defaults(self.spark, self.settings | partitions):
             return (
                 self.changes(stream)
                 .writeStream.outputMode("update")

@@ -1,14 +1,51 @@
 """Dropping redelivered messages from the live feed."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from fadeline.datasets.live import MESSAGE
 from fadeline.functions.clocks import seconds_between
 from fadeline.streaming.job import StreamJob
 
+# The messages that share one entry of the state. It must not change between restarts.
+BLOCK_BITS = 13
+MESSAGES_PER_BLOCK = 1 << BLOCK_BITS
+
+
+def drop_seen(messages: DataFrame, mode: str) -> DataFrame:
+    """Pass each message on once, remembering one bit for it in a bitmap per channel and block."""
+    # Times travel as text, because pandas covers only some centuries of Spark's range.
+    times = [name for name, kind in messages.dtypes if kind == "timestamp_ntz"]
+    blocked = messages.withColumns(
+        {name: F.col(name).cast("string") for name in times}
+        | {"block": F.shiftright("seq_no", BLOCK_BITS)}
+    )
+    unseen = blocked.groupBy("channel_id", "block").applyInPandasWithState(
+        _unseen, blocked.schema, "seen binary", mode, GroupStateTimeout.NoTimeout
+    )
+    return unseen.select(*[F.col(name).cast(kind) for name, kind in messages.dtypes])
+
+
+def _unseen(
+    block: tuple, batches: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    bitmap = state.get[0] if state.exists else bytes(MESSAGES_PER_BLOCK // 8)
+    seen = np.unpackbits(np.frombuffer(bitmap, np.uint8))
+    for messages in batches:
+        numbers = messages["seq_no"].to_numpy() % MESSAGES_PER_BLOCK
+        places, first_rows = np.unique(numbers, return_index=True)
+        fresh = messages.iloc[first_rows[seen[places] == 0]]
+        seen[places] = 1
+        if len(fresh):
+            state.update((np.packbits(seen).tobytes(),))
+            yield fresh
+
 
 @dataclass(frozen=True)
 class OncePerMessageJob(StreamJob):
@@ -18,17 +55,17 @@ class OncePerMessageJob(StreamJob):
         reordering: How far the transport may disturb the order of `received_at`, such as '1 hour'.
             Messages are then remembered only that long. A late reading is still kept, because its
             receipt is recent, and a later repeat is still dropped, because it bears its first
-            receipt. Without a bound any order is safe, but every message is remembered.
+            receipt. Without a bound any order is safe, at one bit of state for every message.
     """
 
     row_key = tuple(MESSAGE)
 
     reordering: str | None = None
 
-    def first_deliveries(self, messages: DataFrame) -> DataFrame:
-        """The stream without repeats."""
+    def first_deliveries(self, messages: DataFrame, mode: str = "update") -> DataFrame:
+        """The stream without repeats. `mode` must be 'append' if an aggregation follows."""
         if self.reordering is None:
-            return messages.dropDuplicates(MESSAGE)
+            return drop_seen(messages, mode)
         seconds = seconds_between(F.expr("TIMESTAMP_NTZ '1970-01-01'"), F.col("received_at"))
         return (
             messages.withColumn("receipt", F.timestamp_seconds(seconds))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fadeline.plans import sql, streams
 from fadeline.sinks.stream_tables import UpsertTable
 from fadeline.sources.tables import Tables
-from fadeline.streaming import feed, samples, sessions, verdicts
+from fadeline.streaming import capacity, feed, repeats, samples, sessions, verdicts
 from fadeline.streaming.job import StreamJob
 from tests.awkward_tables import AwkwardTables
 from tests.cell_files import pickle_file
@@ -25,12 +25,12 @@ def lose_commit(job: StreamJob, batch_id: int) -> None:
         Path(job.output, "checkpoint", "commits", name).unlink()
 
 
-def run_roughly(job: StreamJob, rows: DataFrame, repeats: bool = True) -> DataFrame:
+def run_roughly(job: StreamJob, rows: DataFrame, twice: bool = True) -> DataFrame:
     """Deliver a scattered half, fail, and then deliver the rest together with earlier rows."""
     lot = F.pmod(F.xxhash64(*rows.columns[:2]), F.lit(4))
     job.deliver(rows.where(lot < 2))
     lose_commit(job, 0)
-    job.deliver(rows.where(lot >= (1 if repeats else 2)))
+    job.deliver(rows.where(lot >= (1 if twice else 2)))
     return job.table.read()
 
 
@@ -38,7 +38,7 @@ def run_roughly(job: StreamJob, rows: DataFrame, repeats: bool = True) -> DataFr
     "kind, name",
     [
         (feed.SampleLanding, "stream_land_samples"),
-        (feed.CycleCapacity, "stream_cycle_capacity"),
+        (capacity.CycleCapacity, "stream_cycle_capacity"),
         (feed.HourlySignals, "stream_hourly_signals"),
         (feed.ChannelState, "stream_channel_state"),
         (sessions.ActivitySessions, "stream_test_sessions"),
@@ -63,7 +63,7 @@ def test_forgotten_messages_are_still_not_repeated(spark, awkward_dir, tmp_path,
 
 def test_capacity_fade(spark, awkward_dir, tmp_path):
     job = samples.CapacityFade(spark, str(tmp_path))
-    result = run_roughly(job, Tables(spark, awkward_dir).samples(), repeats=False)
+    result = run_roughly(job, Tables(spark, awkward_dir).samples(), twice=False)
     assert_same_rows(result, run_sql(sql.statement("stream_capacity_fade"), awkward_dir))
 
 
@@ -135,6 +135,28 @@ def test_a_late_message_merges_two_sessions(spark, tmp_path):
     assert job.table.written_in(1).count() == 2
 
 
+def test_seen_messages_take_one_entry_of_state_for_each_block(spark, tmp_path):
+    job, count = feed.SampleLanding(spark, str(tmp_path)), repeats.MESSAGES_PER_BLOCK + 1
+    moment = datetime(9999, 3, 14, 2, 30, 0, 123456)
+    job.deliver(table("live_feed", [(1, n, moment, moment) for n in range(count)] * 3))
+    landed = tuples(job.table.read(), "seq_no", "measured_at")
+    assert landed == [(n, moment) for n in range(count)]
+    assert spark.read.format("statestore").load(f"{tmp_path}/checkpoint").count() == 2
+
+
+def test_a_late_reading_corrects_its_cycle_and_closes_the_gap(spark, tmp_path):
+    job, start = capacity.CycleCapacity(spark, str(tmp_path)), datetime(2024, 1, 1)
+    hourly = [
+        (1, n, start + timedelta(hours=n), start, 0, None, None, load_ma)
+        for n, load_ma in enumerate([-700, -1000, -500, 2000])
+    ]
+    for numbers, totals, n_runs in [((0, 1, 3), (3, 1.0, 4.0), 2), ((1, 2), (4, 1.5, 2.0), 1)]:
+        job.deliver(table("live_feed", [hourly[n] for n in numbers]))
+        [cycle] = job.ledger.read().collect()
+        assert (cycle.n_samples, cycle.charge_ah, cycle.discharge_ah) == totals
+        assert len(cycle.runs) == n_runs
+
+
 def test_a_message_without_a_time_is_quarantined_once(spark, tmp_path):
     job = feed.SampleLanding(spark, str(tmp_path))
     job.deliver(messages(None, None, 5))
