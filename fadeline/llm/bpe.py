@@ -21,7 +21,7 @@ from fadeline.llm.bpe_vocabulary import Vocabulary
 from fadeline.llm.tables import DOCUMENT
 
 _IDS = "array<int>"
-_OCCURRENCES = "doc long, version int, position int, word string"
+_OCCURRENCES = "doc long, version long, position int, word string"
 _TEXT_SLICE = 4 << 20
 _TOKEN_SLICE = 1 << 18
 

@@ -24,8 +24,8 @@ from fadeline.llm.batches import as_bytes, lengths, map_slices, offsets, ranges
 from fadeline.llm.tables import DOCUMENT
 
 # A run is the windows of a document that start at the words from `first` up to `stop`.
-_RUNS = "doc long, version int, key long, first int, stop int"
-_PASSAGES = "doc long, version int, first int, shard long, is_reference boolean, words binary"
+_RUNS = "doc long, version long, key long, first int, stop int"
+_PASSAGES = "doc long, version long, first int, shard long, is_reference boolean, words binary"
 
 # Places within 2 ** 10 words of one document name the same shard, which keeps passages long.
 _STRETCH_BITS = 10

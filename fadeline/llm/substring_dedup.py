@@ -24,7 +24,7 @@ from fadeline.llm.suffix_automaton import SuffixAutomaton
 from fadeline.llm.tables import DOCUMENT
 
 _SPANS = "array<struct<first_word:int, stop_word:int>>"
-_MATCHES = f"doc long, version int, spans {_SPANS}"
+_MATCHES = f"doc long, version long, spans {_SPANS}"
 _RESULT = f"struct<kept:binary, n_words:long, n_removed:long, spans:{_SPANS}>"
 
 _IS_WORD_BYTE = np.array([not bytes([byte]).isspace() for byte in range(256)])

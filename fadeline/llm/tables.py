@@ -47,7 +47,7 @@ def unused_name(rows: DataFrame, name: str) -> str:
 def document_key(id_col: str, text_col: str) -> list[Column]:
     """The `DOCUMENT` columns: the id, null last, and a hash that tells apart texts sharing it."""
     doc = F.coalesce(F.col(id_col).cast("long"), F.lit(_LAST_ID))
-    return [doc.alias("doc"), F.hash(text_col).alias("version")]
+    return [doc.alias("doc"), F.xxhash64(text_col).alias("version")]
 
 
 def with_findings(

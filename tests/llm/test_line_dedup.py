@@ -2,6 +2,8 @@ import random
 import re
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from fadeline.llm.line_dedup import remove_repeated_lines
 from tests.llm.support import as_if_large, assert_extras_kept, bag, documents, plan_of, with_clashes
 
@@ -41,5 +43,15 @@ def test_matches_brute_force_on_odd_rows(spark):
     assert_extras_kept(result, replaced=("n_removed",))
 
 
+def test_many_texts_without_an_id_do_not_share_their_cuts(spark):
+    # Among so many texts, some pairs agree in any hash of 32 bits.
+    number = F.md5(F.col("id").cast("string"))
+    opening = F.when(F.col("id") % 2 == 0, "top").otherwise(number)
+    text = F.concat(opening, F.lit("\nof\npage\n"), number)
+    docs = spark.range(300_000).select(F.lit(None).cast("long").alias("doc_id"), text.alias("text"))
+    counts = remove_repeated_lines(docs).groupBy("n_removed").count()
+    assert dict(counts.collect()) == {0: 150_001, 3: 149_999}
+
+
 def test_empty_table(spark):
     assert remove_repeated_lines(documents(spark, [])).collect() == []
