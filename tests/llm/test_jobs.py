@@ -1,4 +1,4 @@
-"""Every job over whole tables, against plain Python or held-out accuracy."""
+"""Every job over whole tables, against plain Python, plain SQL or held-out accuracy."""
 
 import hashlib
 import html
@@ -7,12 +7,13 @@ import re
 import zlib
 from collections import Counter
 
+import duckdb
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
-from fadeline.llm import jobs
+from fadeline.llm import definitions, jobs
 from tests.llm import (
     test_bpe,
     test_decontamination,
@@ -38,6 +39,13 @@ def read(folder, table, *columns):
     return sorted(zip(*rows.to_pydict().values()))
 
 
+def by_sql(statement, folder):
+    with duckdb.connect() as connection:
+        for table in ("documents", "benchmark", "embeddings"):
+            connection.read_parquet(f"{folder}/{table}.parquet").create_view(table)
+        return Counter(connection.sql(statement).fetchall())
+
+
 @pytest.fixture(scope="module")
 def folder(data_root):
     return str(data_root / "sf0.001")
@@ -53,7 +61,8 @@ def test_benchmark_contamination(spark, folder, docs):
     for doc_id, text in docs:
         n_words, n_hit, found, verdict = test_decontamination.brute_force(text, items)
         expected.append((doc_id, n_words, n_hit, len(found), sha256(",".join(found)), verdict))
-    assert bag(jobs.benchmark_contamination(spark, folder).drop("spans"), "*") == Counter(expected)
+    rows = bag(jobs.benchmark_contamination(spark, folder).drop("spans"), "*")
+    assert rows == Counter(expected) == by_sql(definitions.BENCHMARK_CONTAMINATION_SQL, folder)
     assert any(row[-1] for row in expected)
 
 
@@ -64,7 +73,8 @@ def test_simhash_groups(spark, folder, docs):
 
 def test_repeated_substrings(spark, folder, docs):
     expected = ((*row, sha256(kept)) for *row, kept in test_substring_dedup.brute_force(docs, 35))
-    assert bag(jobs.repeated_substrings(spark, folder), "*") == Counter(expected)
+    rows = bag(jobs.repeated_substrings(spark, folder), "*")
+    assert rows == Counter(expected) == by_sql(definitions.REPEATED_SUBSTRINGS_SQL, folder)
 
 
 def test_document_languages(spark, folder):
@@ -75,14 +85,16 @@ def test_document_languages(spark, folder):
 
 
 def test_repeated_lines(spark, folder, docs):
-    assert bag(jobs.repeated_lines(spark, folder), "*") == test_line_dedup.brute_force(docs)
+    rows, expected = bag(jobs.repeated_lines(spark, folder), "*"), test_line_dedup.brute_force(docs)
+    assert rows == expected == by_sql(definitions.REPEATED_LINES_SQL, folder)
 
 
 def test_nearest_embeddings(spark, folder):
     rows = read(folder, "embeddings", "vec_id", "embedding")
     vectors = [(n, [math.floor(64 * x) for x in embedding]) for n, embedding in rows]
     expected = test_top_k.brute_force([row for row in vectors if row[0] % 20 == 0], vectors, 20)
-    assert bag(jobs.nearest_embeddings(spark, folder), "*") == Counter(expected)
+    found = bag(jobs.nearest_embeddings(spark, folder), "*")
+    assert found == Counter(expected) == by_sql(definitions.NEAREST_EMBEDDINGS_SQL, folder)
 
 
 def test_page_texts_far_beyond_the_training_sample(spark, data_root):
