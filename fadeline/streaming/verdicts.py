@@ -3,9 +3,11 @@
 A late line can rename the rests that follow it and move the drift gate's anchor, so it can revise
 later cycles too. To avoid reading a file's lines again for that, the work has two levels:
 
-1. The stream keeps the lines in blocks. A block that changes is reduced to one *piece* per cycle
-   (see `datasets.control_pieces`).
+1. Five fields of each line are appended to Parquet, in blocks. A block that a batch touches is read
+   back and reduced to one *piece* per cycle (see `datasets.control_pieces`).
 2. The pieces of the files that changed are linked into cycles and judged.
+
+The stream itself has no state, so its checkpoint does not grow with the lines.
 """
 
 from dataclasses import dataclass
@@ -17,7 +19,7 @@ from fadeline import workspace
 from fadeline.datasets import control, control_pieces
 from fadeline.datasets.control_pieces import FILE_BLOCK, FILE_CYCLE, PIECE_COLUMNS, PIECE_KEY
 from fadeline.operators import scans
-from fadeline.sinks.stream_tables import UpsertTable
+from fadeline.sinks.stream_tables import BATCH_ID, AppendTable, UpsertTable
 from fadeline.streaming.job import StreamJob
 
 VERDICT_COLUMNS = {
@@ -29,6 +31,14 @@ VERDICT_COLUMNS = {
     "max_gap": "double",
     "keep": "boolean",
 }
+BLOCK_COLUMNS = dict.fromkeys(FILE_BLOCK, "bigint")
+LINE_COLUMNS = BLOCK_COLUMNS | {
+    "sample_idx": "bigint",
+    "cycle_number": "int",
+    "time": "double",
+    "activity": "int",
+    "discharged_ah": "double",
+}
 
 
 @dataclass(frozen=True)
@@ -37,7 +47,8 @@ class ControlVerdicts(StreamJob):
 
     Attributes:
         files: The static listing, whose `file_path` selects each file's capacity rule.
-        lines_per_block: Bounds one entry of the state. It must not change between restarts.
+        lines_per_block: The lines that one late line has measured again. It must not change
+            between restarts.
     """
 
     row_key = ("file_id", "line_no")
@@ -54,17 +65,35 @@ class ControlVerdicts(StreamJob):
         """The measured pieces of all blocks so far."""
         return UpsertTable(self.spark, f"{self.output}/pieces", PIECE_COLUMNS, list(PIECE_KEY))
 
+    @property
+    def lines(self) -> AppendTable:
+        """The measured fields of all lines so far, repeats included."""
+        return AppendTable(self.spark, f"{self.output}/lines", LINE_COLUMNS)
+
+    @property
+    def blocks(self) -> AppendTable:
+        """The index of `lines`: the blocks that each batch has lines of."""
+        return AppendTable(self.spark, f"{self.output}/blocks", BLOCK_COLUMNS)
+
     def needed(self, rows: DataFrame) -> DataFrame:
         return rows.drop("ecell_v", "current_ma")
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        line = F.struct(*control_pieces.measured_fields())
         blocked = scans.in_blocks(stream, "line_no", self.lines_per_block)
-        return blocked.groupBy(FILE_BLOCK).agg(F.collect_set(line).alias("lines"))
+        return blocked.select(*FILE_BLOCK, *control_pieces.measured_fields())
+
+    def touched_lines(self, batch_id: int) -> DataFrame:
+        """All lines of the blocks that a batch touches. Batches without any are not opened."""
+        index = self.blocks.read_batches(self.blocks.batch_ids())
+        touched = index.where(F.col(BATCH_ID) == batch_id).select(FILE_BLOCK)
+        holders = index.join(touched, FILE_BLOCK, "semi").select(BATCH_ID).distinct()
+        lines = self.lines.read_batches([number for (number,) in holders.collect()])
+        return lines.drop(BATCH_ID).join(touched, FILE_BLOCK, "semi")
 
     def commit(self, changed: DataFrame, batch_id: int) -> None:
-        lines = changed.select(*FILE_BLOCK, F.inline("lines"))
-        self.pieces.write_batch(control_pieces.block_pieces(lines), batch_id)
+        self.lines.write_batch(changed, batch_id)
+        self.blocks.write_batch(changed.select(FILE_BLOCK).distinct(), batch_id)
+        self.pieces.write_batch(control_pieces.block_pieces(self.touched_lines(batch_id)), batch_id)
         touched = self.pieces.written_in(batch_id).select("file_id").distinct()
         linked = control_pieces.link_pieces(self.pieces.read(among=touched))
         cycles = workspace.materialize(linked.drop("started", "blocks"))

@@ -95,6 +95,18 @@ def test_control_verdicts_with_cycles_cut_into_many_pieces(spark, tmp_path):
     assert_same_rows(result, run_sql(sql.statement("stream_control_verdicts"), tables.folder))
 
 
+def test_a_late_line_reopens_only_its_own_block_and_no_state_is_kept(spark, tmp_path):
+    job = verdicts.ControlVerdicts(spark, str(tmp_path), table("source_files", []), 10)
+    for numbers in ((0, 2), (10, 11), (1, 2)):
+        job.deliver(table("control_log", [(1, n, n // 10, float(n)) for n in numbers]))
+    reread = job.touched_lines(2)
+    assert tuples(reread.distinct(), "sample_idx") == [(0,), (1,), (2,)]
+    assert not any("lines/batch_id=1" in path for path in reread.inputFiles())
+    measured = tuples(job.table.read(), "cycle_number", "n_lines", "max_gap")
+    assert measured == [(0, 3, 1.0), (1, 2, 1.0)]
+    assert not Path(job.output, "checkpoint", "state").exists()
+
+
 def messages(*seconds: int | None) -> DataFrame:
     """Messages of one channel, measured so many seconds after midnight."""
     moments = [at and datetime(2024, 1, 1) + timedelta(seconds=at) for at in seconds]
