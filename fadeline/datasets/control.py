@@ -120,18 +120,17 @@ def judge_cycles(cycles: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def measure_cycles(lines: DataFrame, block_size: int = scans.SAMPLES_PER_BLOCK) -> DataFrame:
-    """Measure and store every cycle, from one scan and one shuffle of the lines."""
+    """Measure every cycle from stored pieces, which take one scan and one shuffle of the lines."""
     blocked = scans.in_blocks(lines, "line_no", block_size)
-    pieces = control_pieces.block_pieces(
-        blocked.select(*FILE_BLOCK, *control_pieces.measured_fields())
-    )
-    cycles = control_pieces.link_pieces(workspace.materialize_table(pieces))
-    return workspace.materialize_table(cycles)
+    narrow = blocked.select(*FILE_BLOCK, *control_pieces.measured_fields())
+    pieces = control_pieces.block_pieces(workspace.spread(narrow, *FILE_BLOCK))
+    return control_pieces.link_pieces(workspace.materialize_table(pieces))
 
 
 def cycle_verdicts(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Judge every cycle in `lines`, whether or not `files` lists its file."""
-    return judge_cycles(measure_cycles(lines).drop("started", "blocks"), files)
+    cycles = workspace.materialize_table(measure_cycles(lines).drop("started", "blocks"))
+    return judge_cycles(cycles, files)
 
 
 @dataclass(frozen=True)
@@ -160,7 +159,7 @@ class ControlLogs(FilePerCellDataset):
         return cycle_verdicts(self.samples(), self.files).where(present(*self.labels))
 
     def convert(self) -> DataFrame:
-        cycles = measure_cycles(self.samples(), self.lines_per_block)
+        cycles = workspace.materialize_table(measure_cycles(self.samples(), self.lines_per_block))
         blocks = F.col("blocks")[scans.BLOCK]
         extent = cycles.agg(F.min(F.array_min(blocks)), F.max(F.array_max(blocks))).first()
         # A join would choose its own partitions, so the tickets travel among the lines instead.
