@@ -70,7 +70,7 @@ def encode(
         occurrences.join(table, "word")
         .repartition(*DOCUMENT)
         .groupBy(DOCUMENT)
-        .agg(F.collect_list(F.struct("position", "ids")).alias("words"))
+        .agg(F.collect_set(F.struct("position", "ids")).alias("words"))
     )
 
     fields = {"token_ids": _IDS} | ({"decoded": "string"} if round_trip else {})
