@@ -11,14 +11,14 @@ from functools import reduce
 from operator import or_
 from typing import NamedTuple, Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fadeline import workspace
 from fadeline.datasets.base import Dataset
 from fadeline.datasets.profile import Profile
 from fadeline.functions.numbers import finite, present
 from fadeline.operators import capacity, gates, nested, scans, stages, timebase
+from fadeline.operators.windows import earlier
 from fadeline.schema import CELL_NAMES
 
 VECTORS = ("t_min", "voltage_v", "current_a", "temperature_c", "qc_ah", "qd_ah")
@@ -79,9 +79,8 @@ class BatchCells(Dataset):
     name = "batch"
     extra_columns = ("temperature", "charge_capacity", "discharge_capacity")
     labels = CELL_NAMES
-    key = (*RAW_CELL, scans.BLOCK)
+    key = (scans.PART, *RAW_CELL, scans.BLOCK)
     profile = PROFILE
-    keeps_cells_together = False
 
     content: DataFrame
     excluded: Mapping[str, Sequence[int]] = field(default_factory=EXCLUDED_CELLS.copy)
@@ -96,14 +95,15 @@ class BatchCells(Dataset):
         return replace(self, selection=self._selected(cells))
 
     def samples(self) -> DataFrame:
-        # One shuffle of whole cycles, by cell and block, serves every step of the conversion.
+        # One shuffle of whole cycles, by cell and block, serves the conversion and the store.
         records = self._selected(self._stitched().where("covered AND usable"))
         blocked = scans.in_blocks(records, "cycle_number", scans.CYCLES_PER_BLOCK)
-        distinct = workspace.spread(blocked, *self.key).dropDuplicates([*self.key, "cycle_number"])
-        running = {"samples_so_far": scans.total(F.col("longest"))}
+        mixed = blocked.unionByName(_block_openers(blocked), allowMissingColumns=True)
+        in_block = earlier(Window.partitionBy(*self.key).orderBy("cycle_number"))
         return (
-            scans.scan(distinct, RAW_CELL, "cycle_number", running)
-            .withColumn("first_idx", F.expr("samples_so_far - longest"))
+            scans.deal_in_order(mixed, RAW_CELL, self._block_extent(), together=1)
+            .dropDuplicates([*self.key, "cycle_number"])
+            .withColumn("first_idx", F.zeroifnull(F.sum("longest").over(in_block)))
             .transform(nested.with_zipped_readings, VECTORS)
             .transform(nested.explode_samples, [*self.key, "dataset", "cell_name", "cycle_number"])
         )
@@ -184,6 +184,12 @@ class BatchCells(Dataset):
             )
         )
 
+    def _block_extent(self) -> list[int]:
+        """Bounds on the blocks of all cycles. A continuation at most doubles a cycle's number."""
+        ends = self.content.selectExpr("min(cycle_pos) + 1", "max(cycle_pos) + 1").first()
+        blocks = [times * (end or 0) // scans.CYCLES_PER_BLOCK for end in ends for times in (1, 2)]
+        return [min(blocks), max(blocks)]
+
     def _is_excluded(self) -> Column:
         return _is_one_of(
             (batch, index) for batch, indices in self.excluded.items() for index in indices
@@ -198,6 +204,23 @@ class BatchCells(Dataset):
         return rows.join(self.selection, list(self.labels), "semi")
 
 
+def _block_openers(cycles: DataFrame) -> DataFrame:
+    """For each block, a record without a cycle number that is as long as all earlier blocks.
+
+    It sorts first, so a running sum within the block numbers the samples along the whole cell.
+    """
+    block = [*RAW_CELL, scans.BLOCK]
+    before = earlier(Window.partitionBy(RAW_CELL).orderBy(scans.BLOCK))
+    return (
+        cycles.select(*block, "cycle_number", "longest")
+        .repartition(*block)
+        .dropDuplicates([*block, "cycle_number"])
+        .groupBy(block)
+        .agg(F.sum("longest").alias("longest"))
+        .withColumn("longest", F.sum("longest").over(before))
+    )
+
+
 def _is_one_of(cells: Iterable[tuple[str, int]]) -> Column:
     """A filter for the given (batch, index) pairs, in a form that reaches the Parquet scan."""
     by_batch: dict[str, list[int]] = {}

@@ -2,6 +2,7 @@
 
 from datetime import datetime
 
+import pandas as pd
 import pytest
 
 from fadeline.conversion.publish import publish
@@ -93,6 +94,16 @@ def test_a_ragged_cycle_is_set_aside_whole_and_keeps_its_number(spark, tmp_path)
     ]
 
 
+def test_a_long_continued_cell_is_written_by_several_tasks_and_reads_in_order(spark, tmp_path):
+    cycles = batch_cycles(("2017-05-12", 0, [-1] * 1200), ("2017-06-30", 7, [-1] * 1000))
+    store = publish(spark, [BatchCells(cycles.union(cycles))], str(tmp_path))
+    cell = ("batch", "2017-05-12", "#1")
+    stored = pd.read_parquet(store.folder(*cell))
+    assert list(stored.sample_idx) == list(range(4400))
+    assert list(stored.cycle_number[::2]) == list(range(1, 2201))
+    assert len(store.read(*cell).inputFiles()) == 3
+
+
 def test_an_unknown_dataset_is_refused(spark, awkward_dir):
     with pytest.raises(ValueError, match="unknown dataset"):
         fleet.from_tables(Tables(spark, awkward_dir), ["clocks"])

@@ -80,6 +80,13 @@ def test_control_lines_move_once_to_be_measured_and_once_to_be_stored(
     assert dataset.keeps_cells_together
 
 
+def test_batch_vectors_move_once_and_need_no_shuffle_for_the_store(at_scale, awkward_dir, plan_of):
+    [dataset] = fleet.from_tables(Tables(at_scale, awkward_dir), ["batch"])
+    plan = plan_of(dataset.convert())
+    assert plan.partition("batch_cycles.parquet")[0].count("Exchange") == 1
+    assert dataset.keeps_cells_together
+
+
 @pytest.mark.parametrize(
     "name, cell", [("label_control_stages", "file_id"), ("plot_envelope", "cell_id")]
 )
