@@ -1,4 +1,8 @@
-"""Language identification by compression: a text is in the language that codes it shortest."""
+"""Language identification by compression: a text is in the language that codes it shortest.
+
+One of the learned languages is always the shortest, even for a text in another script. So they all
+compete with "some other language", which spells the bytes out as they are.
+"""
 
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -17,6 +21,8 @@ from fadeline.llm.ppm import MAX_ORDER, ContextTree, grams_of
 UNDETERMINED = "und"
 LETTER = r"\p{L}"
 MAX_LANGUAGES = 10_000
+# The handicap of "some other language", so that one odd word cannot make a short text foreign.
+FOREIGN_PRIOR_BITS = 64
 
 _FIELDS = ("lang_pred", "score", "bits_per_byte")
 _VERDICT = "struct<lang_pred:string, score:double, bits_per_byte:double>"
@@ -42,9 +48,9 @@ class LanguageModels:
         rows = np.flatnonzero(pc.match_substring_regex(texts, LETTER).fill_null(False))
         if self.trees and len(rows):
             lettered, languages = texts.take(rows), list(self.trees)
-            bits = self.code_lengths(lettered)
-            fewest = bits.min(axis=0)
-            scores, rates = 1 / np.exp2(fewest - bits).sum(axis=0), fewest / lengths(lettered)
+            bits, sizes = self.code_lengths(lettered), lengths(lettered)
+            fewest, rivals = bits.min(axis=0), np.vstack([bits, 8 * sizes + FOREIGN_PRIOR_BITS])
+            scores, rates = np.exp2(-np.logaddexp2.reduce(fewest - rivals)), fewest / sizes
             for row, best, score, rate in zip(rows, bits.argmin(axis=0), scores, rates):
                 verdicts[row] = (languages[best], score, rate)
         return verdicts
@@ -99,6 +105,7 @@ def identify_languages(
 
     All languages are equally likely beforehand, and a tie goes to the first by name. A text that
     is null or has no letter is `und` with score 0, and so is every text if no language was learned.
+    A text that no language compresses gets the nearest one, with a score close to 0.
     """
     shared = share(docs.sparkSession, models)
     judge = sliced_udf(lambda texts: shared.value.judge(texts), _VERDICT, limit=2 << 20)

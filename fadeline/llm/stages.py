@@ -15,7 +15,8 @@ MIN_LANGUAGE_SCORE = 0.5
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Learn the languages that `lang` names; drop the texts that are in none at even odds.
 
-    Null texts and texts without a letter go. If no row names a language, only those go.
+    So texts in a foreign script go. Null texts and texts without a letter go too; if no row names
+    a language, only those go.
     """
     models = fit_languages(docs)
     if not models.trees:

@@ -75,6 +75,17 @@ def test_odd_rows(spark):
     assert_extras_kept(result, replaced=("score",))
 
 
+def test_foreign_texts_score_nothing_but_a_foreign_word_does_no_harm(spark, data_root):
+    known = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet")
+    usual = known.where("length(text) > 500").first()
+    # The last text is gibberish, made up for the test.
+    foreign = ["Это предложение написано по-русски.", "これは日本語の文章です。" * 9999, "xq7Zk pLw9 " * 9]
+    rows = list(enumerate([f"{usual.text} 東京", *foreign]))
+    mixed, *others = identify_languages(documents(spark, rows), fit_languages(known)).collect()
+    assert (mixed.lang_pred, mixed.score) == (usual.lang, pytest.approx(1))
+    assert all(0 <= row.score < 1e-6 and row.lang_pred != "und" for row in others)
+
+
 def test_empty_tables(spark):
     models = fit_languages(spark.createDataFrame([], EXAMPLES))
     assert identify_languages(documents(spark, [(1, "text")]), models).first().lang_pred == "und"

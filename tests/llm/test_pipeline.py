@@ -59,6 +59,13 @@ def test_without_labels_only_texts_without_letters_are_rejected(spark, folder):
     assert [row.doc_id for row in kept.collect()] == [1]
 
 
+def test_a_text_in_none_of_the_named_languages_is_rejected(spark, folder):
+    texts = [("the cat and the dog", "en"), ("the dog", None), ("Кошка и собака спят. " * 20, None)]
+    rows = [(n, text, lang, None, len(text)) for n, (text, lang) in enumerate(texts)]
+    kept = corpus_pipeline.STAGES[0][1](spark, spark.createDataFrame(rows, DOCUMENTS), folder)
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 1]
+
+
 def test_an_empty_corpus_runs_through(spark, folder, tmp_path):
     for table in ("documents", "benchmark"):
         rows = spark.read.parquet(f"{folder}/{table}.parquet")
