@@ -1,7 +1,8 @@
 """Reading a page as its sequence of leaf text blocks, each with the path that leads to it."""
 
 import re
-from collections import Counter
+from collections import defaultdict
+from collections.abc import Callable, Iterable
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -35,7 +36,8 @@ class Block(NamedTuple):
     """A run of text between block-level tags.
 
     `path` holds the tags of all enclosing elements and, after a dot, the words of their classes,
-    ids and roles. `tag` is the innermost one.
+    ids and roles; an inline element adds its words if it holds the whole text. `tag` is the
+    innermost block-level one.
     """
 
     text: str
@@ -53,12 +55,13 @@ class _Element(NamedTuple):
     is_silent: bool
 
 
-def leaf_blocks(html: str | None) -> list[Block]:
+def leaf_blocks(html: str | None, alias: Callable[[str], str] = str) -> list[Block]:
     """The visible blocks in page order, references decoded and white space made single spaces.
 
     Any string is accepted: unclosed elements end with their parent, and stray end tags are ignored.
+    Paths hold the `alias` of each mark. If it has few values, any nesting costs linear time.
     """
-    reader = _Reader()
+    reader = _Reader(alias)
     reader.feed((html or "").removeprefix("\ufeff"))
     reader.close()
     return reader.blocks
@@ -67,11 +70,14 @@ def leaf_blocks(html: str | None) -> list[Block]:
 class _Reader(HTMLParser):
     CDATA_CONTENT_ELEMENTS = RAW_TEXT
 
-    def __init__(self):
+    def __init__(self, alias: Callable[[str], str]):
         super().__init__()
+        self.alias = alias
         self.blocks: list[Block] = []
         self.stack = [_Element("body", frozenset(), 0, -1, False)]
-        self.open_tags = Counter()
+        self.depths: dict[str, list[int]] = defaultdict(list)
+        self.inline: list[tuple[str, frozenset[str]]] = [("", frozenset())]
+        self.around_text: frozenset[str] | None = None
         self.pieces: list[str] = []
         self.n_elements = self.link_length = 0
         self.in_link = False
@@ -79,7 +85,7 @@ class _Reader(HTMLParser):
 
     def handle_starttag(self, tag, attrs):
         if tag in INLINE:
-            self.in_link |= tag == "a" and any(name == "href" for name, _ in attrs)
+            self._open_inline(tag, dict(attrs))
         elif tag == "br":
             self.pieces.append(" ")
         elif tag == "hr":
@@ -93,9 +99,12 @@ class _Reader(HTMLParser):
     def handle_endtag(self, tag):
         if tag == "a":
             self.in_link = False
-        elif self.open_tags[tag]:
-            while self._close() != tag:
-                pass
+        if depth := self._innermost(HEADINGS if tag in HEADINGS else [tag]):
+            self._close_from(depth)
+        elif tag == self.inline[-1][0]:
+            self.inline.pop()
+        elif tag == "br":
+            self.pieces.append(" ")
         elif tag == "p" and not self.stack[-1].is_silent:
             self._end_block()
 
@@ -103,6 +112,9 @@ class _Reader(HTMLParser):
         if not self.stack[-1].is_silent:
             self.pieces.append(data)
             self.link_length += len(data) * self.in_link
+            if not data.isspace():
+                names = self.inline[-1][1]
+                self.around_text = names if self.around_text is None else names & self.around_text
 
     def parse_marked_section(self, i, report=True):
         """Browsers read `<![...>` as a comment; the base class raises on unknown keywords."""
@@ -112,40 +124,49 @@ class _Reader(HTMLParser):
         if re.match(r"<[a-zA-Z/!?]", self.rawdata):
             self.rawdata = ""
         super().close()
-        while len(self.stack) > 1:
-            self._close()
+        self._close_from(1)
         self._end_block()
 
     def _open(self, tag: str, attributes: dict[str, str | None]) -> None:
-        parent, marks, is_silent = self.stack[-1], {tag}, tag in NOT_PROSE
-        if attributes:
-            names = " ".join(attributes.get(key) or "" for key in ("class", "id", "role"))
-            marks.update(f".{part.lower()}" for part in _NAME_PART.findall(names))
-            style = attributes.get("style") or ""
-            is_silent |= "hidden" in attributes or bool(_INVISIBLE.search(style))
+        parent = self.stack[-1]
+        path = parent.path.union([self.alias(tag)], self._names(attributes))
+        is_silent = parent.is_silent or tag in NOT_PROSE or _is_hidden(attributes)
         self.n_elements += 1
-        self.open_tags[tag] += 1
-        path, is_silent = parent.path | marks, parent.is_silent or is_silent
+        self.depths[tag].append(len(self.stack))
         self.stack.append(_Element(tag, path, self.n_elements, parent.number, is_silent))
 
-    def _close(self) -> str:
-        if not self.stack[-1].is_silent:
-            self._end_block()
-            self.in_link = False
-        tag = self.stack.pop().tag
-        self.open_tags[tag] -= 1
-        return tag
+    def _open_inline(self, tag: str, attributes: dict[str, str | None]) -> None:
+        if self.stack[-1].is_silent or _is_hidden(attributes):
+            self._open(tag, attributes)
+        else:
+            self.in_link |= tag == "a" and "href" in attributes
+            self.inline.append((tag, self.inline[-1][1].union(self._names(attributes))))
+
+    def _names(self, attributes: dict[str, str | None]) -> list[str]:
+        if not attributes:
+            return []
+        names = " ".join(attributes.get(key) or "" for key in ("class", "id", "role"))
+        return [self.alias(f".{part.lower()}") for part in _NAME_PART.findall(names)]
+
+    def _innermost(self, tags: Iterable[str]) -> int:
+        """The depth of the innermost open element with one of the tags, or 0."""
+        return max([0] + [depths[-1] for tag in tags if (depths := self.depths.get(tag))])
+
+    def _close_from(self, depth: int) -> None:
+        while len(self.stack) > depth:
+            if not self.stack[-1].is_silent:
+                self._end_block()
+                self.in_link = False
+                del self.inline[1:]
+            self.depths[self.stack.pop().tag].pop()
 
     def _close_implied(self, tag: str) -> None:
         if self.stack[-1].tag == "p":
-            self._close()
+            self._close_from(len(self.stack) - 1)
         if tag in _ENDED_BY:
-            ended, shields = _ENDED_BY[tag]
-            for element in reversed(self.stack):
-                if element.tag in ended:
-                    self.handle_endtag(element.tag)
-                if element.tag in ended or element.tag in shields:
-                    break
+            ended, shield = map(self._innermost, _ENDED_BY[tag])
+            if ended > shield:
+                self._close_from(ended)
 
     def _end_block(self) -> None:
         if not self.pieces:
@@ -153,6 +174,12 @@ class _Reader(HTMLParser):
         raw, holder = "".join(self.pieces), self.stack[-1]
         if text := " ".join(raw.split()):
             share, follows = self.link_length / len(raw), holder.parent == self.last_parent
-            self.blocks.append(Block(text, holder.tag, holder.path, share, follows))
+            path = holder.path | self.around_text if self.around_text else holder.path
+            self.blocks.append(Block(text, holder.tag, path, share, follows))
             self.last_parent = holder.parent
-        self.pieces, self.link_length = [], 0
+        self.pieces, self.link_length, self.around_text = [], 0, None
+
+
+def _is_hidden(attributes: dict[str, str | None]) -> bool:
+    style = attributes.get("style")
+    return "hidden" in attributes or bool(style and _INVISIBLE.search(style))

@@ -31,11 +31,11 @@ from fadeline.llm.html_examples import (
 _PLAIN_TAGS = tuple("p div li td pre blockquote dd section table ul ol dl figure tr".split())
 _PATH_MARKS = (*_PLAIN_TAGS, *sorted(HEADINGS), *CONTENT_MARKS, *HEADER_MARKS, *FURNITURE_MARKS)
 _LEAF_MARKS = tuple(f">{tag}" for tag in (*_PLAIN_TAGS[:7], *sorted(HEADINGS)))
-_SLOTS = {mark: slot for slot, mark in enumerate(_PATH_MARKS + _LEAF_MARKS)}
-_SHARED_SLOTS = 8
+_SHARED_MARKS = tuple(f"#{number}" for number in range(8))
+_SLOTS = {mark: slot for slot, mark in enumerate(_PATH_MARKS + _LEAF_MARKS + _SHARED_MARKS)}
 _WORD_SLOTS = 32
 _MEASURES = 4
-_PATH_INPUTS = len(_SLOTS) + _SHARED_SLOTS
+_PATH_INPUTS = len(_SLOTS)
 N_INPUTS = _PATH_INPUTS + _WORD_SLOTS + _MEASURES
 
 _BLOCKS = (
@@ -96,7 +96,7 @@ def extract_main_text(
     shared = share(pages.sparkSession, labeller)
 
     def extract(batch) -> list[str]:
-        read = [leaf_blocks(html) for html in _decoded(batch)]
+        read = [leaf_blocks(html, input_mark) for html in _decoded(batch)]
         chances = shared.value.predict(block_vectors(read))
         kept = (compress(blocks, chance > threshold) for blocks, chance in zip(read, chances))
         return ["\n".join(block.text for block in blocks) for blocks in kept]
@@ -111,7 +111,7 @@ def block_vectors(pages: Sequence[Sequence[Block]]) -> list[np.ndarray]:
     kind_of = [kinds.setdefault((block.tag, block.path), len(kinds)) for block in blocks]
     paths = np.zeros((len(kinds), _PATH_INPUTS), np.float32)
     for row, (tag, path) in zip(paths, kinds):
-        row[[_slot(mark) for mark in (f">{tag}", *path)]] = 1
+        row[[_SLOTS[input_mark(mark)] for mark in (f">{tag}", *path)]] = 1
 
     words = [block.text.encode().lower().split() for block in blocks]
     n_words = np.array([len(each) for each in words], np.int64)
@@ -125,9 +125,11 @@ def block_vectors(pages: Sequence[Sequence[Block]]) -> list[np.ndarray]:
     return np.split(vectors, offsets([len(page) for page in pages])[1:-1])
 
 
-def _slot(mark: str) -> int:
-    shared = len(_SLOTS) + zlib.crc32(mark.encode()) % _SHARED_SLOTS
-    return _SLOTS.get(mark, shared)
+def input_mark(mark: str) -> str:
+    """The mark that the network sees for a tag or name. There are few, so paths stay small."""
+    if mark in _SLOTS:
+        return mark
+    return _SHARED_MARKS[zlib.crc32(mark.encode()) % len(_SHARED_MARKS)]
 
 
 def _decoded(batch) -> Iterator[str]:
@@ -136,7 +138,7 @@ def _decoded(batch) -> Iterator[str]:
 
 def _excerpt(html: str) -> list[tuple]:
     """A bounded part of a page as `_BLOCKS`: blocks evenly spaced over it, each cut to its end."""
-    blocks = leaf_blocks(html)
+    blocks = leaf_blocks(html, input_mark)
     chosen = np.linspace(0, len(blocks) - 1, min(len(blocks), _EXAMPLE_BLOCKS)).round().astype(int)
     return [
         (text[-_EXAMPLE_CHARACTERS:], tag, sorted(path), *more)

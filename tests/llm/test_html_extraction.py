@@ -1,9 +1,12 @@
+from itertools import product
+from string import ascii_lowercase
+
 import numpy as np
 import pytest
 
 from fadeline.llm.bilstm import BiLstm
 from fadeline.llm.html_blocks import leaf_blocks
-from fadeline.llm.html_extraction import extract_main_text, fit_block_labeller
+from fadeline.llm.html_extraction import extract_main_text, fit_block_labeller, input_mark
 from tests.llm.support import assert_extras_kept, with_clashes
 
 PAGES = "page_id long, html string"
@@ -23,6 +26,8 @@ DESIGNS = [
     f"<div id=sidebar><p>{FIRST}</div></div>",
     f"<div><ul>{LINKS}</ul></div><div><h1>Flood</h1><p>{FIRST}</p><p>{SECOND}</p></div>"
     f"<div><ul>{LINKS}</ul></div>",
+    f"<nav>{LINKS}</nav><article><h1>Flood</h1><p>{FIRST}<span hidden>Cheap boots</span></p>"
+    f"<span class=advert>Buy boots.</span><p>{SECOND}</p></article><footer>End</footer>",
 ]
 
 
@@ -42,13 +47,29 @@ def labeller(spark, data_root):
         ("<![odd[ x ]]>a<![ b>c<p class='cut", ["ac"]),
         ("<div>" * 5000 + "deep", ["deep"]),
         (None, []),
+        ("<p>a<span hidden><span>b</span>c</span>d<a href=/ style='display:none'>e</a>f", ["adf"]),
+        ("<p>a<b hidden>b</p><p>c", ["a", "c"]),
+        ("<h1>a</h2>b</br>c", ["a", "b c"]),
     ],
-    ids=range(8),
+    ids=range(11),
 )
 def test_leaf_blocks(html, texts):
     assert [block.text for block in leaf_blocks(html)] == texts
 
 
+def test_an_inline_element_names_a_block_only_if_it_holds_all_its_text():
+    html = "<p> <span class=ad><b>Buy</b> boots</span> <p>We <span class=ad>buy</span><p>Plain"
+    assert [block.path for block in leaf_blocks(html)] == [{"p", ".ad"}, {"p"}, {"p"}]
+
+
+def test_paths_stay_small_in_a_deep_page_full_of_names():
+    names = map("".join, product(ascii_lowercase, repeat=3))
+    html = "".join(f"<div class=x{name}>" for name in names) + "<li>item</li>" * 20_000
+    blocks = leaf_blocks(html, input_mark)
+    assert [block.text for block in blocks] == ["item"] * 20_000
+    assert max(len(block.path) for block in blocks) == 10
+
+
 def test_gradients_agree_with_finite_differences():
     random = np.random.default_rng(0)
     sequences = [random.normal(size=(length, 3)) for length in (5, 3, 1)]
