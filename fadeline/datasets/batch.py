@@ -74,7 +74,12 @@ PROFILE = Profile(
 
 @dataclass(frozen=True)
 class BatchCells(Dataset):
-    """Cycle rows by `batch`, `cell_index` and `cycle_pos`, which may be stored more than once."""
+    """Cycle rows by `batch`, `cell_index` and `cycle_pos`, which may be stored more than once.
+
+    Attributes:
+        blocks_per_stretch: The blocks of cycles that always go into one stored file together. By
+            default only an endurance test of 16,384 cycles or more is cut.
+    """
 
     name = "batch"
     extra_columns = ("temperature", "charge_capacity", "discharge_capacity")
@@ -86,6 +91,7 @@ class BatchCells(Dataset):
     excluded: Mapping[str, Sequence[int]] = field(default_factory=EXCLUDED_CELLS.copy)
     continuations: Sequence[Continuation] = CONTINUATIONS
     selection: DataFrame | None = None
+    blocks_per_stretch: int = 16
 
     def cells(self) -> DataFrame:
         named = self.content.select(RAW_CELL).distinct().withColumns(self._names())
@@ -101,7 +107,7 @@ class BatchCells(Dataset):
         mixed = blocked.unionByName(_block_openers(blocked), allowMissingColumns=True)
         in_block = earlier(Window.partitionBy(*self.key).orderBy("cycle_number"))
         return (
-            scans.deal_in_order(mixed, RAW_CELL, self._block_extent(), together=1)
+            scans.deal_in_order(mixed, RAW_CELL, self._block_extent(), self.blocks_per_stretch)
             .dropDuplicates([*self.key, "cycle_number"])
             .withColumn("first_idx", F.zeroifnull(F.sum("longest").over(in_block)))
             .transform(nested.with_zipped_readings, VECTORS)

@@ -94,14 +94,15 @@ def test_a_ragged_cycle_is_set_aside_whole_and_keeps_its_number(spark, tmp_path)
     ]
 
 
-def test_a_long_continued_cell_is_written_by_several_tasks_and_reads_in_order(spark, tmp_path):
+@pytest.mark.parametrize("options, n_files", [({}, 1), ({"blocks_per_stretch": 1}, 3)])
+def test_a_long_continued_cell_reads_in_order_however_it_is_cut(spark, tmp_path, options, n_files):
     cycles = batch_cycles(("2017-05-12", 0, [-1] * 1200), ("2017-06-30", 7, [-1] * 1000))
-    store = publish(spark, [BatchCells(cycles.union(cycles))], str(tmp_path))
+    store = publish(spark, [BatchCells(cycles.union(cycles), **options)], str(tmp_path))
     cell = ("batch", "2017-05-12", "#1")
     stored = pd.read_parquet(store.folder(*cell))
     assert list(stored.sample_idx) == list(range(4400))
     assert list(stored.cycle_number[::2]) == list(range(1, 2201))
-    assert len(store.read(*cell).inputFiles()) == 3
+    assert len(store.read(*cell).inputFiles()) == n_files
 
 
 def test_an_unknown_dataset_is_refused(spark, awkward_dir):
