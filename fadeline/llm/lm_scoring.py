@@ -4,25 +4,49 @@ Word counts grow with the corpus and stay a distributed table. The hashed weight
 size. They are learned by iterative parameter mixing (McDonald et al., "Distributed Training
 Strategies for the Structured Perceptron"): every task descends the gradient over its own texts,
 and Spark averages the changes before the next part of the corpus is read.
+
+Every training word is a leaf of the class tree and has its own number in the history. The top of
+the tree is broadcast; it ends in the common words and in groups of rare words, formed by a hash.
+The ways on from there grow with the corpus, so they are a table that is joined to the rare tokens.
 """
 
 import math
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fadeline.llm import tables
-from fadeline.llm.batches import lengths, map_slices, offsets, run_sums, share, sliced_udf, slices
-from fadeline.llm.maxent import MEMBERS, Classes, MaxEnt, Tokens
+from fadeline.llm.batches import (
+    lengths,
+    map_slices,
+    offsets,
+    ranges,
+    run_sums,
+    share,
+    sliced_udf,
+    slices,
+)
+from fadeline.llm.maxent import MEMBERS, REACH, Classes, MaxEnt, Tokens, balanced_ways
 
 # Added to every word's count, and given to the one unknown word.
 SMOOTHING = 0.5
 
-_PARTIAL = "struct<n_tokens:long, n_known:long, log_counts:double, gain:double, rare:array<string>>"
+_HISTORY = [f"back_{distance}" for distance in range(1, REACH + 1)]
+_RARE_TOKENS = ", ".join(["word string", *(f"{name} long" for name in _HISTORY)])
+_LEAVES = "word string, uses long, way binary, group long, place long"
+_WAY = ["way", "group", "place"]
+_STEP_BYTES = 4 * MEMBERS
+_PARTIAL = (
+    "struct<n_tokens:long, n_known:long, log_counts:double, gain:double,"
+    f" rare:array<struct<{_RARE_TOKENS}>>>"
+)
 _CHANGES = "block int, tokens long, change array<float>"
 _WEIGHTS_PER_BLOCK = 2048
 _TOKENS_PER_TASK = 100_000_000
@@ -33,46 +57,73 @@ _SLICE_BYTES = 6 << 20
 class Predictor:
     """The part of a model that is broadcast: the common words by falling count, and the weights.
 
-    The first `shortlist` words are targets of their own. All others are one target, whose
-    probability they share in proportion to their smoothed counts.
+    The targets of `maxent` are the common words, the groups that hold a rare word, and the unknown
+    word. `group_targets` gives the target of each group and lastly that of the unknown word.
+    `rare_weights` choose among the words of a group.
     """
 
     words: pa.Array
     counts: np.ndarray
-    shortlist: int
+    group_targets: np.ndarray
     maxent: MaxEnt
+    rare_weights: np.ndarray
 
     def tokens(self, words: pa.ListArray) -> Tokens:
-        """Number words by rank; all that are not common get the rank after the last."""
-        ranks = pc.index_in(words.flatten(), value_set=self.words).fill_null(len(self.words))
-        ranks = ranks.to_numpy()
-        return Tokens(ranks, np.minimum(ranks, self.shortlist), lengths(words))
+        """Number the words; the target of a rare one is its group."""
+        numbers = _word_numbers(words.flatten(), self.words)
+        targets, is_rare = numbers.copy(), numbers >= len(self.words)
+        targets[is_rare] = self.group_targets[numbers[is_rare] % (len(self.group_targets) - 1)]
+        return Tokens(numbers, targets, lengths(words))
+
+    def lessons(self, batch: pa.RecordBatch) -> Iterator[tuple]:
+        """The classes, targets and histories from which the top of the tree learns."""
+        for part in slices(lengths(batch["text"]), _SLICE_BYTES):
+            tokens = self.tokens(tokenize(batch["text"][part]))
+            yield self.maxent.classes, tokens.targets, tokens.histories()
 
     def score_common(self, texts: pa.Array) -> pa.StructArray:
-        """Everything about texts that needs no count of a rare word, and those rare words."""
+        """Everything about texts that needs no leaf of a rare word, and those rare tokens."""
         words = tokenize(texts)
         tokens = self.tokens(words)
-        is_rare = tokens.words == len(self.words)
+        histories, is_rare = tokens.histories(), tokens.words >= len(self.words)
         n_rare = run_sums(is_rare, tokens.sizes).astype(np.int64)
-        log_counts = np.append(np.log10(self.counts + SMOOTHING), 0)[tokens.words]
+        common, n_common = tokens.words[~is_rare], tokens.sizes - n_rare
+        rare = pa.StructArray.from_arrays(
+            [words.flatten().filter(is_rare), *histories[:, is_rare]], ["word", *_HISTORY]
+        )
+        gains = self.maxent.token_gains(common, histories.compress(~is_rare, axis=1))
         fields = {
             "n_tokens": tokens.sizes,
-            "n_known": tokens.sizes - n_rare,
-            "log_counts": run_sums(log_counts, tokens.sizes),
-            "gain": self.maxent.log10_gains(tokens),
-            "rare": pa.ListArray.from_arrays(offsets(n_rare), words.flatten().filter(is_rare)),
+            "n_known": n_common,
+            "log_counts": run_sums(np.log10(self.counts + SMOOTHING)[common], n_common),
+            "gain": run_sums(gains, n_common),
+            "rare": pa.ListArray.from_arrays(offsets(n_rare), rare),
         }
         return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
+    def score_rare(
+        self, ways: pa.Array, groups: pa.Array, places: pa.Array, *history: pa.Array
+    ) -> np.ndarray:
+        """The log10 gain of each rare token. One without a leaf is the unknown word."""
+        histories = np.array([words.to_numpy() for words in history])
+        targets = self.group_targets[groups.fill_null(-1).to_numpy()]
+        within = MaxEnt(_rare_classes(ways, groups, places), self.rare_weights)
+        to_group = self.maxent.token_gains(targets, histories)
+        return to_group + within.token_gains(np.arange(len(ways)), histories)
+
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Every training token's `word` and count `uses`, their totals, and the `Predictor`."""
+    """Every training token's `word` and count `uses`, their totals, and the `Predictor`.
+
+    `leaves` adds to each rare word its `group`, its `place` there and the `way` to that place.
+    """
 
     counts: DataFrame
     n_tokens: int
     n_distinct: int
     predictor: Predictor
+    leaves: DataFrame
 
 
 def tokenize(texts: pa.Array) -> pa.ListArray:
@@ -86,17 +137,19 @@ def fit_language_model(
     docs: DataFrame,
     *,
     hash_bits: int = 18,
-    shortlist: int = 16_384,
+    shortlist: int | None = None,
+    rare_groups: int = 1 << 16,
     mixes: int = 2,
     broadcast_bytes: int = 6 << 20,
     text_col: str = "text",
 ) -> LanguageModel:
     """Count all tokens of all texts and learn from each of them once.
 
-    The weights have `2 ** hash_bits` rows and are averaged `mixes` times. The commonest words,
-    as far as they fit into `broadcast_bytes`, are told apart in the history, and `shortlist` of
-    them as targets. A null text is an empty one, and repeated rows count each time. Without any
-    row, every token is the unknown word and has probability 1.
+    Both tables of weights have `2 ** hash_bits` rows and are averaged `mixes` times. The commonest
+    words are broadcast as far as they fit into `broadcast_bytes`, at most `shortlist` if given; the
+    others are hashed into `rare_groups` and joined. Either way, a word is told apart from all
+    others as a target and in the history. A null text is an empty one, and repeated rows count
+    each time. Without any row, every token is the unknown word and has probability 1.
     """
     spark, texts = docs.sparkSession, docs.select(F.col(text_col).cast("string").alias("text"))
     partial = map_slices(texts, _count_words, "word string, uses long", "text", _SLICE_BYTES)
@@ -104,19 +157,31 @@ def fit_language_model(
     n_tokens, n_distinct = counts.agg(F.coalesce(F.sum("uses"), F.lit(0)), F.count("*")).first()
 
     common = tables.most_used(counts, broadcast_bytes).toArrow()
-    common = common.sort_by([("uses", "descending"), ("word", "ascending")])
-    uses = common["uses"].to_numpy()
-    listed = uses[:shortlist] + SMOOTHING
-    unlisted = _mass(n_tokens, n_distinct) - listed.sum()
-    classes = Classes.from_frequencies(np.append(listed, unlisted))
-    maxent = MaxEnt(classes, np.zeros((MEMBERS, 1 << hash_bits), np.float32))
-    predictor = Predictor(common["word"].combine_chunks(), uses, len(listed), maxent)
-
+    common = common.sort_by([("uses", "descending"), ("word", "ascending")])[:shortlist]
+    words, uses = common["word"].combine_chunks(), common["uses"].to_numpy()
+    rare = counts.join(F.broadcast(spark.createDataFrame(common.select(["word"]))), "word", "anti")
+    leaves = tables.store(_rare_leaves(rare, rare_groups))
+    filled = leaves.groupBy("group").agg(F.sum(F.col("uses") + SMOOTHING).alias("mass"))
+    groups, masses = (column.to_numpy() for column in filled.toArrow().sort_by("group").columns)
+    classes = Classes.from_frequencies(np.concatenate([uses + SMOOTHING, masses, [SMOOTHING]]))
+    group_targets = np.full(rare_groups + 1, len(words) + len(groups))
+    group_targets[groups] = len(words) + np.arange(len(groups))
+    weights, rare_weights = np.zeros((2, MEMBERS, 1 << hash_bits), np.float32)
+    predictor = Predictor(words, uses, group_targets, MaxEnt(classes, weights), rare_weights)
+
+    listed = share(spark, words)
     tasks = max(spark.sparkContext.defaultParallelism, n_tokens // mixes // _TOKENS_PER_TASK)
     for turn in range(mixes):
         part = texts.where(F.pmod(F.xxhash64("text"), F.lit(mixes)) == turn)
-        maxent.weights += _mean_change(part.coalesce(tasks), predictor)
-    return LanguageModel(counts, n_tokens, n_distinct, predictor)
+        weights += _mean_change(part.coalesce(tasks), weights, predictor.lessons)
+        if len(groups):
+            joined = tables.attach(_rare_tokens(part, listed), leaves, ["word"], vary=["lot"])
+            # The join gathers tokens by word, but gradient steps need them in mixed order.
+            mixed = joined.select(*_WAY, *_HISTORY, "lot").repartition("lot")
+            mixed = mixed.sortWithinPartitions("lot").coalesce(tasks)
+            rare_weights += _mean_change(mixed, rare_weights, _rare_lessons)
+    listed.unpersist()
+    return LanguageModel(counts, n_tokens, n_distinct, predictor, leaves)
 
 
 def score_documents(
@@ -135,14 +200,22 @@ def score_documents(
     # The row numbers are fixed once they are stored.
     partial = tables.store(scored.select(F.monotonically_increasing_id().alias("row"), "id", "s.*"))
 
-    rare = partial.select("row", F.posexplode("rare").alias("position", "word"))
-    wanted = rare.groupBy("word").agg(F.count("*").alias("uses"))
-    known = tables.store(wanted.join(model.counts.withColumnRenamed("uses", "count"), "word"))
+    rare = partial.select("row", F.posexplode("rare").alias("position", "token"))
+    rare = rare.select("row", "position", "token.*")
+    wanted = partial.select(F.explode("rare.word").alias("word"))
+    wanted = wanted.groupBy("word").agg(F.count("*").alias("uses"))
+    leaves = wanted.join(model.leaves.withColumnRenamed("uses", "count"), "word", "left")
     beyond_unknown = F.log10((F.col("count") + SMOOTHING) / SMOOTHING)
+    rare_gain = sliced_udf(lambda *columns: shared.value.score_rare(*columns), "double")
     found = (
-        tables.attach(rare, known, ["word"], vary=["row", "position"])
+        tables.attach(rare, tables.store(leaves), ["word"], vary=["row", "position"])
+        .select("row", "count", rare_gain(*_WAY, *_HISTORY).alias("gain"))
         .groupBy("row")
-        .agg(F.count("*").alias("n_found"), F.sum(beyond_unknown).alias("log_found"))
+        .agg(
+            F.count("count").alias("n_found"),
+            F.sum(beyond_unknown).alias("log_found"),
+            F.sum("gain").alias("rare_gain"),
+        )
     )
 
     base = (
@@ -151,13 +224,14 @@ def score_documents(
         + F.coalesce("log_found", F.lit(0.0))
         - F.col("n_tokens") * math.log10(_mass(model.n_tokens, model.n_distinct))
     )
+    total = base + F.col("gain") + F.coalesce("rare_gain", F.lit(0.0))
     return partial.join(found, "row", "left").select(
         F.col("id").alias(id_col),
         "n_tokens",
         (F.col("n_known") + F.coalesce("n_found", F.lit(0))).alias("n_known"),
         base.alias("base_score"),
-        (base + F.col("gain")).alias("score"),
-        F.pow(10.0, -(base + F.col("gain")) / F.col("n_tokens")).alias("perplexity"),
+        total.alias("score"),
+        F.pow(10.0, -total / F.col("n_tokens")).alias("perplexity"),
     )
 
 
@@ -170,9 +244,75 @@ def _count_words(batch: pa.RecordBatch) -> list[pa.Array]:
     return tokenize(batch["text"]).flatten().value_counts().flatten()
 
 
-def _mean_change(texts: DataFrame, predictor: Predictor) -> np.ndarray:
-    """Train a copy of the weights in every task; average the changes by the tokens behind them."""
-    shared, shape = share(texts.sparkSession, predictor), predictor.maxent.weights.shape
+def _word_numbers(words: pa.Array, common: pa.Array) -> np.ndarray:
+    """The rank of each common word and, beyond all ranks, a hash of each other one."""
+    numbers = pc.index_in(words, value_set=common).fill_null(-1).to_numpy().astype(np.int64)
+    is_rare = numbers < 0
+    numbers[is_rare] = _word_hashes(words.filter(is_rare))
+    return numbers
+
+
+def _word_hashes(words: pa.Array) -> np.ndarray:
+    spelled = words.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return (pd.util.hash_array(spelled, categorize=False) >> 2).astype(np.int64) + (1 << 32)
+
+
+def _rare_leaves(counts: DataFrame, n_groups: int) -> DataFrame:
+    """Hash the words of `counts` into groups, and find each one's way in its group."""
+
+    def lay_out(batch: pa.RecordBatch) -> list:
+        sizes, (uses, words) = lengths(batch["words"]), batch["words"].flatten().flatten()
+        depths, masses = balanced_ways(uses.to_numpy() + SMOOTHING, sizes)
+        buffers = [None, pa.py_buffer(offsets(depths * _STEP_BYTES)), pa.py_buffer(masses.ravel())]
+        ways = pa.Array.from_buffers(pa.large_binary(), len(words), buffers).cast(pa.binary())
+        return [words, uses, ways, np.repeat(batch["group"].to_numpy(), sizes), ranges(0, sizes)]
+
+    group_of = sliced_udf(lambda words: _word_hashes(words) % n_groups, "long")
+    grouped = (
+        counts.withColumn("group", group_of("word"))
+        .repartition("group")
+        .groupBy("group")
+        .agg(F.sort_array(F.collect_list(F.struct("uses", "word")), asc=False).alias("words"))
+    )
+    return map_slices(grouped, lay_out, _LEAVES, "words")
+
+
+def _rare_tokens(texts: DataFrame, common: Broadcast) -> DataFrame:
+    """Each token that is not `common`, with its history and a `lot` that looks random."""
+
+    def find(batch: pa.RecordBatch) -> list:
+        words = tokenize(batch["text"])
+        numbers, sizes = _word_numbers(words.flatten(), common.value), lengths(words)
+        rare = np.flatnonzero(numbers >= len(common.value))
+        histories = Tokens(numbers, numbers, sizes).histories().take(rare, axis=1)
+        lots = ranges(batch["seed"].to_numpy(), sizes)[rare]
+        return [words.flatten().take(rare), *histories, lots]
+
+    seeded = texts.withColumn("seed", F.hash("text"))
+    tokens = map_slices(seeded, find, f"{_RARE_TOKENS}, lot long", "text", _SLICE_BYTES)
+    return tokens.withColumn("lot", F.hash("lot"))
+
+
+def _rare_classes(ways: pa.Array, groups: pa.Array, places: pa.Array) -> Classes:
+    """Unpack the `_WAY` columns of some tokens; a null way is empty."""
+    together = pa.ListArray.from_arrays([0, len(ways)], ways.cast(pa.binary()).fill_null(b""))
+    masses = np.frombuffer(pc.binary_join(together, b"")[0].as_py(), np.float32)
+    groups, places = (column.fill_null(0).to_numpy() for column in (groups, places))
+    depths = lengths(ways) // _STEP_BYTES
+    return Classes.within_groups(groups, places, depths, masses.reshape(-1, MEMBERS))
+
+
+def _rare_lessons(batch: pa.RecordBatch) -> Iterator[tuple]:
+    histories = np.array([batch[name].to_numpy() for name in _HISTORY])
+    yield _rare_classes(*(batch[name] for name in _WAY)), np.arange(len(batch)), histories
+
+
+def _mean_change(rows: DataFrame, weights: np.ndarray, lessons: Callable) -> np.ndarray:
+    """Train a copy of the weights in every task; average the changes by the tokens behind them.
+
+    `lessons` turns a record batch of `rows` into any number of (classes, targets, histories).
+    """
+    shared, shape = share(rows.sparkSession, (weights, lessons)), weights.shape
     width = min(_WEIGHTS_PER_BLOCK, math.prod(shape))
 
     def as_batch(blocks, tokens, changes: np.ndarray) -> pa.RecordBatch:
@@ -181,17 +321,16 @@ def _mean_change(texts: DataFrame, predictor: Predictor) -> np.ndarray:
         return pa.record_batch(columns, ["block", "tokens", "change"])
 
     def train(batches):
-        start = shared.value
+        start, lessons_of = shared.value
         # An unpickled array has a type object of its own, which slows `np.add.at` sevenfold.
-        local = replace(start.maxent, weights=start.maxent.weights.astype(np.float32))
+        local = start.astype(np.float32)
         updates, seen = np.zeros(shape[1], np.int64), 0
         for batch in batches:
-            for part in slices(lengths(batch["text"]), _SLICE_BYTES):
-                tokens = start.tokens(tokenize(batch["text"][part]))
-                local.learn(tokens, updates)
-                seen += len(tokens.words)
+            for classes, targets, histories in lessons_of(batch):
+                MaxEnt(classes, local).learn(targets, histories, updates)
+                seen += len(targets)
         if seen:
-            changes = ((local.weights - start.maxent.weights) * seen).reshape(-1, width)
+            changes = ((local - start) * seen).reshape(-1, width)
             yield as_batch(range(len(changes)), seen, changes)
 
     def add_up(batches):
@@ -205,7 +344,7 @@ def _mean_change(texts: DataFrame, predictor: Predictor) -> np.ndarray:
             means = np.array([sums[block] / seen[block] for block in sums], np.float32)
             yield as_batch(sums, list(seen.values()), means)
 
-    changes = texts.mapInArrow(train, _CHANGES).repartition("block").mapInArrow(add_up, _CHANGES)
+    changes = rows.mapInArrow(train, _CHANGES).repartition("block").mapInArrow(add_up, _CHANGES)
     means = changes.toArrow().sort_by("block")["change"].combine_chunks().flatten().to_numpy()
     shared.unpersist()
     return means.reshape(shape) if len(means) else np.zeros(shape, np.float32)

@@ -18,6 +18,7 @@ from fadeline.llm.batches import offsets, ranges, run_sums
 
 # How far back the words of each feature lie: a bigram, a trigram and two skip bigrams.
 FEATURES = ((1,), (1, 2), (2,), (3,))
+REACH = max(map(max, FEATURES))
 MEMBERS = 8
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -29,37 +30,69 @@ _CROWDING = 1 / 16
 
 @dataclass(frozen=True)
 class Classes:
-    """Nested classes of tokens: a Huffman tree in which every class has `MEMBERS` members.
+    """Nested classes of tokens: a tree in which every class has `MEMBERS` members.
 
     The way to token `t` is the (class, member) pairs from `starts[t]` up to `starts[t + 1]`.
+    A class finds its weights by its number in `names`.
     """
 
     starts: np.ndarray
     classes: np.ndarray
     members: np.ndarray
     log_shares: np.ndarray
+    names: np.ndarray
 
     @classmethod
     def from_frequencies(cls, frequencies: np.ndarray) -> "Classes":
-        """Group tokens by their positive frequencies."""
+        """Group tokens by their positive frequencies, as a Huffman tree."""
         n_tokens = len(frequencies)
         spare = MEMBERS - 1 if n_tokens == 1 else -(n_tokens - 1) % (MEMBERS - 1)
-        heap = sorted((mass, node) for node, mass in enumerate([*frequencies, *[0.0] * spare]))
+        leaves = frequencies.tolist() + [0.0] * spare
+        heap = sorted((mass, node) for node, mass in enumerate(leaves))
         first_class, parents, shares = len(heap), {}, []
         while len(heap) > 1:
             masses, nodes = zip(*(heapq.heappop(heap) for _ in range(MEMBERS)))
             parents.update((node, (len(shares), member)) for member, node in enumerate(nodes))
             heapq.heappush(heap, (sum(masses), first_class + len(shares)))
-            shares.append(np.divide(masses, sum(masses)))
+            shares.append(masses)
         steps, starts = [], [0]
         for node in range(n_tokens):
             while node in parents:
                 steps.append(parents[node])
                 node = first_class + parents[node][0]
             starts.append(len(steps))
-        with np.errstate(divide="ignore"):
-            log_shares = np.ascontiguousarray(np.log(shares).T, np.float32)
-        return cls(np.array(starts), *np.array(steps).T.copy(), log_shares)
+        classes, members = np.array(steps, np.int32).T
+        ways = np.array(starts), classes.copy(), members.astype(np.int8)
+        return cls(*ways, _log_shares(np.array(shares)), np.arange(len(shares)))
+
+    @classmethod
+    def within_groups(
+        cls, groups: np.ndarray, places: np.ndarray, depths: np.ndarray, masses: np.ndarray
+    ) -> "Classes":
+        """Only the ways to some tokens of the trees that `balanced_ways` has laid out."""
+        levels = ranges(0, depths)
+        above, members = np.divmod(np.repeat(places, depths) // MEMBERS**levels, MEMBERS)
+        names = (above << 5 | levels) << 32 | np.repeat(groups, depths)
+        return cls(offsets(depths), np.arange(len(levels)), members, _log_shares(masses), names)
+
+
+def balanced_ways(frequencies: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Give consecutive groups of tokens a tree each, in which every token is a leaf.
+
+    The digits of a token's place in its group are its members. Returns the number of classes on
+    each token's way, and for each of those a row with the frequencies of all its members.
+    """
+    places = ranges(0, sizes)
+    depths = np.repeat(np.searchsorted(MEMBERS ** np.arange(20), sizes), sizes)
+    starts = offsets(depths)
+    masses = np.empty((starts[-1], MEMBERS), np.float32)
+    for level in range(depths.max(initial=0)):
+        classes = np.cumsum(places % MEMBERS ** (level + 1) == 0) - 1
+        cells = classes * MEMBERS + places // MEMBERS**level % MEMBERS
+        sums = np.bincount(cells, frequencies, (classes[-1] + 1) * MEMBERS).reshape(-1, MEMBERS)
+        deep = np.flatnonzero(depths > level)
+        masses[starts[deep] + level] = sums[classes[deep]]
+    return depths, masses
 
 
 @dataclass(frozen=True)
@@ -70,22 +103,15 @@ class Tokens:
     targets: np.ndarray
     sizes: np.ndarray
 
-    def batches(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The targets in batches, with one hash for each of their features."""
-        reach = max(map(max, FEATURES))
-        places = ranges(offsets(self.sizes + reach)[:-1] + reach, self.sizes)
-        padded = np.zeros(len(places) + reach * len(self.sizes), np.uint64)
+    def histories(self) -> np.ndarray:
+        """The words before each token, nearest first and counted from 1; 0 is before the text."""
+        places = ranges(offsets(self.sizes + REACH)[:-1] + REACH, self.sizes)
+        padded = np.zeros(len(places) + REACH * len(self.sizes), np.int64)
         padded[places] = self.words + 1
-        for start in range(0, len(places), _TOKENS_AT_ONCE):
-            part = slice(start, start + _TOKENS_AT_ONCE)
-            hashes = []
-            for number, distances in enumerate(FEATURES, 1):
-                mixed = np.uint64(number << 40)
-                for distance in distances:
-                    mixed = (mixed ^ padded[places[part] - distance]) * _MIX
-                    mixed ^= mixed >> 29
-                hashes.append(mixed)
-            yield self.targets[part], np.array(hashes)
+        histories = np.empty((REACH, len(places)), np.int64)
+        for distance, words in enumerate(histories, 1):
+            words[:] = padded[places - distance]
+        return histories
 
 
 @dataclass
@@ -97,22 +123,26 @@ class MaxEnt:
 
     def log10_gains(self, tokens: Tokens) -> np.ndarray:
         """For each text, log10 of its probability over its probability by frequencies alone."""
-        gains = []
-        for targets, hashes in tokens.batches():
-            step = _Softmaxes(self, targets, hashes)
+        return run_sums(self.token_gains(tokens.targets, tokens.histories()), tokens.sizes)
+
+    def token_gains(self, targets: np.ndarray, histories: np.ndarray) -> np.ndarray:
+        """The same for each single target after its history."""
+        gains = [np.zeros(0)]
+        for batch in _batches(targets, histories):
+            step = _Softmaxes(self, *batch)
             prior = self.classes.log_shares[step.members, step.classes]
             gain = step.logits[step.taken] - np.log(step.totals) - prior
             gains.append(run_sums(gain, step.depths))
-        return run_sums(np.concatenate(gains), tokens.sizes) / np.log(10)
+        return np.concatenate(gains) / np.log(10)
 
-    def learn(self, tokens: Tokens, updates: np.ndarray) -> None:
+    def learn(self, targets: np.ndarray, histories: np.ndarray, updates: np.ndarray) -> None:
         """Take one gradient step per batch. `updates` counts the uses of each row of weights.
 
         A row's steps shrink with the root of that count, and also where one batch uses it so
         often that their sum would overshoot.
         """
-        for targets, hashes in tokens.batches():
-            step = _Softmaxes(self, targets, hashes)
+        for batch in _batches(targets, histories):
+            step = _Softmaxes(self, *batch)
             gradient = step.exponentials / -step.totals
             gradient[step.taken] += 1
             rows = step.rows.ravel()
@@ -132,10 +162,12 @@ class _Softmaxes:
         tree, n_rows = model.classes, model.weights.shape[1]
         self.depths = tree.starts[targets + 1] - tree.starts[targets]
         steps = ranges(tree.starts[targets], self.depths)
-        self.classes, self.members = tree.classes[steps], tree.members[steps]
+        self.classes = tree.classes[steps].astype(np.int64)
+        self.members = tree.members[steps].astype(np.int64)
         self.taken = self.members, np.arange(len(steps))
 
-        keys = (np.repeat(hashes, self.depths, axis=1) + self.classes.view(np.uint64)) * _MIX
+        names = tree.names[self.classes].view(np.uint64)
+        keys = (np.repeat(hashes, self.depths, axis=1) + names) * _MIX
         self.rows = (keys >> 65 - n_rows.bit_length()).view(np.int64)
         self.logits = tree.log_shares.take(self.classes, axis=1)
         for logits, weights in zip(self.logits, model.weights):
@@ -143,3 +175,24 @@ class _Softmaxes:
         self.logits -= self.logits.max(axis=0)
         self.exponentials = np.exp(self.logits)
         self.totals = self.exponentials.sum(axis=0)
+
+
+def _batches(targets: np.ndarray, histories: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The targets in batches, with one hash for each of their features."""
+    for start in range(0, len(targets), _TOKENS_AT_ONCE):
+        part = slice(start, start + _TOKENS_AT_ONCE)
+        before, hashes = histories[:, part].astype(np.uint64), []
+        for number, distances in enumerate(FEATURES, 1):
+            mixed = np.uint64(number << 40)
+            for distance in distances:
+                mixed = (mixed ^ before[distance - 1]) * _MIX
+                mixed ^= mixed >> 29
+            hashes.append(mixed)
+        yield targets[part], np.array(hashes)
+
+
+def _log_shares(masses: np.ndarray) -> np.ndarray:
+    """Turn frequencies indexed (class, member) into log shares indexed (member, class)."""
+    masses = np.ascontiguousarray(masses.T)
+    with np.errstate(divide="ignore"):
+        return np.log(masses / masses.sum(axis=0)).astype(np.float32)

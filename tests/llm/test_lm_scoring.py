@@ -3,6 +3,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from fadeline.llm.lm_scoring import fit_language_model, score_documents
@@ -50,6 +51,43 @@ def test_a_skip_feature_learns_what_no_bigram_shows(spark):
     assert right.score - right.base_score > wrong.score - wrong.base_score + 20
 
 
+@pytest.mark.parametrize(
+    "options", [{}, {"broadcast_bytes": 0}, {"broadcast_bytes": 0, "rare_groups": 1}]
+)
+def test_the_rarest_words_are_told_apart_as_targets_and_in_the_history(spark, options):
+    dice = random.Random(13)
+    words = [f"w{n}" for n in range(17_000)]
+    phrases = [f"open{k} close{k}" for k in range(4)]
+    texts = [words, *(dice.sample(words + phrases, len(words) + 4) for _ in range(60))]
+    model = fit_language_model(documents(spark, list(enumerate(map(" ".join, texts)))), **options)
+    pairs = [f"open{k} close{other}" for k in range(4) for other in range(4)]
+    scored = score_documents(documents(spark, list(enumerate(pairs))), model).orderBy("doc_id")
+    gains = np.reshape([row.score - row.base_score for row in scored.collect()], (4, 4))
+    assert list(gains.argmax(axis=1)) == list(gains.argmax(axis=0)) == [0, 1, 2, 3]
+
+
+@pytest.mark.parametrize("rare_groups", [3, 400])
+def test_common_rare_and_unknown_words_share_a_probability_of_one(spark, rare_groups):
+    dice = random.Random(14)
+    docs = documents(spark, [(n, prose(dice, 100, 5 * n + 1)) for n in range(100)])
+    model = fit_language_model(docs, hash_bits=8, shortlist=20, rare_groups=rare_groups)
+    predictor, leaves = model.predictor, model.leaves.toArrow()
+    assert len(predictor.words) + len(leaves) == model.n_distinct
+
+    history = np.array([[3], [1], [2]])
+    ways = [
+        pa.array([*column.to_pylist(), None], column.type)
+        for column in leaves.select(["way", "group", "place"]).columns
+    ]
+    gains = np.append(
+        predictor.maxent.token_gains(np.arange(20), history.repeat(20, axis=1)),
+        predictor.score_rare(*ways, *map(pa.array, history.repeat(len(leaves) + 1, axis=1))),
+    )
+    masses = np.concatenate([predictor.counts, leaves["uses"], [0]]) + 0.5
+    assert predictor.rare_weights.any()
+    assert (10**gains * masses).sum() == pytest.approx(masses.sum(), rel=1e-5)
+
+
 @pytest.mark.parametrize("broadcast_bytes", [0, 2000])
 def test_counts_are_exact_on_odd_rows_however_the_table_is_split(spark, broadcast_bytes):
     dice = random.Random(12)
