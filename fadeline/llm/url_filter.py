@@ -5,7 +5,9 @@ rules that keep enough support and confidence are indexed by token, so a URL is
 rules that share their rarest token with it.
 """
 
+import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -54,7 +56,6 @@ def mine_rules(
     min_confidence: float = 0.8,
     *,
     min_count: int = 10,
-    sample_rows: int = 2_000_000,
     basket_tokens: int = 12,
     url_col: str = "url",
     verdict_col: str = "verdict",
@@ -64,38 +65,38 @@ def mine_rules(
     A rule must hold for the share `min_support` of the examples and for `min_count` of them, and
     be right for `min_confidence` of those that have its tokens. It is pruned if it is no surer than
     the same rule with one token less. Examples whose verdict is neither `allow` nor `block` are
-    ignored; repeated ones count each time. Of more than `sample_rows`, about that many are drawn.
+    ignored; repeated ones count each time. Every other URL is one example, with all its tokens.
 
-    The combinations of n tokens number 2 ** n, so a URL with more than `basket_tokens` is mined as
-    several examples of that many neighbouring tokens.
+    FP-growth lists all 2 ** n combinations of n tokens that often stand together. If enough URLs
+    to support a rule have more than `basket_tokens` frequent tokens, the same rules are found by
+    growing combinations a token at a time, only as long as they can still become surer.
     """
     labelled = examples.select(
         F.col(url_col).cast("string").alias("url"),
         F.col(verdict_col).cast("string").alias("verdict"),
     ).where(F.col("verdict").isin(ALLOW, BLOCK))
-    labelled = tables.store(labelled)
-    drawn = labelled.sample(min(1.0, sample_rows / max(1, labelled.count())), seed=0)
-    starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size("tokens")), F.lit(basket_tokens))
-    basket = F.array_append(F.slice("tokens", F.col("start"), basket_tokens), F.col("verdict"))
+    labelled = tables.store(labelled.withColumn("number", F.monotonically_increasing_id()))
+    n_examples = max(1, labelled.count())
+    needed = max(1, min_count, math.ceil(min_support * n_examples))
+
+    tokens = labelled.select(
+        "number", "verdict", F.explode(url_tokens(F.col("url"))).alias("token")
+    )
+    counts = tokens.groupBy("token").agg(F.count("*").alias("uses"))
+    frequent = tables.store(counts.where(F.col("uses") >= needed))
     baskets = tables.store(
-        drawn.select("verdict", url_tokens(F.col("url")).alias("tokens"))
-        .withColumn("start", F.explode(starts))
-        .select(basket.alias("items"))
+        tables.attach(tokens, frequent, ["token"], ["number"])
+        .groupBy("number", "verdict")
+        .agg(F.sort_array(F.collect_list("token")).alias("tokens"))
     )
-    n_baskets = baskets.count()
-    support = min(1.0, max(min_support, (min_count - 0.5) / max(1, n_baskets)))
-    cores = examples.sparkSession.sparkContext.defaultParallelism
-    miner = FPGrowth(minSupport=support, minConfidence=min_confidence, numPartitions=cores)
-    model = miner.fit(baskets)
+    if baskets.where(F.size("tokens") > basket_tokens).count() < needed:
+        found = _rules_by_fp_growth(baskets, needed, min_confidence)
+    else:
+        found = _rules_by_length(baskets, needed, min_confidence)
 
-    rules = model.associationRules.select(
-        F.array_sort("antecedent").alias("tokens"),
-        F.col("consequent")[0].alias("verdict"),
-        "confidence",
-        "support",
-    ).where(F.col("verdict").isin(ALLOW, BLOCK) & F.lit(n_baskets >= min_count))
-    singles = model.freqItemsets.where(F.size("items") == 1).selectExpr("items[0] AS token", "freq")
-    return tables.store(_prune_and_index(tables.store(rules), singles))
+    support = (F.col("right") / n_examples).alias("support")
+    rules = tables.store(found.select("tokens", "verdict", "confidence", support))
+    return tables.store(_prune_and_index(rules, frequent.withColumnRenamed("uses", "freq")))
 
 
 def filter_urls(
@@ -149,6 +150,74 @@ def _part(url: Column, group: int) -> Column:
     return F.coalesce(F.regexp_extract(url, _PARTS, group), F.lit(""))
 
 
+def _rules_by_fp_growth(baskets: DataFrame, needed: int, min_confidence: float) -> DataFrame:
+    """All rules that are sure enough and `right` for at least `needed` baskets."""
+    n_baskets = max(1, baskets.count())
+    support = min(1.0, (needed - 0.5) / n_baskets)
+    cores = baskets.sparkSession.sparkContext.defaultParallelism
+    miner = FPGrowth(minSupport=support, minConfidence=min_confidence, numPartitions=cores)
+    model = miner.fit(baskets.select(F.array_append("tokens", F.col("verdict")).alias("items")))
+    return model.associationRules.select(
+        F.array_sort("antecedent").alias("tokens"),
+        F.col("consequent")[0].alias("verdict"),
+        "confidence",
+        F.round(F.col("support") * n_baskets).alias("right"),
+    ).where(F.col("verdict").isin(ALLOW, BLOCK) & (F.col("right") >= needed))
+
+
+def _rules_by_length(baskets: DataFrame, needed: int, min_confidence: float) -> DataFrame:
+    """Those of the same rules in which every token rules out an example of the other verdict.
+
+    A token that rules out none makes neither this rule nor any longer one surer, so all of those
+    would be pruned and need not be grown.
+    """
+
+    def grow(rows: DataFrame) -> DataFrame:
+        return rows.select("*", F.posexplode("later").alias("place", "token")).select(
+            F.array_append("tokens", F.col("token")).alias("tokens"),
+            F.slice("later", F.col("place") + 2, F.size("later")).alias("later"),
+            *carried,
+        )
+
+    key, carried = ["tokens", "verdict"], ["verdict", "label", "number", "copies"]
+    matches = (
+        baskets.groupBy(F.col("tokens").alias("later"), F.col("verdict").alias("label"))
+        .agg(F.min("number").alias("number"), F.count("*").alias("copies"))
+        .withColumn("tokens", F.array().cast("array<string>"))
+        .withColumn("verdict", F.explode(F.lit([ALLOW, BLOCK])))
+    )
+    right = F.sum(F.when(F.col("label") == F.col("verdict"), F.col("copies")))
+    levels = []
+    while not levels or not levels[-1].where("wrong > 0").isEmpty():
+        matches = grow(tables.store(matches))
+        rules = matches.groupBy(key).agg(
+            right.alias("right"),
+            (F.sum("copies") - right).alias("wrong"),
+            F.count("*").alias("uses"),
+        )
+        rules = rules.where(F.col("right") >= needed)
+        levels.append(tables.store(_less_often_wrong(rules, levels[-1]) if levels else rules))
+        unsure = levels[-1].where("wrong > 0").select(*key, "uses")
+        matches = tables.attach(matches, unsure, key, ["number"]).drop("uses")
+    confidence = F.col("right") / (F.col("right") + F.col("wrong"))
+    rules = reduce(DataFrame.unionByName, levels).withColumn("confidence", confidence)
+    return rules.where(F.col("confidence") >= min_confidence)
+
+
+def _less_often_wrong(rules: DataFrame, shorter: DataFrame) -> DataFrame:
+    """The rules that, without any one of their tokens, are in `shorter` and more often `wrong`."""
+    rivals = shorter.selectExpr("tokens AS rest", "verdict", "wrong AS without_token")
+    return (
+        rules.withColumn("token", F.explode("tokens"))
+        .withColumn("rest", F.array_remove("tokens", F.col("token")))
+        .join(rivals, ["rest", "verdict"])
+        .groupBy(rules.columns)
+        .agg(F.count_if(F.col("wrong") < F.col("without_token")).alias("useful"))
+        .where(F.col("useful") == F.size("tokens"))
+        .drop("useful")
+    )
+
+
 def _prune_and_index(rules: DataFrame, frequencies: DataFrame) -> DataFrame:
     """Drop the rules to which some token adds nothing; file the others under their rarest token."""
     shorter = rules.selectExpr("tokens AS rest", "verdict", "confidence AS without_token")

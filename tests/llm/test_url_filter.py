@@ -101,6 +101,34 @@ def test_long_urls_do_not_explode_the_search(spark):
     assert mine_rules(examples, basket_tokens=6).count() == 62
 
 
+def test_a_rule_joins_both_ends_of_a_long_url(spark):
+    def url(number, host, query):
+        slug = "-".join(f"s{number}x{place}" for place in range(30))
+        return f"https://{host}.test/{slug}?{query}"
+
+    kinds = [("bets", "free", "block"), ("bets", "help", "allow"), ("news", "free", "allow")]
+    rows = [(url(n, host, query), verdict) for n, (host, query, verdict) in enumerate(kinds * 20)]
+    rules = mine_rules(spark.createDataFrame(rows + [(None, "allow")] * 20, EXAMPLES))
+    blocking = rules.where("verdict = 'block'").select("tokens", "confidence", "support")
+    assert blocking.collect() == [(["host:bets", "query:free"], 1.0, 0.25)]
+
+
+def test_many_frequent_tokens_change_no_rule_of_the_others(spark):
+    dice, rows = random.Random(15), []
+    for _ in range(300):
+        words = dice.sample("abcdef", 4)
+        is_bad = ({"a", "b", "c"} <= set(words)) != (dice.random() < 0.05)
+        rows.append((words, "block" if is_bad else "allow"))
+
+    def mined(padding):
+        urls = [("https://x.test/" + padding.join(words), verdict) for words, verdict in rows]
+        return sorted(mine_rules(spark.createDataFrame(urls, EXAMPLES)).collect())
+
+    short = mined("/")
+    assert (["path:a", "path:b", "path:c"], "block") in [rule[:2] for rule in short]
+    assert mined("".join(f"/p{n}/" for n in range(40))) == short
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], EXAMPLES)
     rules, sites = mine_rules(none), site_rules(spark, [])
