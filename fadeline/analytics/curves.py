@@ -72,7 +72,10 @@ def discharge_curves(samples: DataFrame) -> DataFrame:
 
 
 def capacity_at_levels(samples: DataFrame, levels_mv: range = VOLTAGE_LEVELS_MV) -> DataFrame:
-    """The capacity at which each discharge first falls through each voltage level."""
+    """The capacity at which each discharge first falls through each voltage level.
+
+    A task holds every crossing of its cycles, so the samples are counted first to size the tasks.
+    """
     previous = {
         f"{name}_before": F.lag(name).over(cycle_order(CELL)) for name in ("voltage", "capacity")
     }
@@ -91,6 +94,7 @@ def capacity_at_levels(samples: DataFrame, levels_mv: range = VOLTAGE_LEVELS_MV)
     crossing = _interpolate(F.col("capacity_before"), F.col("capacity"), share)
     return (
         discharge_points(samples)
+        .repartition(workspace.partitions_for(samples), *CYCLE)
         .withColumns(previous)
         .where(high > low)
         .withColumn("level_mv", F.explode(nearby))

@@ -3,6 +3,7 @@
 They go to shared storage, never to an executor's own disk, so jobs survive the loss of any of them.
 """
 
+import math
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -15,6 +16,9 @@ from fadeline import session
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# As many narrow rows as a task sorts or groups within a few hundred MB.
+ROWS_PER_TASK = 1 << 20
+
 
 def shared_root(spark: SparkSession) -> str:
     """Return the folder that the cluster names for checkpoints.
@@ -74,6 +78,16 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     return rows.repartition(session.shuffle_partitions(rows.sparkSession), *keys)
 
 
+def partitions_for(rows: DataFrame) -> int:
+    """Count `rows`, and return enough partitions for about `ROWS_PER_TASK` of them in each.
+
+    Adaptive execution never splits the partitions of a sort or a grouping, so with the session's
+    number alone a task's memory would grow with the input.
+    """
+    needed = math.ceil(rows.count() / ROWS_PER_TASK)
+    return max(session.shuffle_partitions(rows.sparkSession), needed)
+
+
 def spread_if_small(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """`spread` a scan only if it is too small to give every core a split of its own."""
     spark = rows.sparkSession

@@ -4,8 +4,10 @@ import re
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fadeline import workspace
+from fadeline.analytics import curves
 from fadeline.datasets import fleet
 from fadeline.plans.registry import jobs
 from fadeline.sources.tables import Tables
@@ -54,6 +56,28 @@ def test_cycle_jobs_shuffle_once_by_cycle_and_stay_in_the_jvm(at_scale, awkward_
     assert not re.search("Python|Arrow|Pandas|SinglePartition", plan)
 
 
+def test_more_discharges_get_more_tasks_instead_of_larger_ones(spark):
+    few_partitions = spark.newSession()
+    few_partitions.conf.set("spark.sql.shuffle.partitions", "1")
+
+    def crossings_by_task(n_cycles: int) -> list[int]:
+        samples = few_partitions.range(1000 * n_cycles).selectExpr(
+            "1L AS cell_id",
+            "id AS sample_idx",
+            "int(id div 1000) AS cycle_number",
+            "if(id % 1000 < 2, 3, 1) AS charge_stage",
+            "-1D AS current",
+            "4.01D - id % 1000 AS voltage",
+            "double(id % 1000) AS capacity",
+        )
+        tasks = curves.incremental_capacity(samples).groupBy(F.spark_partition_id()).count()
+        return [row["count"] for row in tasks.collect()]
+
+    small, large = crossings_by_task(1000), crossings_by_task(4000)
+    assert (sum(small), sum(large)) == (20_000, 80_000)
+    assert max(large) < 1.2 * max(small)
+
+
 @pytest.mark.parametrize("name", ["clock", "status", "operation"])
 def test_nested_conversions_shuffle_once(at_scale, awkward_dir, plan_of, name):
     [dataset] = fleet.from_tables(Tables(at_scale, awkward_dir), [name])
