@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from fadeline import files, folders, session, workspace
 from fadeline.schema import CELL_NAME_COLUMNS, SAMPLE_COLUMNS, conform, ddl
+from fadeline.sinks import small_files
 
 logger = logging.getLogger(__name__)
 
@@ -21,6 +22,7 @@ _PLAIN_CHARACTERS = "A-Za-z0-9 ._+()#-"
 _LONGEST_LABEL = 60
 
 _EMPTY = "empty.parquet"
+_NULL_LABEL = "__HIVE_DEFAULT_PARTITION__"
 
 
 def folder_label(column: str) -> Column:
@@ -68,7 +70,7 @@ class CellStore:
     def write_gathered(self, samples: DataFrame, cells: DataFrame | None = None) -> None:
         """`write` samples that are gathered or partitioned by cell, without a shuffle."""
         if not folders.exists(self.spark, self.root):
-            self._save(samples, "append")
+            self._create(samples)
         elif cells is None:
             self._save(samples, "overwrite")
         else:
@@ -118,6 +120,13 @@ class CellStore:
     def _with_labels(self, rows: DataFrame) -> DataFrame:
         return rows.withColumns(dict(zip(self._folder_columns, map(folder_label, self.key))))
 
+    def _create(self, rows: DataFrame) -> None:
+        if small_files.can_create(self.spark, self.root):
+            stored, folder = conform(rows, self._schema), self._relative_folder()
+            small_files.create_tree(stored, self.root, [*self.key], "sample_idx", folder)
+        else:
+            self._save(rows, "append")
+
     def _save(self, rows: DataFrame, mode: str) -> None:
         (
             self._with_labels(conform(rows, self._schema))
@@ -127,13 +136,18 @@ class CellStore:
             .parquet(self.root, mode=mode)
         )
 
-    def _location(self) -> Column:
+    def _relative_folder(self) -> Column:
         """The folder of each row's cell. Of the characters in a label, Spark escapes only `#`."""
+        labels = [F.replace(folder_label(name), F.lit("#"), F.lit("%23")) for name in self.key]
         pieces = [
-            F.concat(F.lit(f"{column}="), F.replace(folder_label(name), F.lit("#"), F.lit("%23")))
-            for column, name in zip(self._folder_columns, self.key)
+            F.concat(F.lit(f"{column}="), F.coalesce(label, F.lit(_NULL_LABEL)))
+            for column, label in zip(self._folder_columns, labels)
         ]
-        return F.concat_ws("/", F.lit(folders.qualified(self.spark, self.root)), *pieces)
+        return F.concat_ws("/", *pieces)
+
+    def _location(self) -> Column:
+        root = F.lit(folders.qualified(self.spark, self.root))
+        return F.concat_ws("/", root, self._relative_folder())
 
     def _empty(self, cells: DataFrame) -> None:
         """Leave one file without rows for each cell.

@@ -5,6 +5,8 @@ from pathlib import Path
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from fadeline.analytics.curves import capacity_fade
 from fadeline.schema import CELL_NAMES, with_cell_id
@@ -70,6 +72,28 @@ def test_a_rerun_replaces_and_empties_its_own_cells_only(store):
     assert emptied.empty and "sample_idx" in emptied
 
 
+def test_a_new_store_avoids_hadoops_cost_per_file_and_a_rerun_finds_its_folders(store, monkeypatch):
+    names = F.nullif("cell_name", F.lit("unnamed"))
+    rows = samples(**dict.fromkeys([*NAMES, "unnamed"], 3)).withColumn("cell_name", names)
+    with monkeypatch.context() as patch:
+        patch.delattr(DataFrameWriter, "parquet")
+        store.write(rows)
+    first, written = tuples(store.read()), set(Path(store.root).rglob("*.parquet"))
+    store.write(rows, rows)
+    rewritten = set(Path(store.root).rglob("*.parquet"))
+    assert tuples(store.read()) == first and len(first) == rows.count()
+    assert {file.parent for file in written} == {file.parent for file in rewritten}
+    assert not written & rewritten
+
+
+def test_a_failed_first_write_leaves_no_store(store):
+    rows = samples(a=3, b=3, c=3).repartition(8, "cell_name")
+    voltage = F.when(F.col("cell_name") == "c", F.raise_error("unreadable")).otherwise(3.0)
+    with pytest.raises(Exception, match="unreadable"):
+        store.write_gathered(rows.withColumn("voltage", voltage))
+    assert not Path(store.root).exists()
+
+
 def test_stored_samples_can_be_analysed(store):
     store.write(samples(a=2, b=3))
     assert capacity_fade(with_cell_id(store.read())).count() == 2
