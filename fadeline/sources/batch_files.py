@@ -82,17 +82,20 @@ def _rows_of(item: dict, read: Callable[..., list[dict]], open_root: Callable) -
         return [item | {"reason": f"{type(error).__name__}: {error}"}]
 
 
-def _cycle_fields(root, cell_index: int) -> dict[str, list]:
+def _cycle_fields(root, cell_index: int) -> dict[str, np.ndarray | list]:
     """For each vector, its elements in one cell: one for each cycle."""
     cell = _resolve(root, _elements(root["batch"]["cycles"])[cell_index])
     is_struct = getattr(cell, "dtype", None) is None
     return {name: _elements(cell[field]) if is_struct else [] for name, field in FIELDS.items()}
 
 
-def _elements(field) -> list:
-    """A struct array keeps one pointer per element in each field; a single struct, the value."""
+def _elements(field) -> np.ndarray | list:
+    """A struct array keeps one pointer per element in each field; a single struct, the value.
+
+    The pointers stay packed, since each stretch of a long cell follows only a few of them.
+    """
     dtype = getattr(field, "dtype", None)
-    return list(field[()].ravel()) if dtype is not None and dtype.kind in "OV" else [field]
+    return field[()].ravel() if dtype is not None and dtype.kind in "OV" else [field]
 
 
 def _resolve(root, element):

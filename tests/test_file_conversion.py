@@ -5,6 +5,7 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from fadeline.plans import conversion, raw_audit, sql, streams
 from tests import cell_files
@@ -117,3 +118,13 @@ def test_one_cell_of_a_download_is_converted_where_it_lies(spark, tmp_path):
     options = {"roots": [f"control={tmp_path}/lab"], "only": ["control/_old/x"]}
     manifest = conversion.convert_raw_folder(spark, str(tmp_path), **options)
     assert tuples(manifest, "batch", "cell_name", "n_samples") == [("_old", "x", 8)]
+
+
+def test_a_first_conversion_of_a_folder_avoids_hadoops_cost_per_cell(spark, tmp_path, monkeypatch):
+    (tmp_path / "control/lab").mkdir(parents=True)
+    for name in ("x", "y"):
+        log = cell_files.csv_file(cell_files.good_lines(2))
+        (tmp_path / f"control/lab/{name}.csv").write_bytes(log)
+    monkeypatch.delattr(DataFrameWriter, "partitionBy")
+    manifest = conversion.convert_raw_folder(spark, str(tmp_path), datasets=["control"])
+    assert tuples(manifest, "cell_name", "n_samples") == [("x", 8), ("y", 8)]
