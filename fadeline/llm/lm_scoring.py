@@ -33,7 +33,7 @@ from fadeline.llm.batches import (
     sliced_udf,
     slices,
 )
-from fadeline.llm.maxent import MEMBERS, REACH, Classes, MaxEnt, Tokens, balanced_ways
+from fadeline.llm.maxent import MEMBERS, REACH, Classes, MaxEnt, Tokens, balanced_ways, zero_weights
 
 # Added to every word's count, and given to the one unknown word.
 SMOOTHING = 0.5
@@ -166,7 +166,7 @@ def fit_language_model(
     classes = Classes.from_frequencies(np.concatenate([uses + SMOOTHING, masses, [SMOOTHING]]))
     group_targets = np.full(rare_groups + 1, len(words) + len(groups))
     group_targets[groups] = len(words) + np.arange(len(groups))
-    weights, rare_weights = np.zeros((2, MEMBERS, 1 << hash_bits), np.float32)
+    weights, rare_weights = zero_weights(1 << hash_bits), zero_weights(1 << hash_bits)
     predictor = Predictor(words, uses, group_targets, MaxEnt(classes, weights), rare_weights)
 
     listed = share(spark, words)

@@ -23,6 +23,7 @@ MEMBERS = 8
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _TOKENS_AT_ONCE = 1 << 13
+_SOFTMAXES_AT_ONCE = 3000
 _RATE = 0.35
 _PRIOR_STEPS = 8
 _CROWDING = 1 / 16
@@ -116,11 +117,18 @@ class Tokens:
 
 @dataclass
 class MaxEnt:
-    """The classes and the hashed weights, indexed (member, row). Zero weights give the unigram."""
+    """The classes and the hashed weights, indexed (member, row). Zero weights give the unigram.
+
+    The members of a row lie side by side in memory, so one access fetches them all. Weights in
+    another layout than that of `zero_weights` are copied.
+    """
 
     classes: Classes
     weights: np.ndarray
 
+    def __post_init__(self):
+        self.weights = np.asfortranarray(self.weights, np.float32)
+
     def log10_gains(self, tokens: Tokens) -> np.ndarray:
         """For each text, log10 of its probability over its probability by frequencies alone."""
         return run_sums(self.token_gains(tokens.targets, tokens.histories()), tokens.sizes)
@@ -130,8 +138,10 @@ class MaxEnt:
         gains = [np.zeros(0)]
         for batch in _batches(targets, histories):
             step = _Softmaxes(self, *batch)
-            prior = self.classes.log_shares[step.members, step.classes]
-            gain = step.logits[step.taken] - np.log(step.totals) - prior
+            gain = np.empty(len(step.classes), np.float32)
+            for part, logits, taken in step.logits():
+                gain[part] = logits.take(taken) - np.log(np.exp(logits).sum(axis=0))
+            gain -= self.classes.log_shares.take(step.classes * MEMBERS + step.members)
             gains.append(run_sums(gain, step.depths))
         return np.concatenate(gains) / np.log(10)
 
@@ -141,40 +151,67 @@ class MaxEnt:
         A row's steps shrink with the root of that count, and also where one batch uses it so
         often that their sum would overshoot.
         """
+        # Seen as complex numbers, two members are added at once.
+        pairs = self.weights.T.view(np.complex64).T
         for batch in _batches(targets, histories):
             step = _Softmaxes(self, *batch)
-            gradient = step.exponentials / -step.totals
-            gradient[step.taken] += 1
+            gradient = step.gradients().view(np.complex64).T
             rows = step.rows.ravel()
-            before = updates[rows]
+            before = updates.take(rows)
             np.add.at(updates, rows, 1)
-            after = updates[rows]
+            after = updates.take(rows)
             caution = (_PRIOR_STEPS + after + _CROWDING * (after - before) ** 2).astype(np.float32)
-            sizes = (_RATE / np.sqrt(caution)).reshape(step.rows.shape)
-            for weights, slope in zip(self.weights, gradient):
-                np.add.at(weights, rows, (sizes * slope).ravel())
+            sizes = np.repeat(_RATE / np.sqrt(caution), 2).reshape(len(FEATURES), -1)
+            for weights, slopes in zip(pairs, gradient):
+                changes = sizes * slopes.copy().view(np.float32)
+                np.add.at(weights, rows, changes.view(np.complex64).ravel())
+
+
+def zero_weights(n_rows: int) -> np.ndarray:
+    """Untrained weights that a `MaxEnt` uses and changes in place."""
+    return np.zeros((MEMBERS, n_rows), np.float32, order="F")
 
 
 class _Softmaxes:
-    """Every softmax on the ways to a batch of targets, one in each column."""
+    """Every softmax on the ways to a batch of targets."""
 
     def __init__(self, model: MaxEnt, targets: np.ndarray, hashes: np.ndarray):
         tree, n_rows = model.classes, model.weights.shape[1]
-        self.depths = tree.starts[targets + 1] - tree.starts[targets]
-        steps = ranges(tree.starts[targets], self.depths)
-        self.classes = tree.classes[steps].astype(np.int64)
-        self.members = tree.members[steps].astype(np.int64)
-        self.taken = self.members, np.arange(len(steps))
-
-        names = tree.names[self.classes].view(np.uint64)
-        keys = (np.repeat(hashes, self.depths, axis=1) + names) * _MIX
-        self.rows = (keys >> 65 - n_rows.bit_length()).view(np.int64)
-        self.logits = tree.log_shares.take(self.classes, axis=1)
-        for logits, weights in zip(self.logits, model.weights):
-            logits += weights.take(self.rows, mode="wrap").sum(axis=0)
-        self.logits -= self.logits.max(axis=0)
-        self.exponentials = np.exp(self.logits)
-        self.totals = self.exponentials.sum(axis=0)
+        starts = tree.starts.take(targets)
+        self.model, self.depths = model, tree.starts.take(targets + 1) - starts
+        steps = ranges(starts, self.depths)
+        self.classes = tree.classes.take(steps).astype(np.int64)
+        self.members = tree.members.take(steps).astype(np.int64)
+
+        keys = np.repeat(hashes, self.depths, axis=1)
+        keys += tree.names.take(self.classes).view(np.uint64)
+        keys *= _MIX
+        keys >>= 65 - n_rows.bit_length()
+        self.rows = keys.view(np.int64)
+
+    def logits(self) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """Slices of the softmaxes that fit the processor's cache, each with two arrays.
+
+        One has a column of logits for each softmax, and the other the flat places of those taken.
+        """
+        table, log_shares = self.model.weights.T, self.model.classes.log_shares
+        for start in range(0, len(self.classes), _SOFTMAXES_AT_ONCE):
+            part = slice(start, start + _SOFTMAXES_AT_ONCE)
+            sums = table.take(self.rows[:, part], axis=0, mode="wrap").sum(axis=0)
+            sums += log_shares.take(self.classes[part], axis=0)
+            logits = np.ascontiguousarray(sums.T)
+            logits -= logits.max(axis=0)
+            yield part, logits, self.members[part] * len(sums) + np.arange(len(sums))
+
+    def gradients(self) -> np.ndarray:
+        """The slope of each softmax's log probability, indexed (softmax, member)."""
+        gradients = np.empty((len(self.classes), MEMBERS), np.float32)
+        for part, logits, taken in self.logits():
+            slopes = np.exp(logits)
+            slopes /= -slopes.sum(axis=0)
+            slopes.ravel()[taken] += 1
+            gradients[part] = slopes.T
+        return gradients
 
 
 def _batches(targets: np.ndarray, histories: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -192,7 +229,7 @@ def _batches(targets: np.ndarray, histories: np.ndarray) -> Iterator[tuple[np.nd
 
 
 def _log_shares(masses: np.ndarray) -> np.ndarray:
-    """Turn frequencies indexed (class, member) into log shares indexed (member, class)."""
+    """Turn frequencies indexed (class, member) into log shares."""
     masses = np.ascontiguousarray(masses.T)
     with np.errstate(divide="ignore"):
-        return np.log(masses / masses.sum(axis=0)).astype(np.float32)
+        return np.ascontiguousarray(np.log(masses / masses.sum(axis=0)).T, np.float32)

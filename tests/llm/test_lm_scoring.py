@@ -37,6 +37,17 @@ def test_next_token_probabilities_add_up_to_one(n_targets):
     assert (10**gains * frequencies).sum() == pytest.approx(frequencies.sum(), rel=1e-4)
 
 
+def test_a_row_of_weights_is_one_piece_of_memory_and_slicing_changes_no_gain():
+    dice = np.random.default_rng(1)
+    weights = dice.normal(size=(MEMBERS, 64)).astype(np.float32)
+    model = MaxEnt(Classes.from_frequencies(1 / np.arange(1, 301)), weights)
+    assert model.weights[:, 5].flags.contiguous and np.array_equal(model.weights, weights)
+
+    targets, histories = dice.integers(300, size=5000), dice.integers(300, size=(3, 5000))
+    alone = [model.token_gains(targets[[n]], histories[:, [n]])[0] for n in range(0, 5000, 7)]
+    np.testing.assert_allclose(model.token_gains(targets, histories)[::7], alone, atol=1e-5)
+
+
 def test_a_skip_feature_learns_what_no_bigram_shows(spark):
     dice = random.Random(11)
 
