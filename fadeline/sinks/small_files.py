@@ -38,7 +38,9 @@ def create_tree(rows: DataFrame, root: str, key: Sequence[str], order: str, fold
     and a repeated task replaces its own files. The tree grows under a hidden name beside `root`,
     so it appears whole or not at all.
     """
-    spark, schema = rows.sparkSession, to_arrow_schema(rows.schema)
+    spark = rows.sparkSession
+    # Which columns the batches call nullable depends on the optimised plan; in the files, all are.
+    schema = pa.schema(field.with_nullable(True) for field in to_arrow_schema(rows.schema))
     file_system, target = files.resolve(folders.qualified(spark, root))
     top = f"{target.rpartition('/')[0]}/.{workspace.unique_name()}"
     file_system.create_dir(top)
@@ -56,7 +58,8 @@ def create_tree(rows: DataFrame, root: str, key: Sequence[str], order: str, fold
             draft = f"{top}/.{attempt}-{name}"
             with pq.ParquetWriter(draft, schema, **options) as writer:
                 while group := [run for _, run in islice(runs, _BATCHES_PER_GROUP)]:
-                    writer.write_table(pa.Table.from_batches(group))
+                    columns = pa.Table.from_batches(group).columns
+                    writer.write_table(pa.table(columns, schema=schema))
             written.append(values | {"draft_path": draft, "final_name": name})
         yield pa.RecordBatch.from_pylist(written, draft_schema)
 
