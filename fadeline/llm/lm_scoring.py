@@ -12,7 +12,7 @@ The ways on from there grow with the corpus, so they are a table that is joined
 
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -167,20 +167,24 @@ def fit_language_model(
     group_targets = np.full(rare_groups + 1, len(words) + len(groups))
     group_targets[groups] = len(words) + np.arange(len(groups))
     weights, rare_weights = zero_weights(1 << hash_bits), zero_weights(1 << hash_bits)
-    predictor = Predictor(words, uses, group_targets, MaxEnt(classes, weights), rare_weights)
 
-    listed = share(spark, words)
+    # Each broadcast is a file on every machine, so words and classes go once, without weights.
+    bare = Predictor(words, uses, group_targets, MaxEnt(classes, zero_weights(0)), zero_weights(0))
+    shared = share(spark, bare)
     tasks = max(spark.sparkContext.defaultParallelism, n_tokens // mixes // _TOKENS_PER_TASK)
     for turn in range(mixes):
         part = texts.where(F.pmod(F.xxhash64("text"), F.lit(mixes)) == turn)
-        weights += _mean_change(part.coalesce(tasks), weights, predictor.lessons)
+        weights += _mean_change(
+            part.coalesce(tasks), weights, lambda batch: shared.value.lessons(batch)
+        )
         if len(groups):
-            joined = tables.attach(_rare_tokens(part, listed), leaves, ["word"], vary=["lot"])
+            joined = tables.attach(_rare_tokens(part, shared), leaves, ["word"], vary=["lot"])
             # The join gathers tokens by word, but gradient steps need them in mixed order.
             mixed = joined.select(*_WAY, *_HISTORY, "lot").repartition("lot")
             mixed = mixed.sortWithinPartitions("lot").coalesce(tasks)
             rare_weights += _mean_change(mixed, rare_weights, _rare_lessons)
-    listed.unpersist()
+    shared.destroy()
+    predictor = replace(bare, maxent=MaxEnt(classes, weights), rare_weights=rare_weights)
     return LanguageModel(counts, n_tokens, n_distinct, predictor, leaves)
 
 
@@ -277,13 +281,13 @@ def _rare_leaves(counts: DataFrame, n_groups: int) -> DataFrame:
     return map_slices(grouped, lay_out, _LEAVES, "words")
 
 
-def _rare_tokens(texts: DataFrame, common: Broadcast) -> DataFrame:
-    """Each token that is not `common`, with its history and a `lot` that looks random."""
+def _rare_tokens(texts: DataFrame, predictor: Broadcast) -> DataFrame:
+    """Each token that is no common word, with its history and a `lot` that looks random."""
 
     def find(batch: pa.RecordBatch) -> list:
-        words = tokenize(batch["text"])
-        numbers, sizes = _word_numbers(words.flatten(), common.value), lengths(words)
-        rare = np.flatnonzero(numbers >= len(common.value))
+        words, common = tokenize(batch["text"]), predictor.value.words
+        numbers, sizes = _word_numbers(words.flatten(), common), lengths(words)
+        rare = np.flatnonzero(numbers >= len(common))
         histories = Tokens(numbers, numbers, sizes).histories().take(rare, axis=1)
         lots = ranges(batch["seed"].to_numpy(), sizes)[rare]
         return [words.flatten().take(rare), *histories, lots]
@@ -312,7 +316,7 @@ def _mean_change(rows: DataFrame, weights: np.ndarray, lessons: Callable) -> np.
 
     `lessons` turns a record batch of `rows` into any number of (classes, targets, histories).
     """
-    shared, shape = share(rows.sparkSession, (weights, lessons)), weights.shape
+    shared, shape = share(rows.sparkSession, weights if weights.any() else 0), weights.shape
     width = min(_WEIGHTS_PER_BLOCK, math.prod(shape))
 
     def as_batch(blocks, tokens, changes: np.ndarray) -> pa.RecordBatch:
@@ -321,12 +325,12 @@ def _mean_change(rows: DataFrame, weights: np.ndarray, lessons: Callable) -> np.
         return pa.record_batch(columns, ["block", "tokens", "change"])
 
     def train(batches):
-        start, lessons_of = shared.value
         # An unpickled array has a type object of its own, which slows `np.add.at` sevenfold.
-        local = start.astype(np.float32)
+        start, local = shared.value, zero_weights(shape[1])
+        local[:] = start
         updates, seen = np.zeros(shape[1], np.int64), 0
         for batch in batches:
-            for classes, targets, histories in lessons_of(batch):
+            for classes, targets, histories in lessons(batch):
                 MaxEnt(classes, local).learn(targets, histories, updates)
                 seen += len(targets)
         if seen:
@@ -345,6 +349,6 @@ def _mean_change(rows: DataFrame, weights: np.ndarray, lessons: Callable) -> np.
             yield as_batch(sums, list(seen.values()), means)
 
     changes = rows.mapInArrow(train, _CHANGES).repartition("block").mapInArrow(add_up, _CHANGES)
-    means = changes.toArrow().sort_by("block")["change"].combine_chunks().flatten().to_numpy()
-    shared.unpersist()
+    means = tables.fetch(changes).sort_by("block")["change"].combine_chunks().flatten().to_numpy()
+    shared.destroy()
     return means.reshape(shape) if len(means) else np.zeros(shape, np.float32)

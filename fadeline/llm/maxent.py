@@ -24,6 +24,7 @@ MEMBERS = 8
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _TOKENS_AT_ONCE = 1 << 13
 _SOFTMAXES_AT_ONCE = 3000
+_CHANGES_AT_ONCE = 1 << 12
 _RATE = 0.35
 _PRIOR_STEPS = 8
 _CROWDING = 1 / 16
@@ -155,16 +156,18 @@ class MaxEnt:
         pairs = self.weights.T.view(np.complex64).T
         for batch in _batches(targets, histories):
             step = _Softmaxes(self, *batch)
-            gradient = step.gradients().view(np.complex64).T
-            rows = step.rows.ravel()
-            before = updates.take(rows)
+            gradients, (rows, users) = step.gradients(), step.uses()
+            before = updates.take(rows, mode="wrap")
             np.add.at(updates, rows, 1)
-            after = updates.take(rows)
-            caution = (_PRIOR_STEPS + after + _CROWDING * (after - before) ** 2).astype(np.float32)
-            sizes = np.repeat(_RATE / np.sqrt(caution), 2).reshape(len(FEATURES), -1)
-            for weights, slopes in zip(pairs, gradient):
-                changes = sizes * slopes.copy().view(np.float32)
-                np.add.at(weights, rows, changes.view(np.complex64).ravel())
+            for start in range(0, len(rows), _CHANGES_AT_ONCE):
+                part = slice(start, start + _CHANGES_AT_ONCE)
+                after = updates.take(rows[part], mode="wrap").astype(np.float64)
+                caution = _PRIOR_STEPS + after + _CROWDING * (after - before[part]) ** 2
+                sizes = _RATE / np.sqrt(caution.astype(np.float32))
+                slopes = gradients.take(users[part], axis=0, mode="wrap")
+                changes = np.einsum("i,ij->ij", sizes, slopes).view(np.complex64).T
+                for weights, change in zip(pairs, changes):
+                    np.add.at(weights, rows[part], change)
 
 
 def zero_weights(n_rows: int) -> np.ndarray:
@@ -179,16 +182,27 @@ class _Softmaxes:
         tree, n_rows = model.classes, model.weights.shape[1]
         starts = tree.starts.take(targets)
         self.model, self.depths = model, tree.starts.take(targets + 1) - starts
-        steps = ranges(starts, self.depths)
-        self.classes = tree.classes.take(steps).astype(np.int64)
-        self.members = tree.members.take(steps).astype(np.int64)
+        owners = np.repeat(np.arange(len(targets)), self.depths)
+        steps = (starts - offsets(self.depths)[:-1]).take(owners) + np.arange(len(owners))
+        self.classes = tree.classes.take(steps, mode="wrap").astype(np.int64)
+        self.members = tree.members.take(steps, mode="wrap").astype(np.int64)
 
-        keys = np.repeat(hashes, self.depths, axis=1)
-        keys += tree.names.take(self.classes).view(np.uint64)
-        keys *= _MIX
+        keys = (hashes * _MIX).take(owners, axis=1, mode="wrap")
+        keys += tree.names.take(self.classes, mode="wrap").view(np.uint64) * _MIX
         keys >>= 65 - n_rows.bit_length()
         self.rows = keys.view(np.int64)
 
+    def uses(self) -> tuple[np.ndarray, np.ndarray]:
+        """Every use of a row of weights, as that row and the softmax that uses it.
+
+        They are sorted by the row's top byte, so that consecutive ones stay within the processor's
+        cache. The uses of one row keep their order.
+        """
+        rows, bits = self.rows.ravel(), self.model.weights.shape[1].bit_length() - 1
+        order = np.argsort((rows >> max(0, bits - 8)).astype(np.uint8), kind="stable")
+        users = np.tile(np.arange(len(self.classes), dtype=np.int32), len(FEATURES))
+        return rows.take(order, mode="wrap"), users.take(order, mode="wrap")
+
     def logits(self) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
         """Slices of the softmaxes that fit the processor's cache, each with two arrays.
 

@@ -4,6 +4,7 @@ import math
 import string
 from collections.abc import Callable, Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,6 +27,13 @@ def store(rows: DataFrame) -> DataFrame:
         return workspace.materialize_table(rows)
 
 
+def fetch(rows: DataFrame) -> pa.Table:
+    """Collect a result of bounded size and let Spark free the shuffles behind it."""
+    with session.defaults(rows.sparkSession, _FREE_SHUFFLE_FILES):
+        # A DataFrame keeps the setting under which it was made.
+        return rows.select("*").toArrow()
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower-case A to Z and nothing else."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

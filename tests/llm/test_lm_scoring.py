@@ -1,6 +1,8 @@
 import math
 import random
 from collections import Counter
+from contextlib import suppress
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +26,17 @@ def plain_scores(training, texts):
         yield len(tokens), sum(token in counts for token in tokens), score
 
 
+def scratch_files(spark):
+    """The bytes of each shuffle and broadcast file that the session holds just now."""
+    context, sizes = spark.sparkContext, {}
+    blocks = context._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+    for folder in (*blocks, context._temp_dir):
+        for path in filter(Path.is_file, Path(folder).rglob("*")):
+            with suppress(FileNotFoundError):
+                sizes[path] = path.stat().st_size
+    return sizes
+
+
 @pytest.mark.parametrize("n_targets", [1, 2, 8, 9, 300])
 def test_next_token_probabilities_add_up_to_one(n_targets):
     frequencies = 1 / np.arange(1, n_targets + 1)
@@ -118,6 +131,15 @@ def test_counts_are_exact_on_odd_rows_however_the_table_is_split(spark, broadcas
     assert all(-math.inf < row.score < 0 for row in scored)
 
 
+def test_training_frees_its_shuffles_and_broadcasts(spark):
+    dice, before = random.Random(15), scratch_files(spark)
+    docs = documents(spark, [(n, prose(dice, 1000)) for n in range(100)])
+    predictor = fit_language_model(docs, shortlist=100, rare_groups=50).predictor
+    left = [size for path, size in scratch_files(spark).items() if path not in before]
+    assert predictor.maxent.weights.any() and predictor.rare_weights.any()
+    assert sum(left) < 100_000
+
+
 def test_empty_tables(spark):
     model = fit_language_model(documents(spark, []))
     row = score_documents(documents(spark, [(1, "a b")]), model).first()
