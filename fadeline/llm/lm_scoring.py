@@ -8,6 +8,7 @@ and Spark averages the changes before the next part of the corpus is read.
 Every training word is a leaf of the class tree and has its own number in the history. The top of
 the tree is broadcast; it ends in the common words and in groups of rare words, formed by a hash.
 The ways on from there grow with the corpus, so they are a table that is joined to the rare tokens.
+Both travel in parcels, sharded by their group.
 """
 
 import math
@@ -22,7 +23,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fadeline.llm import tables
+from fadeline.llm import parcels, tables
 from fadeline.llm.batches import (
     lengths,
     map_slices,
@@ -33,24 +34,31 @@ from fadeline.llm.batches import (
     sliced_udf,
     slices,
 )
+from fadeline.llm.lexicon import Lexicon, quick_hashes
 from fadeline.llm.maxent import MEMBERS, REACH, Classes, MaxEnt, Tokens, balanced_ways, zero_weights
+from fadeline.llm.parcels import Parcels
 
 # Added to every word's count, and given to the one unknown word.
 SMOOTHING = 0.5
 
 _HISTORY = [f"back_{distance}" for distance in range(1, REACH + 1)]
-_RARE_TOKENS = ", ".join(["word string", *(f"{name} long" for name in _HISTORY)])
-_LEAVES = "word string, uses long, way binary, group long, place long"
+_RARE_TOKENS = pa.schema({"word": "string", "tag": "int64"} | dict.fromkeys(_HISTORY, "int64"))
+_COUNTS = pa.schema({"word": "string", "uses": "int64"})
+_LEAVES = pa.schema([*_COUNTS, ("way", "binary"), ("group", "int64"), ("place", "int64")])
+_FOUND = pa.schema({"row": "int64", "n_found": "int64", "log_found": "f8", "rare_gain": "f8"})
+_LESSONS = ", ".join(["way binary", *(f"{n} long" for n in ("group", "place", *_HISTORY, "lot"))])
 _WAY = ["way", "group", "place"]
 _STEP_BYTES = 4 * MEMBERS
 _PARTIAL = (
     "struct<n_tokens:long, n_known:long, log_counts:double, gain:double,"
-    f" rare:array<struct<{_RARE_TOKENS}>>>"
+    f" rare:array<struct<{parcels.COLUMNS}>>>"
 )
 _CHANGES = "block int, tokens long, change array<float>"
 _WEIGHTS_PER_BLOCK = 2048
 _TOKENS_PER_TASK = 100_000_000
 _SLICE_BYTES = 6 << 20
+_RARE_AT_ONCE = 1 << 13
+_LEAVES_AT_ONCE = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -62,42 +70,61 @@ class Predictor:
     `rare_weights` choose among the words of a group.
     """
 
-    words: pa.Array
+    lexicon: Lexicon
     counts: np.ndarray
     group_targets: np.ndarray
     maxent: MaxEnt
     rare_weights: np.ndarray
 
+    @property
+    def words(self) -> pa.Array:
+        """The common words."""
+        return self.lexicon.words
+
     def tokens(self, words: pa.ListArray) -> Tokens:
-        """Number the words; the target of a rare one is its group."""
-        numbers = _word_numbers(words.flatten(), self.words)
-        targets, is_rare = numbers.copy(), numbers >= len(self.words)
-        targets[is_rare] = self.group_targets[numbers[is_rare] % (len(self.group_targets) - 1)]
+        """Number the words; the target of a rare one is its group.
+
+        The number of a common word is its rank, and that of any other a hash beyond all ranks.
+        """
+        targets = self.lexicon.ranks(words.flatten())
+        numbers, rare = targets.copy(), np.flatnonzero(targets < 0)
+        numbers[rare] = _word_hashes(words.flatten().take(rare))
+        targets[rare] = self.group_targets[self._groups(numbers[rare])]
         return Tokens(numbers, targets, lengths(words))
 
+    def rare_parcels(
+        self, words: pa.ListArray, tokens: Tokens, tags: np.ndarray, n_shards: int
+    ) -> list[pa.Array]:
+        """Pack each token that is no common word, with its history and its one of the `tags`."""
+        rare = np.flatnonzero(tokens.words >= len(self.words))
+        columns = [words.flatten().take(rare), tags[rare], *tokens.histories_at(rare)]
+        return parcels.pack(columns, _RARE_TOKENS, self._groups(tokens.words[rare]) % n_shards)
+
     def lessons(self, batch: pa.RecordBatch) -> Iterator[tuple]:
         """The classes, targets and histories from which the top of the tree learns."""
         for part in slices(lengths(batch["text"]), _SLICE_BYTES):
             tokens = self.tokens(tokenize(batch["text"][part]))
             yield self.maxent.classes, tokens.targets, tokens.histories()
 
-    def score_common(self, texts: pa.Array) -> pa.StructArray:
-        """Everything about texts that needs no leaf of a rare word, and those rare tokens."""
+    def score_common(self, texts: pa.Array, rows: pa.Array, n_shards: int) -> pa.StructArray:
+        """Everything about texts that needs no leaf of a rare word.
+
+        The first text carries the parcels of all their rare tokens, tagged with their `rows`.
+        """
         words = tokenize(texts)
         tokens = self.tokens(words)
+        rare = self.rare_parcels(words, tokens, rows.to_numpy().repeat(tokens.sizes), n_shards)
+        rare = pa.StructArray.from_arrays(rare, parcels.SCHEMA.names)
         histories, is_rare = tokens.histories(), tokens.words >= len(self.words)
         n_rare = run_sums(is_rare, tokens.sizes).astype(np.int64)
         common, n_common = tokens.words[~is_rare], tokens.sizes - n_rare
-        rare = pa.StructArray.from_arrays(
-            [words.flatten().filter(is_rare), *histories[:, is_rare]], ["word", *_HISTORY]
-        )
         gains = self.maxent.token_gains(common, histories.compress(~is_rare, axis=1))
         fields = {
             "n_tokens": tokens.sizes,
             "n_known": n_common,
             "log_counts": run_sums(np.log10(self.counts + SMOOTHING)[common], n_common),
             "gain": run_sums(gains, n_common),
-            "rare": pa.ListArray.from_arrays(offsets(n_rare), rare),
+            "rare": pa.ListArray.from_arrays([0] + [len(rare)] * len(texts), rare),
         }
         return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
@@ -111,19 +138,28 @@ class Predictor:
         to_group = self.maxent.token_gains(targets, histories)
         return to_group + within.token_gains(np.arange(len(ways)), histories)
 
+    def _groups(self, hashes: np.ndarray) -> np.ndarray:
+        return hashes % (len(self.group_targets) - 1)
+
 
 @dataclass(frozen=True)
 class LanguageModel:
     """Every training token's `word` and count `uses`, their totals, and the `Predictor`.
 
-    `leaves` adds to each rare word its `group`, its `place` there and the `way` to that place.
+    `packed_leaves` holds the `leaves` in `n_shards` shards, which grow in number, not in size.
     """
 
     counts: DataFrame
     n_tokens: int
     n_distinct: int
     predictor: Predictor
-    leaves: DataFrame
+    packed_leaves: Parcels
+    n_shards: int
+
+    @property
+    def leaves(self) -> DataFrame:
+        """Each rare word's count, its `group`, its `place` there and the `way` to that place."""
+        return self.packed_leaves.rows()
 
 
 def tokenize(texts: pa.Array) -> pa.ListArray:
@@ -152,16 +188,17 @@ def fit_language_model(
     each time. Without any row, every token is the unknown word and has probability 1.
     """
     spark, texts = docs.sparkSession, docs.select(F.col(text_col).cast("string").alias("text"))
-    partial = map_slices(texts, _count_words, "word string, uses long", "text", _SLICE_BYTES)
-    counts = tables.store(partial.groupBy("word").agg(F.sum("uses").alias("uses")))
+    partial = map_slices(texts, _count_words, parcels.COLUMNS, "text", _SLICE_BYTES)
+    counts = tables.store(Parcels(partial, _COUNTS).totals())
     n_tokens, n_distinct = counts.agg(F.coalesce(F.sum("uses"), F.lit(0)), F.count("*")).first()
 
     common = tables.most_used(counts, broadcast_bytes).toArrow()
     common = common.sort_by([("uses", "descending"), ("word", "ascending")])[:shortlist]
     words, uses = common["word"].combine_chunks(), common["uses"].to_numpy()
     rare = counts.join(F.broadcast(spark.createDataFrame(common.select(["word"]))), "word", "anti")
-    leaves = tables.store(_rare_leaves(rare, rare_groups))
-    filled = leaves.groupBy("group").agg(F.sum(F.col("uses") + SMOOTHING).alias("mass"))
+    n_shards = max(parcels.SHARDS, math.ceil(n_distinct / parcels.ROWS_PER_GROUP))
+    leaves = Parcels(tables.store(_rare_leaves(rare, rare_groups, n_shards)), _LEAVES)
+    filled = leaves.rows().groupBy("group").agg(F.sum(F.col("uses") + SMOOTHING).alias("mass"))
     groups, masses = (column.to_numpy() for column in filled.toArrow().sort_by("group").columns)
     classes = Classes.from_frequencies(np.concatenate([uses + SMOOTHING, masses, [SMOOTHING]]))
     group_targets = np.full(rare_groups + 1, len(words) + len(groups))
@@ -169,8 +206,11 @@ def fit_language_model(
     weights, rare_weights = zero_weights(1 << hash_bits), zero_weights(1 << hash_bits)
 
     # Each broadcast is a file on every machine, so words and classes go once, without weights.
-    bare = Predictor(words, uses, group_targets, MaxEnt(classes, zero_weights(0)), zero_weights(0))
+    untrained = MaxEnt(classes, zero_weights(0))
+    bare = Predictor(Lexicon(words), uses, group_targets, untrained, zero_weights(0))
     shared = share(spark, bare)
+    per_turn = np.bincount(groups % n_shards, masses, n_shards) / mixes
+    loads = pa.table({"shard": np.flatnonzero(per_turn), "n_rows": per_turn[per_turn > 0]})
     tasks = max(spark.sparkContext.defaultParallelism, n_tokens // mixes // _TOKENS_PER_TASK)
     for turn in range(mixes):
         part = texts.where(F.pmod(F.xxhash64("text"), F.lit(mixes)) == turn)
@@ -178,14 +218,15 @@ def fit_language_model(
             part.coalesce(tasks), weights, lambda batch: shared.value.lessons(batch)
         )
         if len(groups):
-            joined = tables.attach(_rare_tokens(part, shared), leaves, ["word"], vary=["lot"])
+            tokens = _rare_tokens(part, shared, n_shards)
+            joined = tokens.look_up(leaves, "word", loads, _with_ways, _LESSONS)
             # The join gathers tokens by word, but gradient steps need them in mixed order.
-            mixed = joined.select(*_WAY, *_HISTORY, "lot").repartition("lot")
+            mixed = joined.withColumn("lot", F.hash("lot")).repartition("lot")
             mixed = mixed.sortWithinPartitions("lot").coalesce(tasks)
             rare_weights += _mean_change(mixed, rare_weights, _rare_lessons)
     shared.destroy()
     predictor = replace(bare, maxent=MaxEnt(classes, weights), rare_weights=rare_weights)
-    return LanguageModel(counts, n_tokens, n_distinct, predictor, leaves)
+    return LanguageModel(counts, n_tokens, n_distinct, predictor, leaves, n_shards)
 
 
 def score_documents(
@@ -197,30 +238,36 @@ def score_documents(
     under smoothed word counts alone. A null or empty text is just its end. Each row is scored
     alone, whatever its id.
     """
-    shared = share(docs.sparkSession, model.predictor)
-    score = sliced_udf(lambda texts: shared.value.score_common(texts), _PARTIAL, _SLICE_BYTES)
-    text = F.col(text_col).cast("string")
-    scored = docs.select(F.col(id_col).alias("id"), score(text).alias("s"))
+    shared, n_shards = share(docs.sparkSession, model.predictor), model.n_shards
+
+    def score_common(texts: pa.Array, rows: pa.Array) -> pa.StructArray:
+        return shared.value.score_common(texts, rows, n_shards)
+
+    def score_rare(tokens: pa.RecordBatch, leaves: pa.RecordBatch) -> list[pa.Array]:
+        columns = [*leaves.select(_WAY).columns, *tokens.select(_HISTORY).columns]
+        gains = [
+            shared.value.score_rare(*(column.slice(start, _RARE_AT_ONCE) for column in columns))
+            for start in range(0, len(tokens), _RARE_AT_ONCE)
+        ]
+        rows, uses = tokens["tag"].to_numpy(), leaves["uses"].fill_null(0).to_numpy()
+        beyond_unknown = np.log10((uses + SMOOTHING) / SMOOTHING)
+        found = [rows, np.sign(uses), beyond_unknown, np.concatenate(gains)]
+        return parcels.pack(found, _FOUND, pd.util.hash_array(rows).view(np.int64) % parcels.SHARDS)
+
     # The row numbers are fixed once they are stored.
-    partial = tables.store(scored.select(F.monotonically_increasing_id().alias("row"), "id", "s.*"))
-
-    rare = partial.select("row", F.posexplode("rare").alias("position", "token"))
-    rare = rare.select("row", "position", "token.*")
-    wanted = partial.select(F.explode("rare.word").alias("word"))
-    wanted = wanted.groupBy("word").agg(F.count("*").alias("uses"))
-    leaves = wanted.join(model.leaves.withColumnRenamed("uses", "count"), "word", "left")
-    beyond_unknown = F.log10((F.col("count") + SMOOTHING) / SMOOTHING)
-    rare_gain = sliced_udf(lambda *columns: shared.value.score_rare(*columns), "double")
-    found = (
-        tables.attach(rare, tables.store(leaves), ["word"], vary=["row", "position"])
-        .select("row", "count", rare_gain(*_WAY, *_HISTORY).alias("gain"))
-        .groupBy("row")
-        .agg(
-            F.count("count").alias("n_found"),
-            F.sum(beyond_unknown).alias("log_found"),
-            F.sum("gain").alias("rare_gain"),
-        )
+    numbered = docs.select(
+        F.monotonically_increasing_id().alias("row"),
+        F.col(id_col).alias("id"),
+        F.col(text_col).cast("string").alias("text"),
     )
+    score = sliced_udf(score_common, _PARTIAL, _SLICE_BYTES)
+    scored = numbered.withColumn("s", score("text", "row"))
+    partial = tables.store(scored.select("row", "id", "s.*"))
+
+    rare = Parcels(partial.select(F.inline("rare")), _RARE_TOKENS)
+    loads = tables.fetch(rare.loads())
+    each = rare.look_up(model.packed_leaves, "word", loads, score_rare, parcels.COLUMNS)
+    found = Parcels(each, _FOUND).totals()
 
     base = (
         F.col("log_counts")
@@ -245,15 +292,8 @@ def _mass(n_tokens: int, n_distinct: int) -> float:
 
 
 def _count_words(batch: pa.RecordBatch) -> list[pa.Array]:
-    return tokenize(batch["text"]).flatten().value_counts().flatten()
-
-
-def _word_numbers(words: pa.Array, common: pa.Array) -> np.ndarray:
-    """The rank of each common word and, beyond all ranks, a hash of each other one."""
-    numbers = pc.index_in(words, value_set=common).fill_null(-1).to_numpy().astype(np.int64)
-    is_rare = numbers < 0
-    numbers[is_rare] = _word_hashes(words.filter(is_rare))
-    return numbers
+    words, uses = tokenize(batch["text"]).flatten().value_counts().flatten()
+    return parcels.pack([words, uses], _COUNTS, quick_hashes(words) * parcels.SHARDS >> 32)
 
 
 def _word_hashes(words: pa.Array) -> np.ndarray:
@@ -261,15 +301,17 @@ def _word_hashes(words: pa.Array) -> np.ndarray:
     return (pd.util.hash_array(spelled, categorize=False) >> 2).astype(np.int64) + (1 << 32)
 
 
-def _rare_leaves(counts: DataFrame, n_groups: int) -> DataFrame:
-    """Hash the words of `counts` into groups, and find each one's way in its group."""
+def _rare_leaves(counts: DataFrame, n_groups: int, n_shards: int) -> DataFrame:
+    """Hash the words of `counts` into groups, and pack each one with its way in its group."""
 
     def lay_out(batch: pa.RecordBatch) -> list:
         sizes, (uses, words) = lengths(batch["words"]), batch["words"].flatten().flatten()
         depths, masses = balanced_ways(uses.to_numpy() + SMOOTHING, sizes)
         buffers = [None, pa.py_buffer(offsets(depths * _STEP_BYTES)), pa.py_buffer(masses.ravel())]
         ways = pa.Array.from_buffers(pa.large_binary(), len(words), buffers).cast(pa.binary())
-        return [words, uses, ways, np.repeat(batch["group"].to_numpy(), sizes), ranges(0, sizes)]
+        groups = np.repeat(batch["group"].to_numpy(), sizes)
+        leaves = [words, uses, ways, groups, ranges(0, sizes)]
+        return parcels.pack(leaves, _LEAVES, groups % n_shards)
 
     group_of = sliced_udf(lambda words: _word_hashes(words) % n_groups, "long")
     grouped = (
@@ -278,23 +320,25 @@ def _rare_leaves(counts: DataFrame, n_groups: int) -> DataFrame:
         .groupBy("group")
         .agg(F.sort_array(F.collect_list(F.struct("uses", "word")), asc=False).alias("words"))
     )
-    return map_slices(grouped, lay_out, _LEAVES, "words")
+    return map_slices(grouped, lay_out, parcels.COLUMNS, "words", _LEAVES_AT_ONCE)
 
 
-def _rare_tokens(texts: DataFrame, predictor: Broadcast) -> DataFrame:
-    """Each token that is no common word, with its history and a `lot` that looks random."""
+def _rare_tokens(texts: DataFrame, predictor: Broadcast, n_shards: int) -> Parcels:
+    """Each token that is no common word, tagged with a hash of its text plus its position."""
 
     def find(batch: pa.RecordBatch) -> list:
-        words, common = tokenize(batch["text"]), predictor.value.words
-        numbers, sizes = _word_numbers(words.flatten(), common), lengths(words)
-        rare = np.flatnonzero(numbers >= len(common))
-        histories = Tokens(numbers, numbers, sizes).histories().take(rare, axis=1)
-        lots = ranges(batch["seed"].to_numpy(), sizes)[rare]
-        return [words.flatten().take(rare), *histories, lots]
+        words = tokenize(batch["text"])
+        tokens = predictor.value.tokens(words)
+        lots = ranges(batch["seed"].to_numpy(), tokens.sizes)
+        return predictor.value.rare_parcels(words, tokens, lots, n_shards)
 
     seeded = texts.withColumn("seed", F.hash("text"))
-    tokens = map_slices(seeded, find, f"{_RARE_TOKENS}, lot long", "text", _SLICE_BYTES)
-    return tokens.withColumn("lot", F.hash("lot"))
+    return Parcels(map_slices(seeded, find, parcels.COLUMNS, "text", _SLICE_BYTES), _RARE_TOKENS)
+
+
+def _with_ways(tokens: pa.RecordBatch, leaves: pa.RecordBatch) -> list[pa.Array]:
+    """The columns of `_LESSONS`."""
+    return [*leaves.select(_WAY).columns, *tokens.select([*_HISTORY, "tag"]).columns]
 
 
 def _rare_classes(ways: pa.Array, groups: pa.Array, places: pa.Array) -> Classes:
@@ -328,7 +372,7 @@ def _mean_change(rows: DataFrame, weights: np.ndarray, lessons: Callable) -> np.
         # An unpickled array has a type object of its own, which slows `np.add.at` sevenfold.
         start, local = shared.value, zero_weights(shape[1])
         local[:] = start
-        updates, seen = np.zeros(shape[1], np.int64), 0
+        updates, seen = np.zeros(shape[1], np.uint32), 0
         for batch in batches:
             for classes, targets, histories in lessons(batch):
                 MaxEnt(classes, local).learn(targets, histories, updates)

@@ -21,10 +21,13 @@ FEATURES = ((1,), (1, 2), (2,), (3,))
 REACH = max(map(max, FEATURES))
 MEMBERS = 8
 
+_MEMBER_BITS = MEMBERS.bit_length() - 1
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _TOKENS_AT_ONCE = 1 << 13
 _SOFTMAXES_AT_ONCE = 3000
-_CHANGES_AT_ONCE = 1 << 12
+_CHANGES_AT_ONCE = 1 << 11
+_PAGE_BYTES = 2 << 20
+_ONE_HOT = np.eye(MEMBERS, dtype=np.float32)
 _RATE = 0.35
 _PRIOR_STEPS = 8
 _CROWDING = 1 / 16
@@ -34,13 +37,12 @@ _CROWDING = 1 / 16
 class Classes:
     """Nested classes of tokens: a tree in which every class has `MEMBERS` members.
 
-    The way to token `t` is the (class, member) pairs from `starts[t]` up to `starts[t + 1]`.
-    A class finds its weights by its number in `names`.
+    The way to token `t` is the `choices` from `starts[t]` up to `starts[t + 1]`, each given as
+    `class * MEMBERS + member`. A class finds its weights by its number in `names`.
     """
 
     starts: np.ndarray
-    classes: np.ndarray
-    members: np.ndarray
+    choices: np.ndarray
     log_shares: np.ndarray
     names: np.ndarray
 
@@ -64,7 +66,7 @@ class Classes:
                 node = first_class + parents[node][0]
             starts.append(len(steps))
         classes, members = np.array(steps, np.int32).T
-        ways = np.array(starts), classes.copy(), members.astype(np.int8)
+        ways = np.array(starts), classes * MEMBERS + members
         return cls(*ways, _log_shares(np.array(shares)), np.arange(len(shares)))
 
     @classmethod
@@ -75,7 +77,8 @@ class Classes:
         levels = ranges(0, depths)
         above, members = np.divmod(np.repeat(places, depths) // MEMBERS**levels, MEMBERS)
         names = (above << 5 | levels) << 32 | np.repeat(groups, depths)
-        return cls(offsets(depths), np.arange(len(levels)), members, _log_shares(masses), names)
+        choices = np.arange(len(levels)) * MEMBERS + members
+        return cls(offsets(depths), choices, _log_shares(masses), names)
 
 
 def balanced_ways(frequencies: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -107,14 +110,19 @@ class Tokens:
 
     def histories(self) -> np.ndarray:
         """The words before each token, nearest first and counted from 1; 0 is before the text."""
-        places = ranges(offsets(self.sizes + REACH)[:-1] + REACH, self.sizes)
-        padded = np.zeros(len(places) + REACH * len(self.sizes), np.int64)
-        padded[places] = self.words + 1
-        histories = np.empty((REACH, len(places)), np.int64)
+        histories, starts = np.empty((REACH, len(self.words)), np.int64), offsets(self.sizes)[:-1]
         for distance, words in enumerate(histories, 1):
-            words[:] = padded[places - distance]
+            np.add(self.words[:-distance], 1, out=words[distance:])
+            words[ranges(starts, np.minimum(self.sizes, distance))] = 0
         return histories
 
+    def histories_at(self, places: np.ndarray) -> np.ndarray:
+        """The `histories` of only some tokens."""
+        starts = offsets(self.sizes)
+        earlier = places - np.arange(1, REACH + 1)[:, None]
+        in_text = earlier >= starts[np.searchsorted(starts, places, "right") - 1]
+        return np.where(in_text, self.words.take(earlier, mode="clip") + 1, 0)
+
 
 @dataclass
 class MaxEnt:
@@ -130,6 +138,11 @@ class MaxEnt:
     def __post_init__(self):
         self.weights = np.asfortranarray(self.weights, np.float32)
 
+    def __setstate__(self, state: dict):
+        """Give unpickled weights the alignment of `zero_weights`."""
+        self.classes, self.weights = state["classes"], zero_weights(state["weights"].shape[1])
+        self.weights[:] = state["weights"]
+
     def log10_gains(self, tokens: Tokens) -> np.ndarray:
         """For each text, log10 of its probability over its probability by frequencies alone."""
         return run_sums(self.token_gains(tokens.targets, tokens.histories()), tokens.sizes)
@@ -140,9 +153,11 @@ class MaxEnt:
         for batch in _batches(targets, histories):
             step = _Softmaxes(self, *batch)
             gain = np.empty(len(step.classes), np.float32)
-            for part, logits, taken in step.logits():
-                gain[part] = logits.take(taken) - np.log(np.exp(logits).sum(axis=0))
-            gain -= self.classes.log_shares.take(step.classes * MEMBERS + step.members)
+            for part, logits in step.logits():
+                width = logits.shape[1]
+                taken = logits.take(step.members[part] * width + np.arange(width), mode="clip")
+                gain[part] = taken - np.log(np.exp(logits, out=logits).sum(axis=0))
+                gain[part] -= self.classes.log_shares.take(step.choices[part], mode="clip")
             gains.append(run_sums(gain, step.depths))
         return np.concatenate(gains) / np.log(10)
 
@@ -153,26 +168,28 @@ class MaxEnt:
         often that their sum would overshoot.
         """
         # Seen as complex numbers, two members are added at once.
-        pairs = self.weights.T.view(np.complex64).T
+        pairs = list(self.weights.T.view(np.complex64).T)
         for batch in _batches(targets, histories):
             step = _Softmaxes(self, *batch)
-            gradients, (rows, users) = step.gradients(), step.uses()
-            before = updates.take(rows, mode="wrap")
-            np.add.at(updates, rows, 1)
-            for start in range(0, len(rows), _CHANGES_AT_ONCE):
-                part = slice(start, start + _CHANGES_AT_ONCE)
-                after = updates.take(rows[part], mode="wrap").astype(np.float64)
-                caution = _PRIOR_STEPS + after + _CROWDING * (after - before[part]) ** 2
-                sizes = _RATE / np.sqrt(caution.astype(np.float32))
-                slopes = gradients.take(users[part], axis=0, mode="wrap")
-                changes = np.einsum("i,ij->ij", sizes, slopes).view(np.complex64).T
-                for weights, change in zip(pairs, changes):
-                    np.add.at(weights, rows[part], change)
+            step_sizes, gradients = _step_sizes(step.rows, updates), step.gradients()
+            for rows, sizes in zip(step.rows, step_sizes):
+                for start in range(0, len(rows), _CHANGES_AT_ONCE):
+                    part = slice(start, start + _CHANGES_AT_ONCE)
+                    changes = sizes[part].repeat(MEMBERS).reshape(-1, MEMBERS)
+                    changes *= gradients[part]
+                    for weights, change in zip(pairs, changes.view(np.complex64).T):
+                        np.add.at(weights, rows[part], change)
 
 
 def zero_weights(n_rows: int) -> np.ndarray:
-    """Untrained weights that a `MaxEnt` uses and changes in place."""
-    return np.zeros((MEMBERS, n_rows), np.float32, order="F")
+    """Untrained weights that a `MaxEnt` uses and changes in place.
+
+    They begin with a huge page of memory, so that no row lies across two cache lines.
+    """
+    size = 4 * MEMBERS * n_rows
+    memory = np.zeros(size + _PAGE_BYTES, np.uint8)
+    start = -memory.ctypes.data % _PAGE_BYTES
+    return memory[start : start + size].view(np.float32).reshape(n_rows, MEMBERS).T
 
 
 class _Softmaxes:
@@ -184,50 +201,56 @@ class _Softmaxes:
         self.model, self.depths = model, tree.starts.take(targets + 1) - starts
         owners = np.repeat(np.arange(len(targets)), self.depths)
         steps = (starts - offsets(self.depths)[:-1]).take(owners) + np.arange(len(owners))
-        self.classes = tree.classes.take(steps, mode="wrap").astype(np.int64)
-        self.members = tree.members.take(steps, mode="wrap").astype(np.int64)
-
-        keys = (hashes * _MIX).take(owners, axis=1, mode="wrap")
-        keys += tree.names.take(self.classes, mode="wrap").view(np.uint64) * _MIX
-        keys >>= 65 - n_rows.bit_length()
-        self.rows = keys.view(np.int64)
-
-    def uses(self) -> tuple[np.ndarray, np.ndarray]:
-        """Every use of a row of weights, as that row and the softmax that uses it.
-
-        They are sorted by the row's top byte, so that consecutive ones stay within the processor's
-        cache. The uses of one row keep their order.
-        """
-        rows, bits = self.rows.ravel(), self.model.weights.shape[1].bit_length() - 1
-        order = np.argsort((rows >> max(0, bits - 8)).astype(np.uint8), kind="stable")
-        users = np.tile(np.arange(len(self.classes), dtype=np.int32), len(FEATURES))
-        return rows.take(order, mode="wrap"), users.take(order, mode="wrap")
-
-    def logits(self) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-        """Slices of the softmaxes that fit the processor's cache, each with two arrays.
-
-        One has a column of logits for each softmax, and the other the flat places of those taken.
-        """
+        self.choices = tree.choices.take(steps, mode="clip").astype(np.int64, copy=False)
+        self.classes, self.members = self.choices >> _MEMBER_BITS, self.choices & (MEMBERS - 1)
+
+        self.rows = np.empty((len(FEATURES), len(owners)), np.int64)
+        names = tree.names.take(self.classes, mode="clip").view(np.uint64) * _MIX
+        for keys, feature in zip(self.rows.view(np.uint64), hashes * _MIX):
+            feature.take(owners, out=keys, mode="clip")
+            keys += names
+            keys >>= 65 - n_rows.bit_length()
+
+    def logits(self) -> Iterator[tuple[slice, np.ndarray]]:
+        """Slices of the softmaxes that fit the processor's cache, with a column of logits each."""
         table, log_shares = self.model.weights.T, self.model.classes.log_shares
         for start in range(0, len(self.classes), _SOFTMAXES_AT_ONCE):
             part = slice(start, start + _SOFTMAXES_AT_ONCE)
-            sums = table.take(self.rows[:, part], axis=0, mode="wrap").sum(axis=0)
-            sums += log_shares.take(self.classes[part], axis=0)
+            sums = table.take(self.rows[0, part], axis=0, mode="clip")
+            for rows in self.rows[1:, part]:
+                sums += table.take(rows, axis=0, mode="clip")
+            sums += log_shares.take(self.classes[part], axis=0, mode="clip")
             logits = np.ascontiguousarray(sums.T)
             logits -= logits.max(axis=0)
-            yield part, logits, self.members[part] * len(sums) + np.arange(len(sums))
+            yield part, logits
 
     def gradients(self) -> np.ndarray:
         """The slope of each softmax's log probability, indexed (softmax, member)."""
         gradients = np.empty((len(self.classes), MEMBERS), np.float32)
-        for part, logits, taken in self.logits():
-            slopes = np.exp(logits)
-            slopes /= -slopes.sum(axis=0)
-            slopes.ravel()[taken] += 1
-            gradients[part] = slopes.T
+        for part, logits in self.logits():
+            chances = np.exp(logits, out=logits)
+            chances /= chances.sum(axis=0)
+            slopes = gradients[part]
+            for column, chance in zip(slopes.T, chances):
+                column[:] = chance
+            np.subtract(_ONE_HOT.take(self.members[part], axis=0, mode="clip"), slopes, out=slopes)
         return gradients
 
 
+def _step_sizes(rows: np.ndarray, updates: np.ndarray) -> np.ndarray:
+    """Add a batch's uses of `rows` to `updates`, and return the size of the step for each use."""
+    before = updates.take(rows, mode="clip")
+    np.add.at(updates, rows.ravel(), updates.dtype.type(1))
+    sizes = np.empty(rows.shape, np.float32)
+    for caution, used, earlier in zip(sizes, rows, before):
+        after = updates.take(used, mode="clip")
+        caution[:] = after - earlier
+        caution *= _CROWDING * caution
+        caution += (_PRIOR_STEPS + after).astype(np.float32)
+        np.divide(_RATE, np.sqrt(caution, out=caution), out=caution)
+    return sizes
+
+
 def _batches(targets: np.ndarray, histories: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The targets in batches, with one hash for each of their features."""
     for start in range(0, len(targets), _TOKENS_AT_ONCE):

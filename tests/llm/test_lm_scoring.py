@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from fadeline.llm import tables
 from fadeline.llm.lm_scoring import fit_language_model, score_documents
 from fadeline.llm.maxent import MEMBERS, Classes, MaxEnt, Tokens
 from tests.llm.support import as_if_large, documents, prose, with_clashes
@@ -131,6 +132,30 @@ def test_counts_are_exact_on_odd_rows_however_the_table_is_split(spark, broadcas
     assert all(-math.inf < row.score < 0 for row in scored)
 
 
+def test_histories_end_at_the_start_of_each_text():
+    words = np.arange(7)
+    tokens = Tokens(words, words, np.array([1, 4, 2]))
+    expected = np.array([[0, 0, 2, 3, 4, 0, 6], [0, 0, 0, 2, 3, 0, 0], [0, 0, 0, 0, 2, 0, 0]])
+    assert np.array_equal(tokens.histories(), expected)
+    assert np.array_equal(tokens.histories_at(np.array([0, 4, 5, 6])), expected[:, [0, 4, 5, 6]])
+
+
+def test_scoring_stores_no_row_for_each_rare_word(spark, monkeypatch):
+    texts = [" ".join(f"w{n}x{k}" for k in range(2000)) for n in range(10)]
+    model = fit_language_model(documents(spark, [(0, texts[0])]), hash_bits=8, shortlist=5)
+    stored = []
+
+    def store_and_count(rows, store=tables.store):
+        stored.append((rows := store(rows)).count())
+        return rows
+
+    monkeypatch.setattr(tables, "store", store_and_count)
+    scored = score_documents(documents(spark, list(enumerate(texts))), model).orderBy("doc_id")
+    found = [(row.n_tokens, row.n_known, row.base_score) for row in scored.collect()]
+    np.testing.assert_allclose(found, list(plain_scores(texts[:1], texts)), rtol=1e-9)
+    assert stored == [len(texts)]
+
+
 def test_training_frees_its_shuffles_and_broadcasts(spark):
     dice, before = random.Random(15), scratch_files(spark)
     docs = documents(spark, [(n, prose(dice, 1000)) for n in range(100)])
