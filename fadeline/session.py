@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -49,7 +50,7 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 def split_bytes(spark: SparkSession) -> int:
     """The most bytes of files that one task reads."""
-    return _bytes_setting(spark, "spark.sql.files.maxPartitionBytes")
+    return _bytes_setting(spark, SPLIT_SETTING)
 
 
 def _bytes_setting(spark: SparkSession, key: str) -> int:

@@ -88,6 +88,27 @@ def partitions_for(rows: DataFrame) -> int:
     return max(session.shuffle_partitions(rows.sparkSession), needed)
 
 
+@contextmanager
+def bounded_splits(scan: DataFrame) -> Iterator[None]:
+    """For the actions of a block, let a task read about `ROWS_PER_TASK` rows of `scan` at most.
+
+    A task buffers all its rows for a shuffle of many partitions, and a split of well compressed
+    files unpacks to gigabytes. A row group is never cut, so a larger one is still read whole.
+    """
+    spark = scan.sparkSession
+    stated, n_rows = spark.conf.get(session.SPLIT_SETTING, None), scan.count()
+    if n_rows > ROWS_PER_TASK:
+        size = math.ceil(_estimated_bytes(scan) * ROWS_PER_TASK / n_rows)
+        spark.conf.set(session.SPLIT_SETTING, min(size, session.split_bytes(spark)))
+    try:
+        yield
+    finally:
+        if stated is None:
+            spark.conf.unset(session.SPLIT_SETTING)
+        else:
+            spark.conf.set(session.SPLIT_SETTING, stated)
+
+
 def spread_if_small(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """`spread` a scan only if it is too small to give every core a split of its own."""
     spark = rows.sparkSession
