@@ -4,6 +4,7 @@ Tasks split the texts into words, Spark counts them, and each distinct word is e
 counts are so uneven that a plain join back would put a twentieth of the corpus under one key. So
 the commonest rows of the table, up to a fixed size, are broadcast, and only the few occurrences
 of the other words are shuffled to it. Both kinds of ids then take their places by position.
+The word table and each document's rare ids are stored as they were grouped, and never move again.
 
 The two joins with broadcast tables run on Arrow arrays, which spares Spark a row for every token.
 """
@@ -59,7 +60,7 @@ def encode(
     """
     key, text = tables.document_key(id_col, text_col), F.col(text_col).cast("string")
     texts = docs.select(*key, text.alias("text"))
-    table = tables.store(word_table(texts, vocabulary))
+    table = tables.store(word_table(texts, vocabulary), grouped_by=["word"])
     common = tables.most_used(table, broadcast_bytes).toArrow()
     shared = share(docs.sparkSession, _Encoder(vocabulary, common))
 
@@ -70,7 +71,8 @@ def encode(
         occurrences.join(table, "word")
         .repartition(*DOCUMENT)
         .groupBy(DOCUMENT)
-        .agg(F.collect_set(F.struct("position", "ids")).alias("words"))
+        .agg(F.collect_set(F.struct("position", "ids")).alias("words")),
+        grouped_by=DOCUMENT,
     )
 
     fields = {"token_ids": _IDS} | ({"decoded": "string"} if round_trip else {})
@@ -85,7 +87,8 @@ def encode(
         return {field: completed[field] for field in fields}
 
     drafts = docs.withColumn(name, F.struct(*key, outline(text).alias("outline")))
-    return tables.with_findings(drafts, rare, [draft[k] for k in DOCUMENT], columns).drop(name)
+    draft_key = [draft[k] for k in DOCUMENT]
+    return tables.with_findings(drafts, rare, draft_key, columns, bucketed=True).drop(name)
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary, *, ids_col: str = "token_ids") -> DataFrame:

@@ -21,10 +21,13 @@ _BINS_PER_DOUBLING = 8
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
-def store(rows: DataFrame) -> DataFrame:
-    """Write `rows` to shared storage, let Spark free the shuffles behind them, and read them."""
+def store(rows: DataFrame, grouped_by: Sequence[str] = ()) -> DataFrame:
+    """Write `rows` to shared storage, let Spark free the shuffles behind them, and read them.
+
+    Rows that were just `grouped_by` some columns can be joined on those without moving again.
+    """
     with session.defaults(rows.sparkSession, _FREE_SHUFFLE_FILES):
-        return workspace.materialize_table(rows)
+        return workspace.materialize_table(rows, grouped_by)
 
 
 def fetch(rows: DataFrame) -> pa.Table:
@@ -63,16 +66,20 @@ def with_findings(
     findings: DataFrame,
     key: Sequence[Column],
     derive: Callable[[Column], Mapping[str, Column]],
+    bucketed: bool = False,
 ) -> DataFrame:
     """Add the columns that `derive` makes of each document's row in `findings`.
 
     That table has at most one row per `DOCUMENT`; `derive` gets it as a struct, null if absent.
+    It is not shuffled if it is `bucketed`: stored as grouped by `DOCUMENT`.
     """
-    name = unused_name(docs, "found")
-    found = F.col(name)
-    packed = findings.select(F.struct("*").alias(name))
-    joined = docs.join(packed, (key[0] == found["doc"]) & (key[1] == found["version"]), "left")
-    return joined.withColumns(dict(derive(found))).drop(name)
+    names = [unused_name(docs, name) for name in ("found", *DOCUMENT)]
+    packed = findings.select(F.struct("*"), *DOCUMENT).toDF(*names)
+    found, *plain_key = map(F.col, names)
+    # Spark uses a table's partitions only for a key outside the struct.
+    doc, version = plain_key if bucketed else (found["doc"], found["version"])
+    joined = docs.join(packed, (key[0] == doc) & (key[1] == version), "left")
+    return joined.withColumns(dict(derive(found))).drop(*names)
 
 
 def is_small(table: DataFrame) -> bool:

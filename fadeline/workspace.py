@@ -6,7 +6,7 @@ They go to shared storage, never to an executor's own disk, so jobs survive the
 import math
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
 
@@ -19,6 +19,12 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # As many narrow rows as a task sorts or groups within a few hundred MB.
 ROWS_PER_TASK = 1 << 20
 
+# Under these, a task behind a shuffle holds one bucket and writes it without sorting it first.
+_BUCKET_SETTINGS = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.maxConcurrentOutputFileWriters": "2",
+}
+
 
 def shared_root(spark: SparkSession) -> str:
     """Return the folder that the cluster names for checkpoints.
@@ -53,13 +59,37 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_table(rows: DataFrame) -> DataFrame:
-    """`materialize` as Parquet, for wide rows of which later steps read only some columns."""
+def materialize_table(rows: DataFrame, grouped_by: Sequence[str] = ()) -> DataFrame:
+    """`materialize` as Parquet, for wide rows of which later steps read only some columns.
+
+    Rows that were just `grouped_by` some columns keep their partitions as buckets, so a join on
+    those columns shuffles only its other side.
+    """
     path = output_folder(rows.sparkSession)
+    if grouped_by:
+        return _write_buckets(rows, grouped_by, path)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def _write_buckets(rows: DataFrame, keys: Sequence[str], path: str) -> DataFrame:
+    """Spark knows buckets only from its catalogue, so the files are listed there while written."""
+    spark, name = rows.sparkSession, f"fadeline_{uuid.uuid4().hex}"
+    count = spark.conf.get(session.PARTITIONS_SETTING)
+    spark.sql(
+        f"CREATE TABLE {name} ({rows.schema.toNullable().toDDL()}) USING parquet"
+        f" CLUSTERED BY ({', '.join(keys)}) INTO {count} BUCKETS LOCATION :path",
+        {"path": path},
+    )
+    try:
+        with session.defaults(spark, _BUCKET_SETTINGS):
+            rows.write.insertInto(name)
+        return spark.table(name)
+    finally:
+        # The table is external, so its files stay.
+        spark.sql(f"DROP TABLE {name}")
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` at hand for several actions. Their lineage stays, so lost parts are rebuilt."""

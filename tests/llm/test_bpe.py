@@ -1,12 +1,13 @@
 import os
 import random
+import re
 from collections import Counter
 from pathlib import Path
 
 import pytest
 from tokenizers import Tokenizer
 
-from fadeline.llm import bpe
+from fadeline.llm import bpe, tables
 from fadeline.llm.bpe_vocabulary import Vocabulary
 from tests.llm.support import (
     as_if_large,
@@ -60,6 +61,21 @@ def test_ids_are_the_librarys_however_much_is_shared(spark, vocabulary, library,
     assert_extras_kept(result, replaced=("token_ids",))
 
 
+def test_stored_words_and_rare_ids_are_not_shuffled_again(spark, vocabulary, monkeypatch):
+    plans, store = [], tables.store
+
+    def explain_and_store(rows, **options):
+        plans.append(plan_of(rows))
+        return store(rows, **options)
+
+    monkeypatch.setattr(tables, "store", explain_and_store)
+    docs = documents(spark, enumerate(prose(random.Random(n), 50) for n in range(20)))
+    with as_if_large(spark):
+        plans.append(plan_of(bpe.encode(docs, vocabulary, broadcast_bytes=0)))
+    # Counts go to their word, occurrences to their word and document, and outlines to theirs.
+    assert [len(re.findall("Exchange hashpartitioning", plan)) for plan in plans] == [1, 2, 1]
+
+
 def test_round_trip_of_whole_texts(spark, vocabulary):
     rows = list(enumerate([*ODD, prose(random.Random(8), 300_000), "after"]))
     result = bpe.decode(bpe.encode(documents(spark, rows), vocabulary), vocabulary)

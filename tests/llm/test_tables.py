@@ -1,7 +1,8 @@
+import pytest
 from pyspark.sql import functions as F
 
 from fadeline.llm import tables
-from tests.llm.support import bag, settings
+from tests.llm.support import as_if_large, bag, plan_of, settings
 
 
 def test_a_hot_key_is_spread_and_loses_no_row(spark):
@@ -15,6 +16,20 @@ def test_a_hot_key_is_spread_and_loses_no_row(spark):
     assert max(loads.values()) < 1.5 * 30_000 / len(loads)
 
 
+@pytest.mark.parametrize("n_rows", [0, 300])
+def test_a_grouped_table_is_joined_where_it_lies(spark, n_rows):
+    rows = spark.range(n_rows).withColumn("key", F.expr("nullif(id % 50, 7)"))
+    counted, listed = rows.groupBy("key").count(), spark.catalog.listTables()
+    table = tables.store(counted, grouped_by=["key"])
+    assert spark.catalog.listTables() == listed
+    assert bag(table, "*") == bag(counted, "*")
+    assert len(table.inputFiles()) <= int(spark.conf.get("spark.sql.shuffle.partitions"))
+    with as_if_large(spark):
+        joined = rows.join(table, "key", "left")
+        assert plan_of(joined).count("Exchange") <= 1
+        assert bag(joined, "*") == bag(rows.join(counted, "key", "left"), "*")
+
+
 def test_most_used_rows_fit_their_budget(spark):
     table = spark.range(1, 1001).select(F.lit("abcd").alias("word"), F.col("id").alias("uses"))
     uses = sorted(row.uses for row in tables.most_used(table, 20 * 300).collect())
