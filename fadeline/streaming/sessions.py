stream_test_sessions: carry only the key and time of each message

Symptom: Finding sessions took 2927 CPU seconds a GB, of which 1822 were Python, 1027 JVM and 36 GC.
Evidence: The stages that drop repeats in pandas took 29 of 39 task seconds. Spark cannot prune columns across them, so all nine were landed, shuffled and converted both ways, though sessions use three.
Fix: Land only the key and the two times, and select the three used columns before repeats are dropped. RocksDB no longer reserves disk for this job, because its quicker restarts let the reservations pile up.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 658 -> 597 s, shuffle 0.59 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.28 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 1822 -> 1456 s, shuffle 3.35 -> 2.03 GB, spill 0.00 -> 0.00 GB, read 2.68 -> 1.65 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 1 GB of input CPU 682 -> 544 s, shuffle 0.59 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.28 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fadeline import workspace
+from fadeline.datasets.live import MESSAGE
 from fadeline.functions.clocks import floor_to_minutes, seconds_between
 from fadeline.operators.gates import INTERRUPTION_S
 from fadeline.operators.windows import earlier, so_far
@@ -65,13 +66,24 @@ class ActivitySessions(OncePerMessageJob):
     of any age must still be able to join two sessions, so each batch is merged into the table.
     """
 
+    # RocksDB would reserve 4 MB of disk for each partition and start, far more than bitmaps fill.
+    settings = OncePerMessageJob.settings | {
+        "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false"
+    }
+
     @property
     def table(self) -> UpsertTable:
         key = ["channel_id", "started_at"]
         return UpsertTable(self.spark, f"{self.output}/table", SESSION_COLUMNS, key)
 
+    def needed(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*MESSAGE, "measured_at", "received_at")
+
     def changes(self, stream: DataFrame) -> DataFrame:
-        return self.first_deliveries(stream.where("measured_at IS NOT NULL"))
+        # Spark cannot prune the columns that pass through Python, where each of them is costly.
+        receipt = [] if self.reordering is None else ["received_at"]
+        timed = stream.where("measured_at IS NOT NULL").select(*MESSAGE, "measured_at", *receipt)
+        return self.first_deliveries(timed)
 
     def commit(self, changed: DataFrame, batch_id: int) -> None:
         spans = workspace.materialize(activity_spans(changed))

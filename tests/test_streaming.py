@@ -147,6 +147,25 @@ def test_a_late_message_merges_two_sessions(spark, tmp_path):
     assert job.table.written_in(1).count() == 2
 
 
+def test_sessions_carry_no_readings(spark, tmp_path):
+    job, rows = sessions.ActivitySessions(spark, str(tmp_path)), messages(1, 2)
+    job.deliver(rows)
+    landing = spark.read.parquet(f"{tmp_path}/landing").drop("batch_id")
+    assert landing.columns == ["channel_id", "seq_no", "measured_at", "received_at"]
+    stream = spark.readStream.schema(rows.schema).parquet(f"{tmp_path}/landing/batch_id=0")
+    assert job.changes(stream).columns == ["channel_id", "seq_no", "measured_at"]
+
+
+@pytest.mark.parametrize("reordering", [None, "1 hour"])
+def test_sessions_skip_repeats_and_messages_without_a_time(spark, tmp_path, reordering):
+    job, moment = sessions.ActivitySessions(spark, str(tmp_path), reordering), datetime(2024, 1, 1)
+    rows = [(1, 0, moment, moment), (1, 1, moment, moment), (1, 2, None, moment)]
+    job.deliver(table("live_feed", []))
+    job.deliver(table("live_feed", rows * 2))
+    job.deliver(table("live_feed", rows))
+    assert tuples(job.table.read()) == [(1, moment, moment, 2)]
+
+
 def test_seen_messages_take_one_entry_of_state_for_each_block(spark, tmp_path):
     job, count = feed.SampleLanding(spark, str(tmp_path)), repeats.MESSAGES_PER_BLOCK + 1
     moment = datetime(9999, 3, 14, 2, 30, 0, 123456)
