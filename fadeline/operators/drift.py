@@ -7,7 +7,7 @@ predecessors really leave are judged again, until none does. The result is exact
 nearly always suffices.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -44,6 +44,7 @@ def trace_drift(
     limits: DriftLimits = DriftLimits(),
     block_size: int = CYCLES_PER_BLOCK,
     all_cycles: DataFrame | None = None,
+    number_range: Sequence[int | None] | None = None,
 ) -> DataFrame:
     """Judge one non-null `capacity` per cell and `cycle_number`, in cycle order.
 
@@ -53,13 +54,16 @@ def trace_drift(
 
     If all cycle numbers lie in one block, nothing is guessed and the plan stays a single pass. That
     is looked up in `all_cycles`, a superset of the cycles that is cheaper to scan, if one is given.
+    Nothing is scanned for it if their lowest and highest number are given as `number_range`.
     """
     blocked = scans.in_blocks(capacities, "cycle_number", block_size)
     guessed = blocked.selectExpr("*", "capacity AS anchor", "1L AS k")
     trace = _judge_blocks(guessed, [cell, scans.BLOCK], limits)
 
-    numbers = capacities if all_cycles is None else all_cycles
-    lowest, highest = numbers.selectExpr("min(cycle_number)", "max(cycle_number)").first()
+    if number_range is None:
+        numbers = capacities if all_cycles is None else all_cycles
+        number_range = numbers.selectExpr("min(cycle_number)", "max(cycle_number)").first()
+    lowest, highest = number_range
     if lowest is not None and lowest // block_size != highest // block_size:
         trace = _settle(workspace.materialize_table(trace), cell, limits)
     return trace.select(*capacities.columns, *_ADDED.names)

@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether a job scales."""
 
 import re
+from datetime import datetime
 
 import pytest
 from pyspark.sql import DataFrame
@@ -10,7 +11,10 @@ from fadeline import workspace
 from fadeline.analytics import curves
 from fadeline.datasets import fleet
 from fadeline.plans.registry import jobs
+from fadeline.sources import uploads
 from fadeline.sources.tables import Tables
+from tests.cell_files import csv_file, good_lines
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="module")
@@ -104,6 +108,23 @@ def test_control_lines_move_once_to_be_measured_and_once_to_be_stored(
     assert dataset.keeps_cells_together
 
 
+def test_the_cycles_of_uploaded_logs_are_read_once_for_each_kind_of_rule(
+    spark, tmp_path, plan_of, monkeypatch
+):
+    # The limit lies between the size of the list of uploads and that of their content.
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "8k")
+    upload = (1, "control/a/b.csv", datetime(2024, 1, 1), csv_file(good_lines(2000)))
+    inbox = uploads.read_uploads(session, write_tables(tmp_path, inbox_files=[upload]))
+    with workspace.cached(uploads.decode(inbox, ["control"])) as decoded:
+        assert decoded.count() == 1
+        [dataset] = fleet.from_uploads(decoded)
+        monkeypatch.setattr(type(decoded), "first", lambda _: pytest.fail("scanned for a range"))
+        converted = dataset.convert()
+        assert len(re.findall(r"FileScan parquet \[file_id,cycle_number", plan_of(converted))) == 2
+        assert converted.count() == 4 * 2000
+
+
 def test_batch_vectors_move_once_and_need_no_shuffle_for_the_store(at_scale, awkward_dir, plan_of):
     [dataset] = fleet.from_tables(Tables(at_scale, awkward_dir), ["batch"])
     plan = plan_of(dataset.convert())

@@ -15,7 +15,7 @@ from fadeline.sources.tables import Tables
 from fadeline.streaming import capacity, feed, repeats, samples, sessions, verdicts
 from fadeline.streaming.job import StreamJob
 from tests.awkward_tables import AwkwardTables
-from tests.cell_files import pickle_file
+from tests.cell_files import csv_file, good_lines, pickle_file
 from tests.support import assert_same_rows, frame, run_sql, table, tuples, write_tables
 
 
@@ -138,6 +138,20 @@ def test_a_rerun_converts_the_new_files_of_a_folder(spark, tmp_path):
         assert tuples(cycles, "n_samples") == [(2,)] * numbers.stop
 
 
+def test_logs_without_cycles_or_with_distant_cycles_are_converted(spark, tmp_path):
+    def cycle(number: int | None, capacity_mah: float) -> list[tuple]:
+        return [(number, *line[1:]) for line in good_lines(1, capacity_mah)]
+
+    # The drift gate has to carry its anchor into another block to reject the second cycle.
+    distant = cycle(1, 2000) + cycle(20_000, 2400) + cycle(20_001, 2005)
+    job, path = samples.InboxConversion(spark, str(tmp_path)), "Dataset_3_NCM_NCA_battery/a.csv"
+    for upload_id, logs in enumerate([([], cycle(None, 2000)), (distant,)]):
+        rows = [(upload_id, path, datetime(2024, 1, 1), csv_file(lines)) for lines in logs]
+        job.deliver(table("inbox_files", rows))
+    kept = tuples(job.table.read(), "upload_id", "cycle_number")
+    assert kept == [(1, 1)] * 4 + [(1, 20_001)] * 4
+
+
 def test_a_late_message_merges_two_sessions(spark, tmp_path):
     job = sessions.ActivitySessions(spark, str(tmp_path))
     job.deliver(messages(1, 600, 1200, 5000))
